@@ -1,0 +1,125 @@
+"""Solving the maps of checked size inside tasks, one map at a time.
+
+Iterating over a map with a few dozen bridges would take as many shuffles as the map is wide. The
+classic sequential algorithms take one shuffle for all such maps together.
+"""
+
+import heapq
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize
+from millrace.sizing import EDGES_PER_TASK
+
+Solver = Callable[[list[tuple]], Iterable[tuple]]
+
+# The solvers travel with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def solve_small_maps(
+    edges: DataFrame, solver: Solver, result_schema: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The solver's rows for every map that fits a task, and the edges of any that don't.
+
+    ``map_id`` is the first column of ``edges`` and of the result; the solver sees the others.
+    """
+    spark = edges.sparkSession
+    sizes = edges.groupBy("map_id").count()
+    oversized = sizes.where(F.col("count") > EDGES_PER_TASK.of(spark)).select("map_id")
+    small, large = edges, None
+    if not oversized.isEmpty():
+        oversized = materialize(oversized)
+        small = lookup_join(edges, oversized, ["map_id"], "left_anti")
+        large = lookup_join(edges, oversized, ["map_id"], "left_semi")
+
+    schema = StructType.fromDDL(f"map_id bigint, {result_schema}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(_as_list, batch.columns)))
+        results = (
+            (map_id, *result)
+            for map_id, own_rows in groupby(rows, itemgetter(0))
+            for result in solver([row[1:] for row in own_rows])
+        )
+        for chunk in batched(results, 10_000):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    in_map_order = small.repartition("map_id").sortWithinPartitions(*edges.columns)
+    return in_map_order.mapInArrow(solve_each, schema), large
+
+
+def union_find(links: list[tuple]) -> Iterator[tuple]:
+    """From ``(u, v, link_id)`` to ``(node, root, link_id)`` for every node that isn't a root."""
+    parent, joined_by = {}, {}
+
+    def root_of(node):
+        while node in parent:
+            above = parent[node]
+            parent[node] = node = parent.get(above, above)
+        return node
+
+    for u, v, link_id in links:
+        kept, absorbed = sorted((root_of(u), root_of(v)))
+        if kept != absorbed:
+            parent[absorbed], joined_by[absorbed] = kept, link_id
+    return ((node, root_of(node), link_id) for node, link_id in joined_by.items())
+
+
+def dijkstra(links: list[tuple]) -> Iterable[tuple]:
+    """From ``(u, v, length)`` to ``(node, distance)``, starting at the node linked to itself."""
+    neighbours = _neighbours(links)
+    queue = [(0, u) for u, v, _ in links if u == v]
+    distances = {}
+    while queue:
+        distance, node = heapq.heappop(queue)
+        if node not in distances:
+            distances[node] = distance
+            for other, length in neighbours[node]:
+                if other not in distances:
+                    heapq.heappush(queue, (distance + length, other))
+    return distances.items()
+
+
+def hierholzer(bridges: list[tuple]) -> list[tuple]:
+    """From ``(u, v, bridge_id)`` to ``(step_no, bridge_id, from, to)``; empty without a walk."""
+    exits = _neighbours(bridges)
+    odd_nodes = [node for node, ways in exits.items() if len(ways) % 2]
+    if len(odd_nodes) > 2:
+        return []
+    # Walk until stuck, then back up. The bridges that are backed over form the route.
+    trail, crossed, route = [(min(odd_nodes or exits), None)], set(), []
+    while trail:
+        node, arrived_by = trail[-1]
+        if not exits[node]:
+            trail.pop()
+            if trail:
+                route.append((len(route) + 1, arrived_by, node, trail[-1][0]))
+        elif (way := exits[node].pop())[1] not in crossed:
+            crossed.add(way[1])
+            trail.append(way)
+    return route if len(route) == len(bridges) else []
+
+
+def _neighbours(links: list[tuple]) -> dict:
+    neighbours = defaultdict(list)
+    for u, v, label in links:
+        neighbours[u].append((v, label))
+        neighbours[v].append((u, label))
+    return neighbours
+
+
+def _as_list(column: pa.Array) -> list:
+    return column.to_numpy(zero_copy_only=False).tolist()
