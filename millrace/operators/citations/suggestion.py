@@ -103,6 +103,7 @@ def accuracy(scored: DataFrame) -> Row:
 
 def _cues() -> Column:
     """A text's different words and pairs of adjacent words."""
-    spaced = F.concat(F.lit(" "), F.array_join(terms("text"), " "))
+    words = terms(F.coalesce("text", F.lit("")))
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "))
     pairs = F.regexp_extract_all(spaced, F.lit(r" (?=([^ ]++ [^ ]++))"))
-    return F.array_distinct(F.concat(F.array(F.lit(_ANY_TEXT)), terms("text"), pairs))
+    return F.array_distinct(F.concat(F.array(F.lit(_ANY_TEXT)), words, pairs))

@@ -5,7 +5,9 @@ import pytest
 
 from millrace import build_session
 from millrace.session import temporary_settings
-from tests.support import large_scale_settings
+from millrace.sources.tables import SCHEMAS
+from tests import awkward, plain_fernet
+from tests.support import add_rows, large_scale_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,27 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    tables = awkward.TABLES | plain_fernet.awkward_vault()
+    return add_rows(tmp_path_factory.mktemp("awkward"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """A folder with all input tables. The awkward ones are planned ``as_if_large``."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("data_root") / "sf0.01")
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a handful of rows take the paths that are meant for very large, skewed tables."""

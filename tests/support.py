@@ -78,6 +78,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The result of DuckDB SQL as sorted tuples."""
+    return table_rows(run_sql(sql, data_dir))
+
+
 def table_rows(table: pa.Table) -> list[tuple]:
     """An Arrow table as sorted tuples."""
     return in_order(zip(*[column.to_pylist() for column in table.columns]))

@@ -1,12 +1,11 @@
-"""Every query that SQL can state is compared with that SQL on the sample tables."""
+"""Every query that SQL can state is compared with that SQL."""
 
 from importlib import import_module
 
 import pytest
 
 from millrace.plans import all_queries
-from millrace.session import temporary_settings
-from tests.support import assert_matches_sql, large_scale_settings
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 SQL = {
@@ -17,13 +16,5 @@ SQL = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql_when_planned_for_large_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    with temporary_settings(spark, large_scale_settings(rows_per_task=20, edges_per_task=100)):
-        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
