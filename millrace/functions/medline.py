@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ANY_TAG = r"(?:[A-Z]{4}|[A-Z]{3} |[A-Z]{2} {2}|[A-Z] {3})-"
-# Possessive repetition keeps the regular expression engine off the stack on very long fields.
-_FIELD_BODY = rf"[^\n]*+(?:\n(?!{_ANY_TAG})[^\n]*+)*+"
-_GAP_BETWEEN_PIECES = r"(?<! ) *+(?:\n {6,}+|\n[^\n]*+)++"
-_STRAY_LINE = rf"\n(?!{_ANY_TAG}| {{6}})[^\n]"
+_INDENT = " " * 6
+# With (?d) only a line feed ends a line. Possessive repetition needs no stack for a long field.
+_FIELD_BODY = rf"(?d).*(?:\n(?!{_ANY_TAG}).*)*+"
+_STRAY_LINE = rf"\n(?!{_ANY_TAG}|{_INDENT})[^\n]"
 _VALUE_START = len("\nPMID-") + 1
 
 
@@ -86,4 +86,8 @@ def _line_start(tag: str) -> str:
 
 
 def _value(field: Column) -> Column:
-    return F.trim(F.regexp_replace(F.substr(field, F.lit(_VALUE_START)), _GAP_BETWEEN_PIECES, " "))
+    lines = F.split(F.substr(field, F.lit(_VALUE_START)), "\n")
+    pieces = F.transform(
+        lines, lambda line, index: F.when((index == 0) | line.startswith(_INDENT), F.trim(line))
+    )
+    return F.array_join(F.array_remove(pieces, ""), " ")

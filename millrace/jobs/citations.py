@@ -18,7 +18,8 @@ from millrace.operators.citations import exports, records, suggestion
 from millrace.operators.citations.records import RECORD_ORDER
 from millrace.operators.citations.search import search
 from millrace.operators.ordering import latest_rows
-from millrace.scratch import checkpoint
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize
 from millrace.sources.folders import Folder
 from millrace.sources.stored_table import StoredTable
 from millrace.sources.tables import write_and_read
@@ -52,9 +53,9 @@ def export_json(fetches: DataFrame, output: str) -> JsonExport:
 
 def export_search(fetches: DataFrame, phrase: str, year: int, output: str) -> SearchExport:
     """Search by phrase and year, write the hits as JSON, and turn their keywords into SQL."""
-    split = records.split_records(fetches)
-    records.without_id(split).write.parquet(f"{output}/quarantine")
-    written = _write_json(search(split, phrase, year), output).keywords
+    hits, rejected = search(records.split_records(fetches), phrase, year)
+    rejected.write.parquet(f"{output}/quarantine")
+    written = _write_json(hits, output).keywords
     keywords = written.select(F.col("PMID").alias("pmid"), *exports.keyword_list_columns("OT"))
     literals = exports.with_row_literals(keywords, ["pmid"])
     write_sql_script(exports.insert_statements(literals), f"{output}/sql")
@@ -67,15 +68,13 @@ def export_search(fetches: DataFrame, phrase: str, year: int, output: str) -> Se
 
 def load_keyword_table(files: DataFrame, output: str) -> DataFrame:
     """Clean JSON keyword exports into a Parquet table, and read it back."""
-    exports.unreadable_files(files).write.parquet(f"{output}/quarantine")
-    return write_and_read(exports.normalize_keywords(files), f"{output}/keywords")
+    return write_and_read(_clean_exports(files, output), f"{output}/keywords")
 
 
 def export_keyword_sql(files: DataFrame, output: str) -> DataFrame:
     """Turn JSON keyword exports into a SQL script, and return its statements."""
-    keywords = load_keyword_table(files, output)
-    literals = exports.with_row_literals(keywords, ["file_id", "record_no"])
-    statements = checkpoint(exports.insert_statements(literals))
+    literals = exports.with_row_literals(_clean_exports(files, output), ["file_id", "record_no"])
+    statements = materialize(exports.insert_statements(literals))
     write_sql_script(statements, f"{output}/sql")
     return statements
 
@@ -106,18 +105,19 @@ def merge_fetches(fetches: DataFrame, location: str) -> DataFrame:
         "pmid string, fetch_id bigint, count bigint",
         ["pmid", "fetch_id"],
     )
-    split = records.split_records(fetches)
-    open_quarantine(spark, f"{location}/quarantine").append_missing(records.without_id(split))
-
     keyword_count = F.size(records.keywords()).cast("long").alias("keyword_count")
-    arrived = checkpoint(
-        split.where(F.isnotnull("pmid")).select(
-            "pmid", *RECORD_ORDER, records.pub_year(), records.title(), keyword_count
-        )
+    arrived, rejected = records.extract_once(
+        records.split_records(fetches), records.pub_year(), records.title(), keyword_count
     )
+    open_quarantine(spark, f"{location}/quarantine").append_missing(rejected)
     sightings.append_missing(arrived.groupBy("pmid", "fetch_id").count())
-    totals = sightings.read().groupBy("pmid").agg(F.sum("count").alias("times_fetched"))
-    rivals = citations.read().join(arrived.select("pmid").distinct(), "pmid", "left_semi")
+    touched = arrived.select("pmid").distinct()
+    totals = (
+        lookup_join(sightings.read(), touched, ["pmid"], "left_semi")
+        .groupBy("pmid")
+        .agg(F.sum("count").alias("times_fetched"))
+    )
+    rivals = citations.read().join(touched, "pmid", "left_semi")
     latest = latest_rows(arrived.unionByName(rivals.drop("times_fetched")), ["pmid"], RECORD_ORDER)
     citations.upsert(latest.join(totals, "pmid"))
     return citations.read()
@@ -129,10 +129,10 @@ def train_keyword_suggestion(fetches: DataFrame, output: str) -> DataFrame:
     Writes the ``rules`` and the held-out accuracy, ``evaluation.json``, to a new folder.
     """
     spark = fetches.sparkSession
-    examples = checkpoint(suggestion.examples(records.split_records(fetches)))
+    examples = materialize(suggestion.examples(records.split_records(fetches)))
     suggestion.learn_rules(examples.where("is_training")).write.parquet(f"{output}/rules")
     rules = load_suggestion_rules(spark, output)
-    scored = checkpoint(suggestion.score(examples.where("NOT is_training"), rules))
+    scored = materialize(suggestion.score(examples.where("NOT is_training"), rules))
     evaluation = suggestion.accuracy(scored).asDict()
     Folder(spark, output).publish_json("evaluation.json", evaluation)
     log.info("Keyword suggestions on held-out publications: %s", evaluation)
@@ -144,6 +144,12 @@ def load_suggestion_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(suggestion.RULE_SCHEMA).parquet(f"{path}/rules")
 
 
+def _clean_exports(files: DataFrame, output: str) -> DataFrame:
+    keywords, unreadable = exports.normalize_keywords(files)
+    unreadable.write.parquet(f"{output}/quarantine")
+    return keywords
+
+
 def _write_json(identified: DataFrame, output: str) -> JsonExport:
     def written(rows: DataFrame, name: str) -> DataFrame:
         write_json_arrays(rows, f"{output}/{name}")

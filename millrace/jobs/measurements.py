@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.measurements.mart import missing_readings
 from millrace.operators.measurements.models import WeightForecast, forecast_error, trajectories
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 from millrace.sources.folders import Folder
 from millrace.sources.stored_table import StoredTable
 from millrace.sources.tables import SCHEMAS
@@ -26,7 +26,7 @@ def refresh_mart(mart: StoredTable, measurement: DataFrame, concept: DataFrame)
     The mart's content decides what is missing, not a load time. So a reading arrives however
     late it is, and neither a second run nor a restart appends it twice.
     """
-    missing = checkpoint(missing_readings(mart.read(), measurement, concept))
+    missing = materialize(missing_readings(mart.read(), measurement, concept))
     mart.append(missing)
     return missing
 
@@ -36,7 +36,7 @@ def train_forecast(weights: DataFrame, output: str) -> DataFrame:
 
     Writes ``model.json`` and the held-out error, ``evaluation.json``, to a new folder.
     """
-    people = checkpoint(trajectories(weights))
+    people = materialize(trajectories(weights))
     model = WeightForecast.fit(people.where("NOT held_out"))
     scored = model.predict(people)
     evaluation = forecast_error(scored).asDict()

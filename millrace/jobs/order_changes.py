@@ -9,7 +9,7 @@ from millrace.operators.constraints import ConstraintError, insert_outcomes
 from millrace.operators.orders.feed import invalid_messages, latest_valid_versions
 from millrace.operators.orders.rules import ORDER_RULES
 from millrace.operators.profiling import changed_values
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 from millrace.sources.stored_table import ChangeId, PendingChange, StoredTable
 from millrace.sources.tables import ORDER_SCHEMA, SCHEMAS
 
@@ -66,7 +66,7 @@ def insert_new_orders(
     Nothing is overwritten. With ``strict``, one refused message raises ``ConstraintError`` and
     leaves the orders as they were.
     """
-    outcomes = checkpoint(insert_outcomes(feed, orders.read(), ORDER_RULES, "feed_id"))
+    outcomes = materialize(insert_outcomes(feed, orders.read(), ORDER_RULES, "feed_id"))
     refused = outcomes.where("outcome != 'inserted'").withColumnRenamed("outcome", "reason")
     refusals.append_missing(refused)
     if strict and not refused.isEmpty():

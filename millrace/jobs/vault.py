@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import fernet
 from millrace.operators import vault as operators
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 from millrace.session import temporary_settings
 from millrace.sources.jdbc import Connection, DatabaseColumn, DatabaseTable
 from millrace.sources.stored_table import ChangeId, StoredTable
@@ -77,15 +77,15 @@ def add_documents(
 
 def resume_interrupted_adds(vault: Vault, submissions: DataFrame) -> DataFrame:
     """Encrypt resubmitted content under keys that have no document; return each key's outcome."""
-    outcomes = checkpoint(operators.interrupted_adds(submissions, *vault.read()))
+    outcomes = materialize(operators.interrupted_adds(submissions, *vault.read()))
     plain = submissions.join(outcomes, "submission_id", "left_semi")
     vault.documents.append(operators.encrypt_documents(plain, vault.keys.read()))
     return outcomes
 
 
-def get_documents(vault: Vault, ids: DataFrame) -> DataFrame:
+def get_documents(vault: Vault, ids: DataFrame, strict: bool = False) -> DataFrame:
     """Fetch, verify and decrypt the documents with the given ``doc_id`` values."""
-    return operators.get_documents(ids, *vault.read())
+    return operators.get_documents(ids, *vault.read(), strict)
 
 
 def materialize_decrypted(keys: DataFrame, documents: DataFrame, location: str) -> DecryptedTables:
@@ -107,11 +107,12 @@ def materialize_decrypted(keys: DataFrame, documents: DataFrame, location: str)
 
     done = values.read().select("doc_id")
     key_texts = table("key_store_decrypt", "key_text string")
-    key_texts.append_missing(
-        keys.join(done, "doc_id", "left_semi").withColumn("key_text", F.col("doc_key").cast("string"))
-    )
-    skipped = table("skipped", "reason string").replace(operators.skipped_ids(keys, documents, done))
-    return DecryptedTables(values.read(), key_texts.read(), skipped)
+    as_text = keys.withColumn("key_text", F.col("doc_key").cast("string"))
+    key_texts.append_missing(as_text.join(done, "doc_id", "left_semi"))
+
+    skipped = table("skipped", "reason string")
+    skipped.replace(operators.skipped_ids(keys, documents, done))
+    return DecryptedTables(values.read(), key_texts.read(), skipped.read())
 
 
 def rotate_keys(keys: DataFrame, documents: DataFrame, target: Vault) -> None:
@@ -123,11 +124,14 @@ def rotate_keys(keys: DataFrame, documents: DataFrame, target: Vault) -> None:
     change = ChangeId("key rotation")
     if not all(table.is_absent() or table.written_by(change) is not None for table in target):
         raise ValueError("Keys are rotated into a new vault, never into one that is in use.")
-    readable = operators.open_documents(keys, documents).select("doc_id", F.lit(True).alias("opens"))
+
+    opened = operators.open_documents(keys, documents)
+    readable = opened.select("doc_id", F.lit(True).alias("opens"))
     renewed = F.when(F.col("opens"), fernet.new_key()).otherwise(F.col("doc_key"))
     new_keys = target.keys.replace(
         keys.join(readable, "doc_id", "left").withColumn("doc_key", renewed), change
     )
+
     both_keys = keys.join(new_keys.withColumnRenamed("doc_key", "new_key"), "doc_id")
     to_rotate = both_keys.where(F.col("doc_key") != F.col("new_key"))
     decrypted = operators.with_decrypted(documents.join(to_rotate, "doc_id", "left"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from millrace.functions import json_values, sql_text
 from millrace.functions.text import strip
 from millrace.operators.citations.records import BATCH_SIZE
-from millrace.operators.columns import compute_once, with_json
+from millrace.operators.columns import with_json
 from millrace.operators.ordering import batch_values, with_batches
+from millrace.scratch import materialize
 from millrace.sizing import spread
 
 # The table that the statements load, and its columns.
@@ -20,36 +21,38 @@ TARGET_TABLE = "pubmed_raw"
 TARGET_COLUMNS = ("PMID", "OT")
 
 
-def normalize_keywords(files: DataFrame) -> DataFrame:
-    """One row per exported object that has a usable id, with its keywords as a JSON list.
+def normalize_keywords(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per exported object with a usable id, and the files that aren't a JSON array.
 
     The id is a string or integer, stripped. A lone keyword becomes a list of one, and an absent
-    list is empty. Keywords keep their order, repeats and JSON types.
+    list is empty. Keywords keep their order, repeats and JSON types. Each file is parsed once.
     """
-    entries = _parsed(files).select("file_id", F.posexplode(_entries()).alias("index", "entry"))
-    pmid = strip(json_values.string_or_integer(json_values.member("entry", "PMID")))
-    return (
-        compute_once(entries, "pmid", pmid)
-        .where(F.col("pmid") != "")
+    parsed = with_json(spread(files), "parsed", "content")
+    reason = (
+        F.when(F.isnull("content"), "no_content")
+        .when(F.isnull("parsed"), "not_json")
+        .otherwise("not_an_array")
+    )
+    rejection = F.when(F.isnull("entries"), F.struct(reason.alias("reason"), "content"))
+    entries = (
+        parsed.withColumn("entries", json_values.elements(F.col("parsed")))
+        .select("file_id", rejection.alias("rejection"), "entries")
+        .select("file_id", "rejection", F.posexplode_outer("entries").alias("index", "entry"))
         .withColumn("keywords", json_values.as_list(json_values.member("entry", "OT")))
-        .select(
+    )
+    stored = materialize(
+        entries.select(
             "file_id",
             (F.col("index").cast("long") + 1).alias("record_no"),
-            "pmid",
+            strip(json_values.string_or_integer(json_values.member("entry", "PMID"))).alias("pmid"),
             *keyword_list_columns("keywords"),
+            "rejection",
         )
     )
-
-
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that aren't a JSON array, with the ``reason``."""
-    reason = (
-        F.when(F.isnull("content"), "no_content")
-        .when(F.isnull("parsed"), "not_json")
-        .otherwise("not_an_array")
+    return (
+        stored.where(F.col("pmid") != "").drop("rejection"),
+        stored.where(F.isnotnull("rejection")).select("file_id", "rejection.*"),
     )
-    unreadable = _parsed(files).where(_entries().isNull())
-    return unreadable.select("file_id", reason.alias("reason"), "content")
 
 
 def keyword_list_columns(keywords: str) -> list[Column]:
@@ -76,11 +79,3 @@ def insert_statements(literals: DataFrame, table: str = TARGET_TABLE) -> DataFra
     return literals.groupBy("batch_no").agg(
         F.count("*").alias("row_count"), statement.alias("sql_text")
     )
-
-
-def _parsed(files: DataFrame) -> DataFrame:
-    return with_json(spread(files), "parsed", "content")
-
-
-def _entries() -> Column:
-    return json_values.elements(F.col("parsed"))

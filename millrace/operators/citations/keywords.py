@@ -7,7 +7,7 @@ from millrace.operators.citations.records import keywords, latest_records, pub_y
 from millrace.operators.graphs.components import with_components
 from millrace.operators.graphs.multigraph import node_degrees
 from millrace.operators.skew import lookup_join
-from millrace.scratch import checkpoint, materialize
+from millrace.scratch import materialize
 
 # Keywords along each side of a tile of pairs.
 TILE = 64
@@ -23,7 +23,7 @@ def keyword_trends(records: DataFrame) -> DataFrame:
     """Per keyword and year, the publications that carry it and their share of that year's."""
     dated = latest_records(records, pub_year(), keyword_set()).where(F.isnotnull("pub_year"))
     # Every publication is also counted under a null keyword, which gives the years' totals.
-    counts = checkpoint(
+    counts = materialize(
         dated.select("pub_year", F.explode(F.array_append("keywords", _null())).alias("keyword"))
         .groupBy("keyword", "pub_year")
         .agg(F.count("*").alias("citation_count"))
@@ -67,7 +67,7 @@ def cooccurrence(keyword_sets: DataFrame) -> DataFrame:
 
 def keyword_components(records: DataFrame, min_shared: int = 2) -> DataFrame:
     """Each keyword's degree and connected group, linking those that share enough publications."""
-    mentions = checkpoint(
+    mentions = materialize(
         latest_records(records, keyword_set()).select(
             "pmid", F.explode("keywords").alias("keyword")
         )

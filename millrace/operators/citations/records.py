@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import medline
 from millrace.operators.ordering import batch_values, latest_rows, with_batches
+from millrace.scratch import materialize
 from millrace.sizing import spread
 
 # Which of the records with one id is newer.
@@ -52,7 +53,14 @@ def without_id(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("pmid")).select("fetch_id", "record_no", "record")
 
 
-def latest_records(records: DataFrame, *values: Column) -> DataFrame:
+def extract_once(records: DataFrame, *values: Column) -> tuple[DataFrame, DataFrame]:
+    """Parse the text once into the given values of records with an id, and ``without_id``."""
+    rejected_text = F.when(F.isnull("pmid"), F.col("record")).alias("record")
+    stored = materialize(records.select("pmid", *RECORD_ORDER, *values, rejected_text))
+    return stored.where(F.isnotnull("pmid")).drop("record"), without_id(stored)
+
+
+def latest_records(records: DataFrame, *values: Column | str) -> DataFrame:
     """For each id, the given values of its latest record.
 
     The values are taken out first, so the shuffle carries them and not the records' text.

@@ -4,18 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import contains_ignoring_case
-from millrace.operators.citations.records import abstract, latest_records, pub_year, title
+from millrace.operators.citations.records import (
+    abstract,
+    extract_once,
+    latest_records,
+    pub_year,
+    title,
+)
 
 
-def search(records: DataFrame, phrase: str, year: int) -> DataFrame:
-    """The latest records that were published in ``year`` and contain the phrase, in any case.
+def search(records: DataFrame, phrase: str, year: int) -> tuple[DataFrame, DataFrame]:
+    """The latest records of ``year`` that contain the phrase, and all records without an id.
 
     A record that doesn't match must still displace an older one that does, so it takes part in
     the shuffle, but without its text.
     """
     is_hit = (pub_year() == year) & _matches(phrase)
-    latest = latest_records(records, F.when(is_hit, F.col("record")).alias("record"))
-    return latest.where(F.isnotnull("record"))
+    identified, rejected = extract_once(records, F.when(is_hit, F.col("record")).alias("hit"))
+    hits = latest_records(identified, "hit").where(F.isnotnull("hit"))
+    return hits.withColumnRenamed("hit", "record"), rejected
 
 
 def hits_per_year(records: DataFrame, phrase: str) -> DataFrame:

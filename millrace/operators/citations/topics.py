@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import terms
 from millrace.operators.citations.records import abstract, latest_records, title
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 
 # The model has a weight for each theme and word, so this bounds what tasks are sent.
 VOCABULARY_SIZE = 10_000
@@ -31,7 +31,7 @@ def discover_topics(publications: DataFrame, topic_count: int = 8, seed: int = 0
 
     A publication's shares add up to 1. They are equal if it has no word of the vocabulary.
     """
-    publications = checkpoint(publications)
+    publications = materialize(publications)
     total = publications.count()
     vocabulary = _vocabulary(publications, total)
     if not vocabulary:
@@ -53,7 +53,7 @@ def discover_topics(publications: DataFrame, topic_count: int = 8, seed: int = 0
         " ".join(vocabulary[index] for index in (-theme).argsort()[:LEADING_WORDS])
         for theme in weights.T
     ]
-    mixes = model.transform(counted).select("pmid", vector_to_array("topicDistribution").alias("mix"))
+    mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
     return _theme_rows(mixes, leading)
 
 

@@ -7,11 +7,12 @@ cluster, and the passes go on until both hold.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 
+MAX_PASSES = 1000
 # Cells along each axis of the histogram from which the starting centres are chosen.
 _GRID_CELLS = 64
 _GRID_PASSES = 100
@@ -27,11 +28,11 @@ def with_clusters(
     """
     if len(coordinates) != 2:
         raise ValueError("Points have two coordinates.")
-    points = checkpoint(rows)
+    points = materialize(rows)
     centres = _starting_centres(points, coordinates, count)
     if not len(centres):
         return points.withColumns({"cluster_no": F.lit(0), "centre": F.lit([0.0, 0.0])})
-    while True:
+    for _ in range(MAX_PASSES):
         nearest = _nearest(coordinates, centres)
         means = _means(points.groupBy(nearest["number"].alias("cell")), coordinates)[0]
         if len(means) < len(centres) or np.linalg.norm(means - centres, axis=1).max() > tolerance:
@@ -41,6 +42,7 @@ def with_clusters(
         else:
             numbered = points.withColumn("cluster_no", nearest["number"])
             return numbered.withColumn("centre", F.lit(centres.tolist())[F.col("cluster_no")])
+    raise RuntimeError(f"The clusters didn't settle within {MAX_PASSES} passes.")
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
@@ -52,7 +54,7 @@ def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _means(grouped, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _means(grouped: GroupedData, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the size of each of a fixed number of cells, in cell order."""
     cells = sorted(grouped.agg(F.count("*"), *map(F.avg, coordinates)).collect())
     return np.array([cell[2:] for cell in cells]), np.array([cell[1] for cell in cells])

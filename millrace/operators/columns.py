@@ -1,9 +1,11 @@
 """Adding costly columns to a DataFrame."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import json_values
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,6 +18,16 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add a text column's JSON value as a variant, null unless the text is exactly one value."""
-    json_values.allow_repeated_members(rows.sparkSession)
-    return compute_once(rows, name, json_values.parse_value(text))
+    """Add a text column's JSON value as a variant, null unless the text is exactly one value.
+
+    Of an object's repeated member names the last counts. Spark offers that only as a session
+    setting, which it reads when the query runs, so the setting is left on.
+    """
+    rows.sparkSession.conf.set(_REPEATED_MEMBERS, "true")
+    # Spark's parser ignores whatever follows the first value. So the text goes into an array ahead
+    # of a marker that it can't know, and is one value only if the marker is read as the second.
+    marker = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
+    is_one_value = F.variant_get(name, "$[1]", "string") == marker
+    value = F.when(is_one_value, F.variant_get(name, "$[0]", "variant"))
+    return compute_once(rows.withColumn(name, pair), name, value)

@@ -20,6 +20,16 @@ def baseline_measurements(mart: DataFrame, name: str = BODY_WEIGHT) -> DataFrame
     return lookup_join(dated, earliest, ["person_id", "measurement_date"], "left_semi")
 
 
+def baseline_values(mart: DataFrame, name: str = BODY_WEIGHT) -> DataFrame:
+    """Each person's different ``baseline`` values, without missing ones, and ``baseline_date``."""
+    return (
+        baseline_measurements(mart, name)
+        .where(finite("weight").isNotNull())
+        .withColumnsRenamed({"measurement_date": "baseline_date", "weight": "baseline"})
+        .distinct()
+    )
+
+
 def change_from_baseline(
     mart: DataFrame,
     measurement: DataFrame,
@@ -33,9 +43,20 @@ def change_from_baseline(
     Every reading is compared with each of the person's tied baselines. A reading from before the
     baseline has negative days, and an undated one has null.
     """
+    return changes_against(baseline_values(mart, name), measurement, concept, phrase, date_mode)
+
+
+def changes_against(
+    baselines: DataFrame,
+    measurement: DataFrame,
+    concept: DataFrame,
+    phrase: str = BODY_WEIGHT,
+    date_mode: DateMode = "calendar",
+) -> DataFrame:
+    """``change_from_baseline`` for ``baseline_values`` that have been worked out already."""
     readings = _usable_readings(measurement, concept, phrase).drop("measurement_id")
     return (
-        lookup_join(readings, _baseline_values(mart, name), ["person_id"])
+        lookup_join(readings, baselines, ["person_id"])
         .select(
             "person_id",
             (F.col("reading") - F.col("baseline")).alias("weight_change"),
@@ -76,7 +97,7 @@ def years_with_change(
     always lies between the extremes of the two sides.
     """
     baselines = (
-        _baseline_values(mart, name)
+        baseline_values(mart, name)
         .groupBy("person_id")
         .agg(
             F.count("*").alias("baselines"),
@@ -151,15 +172,6 @@ def _dated_rows(mart: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _baseline_values(mart: DataFrame, name: str) -> DataFrame:
-    return (
-        baseline_measurements(mart, name)
-        .where(finite("weight").isNotNull())
-        .withColumnsRenamed({"measurement_date": "baseline_date", "weight": "baseline"})
-        .distinct()
-    )
-
-
 def _usable_readings(measurement: DataFrame, concept: DataFrame, phrase: str) -> DataFrame:
     # A value of 0 is a placeholder for a reading that wasn't taken.
     taken = measurement.where(F.col("person_id").isNotNull() & (finite("value_as_number") != 0))

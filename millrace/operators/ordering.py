@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import PARTS, hot_keys, with_parts
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 
 _BLOCK = "_block"
 
@@ -40,7 +40,7 @@ def newer_rows(
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number all rows from 0, without gaps, in the given order."""
-    blocks = checkpoint(
+    blocks = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
@@ -142,7 +142,7 @@ def _look_back(
         return rows.select(*rows.columns, unsplit)
 
     marked = with_parts(rows, hot, group)
-    blocks = checkpoint(
+    blocks = materialize(
         marked.where(F.col(PARTS) > 1)
         .repartitionByRange(hot.agg(F.sum(PARTS)).first()[0], *group, *order)
         .withColumn(_BLOCK, F.spark_partition_id())

@@ -33,8 +33,12 @@ def customer_range_summary(
     orders: DataFrame, customer_id: int, first_day: date, last_day: date
 ) -> DataFrame:
     """The totals of a customer's orders between two days, both included; no row without any."""
-    chosen = (F.col("customer_id") == customer_id) & F.col("order_date").between(first_day, last_day)
-    return orders.where(chosen).groupBy("customer_id").agg(*order_totals())
+    return (
+        orders.where(F.col("customer_id") == customer_id)
+        .where(F.col("order_date").between(first_day, last_day))
+        .groupBy("customer_id")
+        .agg(*order_totals())
+    )
 
 
 def select_from_view(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 from millrace.sizing import ROWS_PER_TASK, is_small
 
 # Bounds the broadcast. A key beyond these holds under 0.01 percent of the rows and joins unsplit.
@@ -32,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     rows_per_task = ROWS_PER_TASK.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     parts = F.ceil(F.count("*") / (fraction * rows_per_task))
-    hot = checkpoint(
+    hot = materialize(
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)

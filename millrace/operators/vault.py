@@ -7,6 +7,8 @@
 Decryption always comes after the joins, so no decrypted document enters a shuffle file.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from millrace.functions import fernet, json_values
 from millrace.operators.columns import compute_once, with_json
 from millrace.operators.skew import lookup_join
 from millrace.operators.words import word_and_line_counts
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 
 
 def pair_up(keys: DataFrame, documents: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def verify_tokens(keys: DataFrame, documents: DataFrame) -> DataFrame:
         .when(fernet.is_signed_by(raw_token, F.col("raw_key")), "authentic")
         .otherwise("bad_signature")
     )
-    return compute_once(_decoded(documents.join(keys, "doc_id", "left")), "outcome", outcome).select(
+    decoded = _decoded(documents.join(keys, "doc_id", "left"))
+    return compute_once(decoded, "outcome", outcome).select(
         "doc_id",
         "outcome",
         F.when(authentic, fernet.sealed_seconds(raw_token)).alias("sealed_seconds"),
@@ -64,10 +67,7 @@ def reused_keys(keys: DataFrame) -> DataFrame:
 
 def with_decrypted(paired: DataFrame) -> DataFrame:
     """Add the ``decrypted`` bytes to rows with a key and a token; null unless it is authentic."""
-    raw_token, raw_key = F.col("raw_token"), F.col("raw_key")
-    authentic = fernet.is_well_formed(raw_token) & fernet.is_signed_by(raw_token, raw_key)
-    decrypted = F.when(authentic, fernet.decrypt(raw_token, raw_key))
-    return compute_once(_decoded(paired), "decrypted", decrypted).drop("raw_token", "raw_key")
+    return compute_once(_decoded(paired), "decrypted", _decrypted()).drop("raw_token", "raw_key")
 
 
 def with_opened(paired: DataFrame) -> DataFrame:
@@ -83,13 +83,21 @@ def open_documents(keys: DataFrame, documents: DataFrame) -> DataFrame:
     return opened.where(F.isnotnull("value")).select("doc_id", "text", "value")
 
 
-def get_documents(ids: DataFrame, keys: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each different id, the ``outcome`` of fetching it and, if ``ok``, its ``content``."""
+def get_documents(
+    ids: DataFrame, keys: DataFrame, documents: DataFrame, strict: bool = False
+) -> DataFrame:
+    """For each different id, the ``outcome`` of fetching it and, if ``ok``, its ``content``.
+
+    With ``strict``, a document that has a key but doesn't open fails the query instead.
+    """
     wanted = ids.select("doc_id").dropna().distinct()
     # Dropping unwanted rows first lets a short list be broadcast, and spares the store a shuffle.
-    stored = pair_up(*[table.join(wanted, "doc_id", "left_semi") for table in (keys, documents)])
-    readability = F.when(F.isnull("text"), "unreadable").otherwise("ok")
-    return with_opened(wanted.join(stored, "doc_id", "left")).select(
+    paired = wanted
+    for table in (keys, documents.withColumn("has_document_row", F.lit(True))):
+        paired = paired.join(table.join(wanted, "doc_id", "left_semi"), "doc_id", "left")
+    failure = F.raise_error(F.format_string("Document %s is unreadable.", "doc_id"))
+    readability = F.when(F.isnull("text"), failure if strict else "unreadable").otherwise("ok")
+    return with_opened(paired).select(
         "doc_id",
         F.coalesce(_missing_part(), readability).alias("outcome"),
         F.col("text").alias("content"),
@@ -99,9 +107,11 @@ def get_documents(ids: DataFrame, keys: DataFrame, documents: DataFrame) -> Data
 def read_back(ids: DataFrame, keys: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each stored id's ``doc_key``, ``token`` and decrypted ``read_back``, all as text."""
     stored = with_decrypted(ids.join(keys, "doc_id").join(documents, "doc_id"))
-    as_text = {"doc_key": "doc_key", "token": "content", "read_back": "decrypted"}
     return stored.select(
-        *ids.columns, *[F.col(source).cast("string").alias(name) for name, source in as_text.items()]
+        *ids.columns,
+        F.col("doc_key").cast("string"),
+        F.col("content").cast("string").alias("token"),
+        F.col("decrypted").cast("string").alias("read_back"),
     )
 
 
@@ -134,7 +144,7 @@ def encrypt_documents(plain: DataFrame, keys: DataFrame) -> DataFrame:
 def screen_submissions(submissions: DataFrame, keys: DataFrame, documents: DataFrame) -> DataFrame:
     """Each submission's ``outcome``: ``invalid``, ``exists``, ``repeated`` or else ``added``."""
     is_valid = F.isnotnull("doc_id") & F.isnotnull("value")
-    checked = checkpoint(
+    checked = materialize(
         with_json(submissions, "value", "content").select(
             "submission_id", "doc_id", is_valid.alias("is_valid")
         )
@@ -198,7 +208,7 @@ def member_profile(opened: DataFrame) -> DataFrame:
     """How often each top-level member has each JSON type, among the documents that are objects."""
     members = F.map_entries(F.col("value").try_cast("map<string, variant>"))
     # Every object is also counted under a null member, which gives the total in the same pass.
-    counts = checkpoint(
+    counts = materialize(
         opened.select(F.explode(F.concat(members, F.array(F.lit(None)))).alias("member"))
         .groupBy(
             F.col("member.key").alias("member_name"),
@@ -220,6 +230,13 @@ def _missing_part() -> Column:
     return F.when(_has_no_key(), "no_key").when(~F.col("has_document_row"), "no_document")
 
 
+@cache
+def _decrypted() -> Column:
+    raw_token, raw_key = F.col("raw_token"), F.col("raw_key")
+    authentic = fernet.is_well_formed(raw_token) & fernet.is_signed_by(raw_token, raw_key)
+    return F.when(authentic, fernet.decrypt(raw_token, raw_key))
+
+
 def _decoded(paired: DataFrame) -> DataFrame:
     return paired.withColumns(
         {

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import words
 from millrace.operators.ordering import ranked_descending
-from millrace.scratch import checkpoint
+from millrace.scratch import materialize
 
 
 def word_tokens(lines: DataFrame, text: str) -> DataFrame:
@@ -68,24 +69,27 @@ def frequent_words(lines: DataFrame, text: str, min_share: float) -> DataFrame:
         raise ValueError("min_share must lie above 0 and not above 1.")
     capacity = int(4 / min_share)
 
+    def shrink(counts: pa.Table) -> pa.Table:
+        if len(counts) <= capacity:
+            return counts
+        floor = np.partition(counts["count"].to_numpy(), -capacity - 1)[-capacity - 1]
+        kept = counts.filter(pc.greater(counts["count"], floor))
+        return kept.set_column(1, "count", pc.subtract(kept["count"], floor))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"word": pa.string(), "count": pa.int64()})
         summary, total = schema.empty_table(), 0
         for batch in batches:
             tokens = pc.split_pattern(batch[0], " ").flatten()
             total += len(tokens)
-            counted = pa.table(tokens.value_counts().flatten(), schema=schema)
-            merged = pa.concat_tables([summary, counted]).group_by("word", use_threads=False)
-            summary = merged.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-            if len(summary) > capacity:
-                floor = summary["count"].sort("descending")[capacity]
-                summary = summary.filter(pc.greater(summary["count"], floor))
-                summary = summary.set_column(1, "count", pc.subtract(summary["count"], floor))
+            counted = shrink(pa.table(tokens.value_counts().flatten(), schema=schema))
+            both = pa.concat_tables([summary, counted]).group_by("word", use_threads=False)
+            summary = shrink(both.aggregate([("count", "sum")]).rename_columns(schema.names))
         yield from summary.to_batches()
         # No word is null, so that row is free to carry the exact total.
         yield pa.record_batch([[None], [total]], schema=schema)
 
-    estimates = checkpoint(
+    estimates = materialize(
         lines.select(text)
         .mapInArrow(summarise, "word string, count bigint")
         .groupBy("word")

@@ -136,7 +136,8 @@ MART_RECONCILIATION = f"""{_BOTH_SIDES}, facts AS (
     UNION ALL SELECT folded, 'source' FROM (FROM facts EXCEPT FROM mart)
 )
 SELECT folded AS concept_name, count(*) FILTER (side = 'both') AS in_both,
-       count(*) FILTER (side = 'mart') AS mart_only, count(*) FILTER (side = 'source') AS source_only
+       count(*) FILTER (side = 'mart') AS mart_only,
+       count(*) FILTER (side = 'source') AS source_only
 FROM placed GROUP BY folded
 """
 

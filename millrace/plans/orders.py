@@ -1,6 +1,6 @@
 """Queries on orders. Those that change a table do so on a working copy in the shared folder."""
 
-import uuid
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,7 +12,7 @@ from millrace.operators import constraints, profiling
 from millrace.operators.constraints import Rules
 from millrace.operators.orders import feed, ledger
 from millrace.operators.orders.rules import ORDER_RULES
-from millrace.scratch import checkpoint, new_folder
+from millrace.scratch import materialize, new_folder
 from millrace.sources.catalog import Database
 from millrace.sources.jdbc import Connection, database_or_embedded
 from millrace.sources.stored_table import StoredTable
@@ -129,7 +129,7 @@ def orders_database_round_trip(
 ) -> DataFrame:
     """The ledger as read back from a keyed table in a relational database."""
     with database_or_embedded(spark, connection) as database:
-        return checkpoint(order_loads.export_orders(_ledger(spark, data_dir), database))
+        return materialize(order_loads.export_orders(_ledger(spark, data_dir), database))
 
 
 def orders_update_rollback(
@@ -211,4 +211,6 @@ def _refusals(spark: SparkSession) -> StoredTable:
 
 
 def _database(spark: SparkSession) -> Database:
-    return Database(spark, f"millrace_{uuid.uuid4().hex}", new_folder(spark, "database"))
+    """The application's own database, so that a second run replaces the tables of the first."""
+    application = re.sub(r"\W", "_", spark.sparkContext.applicationId)
+    return Database(spark, f"millrace_{application}", new_folder(spark, "database"))

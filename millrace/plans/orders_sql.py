@@ -87,10 +87,10 @@ FROM (SELECT feed_id, unnest(found) AS violation, order_id FROM checked) WHERE v
 ORDERS_PREVIEW_FEED_CHANGES = f"""{_FEED}, cells AS (
     SELECT order_id,
            unnest(['customer_id', 'order_date', 'amount_cents', 'status', 'notes']) AS column_name,
-           unnest([l.customer_id::TEXT, l.order_date::TEXT, l.amount_cents::TEXT, l.status, l.notes])
-             AS old_text,
-           unnest([w.customer_id::TEXT, w.order_date::TEXT, w.amount_cents::TEXT, w.status, w.notes])
-             AS new_text
+           unnest([l.customer_id::TEXT, l.order_date::TEXT, l.amount_cents::TEXT,
+                   l.status, l.notes]) AS old_text,
+           unnest([w.customer_id::TEXT, w.order_date::TEXT, w.amount_cents::TEXT,
+                   w.status, w.notes]) AS new_text
     FROM order_ledger l JOIN winners w USING (order_id)
 )
 FROM cells WHERE old_text IS DISTINCT FROM new_text

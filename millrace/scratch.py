@@ -1,30 +1,30 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
-
-What is stored here outlives any executor, so later stages never have to recompute it.
-"""
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import is_local
+from millrace.sources.folders import TemporaryFolder
 from millrace.sources.tables import write_and_read
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may do without one."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="millrace-")
-    if in_use is None:
-        context.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -33,16 +33,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, so that several branches of a plan can read the same result."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
+    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
-    Loops use this instead of ``checkpoint``: a written table has a true size for the next join
-    to be planned by, while a checkpoint inherits an estimate that grows with every pass.
+    The table outlives any executor and cuts the lineage, as a checkpoint does. Unlike a checkpoint
+    it is read by column, and has a true size by which the next join is planned.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, "step"))
+    folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(folder.remove)
+    return write_and_read(rows, f"{folder.path}/rows")
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Let whatever is materialized inside a ``with`` block last only until the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -5,15 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same plans many times; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,11 +33,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for name, value in local_settings(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults that suit a local session better than Spark's own; none on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master

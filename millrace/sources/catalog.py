@@ -7,6 +7,7 @@ readers keep their files, and nothing is deleted.
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,15 @@ class Database:
         self.name = plain_name(name or spark.catalog.currentDatabase())
         where = f"LOCATION {_quoted(Folder(spark, location).path)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} {where}")
-        self.location = spark.catalog.getDatabase(self.name).locationUri
+        self.location = unquote(spark.catalog.getDatabase(self.name).locationUri)
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{plain_name(table)}"
 
     def read(self, table: str) -> DataFrame:
-        """A table or view of the database, or else the session's memory table of that name."""
-        return self.spark.table(self._resolve(table))
+        """A table or view of the database, whether it is in files or in memory."""
+        name = self._memory_view(table) if self._is_memory(table) else self.qualified(table)
+        return self.spark.table(name)
 
     def create_view(self, view: str, query: str) -> DataFrame:
         """Store a query under a name, in place of any earlier one."""
@@ -49,10 +51,10 @@ class Database:
 
         The format ``memory`` gives a cached view, which ends with the session.
         """
+        self.drop(table)
         if file_format == MEMORY:
-            self.read(model).limit(0).createOrReplaceTempView(plain_name(table))
+            self.read(model).limit(0).createTempView(self._memory_view(table))
             return
-        self.drop(table)
         shape = f"LIKE {self.qualified(model)}"
         self._create(table, shape, file_format, self._next_folder(table, file_format))
 
@@ -68,6 +70,7 @@ class Database:
     def drop(self, table: str) -> None:
         """Remove a table from the catalog. A managed one is refused: its files would go too."""
         name = self.qualified(table)
+        self.spark.catalog.dropTempView(self._memory_view(table))
         if self.spark.catalog.tableExists(name):
             self._require_external(name)
             self.spark.sql(f"DROP TABLE {name}")
@@ -82,13 +85,12 @@ class Database:
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Append rows, matching columns by name."""
-        name = self._resolve(table)
-        target = self.spark.table(name)
-        if self._is_memory(name):
-            target.unionByName(rows).createOrReplaceTempView(name)
-            self.spark.sql(f"CACHE TABLE {name}")
+        target = self.read(table)
+        if self._is_memory(table):
+            target.unionByName(rows).createOrReplaceTempView(self._memory_view(table))
+            self.spark.sql(f"CACHE TABLE {self._memory_view(table)}")
         else:
-            rows.select(*target.columns).write.insertInto(name)
+            rows.select(*target.columns).write.insertInto(self.qualified(table))
 
     def footprint(self, tables: Sequence[str]) -> DataFrame:
         """Refresh and store the tables' statistics, and report their storage, rows and bytes.
@@ -98,28 +100,30 @@ class Database:
         return reduce(DataFrame.union, map(self._analyze, tables))
 
     def _analyze(self, table: str) -> DataFrame:
-        name = self._resolve(table)
-        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
-        engine = MEMORY if self._is_memory(name) else self._details(name)["Provider"]
-        rows = self.spark.table(name)
-        size = F.lit(int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        if engine != MEMORY:
-            size = F.lit(int(self._details(name)["Statistics"].split()[0]))
+        name, rows = self.qualified(table), self.read(table)
+        if self._is_memory(table):
+            # Filling the cache records its size, which the optimized plan then reports.
+            self.spark.sql(f"CACHE TABLE {self._memory_view(table)}")
+            plan = self.read(table)._jdf.queryExecution().optimizedPlan()
+            engine, size = MEMORY, plan.stats().sizeInBytes()
+        else:
+            self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+            details = self._details(name)
+            engine, size = details["Provider"], details["Statistics"].split()[0]
         return rows.agg(
             F.lit(table).alias("table_name"),
             F.lit(engine).alias("engine"),
             F.count("*").alias("table_rows"),
-            size.cast("long").alias("data_length"),
+            F.lit(int(size)).cast("long").alias("data_length"),
             F.lit(0).cast("long").alias("index_length"),
         ).withColumn("total_bytes", F.col("data_length") + F.col("index_length"))
 
-    def _resolve(self, table: str) -> str:
-        name = self.qualified(table)
-        return name if self.spark.catalog.tableExists(name) or not self._is_memory(table) else table
+    def _memory_view(self, table: str) -> str:
+        # Temporary views belong to no database, so its name goes into theirs.
+        return f"{self.name}__{plain_name(table)}"
 
-    def _is_memory(self, name: str) -> bool:
-        catalog = self.spark.catalog
-        return "." not in name and catalog.tableExists(name) and catalog.getTable(name).isTemporary
+    def _is_memory(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._memory_view(table))
 
     def _require_external(self, name: str) -> None:
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":

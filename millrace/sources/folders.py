@@ -44,3 +44,16 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a unique name, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

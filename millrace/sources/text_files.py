@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,9 +47,13 @@ def write_json_arrays(rows: DataFrame, folder: str) -> None:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = None
         for batch in batches:
-            objects = pc.binary_join(pa.ListArray.from_arrays([0, len(batch)], batch[0]), ",\n")
-            yield pa.record_batch([objects], ["objects"])
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(batch)], batch[0]), ",\n")
+            yield pa.record_batch({"objects": joined})
+        # The first task always leaves a file, which has to be valid JSON even without rows.
+        if joined is None and TaskContext.get().partitionId() == 0:
+            yield pa.record_batch({"objects": [""]})
 
     objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("object"))
     arrays = objects.mapInArrow(pack, "objects string")

@@ -18,9 +18,10 @@ def current_keywords(fetches: DataFrame, location: str) -> StreamJob:
     quarantine = open_quarantine(spark, f"{location}/quarantine")
 
     def store(batch: DataFrame, change: ChangeId) -> None:
-        split = records.split_records(batch)
-        quarantine.append(records.without_id(split), change)
-        offered = records.latest_records(split, F.to_json(records.keywords()).alias("keywords_json"))
+        keywords = F.to_json(records.keywords()).alias("keywords_json")
+        arrived, rejected = records.extract_once(records.split_records(batch), keywords)
+        quarantine.append(rejected, change)
+        offered = records.latest_records(arrived, "keywords_json")
         table.upsert(newer_rows(offered, table.read(), ["pmid"], records.RECORD_ORDER))
 
     return StreamJob(fetches, store, table, location)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.measurements.baselines import change_from_baseline
+from millrace.operators.measurements.baselines import baseline_values, changes_against
 from millrace.operators.measurements.series import baseline_and_latest, weight_rows
+from millrace.scratch import materialize
 from millrace.sources.stored_table import ChangeId, StoredTable
 from millrace.streaming.runner import StreamJob
 
@@ -29,8 +30,9 @@ def weight_changes(
         "person_id bigint, weight_change double, days_between bigint",
         ["person_id", "weight_change", "days_between"],
     )
+    baselines = materialize(baseline_values(mart))
 
     def store(batch: DataFrame, _: ChangeId) -> None:
-        table.append_missing(change_from_baseline(mart, batch, concept))
+        table.append_missing(changes_against(baselines, batch, concept))
 
     return StreamJob(measurements, store, table, location)

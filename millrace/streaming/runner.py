@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.session import temporary_settings
+from millrace.scratch import short_lived_results
+from millrace.session import local_settings, temporary_settings
 from millrace.sources.folders import Folder
 from millrace.sources.stored_table import ChangeId, StoredTable
 
@@ -47,12 +48,15 @@ class StreamJob:
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers restart with a new checkpoint, and so does the query id in it.
-            self.store(batch, ChangeId(progress.read_json("metadata")["id"], batch_id))
+            change = ChangeId(progress.read_json("metadata")["id"], batch_id)
+            with short_lived_results():
+                self.store(batch, change)
 
         writer = self.updates.writeStream.outputMode("update").foreachBatch(store_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        defaults = _STATE_SETTINGS | local_settings(spark)
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         with temporary_settings(spark, settings):
             return writer.start(checkpointLocation=progress.path)
 

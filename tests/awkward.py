@@ -41,7 +41,7 @@ _READINGS = [
     (None, 1, 75.0, 1),
     (None, None, None, None),
     *[(7, 1, 70 + step % 7 / 10, step // 9) for step in range(45)],
-    *[(20 + n, 1, 55.0 + 3 * n + n * visit % 5, visit * (n + 20)) for n in range(9) for visit in (0, 1)],
+    *[(20 + n, 1, 55.0 + 3 * n + n * at % 5, at * (n + 20)) for n in range(9) for at in (0, 1)],
 ]
 _ENTRIES = [
     (1000 - 7 * index, person, concept, value, day(at), moment(index * 4000))
@@ -109,7 +109,7 @@ def _keyword_lines(*keywords: str) -> str:
 
 _MANY = [f"kw{number:03}" for number in range(140)]
 
-# Deliberately damaged responses: stray and cut-off lines, odd line ends, blocks that aren't records.
+# Deliberately damaged responses: stray and cut-off lines, odd line ends, blocks without fields.
 _RESPONSES = [
     None,
     "",

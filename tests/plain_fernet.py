@@ -101,14 +101,15 @@ JSON_TEXTS = [
     "null",
 ]
 OTHER_TEXTS = [
-    *["", " ", "see attachment", '{"a": 1', '{"a": 1} x', "{} {}", "1 2", "1]", "1}", '1,"value":2'],
-    *["[1,]", "{'a': 1}", "NaN", "01", '"a\tb"', "\ufeff{}"],
+    *["", " ", "see attachment", '{"a": 1', '{"a": 1} x', "{} {}", "1 2", "1]", "1}"],
+    *['1,"value":2', "1, 2", "[1,]", "{'a': 1}", "NaN", "01", '"a\tb"', "\ufeff{}"],
 ]
 
 
 def awkward_vault() -> dict[str, list[tuple]]:
     """Made-up keys, tokens and submissions, many of them damaged on purpose."""
-    plaintexts = [text.encode() for text in JSON_TEXTS + OTHER_TEXTS] + [b'"\xff"', b'"\xed\xa0\x80"']
+    not_utf8 = [b'"\xff"', b'"\xed\xa0\x80"']
+    plaintexts = [text.encode() for text in JSON_TEXTS + OTHER_TEXTS] + not_utf8
     keys = {f"doc{index}": made_up_key(f"doc{index}") for index in range(len(plaintexts))}
     tokens = {name: encrypt(keys[name], plain) for name, plain in zip(keys, plaintexts)}
 

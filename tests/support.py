@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,9 +15,28 @@ from pyspark.sql.types import StructType
 
 from millrace.scratch import new_folder
 from millrace.sizing import EDGES_PER_TASK, ROWS_PER_TASK, SMALL_TABLE_BYTES
+from millrace.sources.stored_table import StoredTable
 from millrace.sources.tables import SCHEMAS, table_path
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table_name: str) -> Iterator[None]:
+    """Stop a job when it has written a change to the named table but not yet published it."""
+    publish = StoredTable._publish
+
+    def publish_or_stop(table: StoredTable, version) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            raise Stopped(table.path)
+        publish(table, version)
+
+    with patch.object(StoredTable, "_publish", publish_or_stop):
+        yield
+
+
 def large_scale_settings(rows_per_task: int, edges_per_task: int) -> dict[str, str | int]:
     """Settings under which no table counts as small and nothing is broadcast unasked."""
     return {

@@ -75,7 +75,9 @@ def test_measurement_quantiles(spark, data_dir):
 
 def test_customers_per_month(spark, data_dir):
     months = sql_rows(
-        "SELECT date_trunc('month', order_date)::DATE, list(customer_id) FROM order_ledger GROUP BY 1",
+        """
+        SELECT date_trunc('month', order_date)::DATE, list(customer_id) FROM order_ledger GROUP BY 1
+        """,
         data_dir,
     )
     expected, seen = [], set()

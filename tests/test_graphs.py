@@ -13,6 +13,8 @@ from millrace.operators.graphs import distances, multigraph, small_maps
 from millrace.operators.graphs.components import with_components
 from millrace.operators.graphs.euler import euler_walks
 from millrace.plans import graphs
+from millrace.session import temporary_settings
+from millrace.sizing import EDGES_PER_TASK
 from tests.support import as_dict, frame, in_order, rows_of, sql_rows
 
 SEVEN_BRIDGES = ["AB", "AB", "AC", "AC", "AD", "BD", "CD"]
@@ -41,6 +43,12 @@ SHAPES = [
 ]
 
 
+@pytest.fixture(params=[EDGES_PER_TASK.default, 12], ids=["within tasks", "by joins"])
+def any_map_size(request, spark):
+    with temporary_settings(spark, {EDGES_PER_TASK.setting: request.param}):
+        yield
+
+
 def bridge_rows(maps) -> list[tuple]:
     spans = [(map_id, *ends) for map_id, bridges in enumerate(maps) for ends in bridges]
     random.Random(0).shuffle(spans)
@@ -118,13 +126,13 @@ def test_walks_of_the_input_tables(spark, data_dir):
     assert_walks(graphs.euler_walks(spark, data_dir), sql_rows("FROM bridges", data_dir))
 
 
-@pytest.mark.usefixtures("any_scale")
+@pytest.mark.usefixtures("any_map_size")
 def test_walks(spark):
     rows = bridge_rows(SHAPES)
     assert_walks(euler_walks(frame(spark, "bridges", rows)), rows)
 
 
-@pytest.mark.usefixtures("any_scale")
+@pytest.mark.usefixtures("any_map_size")
 def test_components(spark):
     bridges = frame(spark, "bridges", bridge_rows(SHAPES))
     nodes = multigraph.node_degrees(bridges).select("map_id", "landmass")
@@ -136,7 +144,7 @@ def test_components(spark):
     assert rows_of(with_components(nodes, bridges)) == in_order(expected)
 
 
-@pytest.mark.usefixtures("any_scale")
+@pytest.mark.usefixtures("any_map_size")
 def test_hops(spark, monkeypatch):
     monkeypatch.setattr(distances, "SHALLOW_STEPS", 3)
     # No node of a closed ladder has under three neighbours, so it is deep but can't be shortened.
