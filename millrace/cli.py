@@ -134,6 +134,11 @@ def keywords_to_sql(
     citations.export_keyword_sql(exports, output)
 
 
+def import_vault(spark: SparkSession, *, data: str, keys: str, documents: str) -> None:
+    """Start a vault from existing key and document tables."""
+    vault.Vault.at(spark, keys, documents).start_from(data)
+
+
 def add_documents(
     spark: SparkSession, *, data: str, keys: str, documents: str, report: str
 ) -> DataFrame:
@@ -186,6 +191,7 @@ COMMANDS = (
     search_citations,
     merge_citations,
     keywords_to_sql,
+    import_vault,
     add_documents,
     get_documents,
     decrypt_documents,

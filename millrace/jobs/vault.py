@@ -33,10 +33,13 @@ class Vault(NamedTuple):
     @classmethod
     def working_copy(cls, spark: SparkSession, data_dir: str, location: str) -> Vault:
         """The vault under ``location``, started from the input tables if it is absent."""
-        vault = cls.at(spark, f"{location}/keys", f"{location}/documents")
-        vault.keys.start_from(table_path(data_dir, "key_store"))
-        vault.documents.start_from(table_path(data_dir, "sealed_documents"))
-        return vault
+        return cls.at(spark, f"{location}/keys", f"{location}/documents").start_from(data_dir)
+
+    def start_from(self, data_dir: str) -> Vault:
+        """Create each table that is absent with the rows of its input table."""
+        self.keys.start_from(table_path(data_dir, "key_store"))
+        self.documents.start_from(table_path(data_dir, "sealed_documents"))
+        return self
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The current keys and documents."""

@@ -1,7 +1,7 @@
 """The themes of a body of publications, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,17 @@ def discover_topics(publications: DataFrame, topic_count: int = 8, seed: int = 0
     """
     publications = materialize(publications)
     total = publications.count()
-    vocabulary = _vocabulary(publications, total)
+    counter = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        maxDF=max(MAX_PUBLICATION_SHARE * total, 2),
+    ).fit(publications)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         blank = publications.select("pmid", F.lit([0.0] * topic_count).alias("mix"))
         return _theme_rows(blank, [""] * topic_count)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     counted = counter.transform(publications).select("pmid", "features")
     model = LDA(
         k=topic_count,
@@ -57,18 +62,6 @@ def discover_topics(publications: DataFrame, topic_count: int = 8, seed: int = 0
     return _theme_rows(mixes, leading)
 
 
-def _vocabulary(publications: DataFrame, total: int) -> list[str]:
-    usable = (
-        publications.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") <= max(MAX_PUBLICATION_SHARE * total, 2))
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
-    )
-    return [row.term for row in usable.collect()]
-
-
 def _theme_rows(mixes: DataFrame, leading: list[str]) -> DataFrame:
     has_words = F.array_max("mix") > 0
     mix = F.when(has_words, F.col("mix")).otherwise(F.lit([1 / len(leading)] * len(leading)))

@@ -14,6 +14,7 @@ from millrace.operators.measurements.concepts import (
 )
 from millrace.operators.ordering import with_previous
 from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize_if_large
 
 READING_ORDER = ("measurement_date", "measurement_id")
 DAYS_PER_YEAR = 365
@@ -84,8 +85,9 @@ def baseline_and_latest(weights: DataFrame) -> DataFrame:
 
 def successive_changes(weights: DataFrame) -> DataFrame:
     """Every weight with the change and the days since the same person's previous one."""
+    entries = materialize_if_large(weights.distinct())
     paired = with_previous(
-        weights.distinct(), ["measurement_date", "weight"], ["person_id"], READING_ORDER, "previous"
+        entries, ["measurement_date", "weight"], ["person_id"], READING_ORDER, "previous"
     )
     return paired.select(
         *weights.columns,

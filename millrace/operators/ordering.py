@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import PARTS, hot_keys, with_parts
+from millrace.operators.skew import PARTS, hot_keys, max_parts, with_parts
 from millrace.scratch import materialize
 
 _BLOCK = "_block"
@@ -142,9 +142,10 @@ def _look_back(
         return rows.select(*rows.columns, unsplit)
 
     marked = with_parts(rows, hot, group)
+    block_count = min(hot.agg(F.sum(PARTS)).first()[0], max_parts(rows.sparkSession))
     blocks = materialize(
         marked.where(F.col(PARTS) > 1)
-        .repartitionByRange(hot.agg(F.sum(PARTS)).first()[0], *group, *order)
+        .repartitionByRange(block_count, *group, *order)
         .withColumn(_BLOCK, F.spark_partition_id())
     )
     # At most one row per hot group and one more per block.

@@ -21,7 +21,7 @@ def latest_valid_versions(feed: DataFrame) -> DataFrame:
 def invalid_messages(feed: DataFrame) -> DataFrame:
     """Each message that breaks a rule once, with the broken rules as its ``reason``."""
     invalid = feed.where(~ORDER_RULES.is_valid()).distinct()
-    return invalid.withColumn("reason", F.array_join(ORDER_RULES.violations(), ", "))
+    return invalid.withColumn("reason", ORDER_RULES.violations())
 
 
 def preview_changes(orders: DataFrame, feed: DataFrame) -> DataFrame:
@@ -46,12 +46,23 @@ def delays_per_day(feed: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(feed: DataFrame) -> DataFrame:
-    """Messages and their amounts per day of change and status. ``feed`` may be a stream."""
+def dated_messages(feed: DataFrame) -> DataFrame:
+    """Each message that has a time of change and a status once, with its ``change_date``."""
     return (
         feed.where("changed_at IS NOT NULL AND status IS NOT NULL")
         .select("feed_id", F.to_date("changed_at").alias("change_date"), "status", "amount_cents")
         .distinct()
-        .groupBy("change_date", "status")
-        .agg(F.count("*").alias("message_count"), F.sum("amount_cents").alias("sum_amount"))
+    )
+
+
+def revised_totals(totals: DataFrame, messages: DataFrame) -> DataFrame:
+    """The totals per day and status that new ``dated_messages`` touch, with these added."""
+    day = ["change_date", "status"]
+    added = messages.groupBy(*day).agg(
+        F.count("*").alias("message_count"), F.sum("amount_cents").alias("sum_amount")
+    )
+    return (
+        added.unionByName(totals.join(added, day, "left_semi"))
+        .groupBy(*day)
+        .agg(*[F.sum(name).alias(name) for name in ("message_count", "sum_amount")])
     )

@@ -7,7 +7,7 @@ depend on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize
@@ -21,6 +21,11 @@ _SAMPLED_PER_TASK = 200
 PARTS = "_parts"
 
 
+def max_parts(spark: SparkSession) -> int:
+    """Parts that are enough to load all partitions of a shuffle evenly."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should take, or ``None`` if there are none.
 
@@ -31,16 +36,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     rows_per_task = ROWS_PER_TASK.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    parts = F.ceil(F.count("*") / (fraction * rows_per_task))
+    parts = F.least(F.ceil("_tasks"), F.lit(max_parts(rows.sparkSession)))
     hot = materialize(
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(parts.alias(PARTS))
-        .where(F.col(PARTS) > 1)
-        .orderBy(F.desc(PARTS))
+        .agg((F.count("*") / (fraction * rows_per_task)).alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"))
         .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), PARTS)
+        .select(F.struct(*keys).alias("_hot_key"), parts.alias(PARTS))
     )
     return None if hot.isEmpty() else hot
 

@@ -97,7 +97,7 @@ def get_documents(
         paired = paired.join(table.join(wanted, "doc_id", "left_semi"), "doc_id", "left")
     failure = F.raise_error(F.format_string("Document %s is unreadable.", "doc_id"))
     readability = F.when(F.isnull("text"), failure if strict else "unreadable").otherwise("ok")
-    return with_opened(paired).select(
+    return with_opened(paired.fillna(False, ["has_document_row"])).select(
         "doc_id",
         F.coalesce(_missing_part(), readability).alias("outcome"),
         F.col("text").alias("content"),

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.session import is_local
+from millrace.sizing import is_small
 from millrace.sources.folders import TemporaryFolder
 from millrace.sources.tables import write_and_read
 
@@ -45,6 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, f"{folder.path}/rows")
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are read several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def short_lived_results() -> Iterator[None]:
     """Let whatever is materialized inside a ``with`` block last only until the block ends."""

@@ -34,9 +34,30 @@ def current_orders(messages: DataFrame, location: str, ledger_path: str | None =
 
 
 def daily_totals(messages: DataFrame, location: str) -> StreamJob:
-    """Keep the messages and amounts per day of change and status in ``totals``."""
-    schema = "change_date date, status string, message_count bigint, sum_amount bigint"
-    table = StoredTable(
-        messages.sparkSession, f"{location}/totals", schema, ["change_date", "status"]
+    """Keep the messages and amounts per day of change and status in ``totals``.
+
+    The messages that have been counted are kept in a table too. Spark's own streaming
+    deduplication would send all copies of a message to one task without reducing them first.
+    """
+    spark = messages.sparkSession
+    counted = StoredTable(
+        spark,
+        f"{location}/counted",
+        "feed_id bigint, change_date date, status string, amount_cents bigint",
     )
-    return StreamJob.upserting(feed.daily_totals(messages), table, location)
+    totals = StoredTable(
+        spark,
+        f"{location}/totals",
+        "change_date date, status string, message_count bigint, sum_amount bigint",
+        ["change_date", "status"],
+    )
+
+    def store(batch: DataFrame, change: ChangeId) -> None:
+        fresh = feed.dated_messages(batch)
+        if not counted.is_absent():
+            # Ids mostly rise over time, so this filter lets the scan skip the older files.
+            recent = counted.read().where(F.col("feed_id") >= batch.agg(F.min("feed_id")).scalar())
+            fresh = fresh.join(recent, "feed_id", "left_anti")
+        totals.upsert(feed.revised_totals(totals.read(), counted.append(fresh, change)), change)
+
+    return StreamJob(messages, store, totals, location)
