@@ -1,4 +1,4 @@
-"""Expressions on numbers, dates and timestamps."""
+"""Expressions on numbers, dates, timestamps and arrays."""
 
 import math
 from collections.abc import Sequence
@@ -47,6 +47,11 @@ def pick(position: Column, choices: Sequence[str]) -> Column:
     return F.get(F.lit(list(choices)), (position - 1).cast("int"))
 
 
+def with_null(values: Column | str) -> Column:
+    """An array plus one null. Exploded and counted, the null's count is the number of arrays."""
+    return F.concat(values, F.array(F.lit(None)))
+
+
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate into a mergeable HyperLogLog sketch of the distinct non-null values."""
     return F.hll_sketch_agg(value, SKETCH_PRECISION)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.values import with_null
 from millrace.operators.citations.records import keywords, latest_records, pub_year
 from millrace.operators.graphs.components import with_components
 from millrace.operators.graphs.multigraph import node_degrees
@@ -24,7 +25,7 @@ def keyword_trends(records: DataFrame) -> DataFrame:
     dated = latest_records(records, pub_year(), keyword_set()).where(F.isnotnull("pub_year"))
     # Every publication is also counted under a null keyword, which gives the years' totals.
     counts = materialize(
-        dated.select("pub_year", F.explode(F.array_append("keywords", _null())).alias("keyword"))
+        dated.select("pub_year", F.explode(with_null("keywords")).alias("keyword"))
         .groupBy("keyword", "pub_year")
         .agg(F.count("*").alias("citation_count"))
     )
@@ -90,7 +91,3 @@ def keyword_components(records: DataFrame, min_shared: int = 2) -> DataFrame:
     return with_components(nodes, links).select(
         F.col("landmass").alias("keyword"), "degree", "component", "component_size"
     )
-
-
-def _null() -> Column:
-    return F.lit(None).cast("string")

@@ -9,17 +9,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.text import terms
+from millrace.functions.values import with_null
 from millrace.operators.citations.keywords import keyword_set
 from millrace.operators.citations.records import abstract, latest_records, title
+from millrace.sizing import spread
 
 CANDIDATE_COUNT = 50
-MAX_RULES = 20_000
+# Bounds the model, which is broadcast for scoring.
+MAX_RULES = 2000
 # Counterexamples that every rule is assumed to have, so that a rare term earns little trust.
 SMOOTHING = 5
 # Ids that end in one of these digits are kept out of training, to measure accuracy.
 HELD_OUT_ENDINGS = ("0", "5")
 
-RULE_SCHEMA = "term string, suggestion string, confidence double"
+RULE_SCHEMA = "term string, suggestion string, confidence double, text_count bigint"
 
 # Every text has this term, so its rule is the fallback: the commonest candidate.
 _ANY_TEXT = ""
@@ -36,20 +39,16 @@ def examples(records: DataFrame) -> DataFrame:
 
 
 def learn_rules(training: DataFrame) -> DataFrame:
-    """The most confident rules that lead to one of the commonest keywords, and the fallback."""
-    candidates = (
-        training.select(F.explode("keywords").alias("keyword"))
-        .groupBy("keyword")
-        .count()
-        .orderBy(F.desc("count"), "keyword")
-        .limit(CANDIDATE_COUNT)
-        .agg(F.collect_list("keyword"))
-        .scalar()
-    )
+    """The fallback, and the rules that gain the most over it, for the commonest keywords."""
+    mentions = training.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
+    candidates = dict(mentions.orderBy(F.desc("count"), "keyword").take(CANDIDATE_COUNT))
+    fallback_confidence = max(candidates.values(), default=0) / (training.count() + SMOOTHING)
+
     # Every text is also counted under a null keyword, which gives each term's total.
-    labels = F.array_append(F.array_intersect("keywords", candidates), F.lit(None).cast("string"))
+    labels = F.array_intersect("keywords", F.lit(list(candidates)))
     counts = (
-        training.select(labels.alias("labels"), _cues().alias("cues"))
+        spread(training)
+        .select(with_null(labels).alias("labels"), _cues().alias("cues"))
         .select("cues", F.explode("labels").alias("keyword"))
         .select("keyword", F.explode("cues").alias("term"))
         .groupBy("term", "keyword")
@@ -57,23 +56,23 @@ def learn_rules(training: DataFrame) -> DataFrame:
     )
     ranking = F.struct((-F.col("count")).alias("minus_count"), "keyword")
     best = F.min(F.when(F.isnotnull("keyword"), ranking))
-    return (
-        counts.groupBy("term")
-        .agg(
-            best["keyword"].alias("suggestion"),
-            (-best["minus_count"] / (F.max("count") + SMOOTHING)).alias("confidence"),
-        )
-        .where(F.isnotnull("suggestion"))
-        .orderBy(F.col("term") != _ANY_TEXT, F.desc("confidence"), "term")
-        .limit(MAX_RULES)
+    rules = counts.groupBy("term").agg(
+        best["keyword"].alias("suggestion"),
+        (-best["minus_count"] / (F.max("count") + SMOOTHING)).alias("confidence"),
+        F.max("count").alias("text_count"),
     )
+    is_fallback = F.col("term") == _ANY_TEXT
+    gain = (F.col("confidence") - fallback_confidence) * F.col("text_count")
+    useful = rules.where(is_fallback | (gain > 0))
+    return useful.orderBy(is_fallback.desc(), gain.desc(), "term").limit(MAX_RULES)
 
 
 def suggest(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """Replace each row's ``text`` with its ``suggestion``, which is null only without rules."""
     kept = [name for name in texts.columns if name != "text"]
     return (
-        texts.select(*kept, F.explode(_cues()).alias("term"))
+        spread(texts)
+        .select(*kept, F.explode(_cues()).alias("term"))
         .join(F.broadcast(rules), "term", "left")
         .where(F.isnotnull("suggestion") | (F.col("term") == _ANY_TEXT))
         .groupBy(*kept)

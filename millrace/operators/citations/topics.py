@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import terms
 from millrace.operators.citations.records import abstract, latest_records, title
 from millrace.scratch import materialize
+from millrace.sizing import spread
 
 # The model has a weight for each theme and word, so this bounds what tasks are sent.
 VOCABULARY_SIZE = 10_000
@@ -44,7 +45,7 @@ def discover_topics(publications: DataFrame, topic_count: int = 8, seed: int = 0
         blank = publications.select("pmid", F.lit([0.0] * topic_count).alias("mix"))
         return _theme_rows(blank, [""] * topic_count)
 
-    counted = counter.transform(publications).select("pmid", "features")
+    counted = counter.transform(spread(publications)).select("pmid", "features")
     model = LDA(
         k=topic_count,
         seed=seed,

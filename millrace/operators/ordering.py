@@ -5,6 +5,7 @@ consecutive blocks by a range shuffle. Each block is handled alone, and what it
 the blocks before it comes from a table with one row per block.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,12 +47,13 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
         .withColumns({_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     # The ids are consecutive within a block, so one shift per shuffle partition closes the gaps.
-    sizes = blocks.groupBy(_BLOCK).agg(F.count("*").alias("size"), F.min(name).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_BLOCK)) - F.col("size")
-    shifts = sizes.select(_BLOCK, (rows_before - F.col("first")).alias("_shift"))
-    return blocks.join(F.broadcast(shifts), _BLOCK).select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    sizes = sorted(blocks.groupBy(_BLOCK).agg(F.count("*"), F.min(name)).collect())
+    shifts, rows_before = [0] * (sizes[-1][0] + 1 if sizes else 0), 0
+    for block, size, first_id in sizes:
+        shifts[block] = rows_before - first_id
+        rows_before += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_BLOCK)]
+    return blocks.select(*rows.columns, (F.col(name) + shift).alias(name))
 
 
 def with_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import fernet, json_values
+from millrace.functions.values import with_null
 from millrace.operators.columns import compute_once, with_json
 from millrace.operators.skew import lookup_join
 from millrace.operators.words import word_and_line_counts
 from millrace.scratch import materialize
+from millrace.sizing import spread
 
 
 def pair_up(keys: DataFrame, documents: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def with_token(rows: DataFrame, text: str, key: str) -> DataFrame:
 
 def encrypt_documents(plain: DataFrame, keys: DataFrame) -> DataFrame:
     """Turn ``doc_id`` and JSON ``content`` into rows of the document table."""
-    keyed = plain.select("doc_id", "content").join(keys, "doc_id")
+    keyed = spread(plain.select("doc_id", "content").join(keys, "doc_id"))
     return with_token(keyed, "content", "doc_key").select("doc_id", F.col("token").alias("content"))
 
 
@@ -145,7 +147,7 @@ def screen_submissions(submissions: DataFrame, keys: DataFrame, documents: DataF
     """Each submission's ``outcome``: ``invalid``, ``exists``, ``repeated`` or else ``added``."""
     is_valid = F.isnotnull("doc_id") & F.isnotnull("value")
     checked = materialize(
-        with_json(submissions, "value", "content").select(
+        with_json(spread(submissions), "value", "content").select(
             "submission_id", "doc_id", is_valid.alias("is_valid")
         )
     )
@@ -209,7 +211,7 @@ def member_profile(opened: DataFrame) -> DataFrame:
     members = F.map_entries(F.col("value").try_cast("map<string, variant>"))
     # Every object is also counted under a null member, which gives the total in the same pass.
     counts = materialize(
-        opened.select(F.explode(F.concat(members, F.array(F.lit(None)))).alias("member"))
+        opened.select(F.explode(with_null(members)).alias("member"))
         .groupBy(
             F.col("member.key").alias("member_name"),
             json_values.json_type(F.col("member.value")).alias("json_type"),
@@ -238,7 +240,7 @@ def _decrypted() -> Column:
 
 
 def _decoded(paired: DataFrame) -> DataFrame:
-    return paired.withColumns(
+    return spread(paired).withColumns(
         {
             "raw_key": fernet.decode_key(F.col("doc_key")),
             "raw_token": fernet.decode_token(F.col("content")),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs.vault import Vault
 from millrace.operators.vault import read_back
 from millrace.scratch import new_folder
-from millrace.sizing import has_few_splits
+from millrace.sizing import spread
 from millrace.sources.tables import read_table, read_tables, stream_table, table_path
 from millrace.streaming import citations, graphs, measurements, orders, vault, words
 
@@ -16,8 +16,7 @@ from millrace.streaming import citations, graphs, measurements, orders, vault, w
 def stream_word_count(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each word's occurrences and lines over all documents."""
     lines = stream_table(spark, data_dir, "documents")
-    if has_few_splits(read_table(spark, data_dir, "documents")):
-        lines = lines.repartition("doc_id")
+    lines = spread(lines, sized_like=read_table(spark, data_dir, "documents"))
     return words.word_counts(lines, _or_new(spark, location)).catch_up()
 
 

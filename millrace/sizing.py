@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROW_GROUP_BYTES = 128 << 20
+_ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 256 << 10
 
 
 class Limit(NamedTuple):
@@ -39,17 +40,16 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` have too few row groups to keep half the cores busy."""
-    wanted = rows.sparkSession.sparkContext.defaultParallelism // 2
-    return stored_bytes(rows) < wanted * ROW_GROUP_BYTES and len(rows.inputFiles()) < wanted
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a narrow input out to more cores before costly per-row work.
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a narrow input out to all cores before costly per-row work.
-
-    A large input has enough splits already and is not shuffled.
+    Only an input with too few row groups for half the cores is shuffled, never a large one. A
+    stream has no size, so it goes by that of the table ``sized_like``.
     """
-    if rows.isStreaming or not has_few_splits(rows):
+    source = rows if sized_like is None else sized_like
+    if source.isStreaming:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    size = stored_bytes(source)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    is_narrow = size < tasks // 2 * _ROW_GROUP_BYTES and len(source.inputFiles()) < tasks // 2
+    return rows.repartition(tasks) if is_narrow else rows

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators import ordering, totals, words
 from millrace.operators.skew import hot_keys, lookup_join
+from millrace.scratch import materialize
 from millrace.session import temporary_settings
+from millrace.sizing import spread
+from millrace.sources.tables import read_table
 from tests.support import frame, large_scale_settings, rows_of
 
 ROW_COUNT = 3000
@@ -59,6 +62,15 @@ def test_positions_have_no_gaps_across_partitions(skewed):
     assert rows_of(batched, "serial", "position", "batch_no") == expected
 
 
+def test_only_narrow_inputs_worth_a_shuffle_are_spread(spark, data_root):
+    narrow = read_table(spark, data_root / "sf0.1", "documents")
+    cores = spark.sparkContext.defaultParallelism
+    wide = materialize(narrow.repartition(cores))
+    tiny = frame(spark, "documents", [(1, "a")])
+    assert spread(wide) is wide and spread(tiny) is tiny
+    assert (spread(narrow) is narrow) == (cores < 4)
+
+
 @pytest.mark.usefixtures("any_scale")
 def test_rankings_come_in_order_with_shared_places(spark):
     lines = frame(spark, "line string", zip(["cat dog cat bird", "dog cat fish", "bird cat"]))
