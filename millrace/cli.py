@@ -115,8 +115,7 @@ def search_citations(
     files: str | None = None,
 ) -> None:
     """Search citations, and write the hits as JSON files and a SQL script."""
-    export = citations.export_search(_fetches(spark, data, files), phrase, year, output)
-    print(f"{export.hit_count} publications found.")
+    citations.export_search(_fetches(spark, data, files), phrase, year, output)
 
 
 def merge_citations(

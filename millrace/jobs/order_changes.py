@@ -78,12 +78,12 @@ def insert_new_orders(
 def merge_feed(orders: StoredTable, feed: DataFrame, refusals: StoredTable) -> DataFrame:
     """Store each order's latest valid version in one step, and set invalid messages aside.
 
-    Returns the ``origin`` of each merged order: ``updated`` or ``inserted``.
+    Returns the orders that were stored, with their ``origin``: ``updated`` or ``inserted``.
     """
     refusals.append_missing(invalid_messages(feed))
     known = orders.read().select("order_id", F.lit("updated").alias("origin"))
     merged = orders.upsert(latest_valid_versions(feed))
-    return merged.select("order_id").join(known, "order_id", "left").fillna({"origin": "inserted"})
+    return merged.join(known, "order_id", "left").fillna({"origin": "inserted"})
 
 
 def _increment(cents: int) -> dict[str, Column]:

@@ -122,20 +122,23 @@ def rotate_keys(keys: DataFrame, documents: DataFrame, target: Vault) -> None:
     """Fill a new vault with every readable document under a fresh key, and all else unchanged.
 
     The old tables are only read, so their documents keep opening whenever this stops; switch to
-    the target once it returns. A rerun keeps the keys that the target has already.
+    the target once it returns. A rerun starts afresh unless the rotation was finished.
     """
     change = ChangeId("key rotation")
     if not all(table.is_absent() or table.written_by(change) is not None for table in target):
         raise ValueError("Keys are rotated into a new vault, never into one that is in use.")
+    if not target.documents.is_absent():
+        return
 
     opened = operators.open_documents(keys, documents)
     readable = opened.select("doc_id", F.lit(True).alias("opens"))
     renewed = F.when(F.col("opens"), fernet.new_key()).otherwise(F.col("doc_key"))
-    new_keys = target.keys.replace(
-        keys.join(readable, "doc_id", "left").withColumn("doc_key", renewed), change
+    new_keys = target.keys.stage(
+        keys.join(readable, "doc_id", "left").withColumn("doc_key", renewed), "replace", change
     )
+    new_keys.commit()
 
-    both_keys = keys.join(new_keys.withColumnRenamed("doc_key", "new_key"), "doc_id")
+    both_keys = keys.join(new_keys.rows.withColumnRenamed("doc_key", "new_key"), "doc_id")
     to_rotate = both_keys.where(F.col("doc_key") != F.col("new_key"))
     decrypted = operators.with_decrypted(documents.join(to_rotate, "doc_id", "left"))
     resealed = operators.with_token(decrypted, "decrypted", "new_key")

@@ -78,7 +78,7 @@ def ranked_descending(rows: DataFrame, total: str) -> DataFrame:
     ahead = F.sum("tied").over(Window.orderBy(F.desc(total))) - F.col("tied")
     places = ties.select(total, (ahead + 1).alias("place"))
     # Both sides are shuffled for this join, so adaptive execution measures them, and then either
-    # broadcasts the places or splits the crowded totals. Sorting on all columns parts the ties.
+    # broadcasts the places or splits the crowded totals. Sorting on all columns spreads ties.
     return rows.join(places, total).select(*rows.columns, "place").orderBy("place", *rows.columns)
 
 

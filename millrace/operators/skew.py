@@ -72,7 +72,7 @@ def lookup_join(
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    # A retried task gives each row the same salt again. The partition parts identical copies.
+    # A retried task gives each row the same salt again. Its partition spreads identical rows.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(PARTS))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
     salted = with_parts(rows, hot, keys).withColumn("_salt", salt).drop(PARTS)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs import order_changes, order_loads
@@ -136,10 +136,13 @@ def orders_update_rollback(
     spark: SparkSession, data_dir: str, order_id: int = 10, status: str = "closed"
 ) -> DataFrame:
     """One order's status before, during and after a change that is rolled back or kept."""
-    original = _ledger(spark, data_dir)
 
-    def status_in(orders: DataFrame, name: str) -> DataFrame:
-        return ledger.find_order(orders, order_id).select("order_id", F.col("status").alias(name))
+    def whole_rows(orders: DataFrame, name: str) -> DataFrame:
+        return orders.select("order_id", F.struct("*").alias(name))
+
+    def status_when(name: str) -> Column:
+        of_the_order = F.when(F.col("order_id") == order_id, F.col(f"{name}.status"))
+        return F.max(of_the_order).alias(f"status_{name}")
 
     def trial(ending: str) -> DataFrame:
         copy = _working_copy(spark, data_dir)
@@ -148,13 +151,17 @@ def orders_update_rollback(
             change.commit()
         else:
             change.rollback()
-        after = copy.reopen().read()
-        differing = after.exceptAll(original).agg(F.count("*")).scalar()
         return (
-            status_in(original, "status_before")
-            .join(status_in(change.rows, "status_pending"), "order_id")
-            .join(status_in(after, "status_after"), "order_id")
-            .select(F.lit(ending).alias("ending"), "*", differing.alias("rows_differing"))
+            whole_rows(_ledger(spark, data_dir), "before")
+            .join(whole_rows(copy.reopen().read(), "after"), "order_id", "full")
+            .join(whole_rows(change.rows, "pending"), "order_id", "left")
+            .agg(
+                F.lit(ending).alias("ending"),
+                F.lit(order_id).cast("long").alias("order_id"),
+                *map(status_when, ["before", "pending", "after"]),
+                F.count_if(~F.equal_null("before", "after")).alias("rows_differing"),
+            )
+            .where(F.isnotnull("status_before"))
         )
 
     return trial("rolled_back").union(trial("kept"))
@@ -189,8 +196,9 @@ def orders_insert_unique(spark: SparkSession, data_dir: str, strict: bool = Fals
 def orders_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after merging the feed, each marked as kept, updated or inserted."""
     copy = _working_copy(spark, data_dir)
-    origins = order_changes.merge_feed(copy, _feed(spark, data_dir), _refusals(spark))
-    return copy.read().join(origins, "order_id", "left").fillna({"origin": "kept"})
+    merged = order_changes.merge_feed(copy, _feed(spark, data_dir), _refusals(spark))
+    kept = copy.read().join(merged, "order_id", "left_anti")
+    return merged.union(kept.withColumn("origin", F.lit("kept")))
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:

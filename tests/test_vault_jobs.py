@@ -119,17 +119,22 @@ def test_decrypting_is_completed_after_a_stop_between_the_tables(vault, tmp_path
     assert expected.items() <= skipped.items()
 
 
-def test_a_stopped_rotation_loses_no_document(spark, vault, tmp_path):
-    before, texts = contents(vault), readable(vault)
+def test_a_stopped_rotation_loses_no_document(spark, vault, report, tmp_path):
+    before = contents(vault)
     paths = tmp_path / "new keys", tmp_path / "new documents"
     with stopping_at("new documents"), pytest.raises(Stopped):
         jobs.rotate_keys(*vault.read(), Vault.at(spark, *paths))
     assert contents(vault) == before
 
+    jobs.add_documents(vault, frame(spark, "doc_inbox", [(1, "added meanwhile", "1")]), report)
+    before, texts = contents(vault), readable(vault)
     target = Vault.at(spark, *paths)
     jobs.rotate_keys(*vault.read(), target)
+    finished = contents(target)
+    jobs.rotate_keys(*vault.read(), target)
+    assert contents(target) == finished
     assert readable(target) == texts
-    for old, new in zip(before, contents(target)):
+    for old, new in zip(before, finished):
         assert len(old) == len(new)
         assert set(old) & set(new) == {row for row in old if row[0] not in texts}
 
