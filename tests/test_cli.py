@@ -65,3 +65,21 @@ def test_orders_are_loaded_and_merged(run, awkward_dir, tmp_path):
     assert "row 2" in run("load-orders", database="shop", location=tmp_path / "shop", count=3)
     tables = {"orders": tmp_path / "orders", "refusals": tmp_path / "refusals"}
     assert "updated" in run("merge-orders", data=awkward_dir, **tables)
+
+
+@pytest.mark.parametrize(
+    ("command", "locations", "written"),
+    [
+        ("refresh-mart", ["mart"], "mart/data"),
+        ("train-forecast", ["output"], "output/model.json"),
+        ("insert-orders", ["orders", "refusals"], "refusals/data"),
+        ("parse-citations", ["output"], "output/_SUCCESS"),
+        ("export-citations", ["output"], "output/keywords/_SUCCESS"),
+        ("merge-citations", ["location"], "location/citations/data"),
+        ("import-vault", ["keys", "documents"], "documents/versions"),
+        ("classify-maps", ["output"], "output/verdicts/_SUCCESS"),
+    ],
+)
+def test_a_job_writes_where_it_is_told(run, awkward_dir, tmp_path, command, locations, written):
+    run(command, data=awkward_dir, **{name: tmp_path / name for name in locations})
+    assert (tmp_path / written).exists()
