@@ -1,5 +1,6 @@
 """Expressions on numbers, dates, timestamps and arrays."""
 
+import json
 import math
 from collections.abc import Sequence
 from typing import Literal
@@ -55,3 +56,8 @@ def with_null(values: Column | str) -> Column:
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate into a mergeable HyperLogLog sketch of the distinct non-null values."""
     return F.hll_sketch_agg(value, SKETCH_PRECISION)
+
+
+def constant(value: list | dict, sql_type: str) -> Column:
+    """A nested value as one literal, where ``lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -5,12 +5,13 @@ consecutive blocks by a range shuffle. Each block is handled alone, and what it
 the blocks before it comes from a table with one row per block.
 """
 
-import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from millrace.functions.values import constant
 from millrace.operators.skew import PARTS, hot_keys, max_parts, with_parts
 from millrace.scratch import materialize
 
@@ -52,10 +53,20 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     for block, size, first_id in sizes:
         shifts[block] = rows_before - first_id
         rows_before += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_BLOCK)]
+    shift = constant(shifts, "array<bigint>")[F.col(_BLOCK)]
     return blocks.select(*rows.columns, (F.col(name) + shift).alias(name))
 
 
+def with_offset(rows: DataFrame, amount: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the sum of a whole-number ``amount`` over all earlier rows, ``order`` being unique."""
+    blocks = materialize(rows.repartitionByRange(*order).withColumn(_BLOCK, F.spark_partition_id()))
+    totals = dict(blocks.groupBy(_BLOCK).agg(F.sum(amount)).collect())
+    shifts = [0, *accumulate(totals.get(block, 0) for block in range(max(totals, default=0)))]
+    shift = constant(shifts, "array<bigint>")[F.col(_BLOCK)]
+    near = F.sum(amount).over(_earlier(Window.partitionBy(_BLOCK).orderBy(*order)))
+    return blocks.select(*rows.columns, (F.zeroifnull(near) + shift).alias(name))
+
+
 def with_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Add ``position`` and ``batch_no``, which counts consecutive groups of ``size`` from 0."""
     if size < 1:

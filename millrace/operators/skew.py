@@ -5,13 +5,14 @@ rules out the common case of joining rows to an aggregate of themselves. These h
 depend on it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize
-from millrace.sizing import ROWS_PER_TASK, is_small
+from millrace.sizing import ROWS_PER_TASK, broadcast_if_small, is_small, shuffle_partitions
 
 # Bounds the broadcast. A key beyond these holds under 0.01 percent of the rows and joins unsplit.
 MAX_HOT_KEYS = 10_000
@@ -23,7 +24,7 @@ PARTS = "_parts"
 
 def max_parts(spark: SparkSession) -> int:
     """Parts that are enough to load all partitions of a shuffle evenly."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -78,3 +79,40 @@ def lookup_join(
     salted = with_parts(rows, hot, keys).withColumn("_salt", salt).drop(PARTS)
     repeated = with_parts(lookup, hot, keys).withColumn("_salt", every_salt).drop(PARTS)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The work of a key is the product of its two counts. A key with more than a task's worth is cut
+    into a grid of tiles, and a row goes to all tiles of one line of that grid. Both sides are read
+    twice, and should hold no repeated rows.
+    """
+    spark = left.sparkSession
+    pairs_per_task = ROWS_PER_TASK.of(spark)
+    tile_side = max(1, math.isqrt(pairs_per_task))
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    grids = materialize(
+        sides.groupBy(*keys)
+        .agg(F.count_if("_is_left").alias("_down"), F.count_if(~F.col("_is_left")).alias("_across"))
+        .where(F.col("_down").cast("double") * F.col("_across") > pairs_per_task)
+        .withColumns({name: F.ceil(F.col(name) / tile_side) for name in ("_down", "_across")})
+    )
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+    grids = broadcast_if_small(grids)
+    tile = [*keys, "_down", "_across"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grids, list(keys), "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(spark), *tile)
+        )
+
+    pairs = tiled(left, "_down", "_across").join(tiled(right, "_across", "_down"), tile)
+    return pairs.drop("_down", "_across")

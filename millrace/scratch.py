@@ -8,12 +8,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import is_local
+from millrace.session import is_local, temporary_settings
 from millrace.sizing import is_small
 from millrace.sources.folders import TemporaryFolder
 from millrace.sources.tables import write_and_read
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -34,16 +35,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends.
 
     The table outlives any executor and cuts the lineage, as a checkpoint does. Unlike a checkpoint
-    it is read by column, and has a true size by which the next join is planned.
+    it is read by column, and has a true size by which the next join is planned. The shuffle files
+    that led to it are released as soon as it is written.
     """
     folder = TemporaryFolder(rows.sparkSession, shared_root(rows.sparkSession))
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(folder.remove)
-    return write_and_read(rows, f"{folder.path}/rows")
+    with temporary_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        return write_and_read(rows, f"{folder.path}/rows", compression)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

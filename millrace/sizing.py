@@ -6,6 +6,8 @@ The limits are session settings. They change how a result is computed, never the
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 256 << 10
@@ -21,11 +23,13 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Stored bytes up to which a table may be broadcast, and needn't be searched for hot keys.
+# Stored bytes up to which a table is cheap to read again, and isn't searched for hot keys.
 SMALL_TABLE_BYTES = Limit("spark.millrace.smallTableBytes", 8 << 20)
+# Measured bytes of uncompressed rows up to which a table may be broadcast.
+BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 16 << 20)
 # Rows of a single key that one task may receive before the key is split.
 ROWS_PER_TASK = Limit("spark.millrace.rowsPerTask", 500_000)
-# Edges up to which a graph is solved inside one task.
+# Edges that a task holds in memory at once.
 EDGES_PER_TASK = Limit("spark.millrace.edgesPerTask", 300_000)
 
 
@@ -40,6 +44,32 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if its rows, once uncompressed, measure little enough.
+
+    Any other table is returned as it is, to be joined by a shuffle.
+    """
+    if not is_small(table):
+        return table
+    lengths = [
+        F.zeroifnull(F.octet_length(table[field.name].cast("string")))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    width = sum(lengths, F.lit(8 + 8 * len(table.columns)).cast("long"))
+    size = table.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table.sparkSession) else table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` keeps adaptive execution from merging partitions that are small
+    in bytes but stand for much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a narrow input out to more cores before costly per-row work.
 

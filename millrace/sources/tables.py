@@ -60,7 +60,7 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write rows as Parquet to a folder that doesn't exist yet, and return them as stored."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
