@@ -2,18 +2,21 @@
 
 import json
 import os
+from collections.abc import Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from millrace.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_BYTES = 32
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES | 0x20, list(b"abcdefghijklmnopqrstuvwxyz"))
@@ -35,9 +38,13 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.vocabulary_size: int = max(tokenizer.get_vocab().values()) + 1
+        vocabulary = tokenizer.get_vocab()
+        self.vocabulary_size: int = max(vocabulary.values()) + 1
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._by_word = _keeps_words_apart(json.loads(tokenizer.to_str()))
+        # A byte-level token is spelt with one character per byte.
+        self._token_bytes = np.zeros(self.vocabulary_size, np.uint16)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         # A worker keeps a broadcast value from task to task, and with it the words that it has met.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -46,47 +53,59 @@ class Encoder:
         if self._by_word:
             words, first_words = _cut_words(texts)
             different = words.dictionary_encode()
-            encoded = self._encode_words(different.dictionary.to_pylist())
-            data, offsets = arrays.flat_bytes(encoded.take(different.indices))
-            offsets = offsets[first_words]
+            encoded = self._encode_words(different.dictionary).take(different.indices)
         else:
-            encoded = pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
-            data, offsets = arrays.flat_bytes(encoded)
-        offsets = offsets // self.id_type.itemsize
+            first_words = np.arange(len(texts) + 1)
+            encoded = pa.array(self._ids([text]).tobytes() for text in texts.to_pylist())
+        data, offsets = arrays.flat_bytes(encoded)
+        offsets = offsets[first_words] // self.id_type.itemsize
         ids = np.insert(data.view(self.id_type), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         _, remembered = self._shared.value
-        encoded = list(map(remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[at].decode() for at in unknown])):
-            encoded[place] = ids
-            if len(remembered) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                remembered[words[place]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        encoded = pa.array(map(remembered.get, _as_bytes(words)), pa.large_binary(), size=len(words))
+        unknown = words.filter(encoded.is_null())
+        if not len(unknown):
+            return encoded
+        texts = map(bytes.decode, _as_bytes(unknown))
+        ids = np.concatenate([self._ids(some) for some in batched(texts, 128)])
+        token_offsets = arrays.offsets_of(self._token_bytes[ids])
+        _, word_offsets = arrays.flat_bytes(unknown)
+        fresh = arrays.as_binaries(ids, np.searchsorted(token_offsets, word_offsets))
+        if len(remembered) < _REMEMBERED_WORDS:
+            is_short = np.diff(word_offsets) <= _REMEMBERED_WORD_BYTES
+            remembered.update(zip(_as_bytes(unknown)[is_short], _as_bytes(fresh)[is_short]))
+        return pc.replace_with_mask(encoded, encoded.is_null(), fresh)
+
+    def _ids(self, pieces: Sequence[str]) -> np.ndarray:
+        """The ids of some pieces of text, one after another, each encoded by itself."""
         # Spark gives a task one core, so the library shouldn't start a thread for every other.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, _ = self._shared.value
         tokenizer.encode_special_tokens = True
-        return [
-            np.array(encoding.ids, self.id_type).tobytes()
-            for some in batched(texts, 1024)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        [encoding] = tokenizer.encode_batch_fast(
+            [pieces], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoding.ids, self.id_type)
+
+
+def _as_bytes(binaries: pa.Array) -> np.ndarray:
+    return binaries.to_numpy(zero_copy_only=False)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether the tokenizer splits unchanged text by the usual byte-level pattern."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether this is a plain BPE over all bytes of unchanged text, split by the usual pattern."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(model[name] for name in extras)
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )
 
