@@ -28,13 +28,15 @@ def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def name_components(contents: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add the ``root`` and the smallest id of its class, ``component_id``, to every content."""
+    """The contents that have a copy or a link, with their ``root`` and ``component_id``."""
     linked = contents.join(broadcast_if_small(roots), "node")
     names = materialize(
         linked.groupBy(F.col("root").alias("node"))
         .agg(F.min("id").alias("smallest"))
         .join(contents, "node")
         .select(F.col("node").alias("root"), F.least("smallest", "id").alias("component_id"))
+        .withColumn("is_linked", F.lit(True))
     )
     named = with_root(contents, roots).join(broadcast_if_small(names), "root", "left")
-    return named.withColumn("component_id", F.coalesce("component_id", "id"))
+    grouped = named.where(F.isnotnull("is_linked") | (F.col("copies") > 1))
+    return grouped.withColumn("component_id", F.coalesce("component_id", "id"))

@@ -82,7 +82,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     ambiguous = affected.where("kept").select("name")
     if ambiguous.isEmpty():
         return plain.select("row.*")
-    winners = verdicts.where("kept").groupBy(name, "root").agg(F.min("digest").alias("digest"))
+    winners = verdicts.where("kept").groupBy(name, "group").agg(F.min("digest").alias("digest"))
     chosen = (
         _with_shingles(rows.join(broadcast_if_small(ambiguous), "name"), likeness, keep=0)
         .groupBy("name", "digest")
@@ -97,15 +97,15 @@ def _classify(documents: DataFrame, likeness: Likeness) -> DataFrame:
     sketched = materialize(_with_shingles(texts, likeness, likeness.sketch_size).drop("text"))
     contents = distinct_contents(sketched.where(F.col("size") > 0))
     components = name_components(contents.drop("values"), _connect(contents, texts, likeness))
-    shared = materialize(components.select("digest", "root", "component_id"))
+    grouped = materialize(components.select("digest", "root", "component_id"))
     component = F.coalesce("component_id", "id")
-    return sketched.join(broadcast_if_small(shared), "digest", "left").select(
+    return sketched.join(broadcast_if_small(grouped), "digest", "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
         "digest",
-        "root",
+        F.struct("root", F.when(F.isnull("root"), F.col("digest")).alias("lone")).alias("group"),
     )
 
 
@@ -176,7 +176,7 @@ def _inverted_lists(sets: DataFrame, needed: Column) -> DataFrame:
     shared = materialize(entries.groupBy("value").count().where(F.col("count") > 1))
     sizes = sets.select("node", "size", F.size("values").alias("held"))
     return materialize(
-        entries.join(broadcast_if_small(shared), "value")
+        entries.join(shared, "value")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .join(sizes, "node")

@@ -128,7 +128,6 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         name_components(contents.drop("embedding"), roots)
         .join(counts, "node", "left")
         .select("digest", n_links.alias("n_links"), "component_id")
-        .where(F.col("n_links") > 0)
     )
     component = F.coalesce("component_id", "id")
     return rows.join(broadcast_if_small(classes), "digest", "left").select(
