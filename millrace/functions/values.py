@@ -61,3 +61,8 @@ def distinct_sketch(value: Column | str) -> Column:
 def constant(value: list | dict, sql_type: str) -> Column:
     """A nested value as one literal, where ``lit`` would make an expression of every element."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
+def hashed_fraction(*values: Column | str) -> Column:
+    """A number between 0 and 1 that looks random, but is the same on every run and retry."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5

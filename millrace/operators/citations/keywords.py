@@ -9,6 +9,7 @@ from millrace.operators.graphs.components import with_components
 from millrace.operators.graphs.multigraph import node_degrees
 from millrace.operators.skew import lookup_join
 from millrace.scratch import materialize
+from millrace.sizing import shuffle_partitions
 
 # Keywords along each side of a tile of pairs.
 TILE = 64
@@ -41,7 +42,13 @@ def keyword_trends(records: DataFrame) -> DataFrame:
 
 
 def cooccurrence(keyword_sets: DataFrame) -> DataFrame:
-    """For each pair of keywords that share one of the sorted sets, how many sets they share.
+    """For each pair of keywords that share one of the sorted sets, how many sets they share."""
+    pairs = keyword_pairs(keyword_sets).groupBy("keyword_a", "keyword_b")
+    return pairs.agg(F.sum("copies").alias("citation_count"))
+
+
+def keyword_pairs(keyword_sets: DataFrame) -> DataFrame:
+    """The pairs within the sorted sets, each row standing for some ``copies`` of its pair.
 
     The pairs are the result here, so they can't be avoided, but no task forms all of one set's.
     A long set is cut into tiles that are shuffled apart, and equal tiles are expanded only once.
@@ -56,13 +63,13 @@ def cooccurrence(keyword_sets: DataFrame) -> DataFrame:
             F.slice("keywords", "column", TILE).alias("greater"),
         )
         .agg(F.count("*").alias("copies"))
+        .repartition(shuffle_partitions(keyword_sets.sparkSession), F.xxhash64("lesser", "greater"))
     )
     return (
         tiles.withColumn("keyword_a", F.explode("lesser"))
         .withColumn("keyword_b", F.explode("greater"))
         .where(F.col("keyword_a") < F.col("keyword_b"))
-        .groupBy("keyword_a", "keyword_b")
-        .agg(F.sum("copies").alias("citation_count"))
+        .select("keyword_a", "keyword_b", "copies")
     )
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.text import equals_ignoring_case
 from millrace.functions.values import DateMode, days_between, finite
 from millrace.operators.measurements.concepts import BODY_WEIGHT, concept_measurements
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import lookup_join, pair_join
+from millrace.scratch import materialize
 
 
 def baseline_measurements(mart: DataFrame, name: str = BODY_WEIGHT) -> DataFrame:
@@ -43,7 +44,8 @@ def change_from_baseline(
     Every reading is compared with each of the person's tied baselines. A reading from before the
     baseline has negative days, and an undated one has null.
     """
-    return changes_against(baseline_values(mart, name), measurement, concept, phrase, date_mode)
+    baselines = materialize(baseline_values(mart, name))
+    return changes_against(baselines, measurement, concept, phrase, date_mode)
 
 
 def changes_against(
@@ -53,10 +55,10 @@ def changes_against(
     phrase: str = BODY_WEIGHT,
     date_mode: DateMode = "calendar",
 ) -> DataFrame:
-    """``change_from_baseline`` for ``baseline_values`` that have been worked out already."""
+    """``change_from_baseline`` for ``baseline_values`` that have been stored already."""
     readings = _usable_readings(measurement, concept, phrase).drop("measurement_id")
     return (
-        lookup_join(readings, baselines, ["person_id"])
+        pair_join(materialize(readings.distinct()), baselines, ["person_id"])
         .select(
             "person_id",
             (F.col("reading") - F.col("baseline")).alias("weight_change"),

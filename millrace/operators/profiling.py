@@ -39,17 +39,29 @@ def changed_values(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     Null equals null. Keys that only one side has give no rows.
     """
     names = [name for name in old.columns if name != key]
+    pairs = {name: (F.col(f"old.{name}"), F.col(f"new.{name}")) for name in names}
+    return differences(old.alias("old").join(new.alias("new"), key), key, pairs)
+
+
+def differences(rows: DataFrame, key: str, pairs: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """One row for each named pair of an old and a new value whose texts differ within a row."""
     comparisons = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.col(f"old.{name}").cast("string").alias("old_text"),
-            F.col(f"new.{name}").cast("string").alias("new_text"),
+            old.cast("string").alias("old_text"),
+            new.cast("string").alias("new_text"),
         )
-        for name in names
+        for name, (old, new) in pairs.items()
     ]
-    return (
-        old.alias("old")
-        .join(new.alias("new"), key)
-        .select(key, F.inline(F.array(*comparisons)))
-        .where(~F.col("old_text").eqNullSafe(F.col("new_text")))
-    )
+    compared = rows.select(key, F.inline(F.array(*comparisons)))
+    return compared.where(~F.col("old_text").eqNullSafe(F.col("new_text")))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a whole row, which also tells in which columns its nulls stand."""
+    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+
+
+def content_digest(rows: DataFrame) -> tuple:
+    """A count and a sum of hashes that are equal for the same rows in any order."""
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash(rows).cast("decimal(38, 0)"))).first())

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.scratch import materialize
-from millrace.sizing import ROWS_PER_TASK, broadcast_if_small, is_small, shuffle_partitions
+from millrace.sizing import (
+    ROWS_PER_TASK,
+    broadcast_if_small,
+    fits_broadcast,
+    is_small,
+    shuffle_partitions,
+)
 
 # Bounds the broadcast. A key beyond these holds under 0.01 percent of the rows and joins unsplit.
 MAX_HOT_KEYS = 10_000
@@ -63,12 +69,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
-    A lookup of checked small size is broadcast. Otherwise the rows of each hot key are salted
-    over several tasks, and the lookup's rows for that key are repeated for each of them.
+    A lookup whose rows measure little enough is broadcast. Otherwise the rows of each hot key are
+    salted over several tasks, and the lookup's rows for that key are repeated for each of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join can't be {how!r}.")
-    if is_small(lookup):
+    if not is_small(rows) and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows, keys)
     if hot is None:

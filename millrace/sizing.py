@@ -44,21 +44,22 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if its rows, once uncompressed, measure little enough.
-
-    Any other table is returned as it is, to be joined by a shuffle.
-    """
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's rows, once uncompressed, measure little enough to be broadcast."""
     if not is_small(table):
-        return table
+        return False
     lengths = [
         F.zeroifnull(F.octet_length(table[field.name].cast("string")))
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
     width = sum(lengths, F.lit(8 + 8 * len(table.columns)).cast("long"))
-    size = table.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table.sparkSession) else table
+    return (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if it ``fits_broadcast``; any other is joined by a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,10 +5,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators import ordering, totals, words
-from millrace.operators.skew import hot_keys, lookup_join
+from millrace.operators.citations.keywords import keyword_pairs
+from millrace.operators.profiling import content_digest
+from millrace.operators.skew import hot_keys, lookup_join, pair_join
 from millrace.scratch import materialize
 from millrace.session import temporary_settings
-from millrace.sizing import spread
+from millrace.sizing import fits_broadcast, spread
 from millrace.sources.tables import read_table
 from tests.support import frame, large_scale_settings, rows_of
 
@@ -26,8 +28,8 @@ def skewed(spark):
 
 
 def largest_task_share(result) -> float:
-    sizes = result.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
-    return sizes.max() / sizes.sum()
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
 
 
 def test_hot_keys_are_found_even_if_null(skewed):
@@ -73,10 +75,45 @@ def test_only_narrow_inputs_worth_a_shuffle_are_spread(spark, data_root):
 
 @pytest.mark.usefixtures("any_scale")
 def test_rankings_come_in_order_with_shared_places(spark):
-    lines = frame(spark, "line string", zip(["cat dog cat bird", "dog cat fish", "bird cat"]))
+    lines = frame(spark, "line string", zip(["oak elm oak ash", "elm oak yew", "ash oak"]))
     ranked = words.ranked_words(lines, "line").collect()
-    assert ranked == [("cat", 4, 1), ("bird", 2, 2), ("dog", 2, 2), ("fish", 1, 4)]
+    assert ranked == [("oak", 4, 1), ("ash", 2, 2), ("elm", 2, 2), ("yew", 1, 4)]
 
     purchases = [(1, 2.0), (2, 5.0), (1, 4.0), (3, 5.0), (4, -1.0)]
     ranking = totals.quantity_ranking(frame(spark, "product_id int, quantity double", purchases))
     assert ranking.collect() == [(1, 6, 1), (2, 5, 2), (3, 5, 2), (4, -1, 4)]
+
+
+def test_offsets_run_on_across_partitions(skewed):
+    before = F.sum("amount").over(Window.partitionBy(F.lit(0)).orderBy("serial")) - F.col("amount")
+    summed = ordering.with_offset(skewed, "amount", ["serial"], "before")
+    assert rows_of(summed) == rows_of(skewed.withColumn("before", before))
+
+
+def test_a_total_that_nearly_all_rows_share_is_ranked_in_many_tasks(skewed):
+    rows = skewed.select("serial", F.when(F.col("serial") < 2, 9).otherwise(1).alias("total"))
+    ranked = ordering.ranked_descending(rows, "total").withColumn("task", F.spark_partition_id())
+    places, tasks = zip(*rows_of(ranked, "place", "task"))
+    assert places == (1, 1) + (3,) * (ROW_COUNT - 2)
+    assert max(map(tasks.count, set(tasks))) < ROW_COUNT / 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_the_pairs_of_one_key_are_formed_in_many_tasks(spark, broadcast_bytes):
+    readings = frame(spark, "key int, a int", [(7, n) for n in range(20_000)] + [(1, 0), (2, 0)])
+    baselines = frame(spark, "key int, b int", [(7, n) for n in range(200)] + [(1, 0), (3, 0)])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        pairs = pair_join(readings, baselines, ["key"])
+        assert largest_task_share(pairs) < 1 / 3
+        assert content_digest(pairs) == content_digest(readings.join(baselines, "key"))
+
+
+def test_the_pairs_of_one_keyword_set_are_formed_in_many_tasks(spark):
+    keywords = frame(spark, "keywords array<string>", [([f"k{n:04}" for n in range(2500)],)])
+    assert largest_task_share(keyword_pairs(keywords)) < 1 / 3
+
+
+def test_a_highly_compressed_table_is_not_broadcast(spark):
+    narrow = spark.range(5000).select(F.lit("x").alias("text"))
+    assert fits_broadcast(materialize(narrow))
+    assert not fits_broadcast(materialize(narrow.select(F.repeat("text", 10_000).alias("text"))))
