@@ -4,6 +4,6 @@
 ``map_id`` and ``landmass``, and is needed only for nodes without a bridge. Names compare exactly,
 and rows with a null name are ignored.
 
-Traversals treat maps by size. The many small ones are dealt out to tasks and solved in one pass.
-A map that is too large for a task is shrunk by joins and aggregates until it fits.
+Traversals work in rounds. Tasks combine what they can within bounded blocks of links, and Spark
+exchanges the results between blocks until nothing changes.
 """

@@ -4,18 +4,20 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from millrace.jobs.graphs import build_graph_tables, classify_maps
-from millrace.operators.graphs import distances, multigraph, small_maps
-from millrace.operators.graphs.components import with_components
+from millrace.operators.graphs import distances, multigraph
+from millrace.operators.graphs.components import spanning_links, with_components
 from millrace.operators.graphs.euler import euler_walks
+from millrace.operators.graphs.reach import smallest_labels
 from millrace.plans import graphs
 from millrace.session import temporary_settings
 from millrace.sizing import EDGES_PER_TASK
-from tests.support import as_dict, frame, in_order, rows_of, sql_rows
+from tests.support import as_dict, frame, in_order, rows_of, spark_work, sql_rows
 
 SEVEN_BRIDGES = ["AB", "AB", "AC", "AC", "AD", "BD", "CD"]
 
@@ -43,7 +45,7 @@ SHAPES = [
 ]
 
 
-@pytest.fixture(params=[EDGES_PER_TASK.default, 12], ids=["within tasks", "by joins"])
+@pytest.fixture(params=[EDGES_PER_TASK.default, 12], ids=["large blocks", "small blocks"])
 def any_map_size(request, spark):
     with temporary_settings(spark, {EDGES_PER_TASK.setting: request.param}):
         yield
@@ -126,10 +128,12 @@ def test_walks_of_the_input_tables(spark, data_dir):
     assert_walks(graphs.euler_walks(spark, data_dir), sql_rows("FROM bridges", data_dir))
 
 
-@pytest.mark.usefixtures("any_map_size")
-def test_walks(spark):
+def test_walks_are_the_same_at_any_block_size(spark):
     rows = bridge_rows(SHAPES)
-    assert_walks(euler_walks(frame(spark, "bridges", rows)), rows)
+    walks = euler_walks(frame(spark, "bridges", rows))
+    assert_walks(walks, rows)
+    with temporary_settings(spark, {EDGES_PER_TASK.setting: 12}):
+        assert rows_of(euler_walks(frame(spark, "bridges", rows[::-1]))) == rows_of(walks)
 
 
 @pytest.mark.usefixtures("any_map_size")
@@ -146,7 +150,7 @@ def test_components(spark):
 
 @pytest.mark.usefixtures("any_map_size")
 def test_hops(spark, monkeypatch):
-    monkeypatch.setattr(distances, "SHALLOW_STEPS", 3)
+    monkeypatch.setattr(distances, "SHALLOW_ROUNDS", 3)
     # No node of a closed ladder has under three neighbours, so it is deep but can't be shortened.
     ladder = ring("a", 20) + ring("b", 20) + [(f"a{n}", f"b{n}") for n in range(20)]
     detour = list(pairwise(["a1", "p", "q", "r", "b9", "tail1", "tail2"]))
@@ -161,37 +165,23 @@ def test_hops(spark, monkeypatch):
     assert rows_of(result) == in_order(expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_no_task_is_given_a_map_beyond_the_limit(spark):
-    edges = frame(spark, "bridges", bridge_rows([ring("n", 12), ring("n", 13)]))
-    solved, large = small_maps.solve_small_maps(
-        edges.select("map_id", "src", "dst"), lambda links: [(len(links),)], "size bigint"
-    )
-    assert rows_of(solved) == [(0, 12)]
-    assert rows_of(large, "map_id") == [(1,)] * 13
-
-
-small_graphs = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=14)
-
-
-@given(small_graphs)
-def test_walk_within_a_task(bridges):
-    steps = small_maps.hierholzer([(*ends, number) for number, ends in enumerate(bridges)])
-    assert_walk(steps, dict(enumerate(bridges)))
+def test_a_deep_map_in_many_blocks_takes_few_jobs(spark):
+    ladder = ring("a", 60) + ring("b", 60) + [(f"a{n}", f"b{n}") for n in range(60)]
+    with temporary_settings(spark, {EDGES_PER_TASK.setting: 12}), spark_work(spark) as work:
+        found = distances.hop_distances(frame(spark, "bridges", bridge_rows([ladder])))
+        assert as_dict(found, "landmass", "hops") == hops_from("a0", ladder)
+    assert work.jobs < 100
 
 
-@given(small_graphs)
-def test_forest_within_a_task(bridges):
-    forest = list(small_maps.union_find([(*ends, number) for number, ends in enumerate(bridges)]))
-    roots = {node: root for node, root, _ in forest}
-    chosen = [bridges[link_id] for *_, link_id in forest]
-    for node in degrees_of(bridges):
-        component = hops_from(node, bridges).keys()
-        assert roots.get(node, node) == min(component)
-        assert hops_from(node, chosen).keys() == component
+def test_the_spanning_forest_has_the_smallest_links(spark):
+    chance = random.Random(0)
+    links = [(chance.randrange(60), chance.randrange(60)) for _ in range(90)]
+    expected = [(n,) for n, (u, v) in enumerate(links) if v not in hops_from(u, links[:n])]
+    numbered = frame(spark, "link_id long, u long, v long", [(n, *e) for n, e in enumerate(links)])
+    assert rows_of(spanning_links(numbered)) == expected
 
 
-@given(small_graphs)
-def test_distances_within_a_task(bridges):
-    links = [(a, b, 1) for a, b in bridges if a != b]
-    assert dict(small_maps.dijkstra([*links, (0, 0, 0)])) == hops_from(0, bridges)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=1, max_size=14))
+def test_components_within_a_block(links):
+    labels = smallest_labels(*np.array(links).T, count=10)
+    assert labels.tolist() == [min(hops_from(node, links)) for node in range(10)]
