@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,17 +20,23 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in the folder that fits a glob pattern, if any does."""
         found = self._files.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_json(self, name: str) -> dict:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+
+    def read_start(self, name: str, count: int) -> bytes:
+        """Up to ``count`` bytes from the start of a file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readNBytes(count))
 
     def publish_json(self, name: str, content: dict) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if it is there."""
@@ -46,14 +53,21 @@ class Folder:
         return self._path_class(self._path, name)
 
 
-class TemporaryFolder(Folder):
-    """A newly made folder with a unique name, removed when the application ends at the latest."""
+class NewFolder(Folder):
+    """A folder under a unique name. Only whoever chose that name may remove it."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
-        self.create()
-        self._files.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A newly made folder that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "temporary-")
+        self.create()
+        self._files.deleteOnExit(self._path)

@@ -3,13 +3,13 @@
 Plain Parquet can't be updated, and a reader may see half of an append. Here each change is
 written to a folder of its own, and takes effect when a small version file that lists the table's
 folders is published. A change therefore costs as much as the rows it touches, a job that stops
-midway leaves the table as it was, and no file is ever overwritten or removed.
+midway leaves the table as it was, and no published file is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.sources.folders import Folder
+from millrace.scratch import materialize
+from millrace.sizing import broadcast_if_small, is_small
+from millrace.sources.folders import Folder, NewFolder
 
 Mode = Literal["append", "upsert", "replace"]
+Narrowing = Callable[[DataFrame], DataFrame]
 
-# Upserts are folded into one folder when there are this many, to keep reads simple.
-MAX_UPSERT_FOLDERS = 12
+# The newest folders are folded into one once so many of them are of a like size. That keeps both
+# the number of folders and the times that a row is rewritten logarithmic.
+FOLD_AT = 8
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -42,13 +46,13 @@ class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
-    last_changes: dict[str, tuple[int, str]] = field(default_factory=dict)
+    last_changes: dict[str, tuple[int, str | None]] = field(default_factory=dict)
 
-    def after(self, mode: Mode, folder: str, change: ChangeId | None) -> _Version:
+    def after(self, mode: Mode, folder: str | None, change: ChangeId | None) -> _Version:
         folders, upserts = {
-            "append": ([*self.folders, folder], self.upserts),
-            "upsert": (self.folders, [*self.upserts, folder]),
-            "replace": ([folder], []),
+            "append": (self.folders + _listed(folder), self.upserts),
+            "upsert": (self.folders, self.upserts + _listed(folder)),
+            "replace": (_listed(folder), []),
         }[mode]
         named = {change.writer: (change.sequence, folder)} if change else {}
         return _Version(self.number + 1, folders, upserts, self.last_changes | named)
@@ -82,9 +86,26 @@ class StoredTable:
             self._publish(self._version.after("replace", source, None))
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table is absent. Later changes don't affect them."""
-        return self._rows(self._version)
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows; none if the table is absent. Later changes don't affect them.
+
+        ``narrow`` may drop keys, or change any other column, before the folders are merged.
+        """
+        return self._rows(self._version, narrow)
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows whose keys occur in ``wanted``, and no others from a large table.
+
+        The range of the first key column skips files, and a short list of keys is broadcast. So
+        what a batch shuffles of the table doesn't grow with the table.
+        """
+        if is_small(whole := self.read()):
+            return whole
+        keys = materialize(wanted.select(F.struct(*self.key).alias("_wanted")).distinct())
+        leading, first = F.col(self.key[0]), F.col("_wanted")[self.key[0]]
+        in_range = leading.between(*keys.agg(F.min(first), F.max(first)).first()) | leading.isNull()
+        keys, is_wanted = broadcast_if_small(keys), F.struct(*self.key) == F.col("_wanted")
+        return self.read(lambda rows: rows.where(in_range).join(keys, is_wanted, "left_semi"))
 
     def is_absent(self) -> bool:
         """Whether nothing has ever been stored."""
@@ -97,7 +118,7 @@ class StoredTable:
         sequence, folder = self._version.last_changes[change.writer]
         if change.sequence < sequence:
             raise ValueError(f"{change} is older than change {sequence} of the same writer.")
-        return self._scan([folder]) if change.sequence == sequence else None
+        return self._scan(_listed(folder)) if change.sequence == sequence else None
 
     def append(self, rows: DataFrame, change: ChangeId | None = None) -> DataFrame:
         """Add rows whose keys are new, and return them as stored."""
@@ -106,7 +127,8 @@ class StoredTable:
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Add those of the rows, one per key, whose key the table lacks."""
         if not self.is_absent():
-            stored = self.read().select(F.struct(*self.key).alias("_stored_key"))
+            rows = materialize(rows)
+            stored = self.read_for(rows).select(F.struct(*self.key).alias("_stored_key"))
             rows = rows.join(stored, F.struct(*self.key) == F.col("_stored_key"), "left_anti")
         return self.append(rows)
 
@@ -124,7 +146,7 @@ class StoredTable:
 
     def folders_in_use(self) -> list[str]:
         """What this version needs. Any other data folder of the table may be cleaned up."""
-        replayable = [folder for _, folder in self._version.last_changes.values()]
+        replayable = [folder for _, folder in self._version.last_changes.values() if folder]
         return sorted({*self._version.folders, *self._version.upserts, *replayable})
 
     def stage(self, rows: DataFrame, mode: Mode, change: ChangeId | None = None) -> PendingChange:
@@ -132,10 +154,24 @@ class StoredTable:
         version = self._version
         if mode == "upsert" and not self.key:
             raise ValueError("Only a table with a key takes upserts.")
-        if mode == "upsert" and len(version.upserts) >= MAX_UPSERT_FOLDERS:
-            version = replace(version, upserts=[self._write(self._upserted(version))])
+        if mode == "upsert":
+            version = replace(version, upserts=self._folded(version.upserts, self._newest_rows))
+        elif mode == "append":
+            version = replace(version, folders=self._folded(version.folders, self._scan))
         folder = self._write(rows)
-        return PendingChange(self, version.after(mode, folder, change), self._scan([folder]))
+        return PendingChange(self, version.after(mode, folder, change), self._scan(_listed(folder)))
+
+    def _folded(self, folders: list[str], merged: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Fold the newest folders, going back until one is over twice the size of all after it."""
+        if len(folders) < FOLD_AT:
+            return folders
+        sizes = [Folder(self.spark, folder).size() for folder in folders]
+        start = len(folders) - 1
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        if len(folders) - start < FOLD_AT:
+            return folders
+        return folders[:start] + _listed(self._write(merged(folders[start:]).hint("rebalance")))
 
     def _apply(self, rows: DataFrame, mode: Mode, change: ChangeId | None) -> DataFrame:
         earlier = self.written_by(change)
@@ -145,10 +181,14 @@ class StoredTable:
         pending.commit()
         return pending.rows
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.select(*self.columns).to(StructType.fromDDL(self.schema)).write.parquet(folder)
-        return folder
+    def _write(self, rows: DataFrame) -> str | None:
+        """The new folder that holds the rows; none is left behind if there aren't any."""
+        folder = NewFolder(self.spark, f"{self.path}/data")
+        rows.select(*self.columns).to(StructType.fromDDL(self.schema)).write.parquet(folder.path)
+        if self._scan([folder.path]).isEmpty():
+            folder.remove()
+            return None
+        return folder.path
 
     def _publish(self, version: _Version) -> None:
         try:
@@ -157,28 +197,27 @@ class StoredTable:
             raise ConcurrentChangeError(f"{self.path} has changed; run the job again.") from error
         self._version = version
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _scan(self, folders: Sequence[str], narrow: Narrowing | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows if narrow is None else narrow(rows)
 
-    def _rows(self, version: _Version) -> DataFrame:
+    def _rows(self, version: _Version, narrow: Narrowing | None = None) -> DataFrame:
         if not version.upserts:
-            return self._scan(version.folders)
-        upserted = self._upserted(version)
+            return self._scan(version.folders, narrow)
+        upserted = self._newest_rows(version.upserts, narrow)
         if not version.folders:
             return upserted
-        untouched = self._scan(version.folders).join(
-            self._scan(version.upserts).select(*self.key), self.key, "left_anti"
+        untouched = self._scan(version.folders, narrow).join(
+            self._scan(version.upserts, narrow).select(*self.key), self.key, "left_anti"
         )
         return upserted.unionByName(untouched)
 
-    def _upserted(self, version: _Version) -> DataFrame:
-        if len(version.upserts) == 1:
-            return self._scan(version.upserts)
-        layers = [
-            self._scan([folder]).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(version.upserts)
-        ]
-        newest = F.max_by(F.struct(*self.columns), "_layer").alias("newest")
+    def _newest_rows(self, upserts: Sequence[str], narrow: Narrowing | None = None) -> DataFrame:
+        scans = [self._scan([folder], narrow) for folder in upserts]
+        if len(scans) == 1:
+            return scans[0]
+        layers = [rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(scans)]
+        newest = F.max_by(F.struct(*scans[0].columns), "_layer").alias("newest")
         return reduce(DataFrame.union, layers).groupBy(*self.key).agg(newest).select("newest.*")
 
 
@@ -208,3 +247,7 @@ class PendingChange:
         if not self._open:
             raise RuntimeError("This change has already been committed or rolled back.")
         self._open = False
+
+
+def _listed(folder: str | None) -> list[str]:
+    return [] if folder is None else [folder]

@@ -22,6 +22,6 @@ def current_keywords(fetches: DataFrame, location: str) -> StreamJob:
         arrived, rejected = records.extract_once(records.split_records(batch), keywords)
         quarantine.append(rejected, change)
         offered = records.latest_records(arrived, "keywords_json")
-        table.upsert(newer_rows(offered, table.read(), ["pmid"], records.RECORD_ORDER))
+        table.upsert(newer_rows(offered, table.read_for(arrived), ["pmid"], records.RECORD_ORDER))
 
     return StreamJob(fetches, store, table, location)

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.graphs.multigraph import classify_by_parity, node_degrees
-from millrace.operators.skew import lookup_join
+from millrace.operators.graphs.multigraph import node_degrees, raised_degrees, revised_verdicts
+from millrace.scratch import materialize
 from millrace.sources.stored_table import ChangeId, StoredTable
 from millrace.streaming.runner import StreamJob
 
 
 def euler_verdicts(bridges: DataFrame, location: str) -> StreamJob:
-    """Keep every node's degree in ``degrees`` and each map's parity verdict in ``verdicts``."""
+    """Keep every node's degree in ``degrees`` and each map's parity verdict in ``verdicts``.
+
+    A verdict is revised by the changes of degree alone, so a batch never reads a whole map.
+    """
     spark = bridges.sparkSession
     degrees = StoredTable(
         spark,
         f"{location}/degrees",
-        "map_id bigint, landmass string, degree bigint",
+        "map_id bigint, landmass string, degree bigint, previous_degree bigint",
         ["map_id", "landmass"],
     )
     verdicts = StoredTable(
@@ -24,9 +27,9 @@ def euler_verdicts(bridges: DataFrame, location: str) -> StreamJob:
         ["map_id"],
     )
 
-    def store(changed_nodes: DataFrame, _: ChangeId) -> None:
-        changed_maps = degrees.upsert(changed_nodes).select("map_id").distinct()
-        their_nodes = lookup_join(degrees.read(), changed_maps, ["map_id"], "left_semi")
-        verdicts.upsert(classify_by_parity(their_nodes))
+    def store(batch: DataFrame, change: ChangeId) -> None:
+        added = materialize(node_degrees(batch))
+        changed = degrees.upsert(raised_degrees(degrees.read_for(added), added), change)
+        verdicts.upsert(revised_verdicts(verdicts.read_for(changed), changed), change)
 
-    return StreamJob(node_degrees(bridges), store, verdicts, location)
+    return StreamJob(bridges, store, verdicts, location)

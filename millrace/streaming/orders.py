@@ -26,7 +26,7 @@ def current_orders(messages: DataFrame, location: str, ledger_path: str | None =
 
     def store(batch: DataFrame, _: ChangeId) -> None:
         quarantine.append_missing(feed.invalid_messages(batch))
-        from_feed = table.read().where(F.isnotnull("feed_id"))
+        from_feed = table.read_for(batch).where(F.isnotnull("feed_id"))
         offered = feed.latest_valid_versions(batch)
         table.upsert(newer_rows(offered, from_feed, ["order_id"], feed.VERSION_ORDER))
 
@@ -44,6 +44,7 @@ def daily_totals(messages: DataFrame, location: str) -> StreamJob:
         spark,
         f"{location}/counted",
         "feed_id bigint, change_date date, status string, amount_cents bigint",
+        ["feed_id"],
     )
     totals = StoredTable(
         spark,
@@ -53,11 +54,8 @@ def daily_totals(messages: DataFrame, location: str) -> StreamJob:
     )
 
     def store(batch: DataFrame, change: ChangeId) -> None:
-        fresh = feed.dated_messages(batch)
-        if not counted.is_absent():
-            # Ids mostly rise over time, so this filter lets the scan skip the older files.
-            recent = counted.read().where(F.col("feed_id") >= batch.agg(F.min("feed_id")).scalar())
-            fresh = fresh.join(recent, "feed_id", "left_anti")
-        totals.upsert(feed.revised_totals(totals.read(), counted.append(fresh, change)), change)
+        fresh = feed.dated_messages(batch).join(counted.read_for(batch), "feed_id", "left_anti")
+        fresh = counted.append(fresh, change)
+        totals.upsert(feed.revised_totals(totals.read_for(fresh), fresh), change)
 
     return StreamJob(messages, store, totals, location)

@@ -87,10 +87,36 @@ def test_only_missing_keys_are_appended_with_null_as_a_key(table, rows):
 
 
 def test_folding_and_compacting_keep_the_rows(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(stored_table, "FOLD_AT", 2)
     for number in range(2, 6):
         table.upsert(rows((number, "final"), (number + 1, "replaced next")))
     expected = [(1, "a"), *[(number, "final") for number in range(2, 6)], (6, "replaced next")]
     assert (rows_of(table.read()), len(table.folders_in_use())) == (expected, 3)
     table.compact()
     assert (rows_of(table.reopen().read()), len(table.folders_in_use())) == (expected, 1)
+
+
+def test_an_empty_change_leaves_no_folder_but_counts_as_applied(tmp_path, table, rows):
+    table.append(rows(), ChangeId("loader"))
+    assert rows_of(table.reopen().append(rows((3, "late")), ChangeId("loader"))) == []
+    assert len(table.folders_in_use()) == 1 and not list((tmp_path / "my table/data").iterdir())
+
+
+def test_a_large_folder_is_not_rewritten_for_small_changes(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_AT", 3)
+    large = table.upsert(spark.range(20_000).withColumn("name", F.lit("bulk"))).inputFiles()
+    for number in range(6):
+        table.upsert(rows((number, "small")))
+        table.append(rows((-1 - number, "new")))
+    assert set(large) < set(table.read().inputFiles()) and len(table.folders_in_use()) <= 7
+    counts = dict(table.read().groupBy("name").count().collect())
+    assert counts == {"bulk": 19_994, "new": 6, "small": 6}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_wanted_keys_of_a_large_table_are_read(table, rows):
+    table.append(rows((None, "no id"), (5, "e")))
+    table.upsert(rows((1, "A"), (3, "c")))
+    wanted = rows((None, ""), (1, ""), (1, ""), (4, ""), (5, ""))
+    assert rows_of(table.read_for(wanted)) == [(None, "no id"), (1, "A"), (5, "e")]
+    assert rows_of(table.read_for(rows())) == []
