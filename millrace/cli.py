@@ -4,11 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs import citations, graphs, measurements, order_changes, order_loads, vault
+from millrace.jobs import (
+    citations,
+    graphs,
+    measurements,
+    order_changes,
+    order_loads,
+    vault,
+    vault_database,
+)
 from millrace.operators.citations import records
 from millrace.operators.measurements.series import weight_rows
 from millrace.plans import all_queries
@@ -69,6 +77,11 @@ def load_orders(
     return order_loads.load_generated_orders(Database(spark, database, location), count)
 
 
+def database_footprint(spark: SparkSession, *, tables: str | None = None) -> DataFrame:
+    """Analyze and size the tables of the current database, or only some, separated by commas."""
+    return Database(spark).footprint(None if tables is None else tables.split(","))
+
+
 def insert_orders(
     spark: SparkSession, *, data: str, orders: str, refusals: str, strict: bool = False
 ) -> DataFrame:
@@ -143,9 +156,10 @@ def add_documents(
 ) -> DataFrame:
     """Finish any interrupted adds, then encrypt the inbox's new documents into the vault."""
     store, inbox = vault.Vault.at(spark, keys, documents), read_table(spark, data, "doc_inbox")
-    vault.resume_interrupted_adds(store, inbox)
-    outcomes = vault.add_documents(store, inbox, vault.open_report(spark, report))
-    return outcomes.groupBy("outcome").count()
+    outcomes = vault.open_report(spark, report)
+    vault.resume_interrupted_adds(store, inbox, outcomes)
+    vault.add_documents(store, inbox, outcomes)
+    return outcomes.read().join(inbox, "submission_id", "left_semi").groupBy("outcome").count()
 
 
 def get_documents(spark: SparkSession, *, ids: str, keys: str, documents: str, output: str) -> None:
@@ -170,6 +184,42 @@ def rotate_keys(
     vault.rotate_keys(*vault.Vault.at(spark, keys, documents).read(), target)
 
 
+def purge_documents(
+    spark: SparkSession,
+    *,
+    cutoff: str,
+    keys: str,
+    documents: str,
+    new_keys: str,
+    new_documents: str,
+    report: str,
+) -> DataFrame:
+    """Copy the vault without the documents sealed before an ISO time, and report on every id."""
+    old = vault.Vault.at(spark, keys, documents)
+    new = vault.Vault.at(spark, new_keys, new_documents)
+    outcomes = vault.purge_documents(*old.read(), datetime.fromisoformat(cutoff), new)
+    stored = StoredTable(spark, report, outcomes.schema.toDDL()).replace(outcomes)
+    return stored.groupBy("outcome", "key_survives").count()
+
+
+def export_vault(
+    spark: SparkSession, *, keys: str, documents: str, url: str, user: str, password_file: str
+) -> None:
+    """Store the vault's new and changed keys and documents in a relational database."""
+    connection = Connection.with_password_file(url, user, password_file)
+    vault_database.export_to_database(*vault.Vault.at(spark, keys, documents).read(), connection)
+
+
+def decrypt_database(
+    spark: SparkSession, *, url: str, user: str, password_file: str, report: str
+) -> DataFrame:
+    """Decrypt the store in a relational database into its own tables, and report skipped ids."""
+    connection = Connection.with_password_file(url, user, password_file)
+    skipped = vault_database.decrypt_database(spark, connection).skipped
+    stored = StoredTable(spark, report, "doc_id string, reason string").replace(skipped)
+    return stored.groupBy("reason").count()
+
+
 def classify_maps(spark: SparkSession, *, data: str, output: str) -> None:
     """Write every node's degree and each map's Euler verdict."""
     verdicts = graphs.classify_maps(*read_tables(spark, data, "bridges", "landmasses"), output)
@@ -182,6 +232,7 @@ COMMANDS = (
     refresh_mart,
     train_forecast,
     load_orders,
+    database_footprint,
     insert_orders,
     merge_orders,
     export_orders,
@@ -195,6 +246,9 @@ COMMANDS = (
     get_documents,
     decrypt_documents,
     rotate_keys,
+    purge_documents,
+    export_vault,
+    decrypt_database,
     classify_maps,
 )
 
@@ -246,6 +300,7 @@ def _query_parameters(function: Callable, assignments: Sequence[str]) -> dict[st
         float: float,
         bool: lambda text: text.lower() == "true",
         date: date.fromisoformat,
+        datetime: datetime.fromisoformat,
         tuple: lambda text: text.split(","),
     }
     known = dict(list(inspect.signature(function).parameters.items())[2:])

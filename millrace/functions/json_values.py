@@ -1,13 +1,21 @@
-"""Expressions on JSON of unknown shape, held as variants."""
+"""Expressions on JSON of unknown shape, held as variants or as text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.exact_json import TYPE_MARKS
+from millrace.functions.values import constant
+
 # How a variant's schema begins, for every JSON type other than number.
 _JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
-# Whole numbers are BIGINT, or a DECIMAL without fraction once they outgrow 64 bits.
-_STRING_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
+_FRACTION_OR_LONG_NUMBER = r"(?:\A|[\[:,])\s*+-?(?:\d++[.eE]|\d{19})"
+_SURROGATE = r"\\u[dD][89a-fA-F]"
+
+
+def may_change_as_variant(text: Column | str) -> Column:
+    """Whether JSON text may hold a number or an escape that a variant doesn't keep as it is."""
+    return F.rlike(text, F.lit(f"{_FRACTION_OR_LONG_NUMBER}|{_SURROGATE}"))
 
 
 def member(value: Column | str, name: str) -> Column:
@@ -15,15 +23,9 @@ def member(value: Column | str, name: str) -> Column:
     return F.variant_get(value, f"$['{name}']", "variant")
 
 
-def string_member(value: Column | str, name: str) -> Column:
-    """The unescaped text of a top-level member, or null unless that member is a string."""
-    found = member(value, name)
-    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
-
-
 def string_or_integer(value: Column) -> Column:
-    """A JSON string or integer as text, and null for any other type."""
-    return F.when(F.schema_of_variant(value).rlike(_STRING_OR_INTEGER), value.cast("string"))
+    """A JSON string or 64-bit integer as text, and null for any other type."""
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string"))
 
 
 def elements(value: Column) -> Column:
@@ -36,8 +38,21 @@ def as_list(value: Column) -> Column:
     return F.coalesce(elements(value), F.when(value.isNotNull(), F.array(value)), F.array())
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    name = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
+def outlined_members(value: Column) -> Column:
+    """A map from an object's names to their ``json_type`` and any unescaped ``text``."""
+
+    def outlined(_: Column, found: Column) -> Column:
+        json_type = _type_by_mark(F.substring(F.schema_of_variant(found), 1, 3), _JSON_TYPES)
+        text = F.when(json_type == "string", found.cast("string"))
+        return F.struct(json_type.alias("json_type"), text.alias("text"))
+
+    return F.transform_values(value.try_cast("map<string, variant>"), outlined)
+
+
+def type_of_text(text: Column | str) -> Column:
+    """For valid JSON: ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    return _type_by_mark(F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1), TYPE_MARKS)
+
+
+def _type_by_mark(mark: Column, types: dict[str, str]) -> Column:
+    return F.coalesce(constant(types, "map<string, string>")[mark], F.lit("number"))

@@ -1,7 +1,8 @@
-"""Adding to, reading from, decrypting and re-keying a stored vault."""
+"""Adding to, reading from, decrypting, re-keying and purging a stored vault."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,18 @@ from pyspark.sql import functions as F
 
 from millrace.functions import fernet
 from millrace.operators import vault as operators
+from millrace.operators.skew import lookup_join
 from millrace.scratch import materialize
 from millrace.session import temporary_settings
-from millrace.sources.jdbc import Connection, DatabaseColumn, DatabaseTable
 from millrace.sources.stored_table import ChangeId, StoredTable
 from millrace.sources.tables import SCHEMAS, table_path
 
+_VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding would turn member names, which are data here, into Parquet column names.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
 
 class Vault(NamedTuple):
     """A key table and a document table. Keep them where different people may read them."""
@@ -45,9 +52,18 @@ class Vault(NamedTuple):
         """The current keys and documents."""
         return self.keys.read(), self.documents.read()
 
+    def read_for(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """At least those of the current keys and documents whose ``doc_id`` is wanted."""
+        return self.keys.read_for(wanted), self.documents.read_for(wanted)
+
+    def require_unused(self, change: ChangeId) -> None:
+        """Refuse a vault that holds anything but an earlier attempt at the same change."""
+        if not all(table.is_absent() or table.written_by(change) is not None for table in self):
+            raise ValueError(f"A {change.writer} fills a new vault, never one that is in use.")
+
 
 class DecryptedTables(NamedTuple):
-    """The documents as JSON values, their keys as text, and the ids that were skipped."""
+    """The documents with their exact ``content_json``, each ``key_text``, and the skipped ids."""
 
     documents: DataFrame
     keys: DataFrame
@@ -55,22 +71,29 @@ class DecryptedTables(NamedTuple):
 
 
 def open_report(spark: SparkSession, path: str) -> StoredTable:
-    """The table that records what became of every submission."""
-    return StoredTable(spark, path, "submission_id bigint, doc_id string, outcome string")
+    """The table that records what became of every submission, in one row each."""
+    schema = "submission_id bigint, doc_id string, outcome string"
+    return StoredTable(spark, path, schema, ["submission_id"])
 
 
 def add_documents(
     vault: Vault, submissions: DataFrame, report: StoredTable, change: ChangeId | None = None
 ) -> DataFrame:
-    """Encrypt the valid submissions with new ids, and return every submission's ``outcome``.
+    """Encrypt the valid submissions with new ids, and return their ``outcome`` in this run.
 
     Outcomes, keys and tokens are stored in that order, each step reading what the one before has
-    stored, so no token is ever made under a key that could be lost. Repeating a call with the same
-    ``change`` finishes it. Without one, ``resume_interrupted_adds`` does.
+    stored, so no token is ever made under a key that could be lost. The report keeps a submission's
+    first outcome. Repeating a call with the same ``change``, whose submissions must be new to the
+    report, finishes it. Without one, ``resume_interrupted_adds`` does.
     """
     outcomes = report.written_by(change)
     if outcomes is None:
-        outcomes = report.append(operators.screen_submissions(submissions, *vault.read()), change)
+        outcomes = operators.screen_submissions(submissions, *vault.read_for(submissions))
+        if change is not None or report.is_absent():
+            outcomes = report.append(outcomes, change)
+        else:
+            outcomes = materialize(outcomes)
+            report.append_missing(outcomes)
     added = outcomes.where("outcome = 'added'")
     keys = vault.keys.append(operators.generate_keys(added), change)
     plain = submissions.join(added, "submission_id", "left_semi")
@@ -78,9 +101,16 @@ def add_documents(
     return outcomes
 
 
-def resume_interrupted_adds(vault: Vault, submissions: DataFrame) -> DataFrame:
-    """Encrypt resubmitted content under keys that have no document; return each key's outcome."""
+def resume_interrupted_adds(
+    vault: Vault, submissions: DataFrame, report: StoredTable | None = None
+) -> DataFrame:
+    """Encrypt resubmitted content under keys that have no document; return each key's outcome.
+
+    A ``report`` gets the outcome ``completed`` for the submissions that are used.
+    """
     outcomes = materialize(operators.interrupted_adds(submissions, *vault.read()))
+    if report is not None:
+        report.upsert(outcomes.where("outcome = 'completed'"))
     plain = submissions.join(outcomes, "submission_id", "left_semi")
     vault.documents.append(operators.encrypt_documents(plain, vault.keys.read()))
     return outcomes
@@ -94,19 +124,20 @@ def get_documents(vault: Vault, ids: DataFrame, strict: bool = False) -> DataFra
 def materialize_decrypted(keys: DataFrame, documents: DataFrame, location: str) -> DecryptedTables:
     """Decrypt all documents that open into tables under ``location``.
 
-    Each table gets just the ids that it lacks, so a rerun completes a run that stopped anywhere.
+    ``content_json`` is a document's exact text. The variant ``content`` beside it is for queries:
+    it rounds numbers beyond 38 digits, and is null for a document beyond the limits of Spark's
+    parser. Each table gets just the ids that it lacks, so a rerun completes a run that stopped.
     """
     spark = keys.sparkSession
 
-    def table(name: str, column: str) -> StoredTable:
-        return StoredTable(spark, f"{location}/{name}", f"doc_id string, {column}", ["doc_id"])
+    def table(name: str, columns: str) -> StoredTable:
+        return StoredTable(spark, f"{location}/{name}", f"doc_id string, {columns}", ["doc_id"])
 
-    values = table("documents_decrypt", "content variant")
+    values = table("documents_decrypt", "content variant, content_json string")
     remaining = documents.join(values.read(), "doc_id", "left_anti")
-    opened = operators.open_documents(keys, remaining).withColumnRenamed("value", "content")
-    # Shredding would turn member names, which are data here, into Parquet column names.
-    with temporary_settings(spark, {"spark.sql.variant.inferShreddingSchema": "false"}):
-        values.append(opened)
+    opened = operators.open_documents(keys, remaining).withColumnRenamed("text", "content_json")
+    with temporary_settings(spark, _VARIANT_SETTINGS):
+        values.append(opened.withColumn("content", F.try_parse_json("content_json")))
 
     done = values.read().select("doc_id")
     key_texts = table("key_store_decrypt", "key_text string")
@@ -125,8 +156,7 @@ def rotate_keys(keys: DataFrame, documents: DataFrame, target: Vault) -> None:
     the target once it returns. A rerun starts afresh unless the rotation was finished.
     """
     change = ChangeId("key rotation")
-    if not all(table.is_absent() or table.written_by(change) is not None for table in target):
-        raise ValueError("Keys are rotated into a new vault, never into one that is in use.")
+    target.require_unused(change)
     if not target.documents.is_absent():
         return
 
@@ -145,24 +175,33 @@ def rotate_keys(keys: DataFrame, documents: DataFrame, target: Vault) -> None:
     target.documents.replace(resealed.withColumn("content", F.coalesce("token", "content")), change)
 
 
-def export_to_database(
-    keys: DataFrame, documents: DataFrame, connection: Connection, max_id_length: int = 700
-) -> tuple[DataFrame, DataFrame]:
-    """Store keys and then documents in a relational database, and read both back.
+def purge_documents(
+    keys: DataFrame, documents: DataFrame, cutoff: datetime, target: Vault
+) -> DataFrame:
+    """Fill a new vault with all but the documents sealed before the cutoff, and their keys.
+
+    No version of the target ever holds an erased row. The old tables are only read: switch to the
+    target once this returns, and then destroy them. A rerun finishes a run that stopped.
 
-    Databases often compare text without regard to case or trailing spaces. A hash of the exact id
-    leads each primary key, which keeps such ids apart and lets reads be split by range.
+    Returns every id's ``outcome``, which is ``unverified`` without an authentic token, the tables
+    that still have it, and for an erased id whether its key survives under another.
     """
-
-    def stored(rows: DataFrame, name: str, value: str) -> DataFrame:
-        columns = [
-            DatabaseColumn("id_hash", "bigint"),
-            DatabaseColumn("doc_id", "string", max_length=max_id_length),
-            DatabaseColumn(value, "binary", nullable=True),
-        ]
-        table = DatabaseTable(rows.sparkSession, connection, name, columns, ["id_hash", "doc_id"])
-        table.create_if_absent()
-        table.insert_missing(rows.withColumn("id_hash", F.xxhash64("doc_id")))
-        return table.read().drop("id_hash")
-
-    return stored(keys, "key_store", "doc_key"), stored(documents, "sealed_documents", "content")
+    change = ChangeId(f"purge up to {cutoff.isoformat()}")
+    target.require_unused(change)
+    outcomes = materialize(operators.retention_outcomes(keys, documents, cutoff))
+    erased = outcomes.where("outcome = 'erased'")
+    if target.documents.is_absent():
+        for table, rows in zip(target, (keys, documents)):
+            table.replace(rows.join(erased, "doc_id", "left_anti"), change)
+
+    remaining = target.keys.read().select("doc_key", F.lit(True).alias("remains")).distinct()
+    fates = lookup_join(keys.join(erased, "doc_id", "left_semi"), remaining, ["doc_key"], "left")
+    survival = fates.select("doc_id", F.isnotnull("remains").alias("key_survives"))
+    flags = ["has_key_row", "has_document_row"]
+    return (
+        operators.pair_up(*target.read())
+        .join(outcomes, "doc_id", "full")
+        .join(survival, "doc_id", "left")
+        .fillna({"outcome": "unverified"} | dict.fromkeys(flags, False))
+        .select("doc_id", "outcome", *flags, "key_survives")
+    )

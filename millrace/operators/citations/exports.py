@@ -3,15 +3,17 @@
 ``files`` has one export per row: a sortable ``file_id`` and its whole ``content``.
 """
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import json_values, sql_text
+from millrace.functions import exact_json, json_values, sql_text
 from millrace.functions.text import strip
 from millrace.operators.citations.records import BATCH_SIZE
-from millrace.operators.columns import with_json
+from millrace.operators.columns import compute_once, in_python, with_variant
 from millrace.operators.ordering import batch_values, with_batches
 from millrace.scratch import materialize
 from millrace.sizing import spread
@@ -20,32 +22,41 @@ from millrace.sizing import spread
 TARGET_TABLE = "pubmed_raw"
 TARGET_COLUMNS = ("PMID", "OT")
 
+_EXACT_FILE = "entries array<struct<pmid: string, keywords_json: string, keyword_count: bigint>>"
+
+# The exact reader travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalize_keywords(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per exported object with a usable id, and the files that aren't a JSON array.
 
     The id is a string or integer, stripped. A lone keyword becomes a list of one, and an absent
-    list is empty. Keywords keep their order, repeats and JSON types. Each file is parsed once.
+    list is empty. Keywords keep their order, repeats, JSON types and digits. A file that Spark's
+    parser refuses, or might alter, is read in Python instead.
     """
-    parsed = with_json(spread(files), "parsed", "content")
+    plain = F.when(~json_values.may_change_as_variant("content"), F.col("content"))
+    unparsed = F.when(F.isnull("parsed"), F.col("content"))
+    parsed = with_variant(spread(files), "parsed", plain)
+    parsed = compute_once(parsed, "exact", in_python(_read_exactly, unparsed, _EXACT_FILE))
+    elements = json_values.elements(F.col("parsed"))
+    entries = F.coalesce(F.transform(elements, _entry), "exact.entries")
     reason = (
         F.when(F.isnull("content"), "no_content")
-        .when(F.isnull("parsed"), "not_json")
+        .when(F.isnull("parsed") & F.isnull("exact"), "not_json")
         .otherwise("not_an_array")
     )
     rejection = F.when(F.isnull("entries"), F.struct(reason.alias("reason"), "content"))
-    entries = (
-        parsed.withColumn("entries", json_values.elements(F.col("parsed")))
+    stored = materialize(
+        parsed.withColumn("entries", entries)
         .select("file_id", rejection.alias("rejection"), "entries")
         .select("file_id", "rejection", F.posexplode_outer("entries").alias("index", "entry"))
-        .withColumn("keywords", json_values.as_list(json_values.member("entry", "OT")))
-    )
-    stored = materialize(
-        entries.select(
+        .select(
             "file_id",
             (F.col("index").cast("long") + 1).alias("record_no"),
-            strip(json_values.string_or_integer(json_values.member("entry", "PMID"))).alias("pmid"),
-            *keyword_list_columns("keywords"),
+            strip("entry.pmid").alias("pmid"),
+            "entry.keywords_json",
+            "entry.keyword_count",
             "rejection",
         )
     )
@@ -55,7 +66,7 @@ def normalize_keywords(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def keyword_list_columns(keywords: str) -> list[Column]:
+def keyword_list_columns(keywords: Column | str) -> list[Column]:
     """An array column as compact ``keywords_json``, and its ``keyword_count``."""
     return [
         F.to_json(keywords).alias("keywords_json"),
@@ -79,3 +90,26 @@ def insert_statements(literals: DataFrame, table: str = TARGET_TABLE) -> DataFra
     return literals.groupBy("batch_no").agg(
         F.count("*").alias("row_count"), statement.alias("sql_text")
     )
+
+
+def _entry(value: Column) -> Column:
+    pmid = json_values.string_or_integer(json_values.member(value, "PMID"))
+    keywords = json_values.as_list(json_values.member(value, "OT"))
+    return F.struct(pmid.alias("pmid"), *keyword_list_columns(keywords))
+
+
+def _read_exactly(content: str) -> dict | None:
+    """What ``_entry`` gives for each element: no entries unless an array, ``None`` unless JSON."""
+    if (value := exact_json.parse(content)) is None:
+        return None
+    if exact_json.type_of(value) != "array":
+        return {"entries": None}
+    entries = []
+    for found in map(exact_json.members, exact_json.elements(value)):
+        pmid, keywords = found.get("PMID", ["null"]), found.get("OT", ["[", "]"])
+        if exact_json.type_of(keywords) != "array":
+            keywords = ["[", *keywords, "]"]
+        text = pmid[0] if pmid[0].lstrip("-").isdigit() else exact_json.string_of(pmid)
+        count = sum(1 for _ in exact_json.elements(keywords))
+        entries.append((text, exact_json.compact(keywords), count))
+    return {"entries": entries}

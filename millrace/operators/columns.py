@@ -1,11 +1,17 @@
 """Adding costly columns to a DataFrame."""
 
 import uuid
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+from millrace.functions import exact_json, json_values
+
+_OUTLINE = "json_type string, members map<string, struct<json_type: string, text: string>>"
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -17,13 +23,12 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add a text column's JSON value as a variant, null unless the text is exactly one value.
+def with_variant(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add a text's JSON value as a variant, if it is exactly one value that Spark can parse.
 
-    Of an object's repeated member names the last counts. Spark offers that only as a session
-    setting, which it reads when the query runs, so the setting is left on.
+    Null doesn't prove the text invalid: Spark also refuses very long strings, names and numbers,
+    deep nesting and, by default, repeated member names.
     """
-    rows.sparkSession.conf.set(_REPEATED_MEMBERS, "true")
     # Spark's parser ignores whatever follows the first value. So the text goes into an array ahead
     # of a marker that it can't know, and is one value only if the marker is read as the second.
     marker = uuid.uuid4().hex
@@ -31,3 +36,35 @@ def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
     is_one_value = F.variant_get(name, "$[1]", "string") == marker
     value = F.when(is_one_value, F.variant_get(name, "$[0]", "variant"))
     return compute_once(rows.withColumn(name, pair), name, value)
+
+
+def with_outline(rows: DataFrame, text: str) -> DataFrame:
+    """Add a text column's ``json_type``, which is null unless it is exactly one JSON value.
+
+    An object also gets ``members``: for each top-level name its ``json_type`` and, if it is a
+    string, its ``text``. Of repeated names the last counts. There are no limits of size or depth,
+    since whatever Spark's parser refuses is read again in Python.
+    """
+    parsed = with_variant(rows, "_value", text)
+    refused = F.when(F.isnull("_value"), F.col(text))
+    both = compute_once(parsed, "_exact", in_python(exact_json.outline, refused, _OUTLINE))
+    members = json_values.outlined_members(F.col("_value"))
+    return both.select(
+        *rows.columns,
+        F.coalesce(
+            F.when(F.isnotnull("_value"), json_values.type_of_text(text)), "_exact.json_type"
+        ).alias("json_type"),
+        F.coalesce(members, "_exact.members").alias("members"),
+    )
+
+
+def in_python(read: Callable[[str], object], text: Column, sql_type: str) -> Column:
+    """Apply a function to the texts that aren't null, which travel to Python in Arrow batches."""
+    result_type = DataType.fromDDL(sql_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def read_each(texts: pa.Array) -> pa.Array:
+        results = [None if one is None else read(one) for one in texts.to_pylist()]
+        return pa.array(results, arrow_type)
+
+    return F.arrow_udf(read_each, result_type)(F.try_validate_utf8(text))

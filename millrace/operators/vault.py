@@ -7,18 +7,19 @@
 Decryption always comes after the joins, so no decrypted document enters a shuffle file.
 """
 
+from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import fernet, json_values
+from millrace.functions import fernet
 from millrace.functions.values import with_null
-from millrace.operators.columns import compute_once, with_json
+from millrace.operators.columns import compute_once, with_outline
 from millrace.operators.skew import lookup_join
 from millrace.operators.words import word_and_line_counts
 from millrace.scratch import materialize
-from millrace.sizing import spread
+from millrace.sizing import fits_broadcast, is_small, spread
 
 
 def pair_up(keys: DataFrame, documents: DataFrame) -> DataFrame:
@@ -56,6 +57,18 @@ def verify_tokens(keys: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def retention_outcomes(keys: DataFrame, documents: DataFrame, cutoff: datetime) -> DataFrame:
+    """For each authentic token, ``erased`` if it was sealed before the cutoff and else ``kept``.
+
+    Only a signed time counts, and nothing is decrypted. A cutoff without a zone is in UTC.
+    """
+    seconds = F.col("sealed_seconds")
+    # A token's time is unsigned, so one that reads as negative lies in the far future.
+    is_due = (seconds >= 0) & (seconds < cutoff.replace(tzinfo=cutoff.tzinfo or UTC).timestamp())
+    authentic = verify_tokens(keys, documents).where(F.col("outcome") == "authentic")
+    return authentic.select("doc_id", F.when(is_due, "erased").otherwise("kept").alias("outcome"))
+
+
 def reused_keys(keys: DataFrame) -> DataFrame:
     """The ids that share their key with others, grouped under the smallest id. No key is shown."""
     present = keys.where(~_has_no_key())
@@ -73,16 +86,16 @@ def with_decrypted(paired: DataFrame) -> DataFrame:
 
 
 def with_opened(paired: DataFrame) -> DataFrame:
-    """Add each document's ``text`` and JSON ``value``; null unless it decrypts to UTF-8 JSON."""
+    """Add each document's ``text`` and its outline; null unless it decrypts to UTF-8 JSON."""
     text = F.try_validate_utf8(F.col("decrypted").cast("string"))
-    parsed = with_json(with_decrypted(paired).withColumn("text", text), "value", "text")
-    return parsed.withColumn("text", F.when(F.isnotnull("value"), F.col("text"))).drop("decrypted")
+    parsed = with_outline(with_decrypted(paired).withColumn("text", text).drop("decrypted"), "text")
+    return parsed.withColumn("text", F.when(F.isnotnull("json_type"), F.col("text")))
 
 
 def open_documents(keys: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``text`` and JSON ``value`` of the documents that open."""
+    """The ``doc_id``, ``text``, ``json_type`` and ``members`` of the documents that open."""
     opened = with_opened(documents.join(keys, "doc_id"))
-    return opened.where(F.isnotnull("value")).select("doc_id", "text", "value")
+    return opened.where(F.isnotnull("json_type")).select("doc_id", "text", "json_type", "members")
 
 
 def get_documents(
@@ -92,11 +105,12 @@ def get_documents(
 
     With ``strict``, a document that has a key but doesn't open fails the query instead.
     """
-    wanted = ids.select("doc_id").dropna().distinct()
-    # Dropping unwanted rows first lets a short list be broadcast, and spares the store a shuffle.
-    paired = wanted
+    paired = wanted = materialize(ids.select("doc_id").dropna().distinct())
+    # A short list is broadcast to drop the unwanted rows, which spares a large store its shuffle.
+    is_short = not is_small(documents) and fits_broadcast(wanted)
     for table in (keys, documents.withColumn("has_document_row", F.lit(True))):
-        paired = paired.join(table.join(wanted, "doc_id", "left_semi"), "doc_id", "left")
+        needed = table.join(F.broadcast(wanted), "doc_id", "left_semi") if is_short else table
+        paired = paired.join(needed, "doc_id", "left")
     failure = F.raise_error(F.format_string("Document %s is unreadable.", "doc_id"))
     readability = F.when(F.isnull("text"), failure if strict else "unreadable").otherwise("ok")
     return with_opened(paired.fillna(False, ["has_document_row"])).select(
@@ -145,9 +159,9 @@ def encrypt_documents(plain: DataFrame, keys: DataFrame) -> DataFrame:
 
 def screen_submissions(submissions: DataFrame, keys: DataFrame, documents: DataFrame) -> DataFrame:
     """Each submission's ``outcome``: ``invalid``, ``exists``, ``repeated`` or else ``added``."""
-    is_valid = F.isnotnull("doc_id") & F.isnotnull("value")
+    is_valid = F.isnotnull("doc_id") & F.isnotnull("json_type")
     checked = materialize(
-        with_json(spread(submissions), "value", "content").select(
+        with_outline(spread(submissions), "content").select(
             "submission_id", "doc_id", is_valid.alias("is_valid")
         )
     )
@@ -182,8 +196,8 @@ def interrupted_adds(submissions: DataFrame, keys: DataFrame, documents: DataFra
     orphans = keys.join(documents, "doc_id", "left_anti")
     resubmitted = lookup_join(submissions, orphans.select("doc_id"), ["doc_id"], "left_semi")
     retries = (
-        with_json(resubmitted, "value", "content")
-        .where(F.isnotnull("value"))
+        with_outline(resubmitted, "content")
+        .where(F.isnotnull("json_type"))
         .groupBy("doc_id")
         .agg(F.min("submission_id").alias("submission_id"))
     )
@@ -202,20 +216,18 @@ def interrupted_adds(submissions: DataFrame, keys: DataFrame, documents: DataFra
 
 def body_word_counts(opened: DataFrame) -> DataFrame:
     """Count the words in the ``body`` strings of ``open_documents``."""
-    bodies = opened.select(json_values.string_member("value", "body").alias("body"))
+    bodies = opened.select(F.col("members")["body"]["text"].alias("body"))
     return word_and_line_counts(bodies, "body", "document_count")
 
 
 def member_profile(opened: DataFrame) -> DataFrame:
     """How often each top-level member has each JSON type, among the documents that are objects."""
-    members = F.map_entries(F.col("value").try_cast("map<string, variant>"))
+    members = F.map_entries("members")
     # Every object is also counted under a null member, which gives the total in the same pass.
     counts = materialize(
         opened.select(F.explode(with_null(members)).alias("member"))
-        .groupBy(
-            F.col("member.key").alias("member_name"),
-            json_values.json_type(F.col("member.value")).alias("json_type"),
-        )
+        .select(F.col("member.key").alias("member_name"), "member.value.json_type")
+        .groupBy("member_name", "json_type")
         .agg(F.count("*").alias("document_count"))
     )
     objects = counts.where(F.isnull("member_name")).select("document_count").scalar()

@@ -71,8 +71,7 @@ def stream_vault_add_documents(
     """The stored key, token and decrypted text of each document added to a working copy."""
     location = _or_new(spark, location)
     store = Vault.working_copy(spark, data_dir, location)
-    submissions = stream_table(spark, data_dir, "doc_inbox")
-    outcomes = vault.add_submissions(submissions, store, location).catch_up()
+    outcomes = vault.add_submissions(spark, data_dir, store, location).catch_up()
     added = outcomes.where("outcome = 'added'").select("doc_id", "submission_id")
     return read_back(added, *store.read())
 

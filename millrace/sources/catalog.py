@@ -6,17 +6,22 @@ readers keep their files, and nothing is deleted.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import plain_name
+from millrace.functions.values import constant
 from millrace.sources.folders import Folder
 
 MEMORY = "memory"
 
+_MEASURES = (
+    "struct<table_name: string, engine: string, table_rows: bigint, data_length: bigint, "
+    "index_length: bigint>"
+)
+
 
 class Database:
     """A catalog database, created if absent. Without a name it is the session's current one."""
@@ -92,31 +97,32 @@ class Database:
         else:
             rows.select(*target.columns).write.insertInto(self.qualified(table))
 
-    def footprint(self, tables: Sequence[str]) -> DataFrame:
-        """Refresh and store the tables' statistics, and report their storage, rows and bytes.
+    def table_names(self) -> list[str]:
+        """The database's tables, without any views."""
+        listed = self.spark.catalog.listTables(self.name)
+        return [table.name for table in listed if table.tableType in ("MANAGED", "EXTERNAL")]
+
+    def footprint(self, tables: Sequence[str] | None = None) -> DataFrame:
+        """Refresh and store the statistics of the tables, by default all, and report their size.
 
         No format here has separate index files, so ``index_length`` is always 0.
         """
-        return reduce(DataFrame.union, map(self._analyze, tables))
+        measured = list(map(self._analyze, self.table_names() if tables is None else tables))
+        report = self.spark.range(1).select(F.inline(constant(measured, f"array<{_MEASURES}>")))
+        return report.withColumn("total_bytes", F.col("data_length") + F.col("index_length"))
 
-    def _analyze(self, table: str) -> DataFrame:
-        name, rows = self.qualified(table), self.read(table)
+    def _analyze(self, table: str) -> dict:
         if self._is_memory(table):
             # Filling the cache records its size, which the optimized plan then reports.
             self.spark.sql(f"CACHE TABLE {self._memory_view(table)}")
             plan = self.read(table)._jdf.queryExecution().optimizedPlan()
-            engine, size = MEMORY, plan.stats().sizeInBytes()
+            engine, size, count = MEMORY, plan.stats().sizeInBytes(), self.read(table).count()
         else:
-            self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-            details = self._details(name)
-            engine, size = details["Provider"], details["Statistics"].split()[0]
-        return rows.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(engine).alias("engine"),
-            F.count("*").alias("table_rows"),
-            F.lit(int(size)).cast("long").alias("data_length"),
-            F.lit(0).cast("long").alias("index_length"),
-        ).withColumn("total_bytes", F.col("data_length") + F.col("index_length"))
+            self.spark.sql(f"ANALYZE TABLE {self.qualified(table)} COMPUTE STATISTICS")
+            details = self._details(self.qualified(table))
+            engine, (size, _, count, _) = details["Provider"], details["Statistics"].split()
+        sizes = {"table_rows": int(count), "data_length": int(size), "index_length": 0}
+        return {"table_name": table, "engine": engine} | sizes
 
     def _memory_view(self, table: str) -> str:
         # Temporary views belong to no database, so its name goes into theirs.

@@ -1,20 +1,59 @@
 """Encrypting documents as they are submitted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.jobs.vault import Vault, add_documents, open_report
-from millrace.sources.stored_table import ChangeId
+from millrace.sources.stored_table import ChangeId, StoredTable
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.runner import StreamJob
 
 
-def add_submissions(submissions: DataFrame, vault: Vault, location: str) -> StreamJob:
-    """Add submissions, which arrive in order of their id, and keep their outcomes in ``report``.
+class LateSubmissionError(RuntimeError):
+    """A submission arrived after one with a greater id had been decided."""
+
+
+def add_submissions(
+    spark: SparkSession,
+    data_dir: str,
+    vault: Vault,
+    location: str,
+    files_per_batch: int | None = None,
+) -> StreamJob:
+    """Add the submissions of ``doc_inbox`` in order of their id, and keep outcomes in ``report``.
+
+    Files come in order of their times, which needn't be that of their ids. So a batch also takes
+    along every smaller id that lies in a file which is still waiting. An id that turns up only
+    after a greater one was decided stops the stream, since it might have had the better claim.
 
     A batch that stopped between its keys and its tokens goes on with the keys that it stored.
     """
-    report = open_report(submissions.sparkSession, f"{location}/report")
+    report = open_report(spark, f"{location}/report")
 
     def store(batch: DataFrame, change: ChangeId) -> None:
-        add_documents(vault, batch, report, change)
+        decided = report.written_by(change)
+        first, last = _id_range(batch if decided is None else decided)
+        if decided is None and last is not None:
+            first = _first_open_id(report, batch, first)
+        inbox = read_table(spark, data_dir, "doc_inbox")
+        due = inbox.where(F.col("submission_id").between(first, last))
+        add_documents(vault, due, report, change)
 
+    submissions = stream_table(spark, data_dir, "doc_inbox", files_per_batch)
     return StreamJob(submissions, store, report, location)
+
+
+def _id_range(rows: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.min("submission_id"), F.max("submission_id")).first())
+
+
+def _first_open_id(report: StoredTable, batch: DataFrame, smallest: int) -> int:
+    high_water = None if report.is_absent() else _id_range(report.read())[1]
+    if high_water is None:
+        return -(2**63)
+    if smallest <= high_water:
+        passed = batch.where(F.col("submission_id") <= high_water).select("submission_id")
+        late = passed.join(report.read_for(passed), "submission_id", "left_anti").first()
+        if late is not None:
+            raise LateSubmissionError(f"Submission {late[0]} came after {high_water} was decided.")
+    return high_water + 1

@@ -1,8 +1,13 @@
 """The parsing expressions against independent parsers, on random text made up for the test."""
 
+import json
 import random
 
-from millrace.operators.columns import with_json
+from hypothesis import given
+from hypothesis import strategies as st
+
+from millrace.functions import exact_json
+from millrace.operators.columns import with_outline
 from millrace.plans import citations, citations_sql
 from tests.awkward import moment
 from tests.plain_fernet import NOT_JSON, parse
@@ -34,6 +39,19 @@ def test_tagged_text_is_read_as_a_line_by_line_parser_reads_it(spark, tmp_path):
 
 def test_exactly_the_strict_json_values_are_accepted(spark):
     texts = sorted(set(random_texts(JSON_PIECES, count=40_000, max_pieces=6)))
-    parsed = with_json(frame(spark, "text string", zip(texts)), "value", "text")
-    accepted = rows_of(parsed.where("value IS NOT NULL"), "text")
+    parsed = with_outline(frame(spark, "text string", zip(texts)), "text")
+    accepted = rows_of(parsed.where("json_type IS NOT NULL"), "text")
     assert accepted == [(text,) for text in texts if parse(text) is not NOT_JSON]
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text(),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
+    max_leaves=8,
+)
+
+
+@given(st.lists(json_values, max_size=4))
+def test_the_exact_reader_keeps_every_element(values):
+    elements = exact_json.elements(exact_json.parse(json.dumps(values, indent=1)))
+    assert [json.loads(exact_json.compact(element)) for element in elements] == values

@@ -1,5 +1,7 @@
 """Streams that get their input in several batches and are stopped in the middle of one."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,10 +9,23 @@ from millrace.jobs.citations import open_quarantine
 from millrace.jobs.order_changes import open_refusals
 from millrace.jobs.vault import Vault, open_report
 from millrace.plans import streams, streams_sql
+from millrace.session import temporary_settings
+from millrace.sizing import SMALL_TABLE_BYTES
+from millrace.sources.stored_table import FOLD_AT, ChangeId
 from millrace.sources.tables import stream_table
+from millrace.streaming.graphs import euler_verdicts
+from millrace.streaming.vault import add_submissions
 from millrace.streaming.words import word_counts
 from tests import awkward
-from tests.support import add_rows, as_dict, assert_matches_sql, rows_of, stopping_at
+from tests.support import (
+    add_rows,
+    as_dict,
+    assert_matches_sql,
+    frame,
+    rows_of,
+    spark_work,
+    stopping_at,
+)
 
 
 def run_with_a_stop(spark, tmp_path, query, source: str, last_table: str):
@@ -82,3 +97,31 @@ def test_a_running_stream_updates_its_table_file_by_file(spark, tmp_path):
         assert rows_of(job.table.reopen().read()) == [("cat", 3, 2), ("dog", 1, 1)]
     finally:
         running.stop()
+
+
+def test_submissions_go_by_id_whatever_the_times_of_their_files(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "input", doc_inbox=[(1, "a", "1")])
+    add_rows(tmp_path / "input", doc_inbox=[(5, "a", "5")])
+    earlier, later = sorted((tmp_path / "input/doc_inbox.parquet").iterdir())
+    os.utime(later, (earlier.stat().st_mtime - 60,) * 2)
+    vault = Vault.at(spark, tmp_path / "keys", tmp_path / "documents")
+    job = add_submissions(spark, data_dir, vault, str(tmp_path), files_per_batch=1)
+    assert rows_of(job.catch_up()) == [(1, "a", "added"), (5, "a", "repeated")]
+
+    add_rows(tmp_path / "input", doc_inbox=[(3, "b", "3")])
+    with pytest.raises(StreamingQueryException, match="Submission 3 came after 5"):
+        job.catch_up()
+
+
+def test_a_batch_costs_what_it_holds_however_long_the_history(spark, tmp_path):
+    chain = frame(spark, "bridges", [(n, 1, f"n{n}", f"n{n + 1}") for n in range(30_000)])
+    job = euler_verdicts(chain, str(tmp_path))
+    settings = {SMALL_TABLE_BYTES.setting: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with temporary_settings(spark, settings):
+        job.store(chain, ChangeId("stream", 0))
+        for number in range(1, 31):
+            with spark_work(spark) as work:
+                loop = frame(spark, "bridges", [(-number, 1, "n7", "n7")])
+                job.store(loop, ChangeId("stream", number))
+            assert work.shuffled < 100 and len(job.table.folders_in_use()) <= FOLD_AT + 1
+    assert rows_of(job.table.read()) == [(1, 30_030, 2, 62, "path")]

@@ -1,6 +1,7 @@
 """The vault jobs across reruns and stops. All keys and documents here are made up."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions import fernet
 from millrace.jobs import vault as jobs
 from millrace.jobs.vault import Vault
-from millrace.operators.vault import open_documents
-from millrace.sources.jdbc import database_or_embedded
+from millrace.operators.vault import member_profile, open_documents
 from millrace.sources.tables import read_table
 from tests import plain_fernet
 from tests.support import Stopped, as_dict, frame, rows_of, stopping_at
@@ -144,8 +144,70 @@ def test_keys_are_not_rotated_in_place(vault):
         jobs.rotate_keys(*vault.read(), vault)
 
 
-def test_exporting_to_a_database_again_repeats_nothing(spark, vault):
-    with database_or_embedded(spark, None) as connection:
-        jobs.export_to_database(*[table.limit(5) for table in vault.read()], connection)
-        stored = jobs.export_to_database(*vault.read(), connection)
-        assert [rows_of(table) for table in stored] == contents(vault)
+def test_documents_beyond_the_limits_of_the_jvm_parser_are_valid(spark, tmp_path, report):
+    texts = {
+        "long string": json.dumps({"body": "x" * 21_000_000}),
+        "deep": '{"deep": ' + "[" * 20_000 + "]" * 20_000 + "}",
+        "long number": "9" * 5000,
+        "long name": json.dumps({"n" * 50_001: 1}),
+        "exact": '{"count": 1234567890123456789012345678901234567890}',
+    }
+    inbox = [(number, *row) for number, row in enumerate([*texts.items(), ("cut", "[" * 2000)])]
+    old, new = (Vault.at(spark, tmp_path / f"keys{n}", tmp_path / f"documents{n}") for n in (1, 2))
+    outcomes = jobs.add_documents(old, frame(spark, "doc_inbox", inbox), report)
+    expected = dict.fromkeys(texts, "added") | {"cut": "invalid"}
+    assert as_dict(outcomes, "doc_id", "outcome") == expected
+    jobs.rotate_keys(*old.read(), new)
+    assert not set(rows_of(old.keys.read())) & set(rows_of(new.keys.read()))
+    decrypted = jobs.materialize_decrypted(*new.read(), tmp_path).documents
+    assert as_dict(decrypted, "doc_id", "content_json") == texts
+    profile = member_profile(open_documents(*new.read()))
+    assert rows_of(profile, "json_type") == [("array",), ("number",), ("number",), ("string",)]
+
+
+def test_the_report_has_one_true_row_per_submission(spark, vault, report):
+    inbox = frame(spark, "doc_inbox", [(1, "retried", "1"), (2, "retried", "2"), (3, "fresh", "3")])
+    for _ in range(2):
+        jobs.resume_interrupted_adds(vault, inbox, report)
+        jobs.add_documents(vault, inbox, report)
+    outcomes = as_dict(report.reopen().read(), "submission_id", "outcome")
+    assert outcomes == {1: "completed", 2: "exists", 3: "added"}
+
+
+def test_a_purge_erases_only_what_was_signed_before_the_cutoff(spark, tmp_path):
+    own, shared = map(plain_fernet.made_up_key, ["own", "shared"])
+
+    def sealed(key, seconds, signing_key=None):
+        body = plain_fernet.decode(plain_fernet.encrypt(key, b"not even JSON"))[9:-32]
+        return plain_fernet.sign(signing_key or key, b"\x80" + seconds.to_bytes(8) + body)
+
+    tokens = {
+        "old": sealed(own, 59),
+        "old ": sealed(shared, 0),
+        "at the cutoff": sealed(shared, 60),
+        "far future": sealed(shared, 2**63),
+        "forged": sealed(shared, 0, signing_key=own),
+        "no key": sealed(own, 0),
+    }
+    keys = dict.fromkeys(tokens.keys() - {"no key"}, shared) | {"old": own, "no token": None}
+    store = (
+        frame(spark, "key_store", keys.items()),
+        frame(spark, "sealed_documents", tokens.items()),
+    )
+    paths, cutoff = (tmp_path / "keys", tmp_path / "documents"), datetime(1970, 1, 1, 0, 1)
+    with stopping_at("documents"), pytest.raises(Stopped):
+        jobs.purge_documents(*store, cutoff, Vault.at(spark, *paths))
+    assert rows_of(jobs.purge_documents(*store, cutoff, Vault.at(spark, *paths))) == [
+        ("at the cutoff", "kept", True, True, None),
+        ("far future", "kept", True, True, None),
+        ("forged", "unverified", True, True, None),
+        ("no key", "unverified", False, True, None),
+        ("no token", "unverified", True, False, None),
+        ("old", "erased", False, False, False),
+        ("old ", "erased", False, False, True),
+    ]
+    for path, given in zip(paths, (keys, tokens)):
+        every_version = dict(rows_of(spark.read.parquet(f"{path}/data/*")))
+        assert every_version == {name: value for name, value in given.items() if "old" not in name}
+    with pytest.raises(ValueError, match="new vault"):
+        jobs.purge_documents(*store, datetime(2000, 1, 1), Vault.at(spark, *paths))
