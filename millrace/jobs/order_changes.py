@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.constraints import ConstraintError, insert_outcomes
 from millrace.operators.orders.feed import invalid_messages, latest_valid_versions
 from millrace.operators.orders.rules import ORDER_RULES
-from millrace.operators.profiling import changed_values
+from millrace.operators.profiling import differences
 from millrace.scratch import materialize
 from millrace.sources.stored_table import ChangeId, PendingChange, StoredTable
 from millrace.sources.tables import ORDER_SCHEMA, SCHEMAS
@@ -28,8 +28,9 @@ def preview_update(
     orders: DataFrame, condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:
     """The old and new values that an update would write."""
-    affected = orders.where(condition)
-    return changed_values(affected, _assign(affected, assignments), "order_id")
+    _require_assignable(orders, assignments)
+    pairs = {name: (orders[name], assignments.get(name, orders[name])) for name in orders.columns}
+    return differences(orders.where(condition), "order_id", pairs)
 
 
 def stage_update(
@@ -91,7 +92,11 @@ def _increment(cents: int) -> dict[str, Column]:
 
 
 def _assign(orders: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
+    _require_assignable(orders, assignments)
+    return orders.withColumns(dict(assignments))
+
+
+def _require_assignable(orders: DataFrame, assignments: Mapping[str, Column]) -> None:
     assignable = set(orders.columns) - {"order_id"}
     if not assignable.issuperset(assignments):
         raise ValueError(f"Only these columns can be assigned: {sorted(assignable)}.")
-    return orders.withColumns(dict(assignments))

@@ -137,12 +137,11 @@ def orders_update_rollback(
 ) -> DataFrame:
     """One order's status before, during and after a change that is rolled back or kept."""
 
-    def whole_rows(orders: DataFrame, name: str) -> DataFrame:
-        return orders.select("order_id", F.struct("*").alias(name))
+    def hashed(orders: DataFrame) -> DataFrame:
+        return orders.select("order_id", profiling.row_hash(orders).alias("row_hash"))
 
-    def status_when(name: str) -> Column:
-        of_the_order = F.when(F.col("order_id") == order_id, F.col(f"{name}.status"))
-        return F.max(of_the_order).alias(f"status_{name}")
+    def status_in(orders: DataFrame) -> Column:
+        return ledger.find_order(orders, order_id).select("status").scalar()
 
     def trial(ending: str) -> DataFrame:
         copy = _working_copy(spark, data_dir)
@@ -151,15 +150,21 @@ def orders_update_rollback(
             change.commit()
         else:
             change.rollback()
+        before, after = _ledger(spark, data_dir), copy.reopen()
+        is_same = (F.count("*") == 2) & (F.min("row_hash") == F.max("row_hash"))
         return (
-            whole_rows(_ledger(spark, data_dir), "before")
-            .join(whole_rows(copy.reopen().read(), "after"), "order_id", "full")
-            .join(whole_rows(change.rows, "pending"), "order_id", "left")
-            .agg(
+            hashed(before)
+            .union(after.read(hashed))
+            .groupBy("order_id")
+            .agg(is_same.alias("is_same"))
+            .agg(F.count_if(~F.col("is_same")).alias("rows_differing"))
+            .select(
                 F.lit(ending).alias("ending"),
                 F.lit(order_id).cast("long").alias("order_id"),
-                *map(status_when, ["before", "pending", "after"]),
-                F.count_if(~F.equal_null("before", "after")).alias("rows_differing"),
+                status_in(before).alias("status_before"),
+                status_in(change.rows).alias("status_pending"),
+                status_in(after.read()).alias("status_after"),
+                "rows_differing",
             )
             .where(F.isnotnull("status_before"))
         )

@@ -1,5 +1,7 @@
 """Properties of the physical plans on which speed at scale depends."""
 
+import re
+
 import pytest
 
 from millrace.plans import all_queries
@@ -61,3 +63,15 @@ def test_documents_are_decrypted_and_parsed_once(plan_of, name):
 def test_no_cross_joins_and_no_python(plan_of, name):
     plan = plan_of(name)
     assert not [node for node in ("Cartesian", "NestedLoop", "Python", "Arrow") if node in plan]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_preview_needs_no_shuffle_and_a_comparison_shuffles_no_whole_rows(plan_of):
+    assert "Exchange" not in plan_of("orders_preview_update")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of("orders_update_rollback"))
+    assert shuffled and not any("notes" in columns for columns in shuffled)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_fetching_many_documents_scans_each_table_once(plan_of):
+    assert plan_of("vault_get_documents").count(") Scan parquet") == 3
