@@ -14,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.citations import exports, records, suggestion
+from millrace.operators.citations import exports, records, suggestion, topics
 from millrace.operators.citations.records import RECORD_ORDER
 from millrace.operators.citations.search import search
 from millrace.operators.ordering import latest_rows
+from millrace.operators.profiling import content_digest
 from millrace.operators.skew import lookup_join
 from millrace.scratch import materialize
 from millrace.sources.folders import Folder
@@ -30,6 +31,10 @@ log = logging.getLogger(__name__)
 RECORD_ORDER_SCHEMA = "fetched_at timestamp_ntz, fetch_id bigint, record_no bigint"
 
 
+class ExportMismatchError(RuntimeError):
+    """The keyword files don't hold the ids and keywords of the full records."""
+
+
 class JsonExport(NamedTuple):
     """The two sets of JSON files, as read back."""
 
@@ -46,7 +51,7 @@ class SearchExport(NamedTuple):
 
 def export_json(fetches: DataFrame, output: str) -> JsonExport:
     """Write every record that has an id as JSON, in full and as id and keywords alone."""
-    split = records.split_records(fetches)
+    split = materialize(records.split_records(fetches))
     records.without_id(split).write.parquet(f"{output}/quarantine")
     return _write_json(split.where(F.isnotnull("pmid")), output)
 
@@ -117,7 +122,7 @@ def merge_fetches(fetches: DataFrame, location: str) -> DataFrame:
         .groupBy("pmid")
         .agg(F.sum("count").alias("times_fetched"))
     )
-    rivals = citations.read().join(touched, "pmid", "left_semi")
+    rivals = citations.read_for(touched).join(touched, "pmid", "left_semi")
     latest = latest_rows(arrived.unionByName(rivals.drop("times_fetched")), ["pmid"], RECORD_ORDER)
     citations.upsert(latest.join(totals, "pmid"))
     return citations.read()
@@ -144,6 +149,12 @@ def load_suggestion_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(suggestion.RULE_SCHEMA).parquet(f"{path}/rules")
 
 
+def model_topics(fetches: DataFrame, output: str, topic_count: int = 8) -> DataFrame:
+    """Fit themes to all publications, save the ``model`` in a new folder, and return the mixes."""
+    publications = topics.publication_terms(records.split_records(fetches))
+    return topics.discover_topics(publications, topic_count, model_folder=f"{output}/model")
+
+
 def _clean_exports(files: DataFrame, output: str) -> DataFrame:
     keywords, unreadable = exports.normalize_keywords(files)
     unreadable.write.parquet(f"{output}/quarantine")
@@ -156,4 +167,8 @@ def _write_json(identified: DataFrame, output: str) -> JsonExport:
         return read_json_arrays(rows.sparkSession, f"{output}/{name}", rows.schema)
 
     full = written(records.full_records(identified), "records")
-    return JsonExport(full, written(records.keyword_records(full), "keywords"))
+    expected = materialize(records.keyword_records(full))
+    keywords = written(expected, "keywords")
+    if content_digest(keywords) != content_digest(expected):
+        raise ExportMismatchError(f"The two sets of JSON files in {output} differ.")
+    return JsonExport(full, keywords)

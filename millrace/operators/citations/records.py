@@ -35,14 +35,17 @@ def keywords() -> Column:
 
 
 def split_records(fetches: DataFrame) -> DataFrame:
-    """One row per record: its response, ``record_no`` from 1, ``pmid`` and ``record`` text."""
-    found = spread(fetches).select(
-        "fetch_id", "fetched_at", F.posexplode(medline.records("medline")).alias("index", "record")
-    )
+    """One row per record: its response, ``record_no`` from 1, ``pmid`` and ``record`` text.
+
+    A response may come in several rows, each with the number of ``records_before`` it.
+    """
+    before = F.col("records_before") if "records_before" in fetches.columns else F.lit(0)
+    numbered = F.posexplode(medline.records("medline")).alias("index", "record")
+    found = spread(fetches).select("*", numbered)
     return found.select(
         "fetch_id",
         "fetched_at",
-        (F.col("index").cast("long") + 1).alias("record_no"),
+        (before + F.col("index").cast("long") + 1).alias("record_no"),
         medline.record_id(F.col("record")).alias("pmid"),
         "record",
     )

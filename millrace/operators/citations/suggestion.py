@@ -2,7 +2,7 @@
 
 The model is a decision list (Yarowsky, 1994). A rule says that a word, or two adjacent words,
 points to a keyword with some confidence, and the most confident rule that applies to a text gives
-its suggestion. Training is counting, and the model is a small table that people can read.
+its suggestion. Training is counting, and the model is a table that people can read.
 """
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,11 +12,9 @@ from millrace.functions.text import terms
 from millrace.functions.values import with_null
 from millrace.operators.citations.keywords import keyword_set
 from millrace.operators.citations.records import abstract, latest_records, title
-from millrace.sizing import spread
+from millrace.sizing import broadcast_if_small, spread
 
 CANDIDATE_COUNT = 50
-# Bounds the model, which is broadcast for scoring.
-MAX_RULES = 2000
 # Counterexamples that every rule is assumed to have, so that a rare term earns little trust.
 SMOOTHING = 5
 # Ids that end in one of these digits are kept out of training, to measure accuracy.
@@ -39,7 +37,7 @@ def examples(records: DataFrame) -> DataFrame:
 
 
 def learn_rules(training: DataFrame) -> DataFrame:
-    """The fallback, and the rules that gain the most over it, for the commonest keywords."""
+    """The fallback, and every rule that is more confident than it, for the commonest keywords."""
     mentions = training.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
     candidates = dict(mentions.orderBy(F.desc("count"), "keyword").take(CANDIDATE_COUNT))
     fallback_confidence = max(candidates.values(), default=0) / (training.count() + SMOOTHING)
@@ -61,10 +59,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
         (-best["minus_count"] / (F.max("count") + SMOOTHING)).alias("confidence"),
         F.max("count").alias("text_count"),
     )
-    is_fallback = F.col("term") == _ANY_TEXT
-    gain = (F.col("confidence") - fallback_confidence) * F.col("text_count")
-    useful = rules.where(is_fallback | (gain > 0))
-    return useful.orderBy(is_fallback.desc(), gain.desc(), "term").limit(MAX_RULES)
+    return rules.where((F.col("term") == _ANY_TEXT) | (F.col("confidence") > fallback_confidence))
 
 
 def suggest(texts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,7 +68,7 @@ def suggest(texts: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         spread(texts)
         .select(*kept, F.explode(_cues()).alias("term"))
-        .join(F.broadcast(rules), "term", "left")
+        .join(broadcast_if_small(rules), "term", "left")
         .where(F.isnotnull("suggestion") | (F.col("term") == _ANY_TEXT))
         .groupBy(*kept)
         .agg(F.max_by("suggestion", F.struct("confidence", "term")).alias("suggestion"))

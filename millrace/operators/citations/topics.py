@@ -1,24 +1,32 @@
-"""The themes of a body of publications, by latent Dirichlet allocation."""
+"""The themes of a body of publications, by latent Dirichlet allocation (Blei et al., 2003).
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Every term is hashed into the model, so its size is fixed and no vocabulary is cut. It is fitted by
+variational EM, each pass of which visits every publication: tasks work out the expected counts of
+their own, and Spark adds them up by bucket.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import terms
 from millrace.operators.citations.records import abstract, latest_records, title
 from millrace.scratch import materialize
-from millrace.sizing import spread
+from millrace.sizing import broadcast_if_small, spread
+from millrace.sources.tables import write_and_read
 
-# The model has a weight for each theme and word, so this bounds what tasks are sent.
-VOCABULARY_SIZE = 10_000
-# A word in a larger share of the publications is common to all themes and tells none apart.
-MAX_PUBLICATION_SHARE = 0.2
 LEADING_WORDS = 10
-# Online training takes this many steps, each on about this many publications at least.
-STEPS = 20
-MIN_STEP_SIZE = 1000
+
+_INFERENCE_STEPS = 8
+_PUBLICATIONS_AT_ONCE = 256
+
+# The inference travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def publication_terms(records: DataFrame) -> DataFrame:
@@ -27,45 +35,132 @@ def publication_terms(records: DataFrame) -> DataFrame:
     return latest_records(records, text).select("pmid", terms("text").alias("terms"))
 
 
-def discover_topics(publications: DataFrame, topic_count: int = 8, seed: int = 0) -> DataFrame:
+def discover_topics(
+    publications: DataFrame,
+    topic_count: int = 8,
+    passes: int = 12,
+    buckets: int = 1 << 16,
+    max_publication_share: float | None = None,
+    model_folder: str | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """One row per publication and theme: the theme's ``share`` of it and its ``leading_words``.
 
-    A publication's shares add up to 1. They are equal if it has no word of the vocabulary.
+    A publication's shares add up to 1, and are equal if it has no terms. Leading words are those
+    that set a theme apart most. With ``max_publication_share``, terms in a larger share of the
+    publications are left out. A ``model_folder`` gets each ``bucket``'s ``counts`` per theme.
     """
     publications = materialize(publications)
-    total = publications.count()
-    counter = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        maxDF=max(MAX_PUBLICATION_SHARE * total, 2),
-    ).fit(publications)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        blank = publications.select("pmid", F.lit([0.0] * topic_count).alias("mix"))
-        return _theme_rows(blank, [""] * topic_count)
-
-    counted = counter.transform(spread(publications)).select("pmid", "features")
-    model = LDA(
-        k=topic_count,
-        seed=seed,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, MIN_STEP_SIZE / total)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(counted)
-    weights = model.topicsMatrix().toArray()
-    leading = [
-        " ".join(vocabulary[index] for index in (-theme).argsort()[:LEADING_WORDS])
-        for theme in weights.T
-    ]
-    mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return _theme_rows(mixes, leading)
-
-
-def _theme_rows(mixes: DataFrame, leading: list[str]) -> DataFrame:
-    has_words = F.array_max("mix") > 0
-    mix = F.when(has_words, F.col("mix")).otherwise(F.lit([1 / len(leading)] * len(leading)))
-    return mixes.select("pmid", F.posexplode(mix).alias("topic_no", "share")).withColumn(
-        "leading_words", F.lit(leading)[F.col("topic_no")]
+    if max_publication_share is not None:
+        publications = _without_common_terms(publications, max_publication_share)
+    hashes = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(buckets)))
+    hashed = materialize(spread(publications).select("pmid", F.sort_array(hashes).alias("buckets")))
+
+    counts = np.random.default_rng(seed).gamma(10.0, 0.1, (buckets, topic_count))
+    for _ in range(passes):
+        counts = _expected_counts(hashed, _word_weights(counts))
+    used = np.flatnonzero(counts.any(axis=1))
+    table = pa.table({"bucket": used, "counts": _as_lists(counts[used])})
+    model = publications.sparkSession.createDataFrame(table)
+    model = write_and_read(model, model_folder) if model_folder else materialize(model)
+
+    leading = _leading_words(publications, model, counts)
+    return (
+        _mixes(hashed, _word_weights(counts))
+        .select("pmid", F.posexplode("mix").alias("topic_no", "share"))
+        .withColumn("leading_words", F.lit(leading)[F.col("topic_no")])
+    )
+
+
+def _without_common_terms(publications: DataFrame, max_share: float) -> DataFrame:
+    """There are fewer such terms than the mean publication has, divided by the share."""
+    usage = publications.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    common = usage.count().where(F.col("count") > max_share * publications.count())
+    listed = [row.term for row in common.collect()]
+    return publications.withColumn("terms", F.filter("terms", lambda term: ~term.isin(listed)))
+
+
+def _expected_counts(hashed: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One pass: how often each bucket is expected to have come from each theme."""
+    themes = [f"theme_{number}" for number in range(len(weights))]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(weights.shape)
+        for _, _, buckets, shares in _inferred(batches, weights):
+            for total, share in zip(sums, shares):
+                np.add.at(total, buckets, share.astype(float))
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], ["bucket", *themes])
+
+    schema = ", ".join(["bucket long", *(f"{theme} double" for theme in themes)])
+    summed = hashed.mapInArrow(count, schema).groupBy("bucket").sum(*themes).toArrow()
+    counts = np.zeros(weights.T.shape)
+    counts[summed["bucket"].to_numpy()] = np.column_stack(summed.columns[1:])
+    return counts
+
+
+def _mixes(hashed: DataFrame, weights: np.ndarray) -> DataFrame:
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, mixes, _, _ in _inferred(batches, weights):
+            shares = mixes.T / mixes.sum(axis=0, dtype=float)[:, None]
+            yield pa.record_batch([ids, _as_lists(shares)], ["pmid", "mix"])
+
+    return hashed.mapInArrow(mix, "pmid string, mix array<double>")
+
+
+def _inferred(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[tuple]:
+    """For some publications at a time: ids, ``mixes[theme]``, buckets and ``shares[theme]``."""
+    for batch in batches:
+        for start in range(0, len(batch), _PUBLICATIONS_AT_ONCE):
+            some = batch.slice(start, _PUBLICATIONS_AT_ONCE)
+            lists, width = some["buckets"], weights.shape[1]
+            cells = lists.value_parent_indices().to_numpy() * width + lists.flatten().to_numpy()
+            cells, occurrences = np.unique(cells, return_counts=True)
+            filled, starts, lengths = np.unique(cells // width, True, return_counts=True)
+            of_words = weights.take(cells % width, axis=1)
+            occurrences = occurrences.astype(np.float32)
+            mixes = np.ones((len(weights), len(some)), np.float32)
+            for _ in range(_INFERENCE_STEPS):
+                shares = np.repeat(_exp_digamma(mixes[:, filled]), lengths, axis=1) * of_words
+                shares *= occurrences / shares.sum(axis=0)
+                mixes[:, filled] = 1 / len(weights) + np.add.reduceat(shares, starts, axis=1)
+            yield some["pmid"], mixes, cells % width, shares
+
+
+def _word_weights(counts: np.ndarray) -> np.ndarray:
+    """The geometric mean of each ``[theme, bucket]``'s probability, given the expected counts."""
+    smoothed = counts.T + 1 / counts.shape[1]
+    totals = smoothed[:, counts.any(axis=1)].sum(axis=1, keepdims=True) + 1
+    return np.ascontiguousarray(_exp_digamma(smoothed) / totals + 1e-20, np.float32)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By two steps of the digamma function's recurrence, and then its asymptotic series."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _leading_words(publications: DataFrame, model: DataFrame, counts: np.ndarray) -> list[str]:
+    """Per theme, the terms that add most to its divergence from all themes together."""
+    overall = F.lit(((counts.sum(axis=0) + 1) / (counts.sum() + 1)).tolist())[F.col("topic_no")]
+    total = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count)
+    share = F.col("of_theme") / F.col("total")
+    weight = F.col("count") * share * F.log(share / overall)
+    leading = (
+        publications.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .count()
+        .withColumn("bucket", F.pmod(F.hash("term"), F.lit(len(counts))))
+        .join(broadcast_if_small(model.withColumn("total", total)), "bucket")
+        .select("*", F.posexplode("counts").alias("topic_no", "of_theme"))
+        .select("topic_no", "term", weight.alias("weight"))
+        .withColumn("place", F.row_number().over(by_weight))
+        .where(F.col("place") <= LEADING_WORDS)
+        .orderBy("place")
+        .collect()
     )
+    themes = range(counts.shape[1])
+    return [" ".join(row.term for row in leading if row.topic_no == theme) for theme in themes]

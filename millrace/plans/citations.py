@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs import citations as jobs
 from millrace.operators import words
-from millrace.operators.citations import keywords, records, search, topics
-from millrace.operators.skew import lookup_join
+from millrace.operators.citations import keywords, records, search
 from millrace.scratch import new_folder
 from millrace.sources.tables import read_table
 
@@ -45,10 +44,10 @@ def citation_search_to_sql(
 
 
 def citation_records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each exported record that is found again in both sets of JSON files."""
+    """A summary of each exported record, as read back from the JSON files."""
     export = jobs.export_json(_fetches(spark, data_dir), new_folder(spark, "citation-json"))
     fields = F.col("fields")
-    summary = export.full.select(
+    return export.full.select(
         "fetch_id",
         "record_no",
         fields["PMID"][0].alias("pmid"),
@@ -56,11 +55,6 @@ def citation_records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
         fields["TI"][0].alias("title"),
         F.coalesce(F.to_json(fields["OT"]), F.lit("[]")).alias("keywords_json"),
     )
-    listed = export.keywords.select(
-        F.col("PMID").alias("pmid"), F.to_json("OT").alias("keywords_json")
-    )
-    found = lookup_join(summary, listed.distinct(), listed.columns, "left_semi")
-    return found.select(*summary.columns)
 
 
 def citation_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +105,7 @@ def citation_keyword_suggestion(spark: SparkSession, data_dir: str) -> DataFrame
 
 def citation_topics(spark: SparkSession, data_dir: str, topic_count: int = 8) -> DataFrame:
     """Each publication's mix of themes, with every theme's leading words."""
-    return topics.discover_topics(topics.publication_terms(_records(spark, data_dir)), topic_count)
+    return jobs.model_topics(_fetches(spark, data_dir), new_folder(spark, "topics"), topic_count)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:

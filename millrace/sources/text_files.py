@@ -4,40 +4,64 @@ One JSON array or SQL statement can't be written by several tasks, so output is
 of bounded size, each valid alone. Writers refuse a folder that exists.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions import medline
+from millrace.scratch import materialize
+from millrace.sizing import broadcast_if_small
+from millrace.sources.folders import Folder
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: its ``path``, ``modified_at`` and ``content``, less any byte order mark."""
-    return spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.regexp_replace("value", r"\A\x{FEFF}", "").alias("content"),
-    )
+_FIRST_TAG = "PMID-"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def read_medline_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_medline_files(
+    spark: SparkSession, folder: str, whole_file_bytes: int = 16 << 20
+) -> DataFrame:
     """A folder with one response per file, in the shape of the ``citation_fetches`` table.
 
-    ``fetch_id`` is a hash of the file's path, so it stays the same when other files are added.
+    ``fetch_id`` is a hash of the file's path, so it stays the same when other files are added. A
+    file beyond ``whole_file_bytes`` is read by several tasks, and comes in several rows that each
+    know their ``records_before``.
     """
-    return read_whole_files(spark, folder).select(
-        F.xxhash64("path").alias("fetch_id"),
-        F.col("modified_at").alias("fetched_at"),
-        F.col("content").alias("medline"),
-    )
+    origin = [
+        F.xxhash64("_metadata.file_path").alias("fetch_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    ]
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    small = spark.read.text(folder, wholetext=True).where(~is_large)
+    text = F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("medline")
+    fetches = small.select(*origin, text, F.lit(0).cast("long").alias("records_before"))
+
+    large = spark.read.format("binaryFile").load(folder).where(is_large)
+    by_line_end = defaultdict(list)
+    for path, uri in large.select("path", "_metadata.file_path").collect():
+        parent, _, name = path.rpartition("/")
+        is_crlf = b"\r\n" in Folder(spark, parent).read_start(name, 1 << 16)
+        by_line_end["\r\n" if is_crlf else "\n"].append(uri)
+    for line_end, uris in by_line_end.items():
+        # An empty line alone could overlap itself, and two tasks then disagree on where it lies.
+        pieces = spark.read.text(folder, lineSep=2 * line_end + _FIRST_TAG)
+        pieces = pieces.where(F.col("_metadata.file_path").isin(uris))
+        split = F.col("_metadata.file_block_start").alias("split")
+        fetches = fetches.union(_numbered(pieces.select(*origin, split, "value")))
+    return fetches
 
 
 def read_keyword_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON exports in the shape of the ``keyword_files`` table, the path as its id."""
-    return read_whole_files(spark, folder).select(F.col("path").alias("file_id"), "content")
+    return spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("content"),
+    )
 
 
 def write_json_arrays(rows: DataFrame, folder: str) -> None:
@@ -71,3 +95,25 @@ def write_sql_script(statements: DataFrame, folder: str) -> None:
     # The writer ends each row with the line feed that is taken off here.
     text = F.left("sql_text", F.length("sql_text") - 1)
     statements.orderBy("batch_no").select(text).write.text(folder)
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Give the pieces of large files back their first tag, and count the records before each."""
+    split = ["fetch_id", "split"]
+    in_split = Window.partitionBy(*split).orderBy("place")
+    is_first = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
+    start = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
+    text = F.when(is_first, start).otherwise(F.concat(F.lit(_FIRST_TAG), "value"))
+    counted = materialize(
+        pieces.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("medline", F.concat(text, F.lit("\n")))
+        .withColumn("records", F.size(medline.records("medline")))
+        .withColumn("near", F.sum("records").over(in_split) - F.col("records"))
+        .drop("value")
+    )
+    far = F.sum("records").over(Window.partitionBy("fetch_id").orderBy("split")) - F.col("records")
+    totals = counted.groupBy(*split).agg(F.sum("records").alias("records"))
+    earlier_splits = materialize(totals.select(*split, far.alias("far")))
+    return counted.join(broadcast_if_small(earlier_splits), split).select(
+        "fetch_id", "fetched_at", "medline", (F.col("near") + F.col("far")).alias("records_before")
+    )

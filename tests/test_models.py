@@ -187,3 +187,31 @@ def test_planted_themes_are_found(spark):
     assert len(dominant) == len(publications)
     for row in dominant:
         assert all(word.startswith(row.pmid.split()[0]) for word in row.leading_words.split())
+
+
+def test_a_theme_of_rare_terms_is_found_beside_many_commoner_ones(spark):
+    chance = random.Random(0)
+    common = [f"common{n}" for n in range(10_500)] * 12
+    chance.shuffle(common)
+    publications = [(f"common {n}", common[n::100]) for n in range(100)]
+    publications += [(f"rare {n}", [f"rare{(n + k) % 40}" for k in range(10)]) for n in range(40)]
+    rows = frame(spark, "pmid string, terms array<string>", publications)
+    result = topics.discover_topics(rows, topic_count=4).where("pmid LIKE 'rare%'").collect()
+    assert max(row.share for row in result) > 0.8
+    assert sum(row.share > 0.5 for row in result) > 30
+
+
+def test_common_terms_are_left_out_only_on_request(spark):
+    rows = frame(spark, "pmid string, terms array<string>", [(n, ["the", n]) for n in "abc"])
+    for share, expected in [(None, {"the", *"abc"}), (0.5, set("abc"))]:
+        result = topics.discover_topics(rows, 2, passes=1, max_publication_share=share)
+        assert set(result.first().leading_words.split()) == expected
+
+
+def test_no_useful_rule_is_dropped(spark):
+    many = " ".join(f"cue{number}" for number in range(3000))
+    training = [("plain", ["common"])] * 40 + [(many, ["wordy"])] * 30 + [("seldom", ["rare"])] * 8
+    rules = suggestion.learn_rules(frame(spark, "text string, keywords array<string>", training))
+    assert rules.count() > 5000
+    texts = frame(spark, "id int, text string", [(1, "seldom")])
+    assert rows_of(suggestion.suggest(texts, rules)) == [(1, "rare")]
