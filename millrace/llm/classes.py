@@ -12,17 +12,18 @@ from millrace.sizing import broadcast_if_small
 
 
 def distinct_contents(rows: DataFrame) -> DataFrame:
-    """A stored row per ``digest``, with its ``copies``, their smallest ``id`` and a ``node`` number.
+    """A stored row per ``digest``, with its ``copies``, their smallest ``id`` and a ``node``.
 
     The other columns must follow from the digest. Copies are merged before the shuffle.
     """
     others = [F.first(name).alias(name) for name in rows.columns if name not in ("id", "digest")]
-    merged = rows.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *others)
+    copies = F.count("*").alias("copies")
+    merged = rows.groupBy("digest").agg(F.min("id").alias("id"), copies, *others)
     return materialize(merged.withColumn("node", F.monotonically_increasing_id()))
 
 
 def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add each ``node``'s ``root`` from a table that lists only the nodes which aren't their own."""
+    """Add each ``node``'s ``root`` from a table of only those nodes which aren't their own."""
     rooted = nodes.join(broadcast_if_small(roots), "node", "left")
     return rooted.withColumn("root", F.coalesce("root", "node"))
 

@@ -8,7 +8,7 @@ of that family. Spark ML fits the model, and column expressions apply it without
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.values import constant
+from millrace.functions.values import constant, hashed_fraction
 from millrace.llm.licence_notices import LOOKALIKES, NOTICES
 from millrace.operators.columns import compute_once
 from millrace.scratch import materialize
@@ -99,8 +99,10 @@ def with_licences(
     templates = constant(model.templates, "map<string, array<array<string>>>")
 
     def classified(paragraph: Column, number: Column) -> Column:
-        words = _words(paragraph)
-        return _let(words, lambda words: _let(_logits(model, words), lambda at: finding(at, words, number)))
+        def from_words(words: Column) -> Column:
+            return _let(_logits(model, words), lambda logits: finding(logits, words, number))
+
+        return _let(_words(paragraph), from_words)
 
     def finding(logits: Column, words: Column, number: Column) -> Column:
         top = F.array_max(logits)
@@ -138,15 +140,19 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+    def adjacent(bound: Column) -> Column:
+        return F.transform(bound, lambda word, at: F.concat(word, F.lit(" "), F.get(bound, at + 1)))
+
+    return F.array_distinct(F.array_compact(_let(words, adjacent)))
 
 
 def _greatest_share(templates: Column, words: Column) -> Column:
     """The greatest share of one template's word pairs that occur among the words."""
 
     def shares(pairs: Column) -> Column:
-        return F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(own)))
+        return F.transform(
+            templates, lambda own: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(own))
+        )
 
     return F.zeroifnull(F.array_max(_let(_pairs(words), shares)))
 
@@ -178,10 +184,10 @@ def _ordinary(documents: DataFrame, templates: Mapping[str, list], count: int) -
     draw = F.xxhash64("text")
     texts = documents.select("text").where(F.col("text").isNotNull())
     share = min(1.0, 2 * count / max(documents.count(), 1))
-    paragraph = _let(_paragraphs(), lambda all_: all_[F.pmod(draw, F.size(all_))])
-    every_template = constant([t for own in templates.values() for t in own], "array<array<string>>")
+    paragraph = _let(_paragraphs(), lambda own: own[F.pmod(draw, F.size(own))])
+    every_template = constant(list(chain(*templates.values())), "array<array<string>>")
     return (
-        texts.where(draw / 2.0**64 + 0.5 <= share)
+        texts.where(hashed_fraction("text") <= share)
         .select(paragraph.alias("paragraph"))
         .distinct()
         .orderBy(F.xxhash64("paragraph"))
@@ -196,19 +202,19 @@ def _examples(seeds: DataFrame, ordinary: DataFrame) -> DataFrame:
     A notice appears as it is, with words missing, and followed by ordinary text.
     """
     ordinary = materialize(ordinary)
-    slots = 8 * _VARIANTS
-    contexts = ordinary.groupBy(F.pmod(F.xxhash64("paragraph"), F.lit(slots)).alias("slot")).agg(
+    slots = F.lit(8 * _VARIANTS)
+    contexts = ordinary.groupBy(F.pmod(F.xxhash64("paragraph"), slots).alias("slot")).agg(
         F.left(F.min_by("paragraph", F.hash("paragraph")), F.lit(_CONTEXT_CHARS)).alias("context")
     )
     variant = F.col("variant")
 
     def survives(_: Column, at: Column) -> Column:
-        return (variant % 3 == 0) | (F.xxhash64("notice", variant, at) / 2.0**64 + 0.5 > _DROPPED_WORDS)
+        return (variant % 3 == 0) | (hashed_fraction("notice", variant, at) > _DROPPED_WORDS)
 
     worn = F.concat_ws(" ", F.filter(_words(F.col("notice")), survives), "context")
     notices = (
         seeds.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-        .withColumn("slot", F.when(variant % 2 == 1, F.pmod(F.xxhash64("notice", variant), F.lit(slots))))
+        .withColumn("slot", F.when(variant % 2 == 1, F.pmod(F.xxhash64("notice", variant), slots)))
         .join(contexts, "slot", "left")
         .select("label", worn.alias("paragraph"), (variant >= 0.75 * _VARIANTS).alias("aside"))
     )
@@ -227,9 +233,9 @@ def _calibrate(model: LicenceModel, aside: DataFrame) -> LicenceModel:
     grid = [{"temperature": t, "shift": s} for t, s in product(_TEMPERATURES, _UNKNOWN_SHIFTS)]
     adjusted = F.transform(
         "logits",
-        lambda logit, at: logit / F.col("temperature") + F.when(at == 0, F.col("shift")).otherwise(0),
+        lambda logit, at: logit / F.col("temperature") + (at == 0).cast("int") * F.col("shift"),
     )
-    loss = _let(adjusted, lambda logits: F.log(_sum_of_exponentials(logits, logits[F.col("label")])))
+    loss = _let(adjusted, lambda own: F.log(_sum_of_exponentials(own, own[F.col("label")])))
     temperature, shift, _ = (
         aside.select("label", _logits(model, F.col("words")).alias("logits"))
         .select("*", F.inline(constant(grid, "array<struct<temperature: double, shift: double>>")))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.values import hashed_fraction
 from millrace.operators.ordering import with_position
 from millrace.scratch import materialize
 from millrace.sizing import broadcast_if_small
@@ -94,14 +95,15 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
         .select(
             "source",
             F.pmod("draw", leaves).alias("group"),
-            _fraction(F.col("draw"), F.col("key"), F.col("words"), F.col("due") % 1 * F.col("words")),
+            _fraction(F.col("draw"), F.col("key"), F.col("words"), F.expr("due % 1 * words")),
         )
     )
     widest = targets.agg(F.max(leaves)).first()[0] or 1
     rounded_up = _round_fractions(fractions, widest, fan_in).withColumn("extra", F.lit(1))
     copies = F.floor("due") + F.zeroifnull("extra")
+    taken = copies * F.col("size")
     return rated.join(rounded_up, "key", "left").select(
-        *key, "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        *key, "source_size", "target", copies.alias("copies"), taken.alias("taken")
     )
 
 
@@ -141,7 +143,9 @@ def _round_fractions(fractions: DataFrame, groups: int, fan_in: int) -> DataFram
     )
     full = met.select(F.explode("outcome.full").alias("key"))
     left_open = met.select(
-        "source", F.expr(f"group div {fan_in:d}").alias("group"), F.col("outcome.open").alias("fraction")
+        "source",
+        F.expr(f"group div {fan_in:d}").alias("group"),
+        F.col("outcome.open").alias("fraction"),
     )
     if groups > 1:
         return full.union(_round_fractions(left_open, math.ceil(groups / fan_in), fan_in))
@@ -155,7 +159,7 @@ def _meet(state: Column, second: Column) -> Column:
     first_may_gain = F.least(first["words"] - first["held"], second["held"])
     second_may_gain = F.least(second["words"] - second["held"], first["held"])
     # No two documents meet twice, so their pair of draws makes a fresh random number.
-    chance = F.xxhash64(first["draw"], second["draw"]) / 2.0**64 + 0.5
+    chance = hashed_fraction(first["draw"], second["draw"])
     first_gains = chance * (first_may_gain + second_may_gain) < second_may_gain
     together = first["held"] + second["held"]
 

@@ -50,8 +50,8 @@ def pack_documents(
     if length < 1:
         raise ValueError("A sequence holds at least one token.")
     projection = np.random.default_rng(seed).normal(size=(_BUCKETS, dimensions))
-    buckets = (arrays.scramble(np.arange(max(encoder.vocabulary_size, end_id + 1))) % _BUCKETS)
-    bucket_of_id = buckets.astype(np.int16)
+    every_id = np.arange(max(encoder.vocabulary_size, end_id + 1))
+    bucket_of_id = (arrays.scramble(every_id) % _BUCKETS).astype(np.int16)
 
     def tokenize(texts: pa.Array) -> dict:
         ids, offsets = encoder.encode(texts, end_id)
@@ -68,7 +68,8 @@ def pack_documents(
         .withColumns({"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}),
         compression="zstd",
     )
-    keys = with_total_before(tokenized.drop("ids"), F.lit(1), ["doc_id"], ["checksum", "row"], "copy")
+    keys = tokenized.drop("ids")
+    keys = with_total_before(keys, F.lit(1), ["doc_id"], ["checksum", "row"], "copy")
     places = with_offset(keys, "doc_tokens", ["copy", "curve_key", "doc_id"], "position")
     places = materialize(places.select("row", "copy", "position"))
     placed = tokenized.join(broadcast_if_small(places), "row").select(

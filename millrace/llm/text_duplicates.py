@@ -181,7 +181,7 @@ def _inverted_lists(sets: DataFrame, needed: Column) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .join(sizes, "node")
         .withColumn("n_shared", F.size("shared"))
-        .select("node", "size", "held", "n_shared", F.posexplode("shared.value").alias("rank", "value"))
+        .select("*", F.posexplode("shared.value").alias("rank", "value"))
         .withColumns({"remaining": F.expr("n_shared - rank"), "typical": F.expr("n_shared / held")})
         .where(F.col("remaining") >= needed)
         .select("value", "node", "size", "remaining", "typical")
@@ -194,7 +194,8 @@ def _full_sets(listed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         listed.select("node", F.col("id").alias("wanted_id"), F.col("digest").alias("wanted"))
     )
     ids = wanted.select("wanted_id")
-    found = texts.join(broadcast_if_small(ids), F.col("id").eqNullSafe(ids["wanted_id"]), "left_semi")
+    is_wanted = F.col("id").eqNullSafe(F.col("wanted_id"))
+    found = texts.join(broadcast_if_small(ids), is_wanted, "left_semi")
     sets = _with_shingles(found, likeness, keep=None).select("digest", "size", "values")
     sketch = F.slice("values", 1, likeness.sketch_size).alias("sketch")
     return materialize(
@@ -246,7 +247,8 @@ def _pairs_across_classes(lists: DataFrame, threshold: Fraction) -> DataFrame:
     )
     a, b = F.col("a"), F.col("b")
     in_order = F.struct(a["size"], a["node"]) < F.struct(b["size"], b["node"])
-    has_room = _is_similar(F.least(a["remaining"], b["remaining"]), a["size"] + b["size"], threshold)
+    most_overlap = F.least(a["remaining"], b["remaining"])
+    has_room = _is_similar(most_overlap, a["size"] + b["size"], threshold)
     return met.where((a["root"] != b["root"]) & in_order & has_room).select(
         a["node"].alias("u"), b["node"].alias("v")
     )
@@ -257,7 +259,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
         for end in "uv":
-            rows = rows.join(sets.select(F.col("node").alias(end), F.col(column).alias(f"of_{end}")), end)
+            rows = rows.join(sets.select("node", column).toDF(end, f"of_{end}"), end)
         return rows
 
     common = F.array_intersect("of_u", "of_v")

@@ -18,8 +18,9 @@ from millrace.sizing import shuffle_partitions
 
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``length`` in bytes of the files in a folder or pattern; none is opened."""
-    return spark.read.format("binaryFile").load(path).select("path", "length")
+    """The URI, as ``path``, and the ``length`` in bytes of each file in a folder or pattern."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("_metadata.file_path").alias("path"), "length")
 
 
 def count_document_tokens(

@@ -64,7 +64,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         _, remembered = self._shared.value
-        encoded = pa.array(map(remembered.get, _as_bytes(words)), pa.large_binary(), size=len(words))
+        encoded = pa.array(list(map(remembered.get, _as_bytes(words))), pa.large_binary())
         unknown = words.filter(encoded.is_null())
         if not len(unknown):
             return encoded

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.values import hashed_fraction
 from millrace.scratch import materialize
 from millrace.sizing import broadcast_if_small
 
@@ -36,7 +37,7 @@ def labelled_sample(
     else:
         sized = labels.withColumn("count", F.lit(sizes.first()[0]))
     # A row's draw is its expected rank in its stratum, so few rows even enter the sort.
-    draw = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
+    draw = hashed_fraction("doc_id") * F.col("count")
     drawn = (
         sized.select("doc_id", "label", draw.alias("draw"))
         .where(F.col("draw") <= 2 * bound.rows)

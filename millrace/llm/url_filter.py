@@ -32,7 +32,7 @@ class SiteRule(NamedTuple):
 
 
 def with_site_rule(pages: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, the longest ``rule`` that fits, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://``, with A-Z lower-cased. Host and path are empty for a URL that
     is null or has no ``://``. Where no rule fits, rule and verdict are null; of equally long rules
@@ -68,7 +68,7 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.95,
     min_urls: int = 5,
-    tokens_per_url: int = 12,
+    tokens_per_url: int = 10,
 ) -> DataFrame:
     """Mine rules from all rows of ``labelled (url, verdict)`` that have a verdict.
 
@@ -79,7 +79,7 @@ def mine_rules(
     FP-growth lists every subset of a frequent URL, so it gets the ``tokens_per_url`` most telling
     tokens of each. Support and confidence of what it finds are then counted on all tokens.
     """
-    examples = labelled.where(F.col("verdict").isNotNull()).select(url_tokens().alias("has"), "verdict")
+    examples = labelled.where(F.isnotnull("verdict")).select(url_tokens().alias("has"), "verdict")
     examples = materialize(examples.groupBy("has", "verdict").agg(F.count("*").alias("urls")))
     total = examples.agg(F.sum("urls")).first()[0] or 1
     least = max(min_urls, min_support * total)
@@ -127,7 +127,7 @@ def _url_part(number: int) -> Column:
 
 
 def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
-    """Tokens that could be in a rule, with their ``frequency`` and their top verdict's ``share``."""
+    """Tokens that could be in a rule, with their ``frequency`` and top verdict's ``share``."""
     return (
         examples.select(F.explode("has").alias("token"), "verdict", "urls")
         .groupBy("token", "verdict")
@@ -142,10 +142,11 @@ def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
 def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
     """One basket of ``items`` per labelled URL: its most telling tokens and its verdict."""
     telling = F.sort_array(F.collect_list(F.struct("share", "frequency", "token")), asc=False)
-    items = F.array_append(F.slice("telling.token", 1, size), F.concat(F.lit(_VERDICT_ITEM), "verdict"))
-    # FP-growth takes no weights. A basket is repeated in lots, which spread a common one over tasks.
+    verdict = F.concat(F.lit(_VERDICT_ITEM), "verdict")
+    items = F.array_append(F.slice("telling.token", 1, size), verdict)
+    # FP-growth takes no weights, so baskets are repeated. Lots spread a common one over tasks.
     lot = 10_000
-    repeats = F.array_repeat(F.lit(0), F.least(F.lit(lot), F.col("urls") - F.col("done")).cast("int"))
+    repeats = F.array_repeat(F.lit(0), F.least(F.lit(lot), F.expr("urls - done")).cast("int"))
     return (
         examples.select(F.xxhash64("has").alias("example"), "verdict", "urls", "has")
         .withColumn("token", F.explode("has"))
@@ -184,7 +185,7 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop a rule if one with only some of its tokens gives the same verdict as confidently."""
-    longer = rules.select(F.col("tokens").alias("has"), F.struct("verdict", "confidence").alias("own"))
+    longer = rules.select("tokens", F.struct("verdict", "confidence")).toDF("has", "own")
     redundant = _matches(longer, rules).where(
         (F.size("tokens") < F.size("has"))
         & (F.col("verdict") == F.col("own.verdict"))

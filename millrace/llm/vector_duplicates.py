@@ -58,7 +58,9 @@ class Codebook:
         factors = np.abs(rotated).sum(axis=2) / math.sqrt(rotated.shape[2])
         return np.packbits((rotated > 0).reshape(len(units), -1), axis=1), factors
 
-    def decode(self, codes: np.ndarray, factors: np.ndarray, which: int, dimensions: int) -> np.ndarray:
+    def decode(
+        self, codes: np.ndarray, factors: np.ndarray, which: int, dimensions: int
+    ) -> np.ndarray:
         """The unbiased estimates of the unit vectors from their first or second code."""
         rotation = self.rotations(dimensions)[which]
         bits = np.unpackbits(np.hsplit(codes, 2)[which], axis=1).astype(np.float32)
@@ -146,7 +148,8 @@ def _codes(contents: DataFrame, codebook: Codebook) -> DataFrame:
             for dimensions in pc.unique(batch["dimensions"]):
                 alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
                 codes, factors = codebook.encode(_matrix(alike["embedding"]))
-                columns = [_byte_rows(codes), _list_rows(factors), _list_rows(codebook.buckets(codes))]
+                buckets = codebook.buckets(codes)
+                columns = [_byte_rows(codes), _list_rows(factors), _list_rows(buckets)]
                 names = ["node", "dimensions", "code", "factors", "buckets"]
                 yield pa.record_batch([alike["node"], alike["dimensions"], *columns], names)
 
@@ -174,7 +177,7 @@ def _tiles(codes: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _screen(tiles: DataFrame, codebook: Codebook, search: Search) -> DataFrame:
-    """The rows of each tile that have a likely partner there, with a bitmap of those ``partners``."""
+    """The rows of each tile that have likely ``partners`` there, with a bitmap of those."""
 
     def screen_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
@@ -190,10 +193,13 @@ def _screen(tiles: DataFrame, codebook: Codebook, search: Search) -> DataFrame:
     return _per_tile(tiles).applyInArrow(screen_tile, f"{_TILE_SCHEMA}, node long, partners binary")
 
 
-def _likely_pairs(tile: pa.Table, codebook: Codebook, search: Search) -> tuple[np.ndarray, np.ndarray]:
+def _likely_pairs(
+    tile: pa.Table, codebook: Codebook, search: Search
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose upper bound reaches the threshold, unless an earlier band has them too."""
     dimensions, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
-    codes, factors, part = _byte_matrix(tile["code"]), _matrix(tile["factors"]), tile["part"].to_numpy()
+    codes, factors = _byte_matrix(tile["code"]), _matrix(tile["factors"])
+    part = tile["part"].to_numpy()
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     estimates = (
         codebook.decode(codes[left], factors[left], 0, dimensions)
@@ -233,7 +239,8 @@ def _recompute(screened: DataFrame, contents: DataFrame, threshold: float) -> Da
         return pa.table({"node": tile["node"], "links": links, "parent": parents}).filter(links > 0)
 
     with_vectors = screened.join(contents.select("node", "copies", "embedding"), "node")
-    return _per_tile(with_vectors).applyInArrow(recompute_tile, "node long, links long, parent long")
+    schema = "node long, links long, parent long"
+    return _per_tile(with_vectors).applyInArrow(recompute_tile, schema)
 
 
 def _per_tile(rows: DataFrame):
