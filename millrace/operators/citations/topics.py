@@ -149,6 +149,7 @@ def _leading_words(publications: DataFrame, model: DataFrame, counts: np.ndarray
     total = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count)
     share = F.col("of_theme") / F.col("total")
     weight = F.col("count") * share * F.log(share / overall)
+    by_weight = Window.partitionBy("topic_no").orderBy(F.desc("weight"), "term")
     leading = (
         publications.select(F.explode("terms").alias("term"))
         .groupBy("term")

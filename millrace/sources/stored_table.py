@@ -8,7 +8,6 @@ midway leaves the table as it was, and no published file is ever overwritten or
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
