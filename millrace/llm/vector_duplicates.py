@@ -9,16 +9,19 @@ recomputed exactly, and the vectors of all other rows are never shuffled into a
 
 Codes meet where they agree in a band of bits. Bands widen with the number of vectors, and there are
 as many as keep the chance of a miss fixed. A crowded bucket is cut into tiles, none of which is
-skipped. Tiles return counts and a spanning forest, never pairs.
+skipped. Tiles return counts and a spanning forest, never pairs. Vectors within half the link angle
+of a crowded bucket's leader are all linked with each other, so such a clique is counted without
+comparing its members, and a huge group of close copies takes linear work.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
@@ -120,8 +123,11 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     )
     contents = distinct_contents(rows.where(F.col("digest").isNotNull()))
     codebook = search.codebook(contents.count())
-    tiles = _tiles(_codes(contents, codebook), search.tile_rows)
-    linked = materialize(_recompute(_screen(tiles, codebook, search), contents, search.threshold))
+    codes = _codes(contents, codebook)
+    cliques = _cliques(codes, contents, search)
+    screened = _screen(_tiles(codes, cliques, search.tile_rows), codebook, search)
+    recomputed = _recompute(screened, contents, search.threshold)
+    linked = materialize(recomputed.union(_links_within(cliques)))
 
     roots = smallest_reachable(linked.select(F.col("node").alias("u"), F.col("parent").alias("v")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
@@ -143,7 +149,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 def _codes(contents: DataFrame, codebook: Codebook) -> DataFrame:
     """The stored index: every node's ``code``, ``factors`` and ``buckets``."""
 
-    def encode(batches):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimensions in pc.unique(batch["dimensions"]):
                 alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
@@ -158,21 +164,80 @@ def _codes(contents: DataFrame, codebook: Codebook) -> DataFrame:
     return materialize(vectors.mapInArrow(encode, schema))
 
 
-def _tiles(codes: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a bucket's codes into parts, and each code to the tile of its part with every part."""
-    entries = codes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+def _entries(codes: DataFrame) -> DataFrame:
+    return codes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+
+
+def _cliques(codes: DataFrame, contents: DataFrame, search: Search) -> DataFrame:
+    """The nodes within half the link angle of a crowded bucket's leader, their ``clique``."""
+    leaders = materialize(
+        _entries(codes)
+        .groupBy(_BUCKET)
+        .agg(F.min("node").alias("clique"), F.count("*").alias("rows"))
+        .where(F.col("rows") > search.tile_rows)
+    )
+
+    def product(a: str, b: str) -> Column:
+        terms = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    # A vector whose square would overflow or vanish joins no clique, and is compared in tiles.
+    squares = [product(name, name) for name in ("embedding", "centre")]
+    is_moderate = squares[0].between(1e-100, 1e100) & squares[1].between(1e-100, 1e100)
+    least_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-9
+    is_close = product("embedding", "centre") >= least_cosine * F.sqrt(squares[0] * squares[1])
+    return materialize(
+        _entries(codes)
+        .join(broadcast_if_small(leaders), _BUCKET)
+        .select("node", "clique")
+        .distinct()
+        .join(contents.select("node", "embedding").toDF("clique", "centre"), "clique")
+        .join(contents, "node")
+        .where(is_moderate & is_close)
+        .groupBy("node", "copies")
+        .agg(F.min("clique").alias("clique"))
+    )
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    sizes = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("rows")))
+    sized = cliques.join(broadcast_if_small(sizes), "clique")
+    return sized.select("node", F.col("rows") - F.col("copies"), "clique")
+
+
+def _tiles(codes: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal a bucket's codes into parts, and each code to the tiles of its part with other parts.
+
+    The bucket's largest clique fills the last parts, which needn't meet each other.
+    """
+    entries = _entries(codes.join(broadcast_if_small(cliques), "node", "left"))
+    of_clique = F.when(F.isnotnull("clique"), F.col("count"))
+    major_rows = F.zeroifnull(F.max(of_clique))
     crowded = materialize(
-        entries.groupBy(_BUCKET)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-        .where(F.col("parts") > 1)
+        entries.groupBy(*_BUCKET, "clique")
+        .count()
+        .groupBy(_BUCKET)
+        .agg(
+            F.sum("count").alias("rows"),
+            F.max_by("clique", of_clique).alias("major"),
+            F.ceil(major_rows / tile_rows).alias("major_parts"),
+            F.ceil((F.sum("count") - major_rows) / tile_rows).alias("parts"),
+        )
+        .where(F.col("rows") > tile_rows)
     )
+    is_major, draw = F.col("clique") == F.col("major"), F.xxhash64("node")
+    parts, major_parts = F.col("parts"), F.col("major_parts")
+    part = F.when(is_major, parts + F.pmod(draw, major_parts)).otherwise(F.pmod(draw, parts))
+    met_parts = F.when(is_major, parts).otherwise(parts + major_parts)
     return (
         entries.join(broadcast_if_small(crowded), _BUCKET, "left")
-        .fillna(1, ["parts"])
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .fillna({"parts": 1, "major_parts": 0})
+        .where(parts > 0)
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met_parts - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select(*_TILE, "part", "node", "code", "factors")
+        .withColumn("clique", F.coalesce("clique", -1 - F.col("node")))
+        .select(*_TILE, "part", "node", "clique", "code", "factors")
     )
 
 
@@ -196,7 +261,7 @@ def _screen(tiles: DataFrame, codebook: Codebook, search: Search) -> DataFrame:
 def _likely_pairs(
     tile: pa.Table, codebook: Codebook, search: Search
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose upper bound reaches the threshold, unless an earlier band has them too."""
+    """Pairs whose upper bound reaches the threshold, unless a clique or earlier band has them."""
     dimensions, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
     codes, factors = _byte_matrix(tile["code"]), _matrix(tile["factors"])
     part = tile["part"].to_numpy()
@@ -214,7 +279,7 @@ def _likely_pairs(
     first, second = left[down], right[across]
     is_likely = estimates[down, across] >= least_estimate(factors[first, 0], factors[second, 1])
     is_open = is_likely & ((first < second) | (low != high))
-    for earlier in codebook.buckets(codes).T[:band]:
+    for earlier in [tile["clique"].to_numpy(), *codebook.buckets(codes).T[:band]]:
         first, second = first[is_open], second[is_open]
         is_open = earlier[first] != earlier[second]
     return first[is_open], second[is_open]
@@ -243,7 +308,7 @@ def _recompute(screened: DataFrame, contents: DataFrame, threshold: float) -> Da
     return _per_tile(with_vectors).applyInArrow(recompute_tile, schema)
 
 
-def _per_tile(rows: DataFrame):
+def _per_tile(rows: DataFrame) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
 
 

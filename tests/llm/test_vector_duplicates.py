@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.llm import queries, vector_duplicates
 from millrace.llm.vector_duplicates import Codebook, Search, near_duplicate_vectors
 from tests.llm.corpus import components_of
 from tests.support import frame, rows_of
@@ -59,6 +59,25 @@ def test_every_link_is_found_and_counted_once(spark):
     assert rows_of(near_duplicate_vectors(rows, Search(tile_rows=100))) == all_pairs_result(vectors)
 
 
+def test_a_large_group_of_close_copies_takes_linear_work(spark, monkeypatch):
+    recomputed, recompute = [], vector_duplicates._recompute
+
+    def counting(screened, *others):
+        bitmaps = screened.toArrow()["partners"].to_pylist()
+        recomputed.append(int.from_bytes(b"".join(bitmaps)).bit_count())
+        return recompute(screened, *others)
+
+    monkeypatch.setattr(vector_duplicates, "_recompute", counting)
+    random = np.random.default_rng(3)
+    lone = unit(random.normal(size=(500, 64)))
+    close = at_cosine(np.tile(lone[0], (1500, 1)), 0.999, random)
+    fringe = at_cosine(np.tile(lone[0], (5, 1)), 0.951, random)
+    vectors = random.permutation(np.vstack([lone, close, close[:9], fringe]))
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert rows_of(near_duplicate_vectors(rows, Search(tile_rows=400))) == all_pairs_result(vectors)
+    assert sum(recomputed) < 10 * len(vectors)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = list(enumerate(unusable * 2))
