@@ -4,6 +4,6 @@
 ``map_id`` and ``landmass``, and is needed only for nodes without a bridge. Names compare exactly,
 and rows with a null name are ignored.
 
-Traversals work in rounds. Tasks combine what they can within bounded blocks of links, and Spark
+Traversals work in sweeps. Tasks combine what they can within bounded blocks of links, and Spark
 exchanges the results between blocks until nothing changes.
 """

@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
-from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -138,16 +137,6 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
-@contextmanager
-def spark_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Count the ``jobs`` that a ``with`` block starts, and the rows that they have ``shuffled``."""
-    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
-    scheduler, store = context.dagScheduler(), context.statusStore()
-    jobs_before = scheduler.numTotalJobs()
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    jobs = range(jobs_before, scheduler.numTotalJobs())
-    tracker = spark.sparkContext.statusTracker()
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    work.jobs = len(jobs)
-    work.shuffled = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+def jobs_started(spark: SparkSession) -> int:
+    """How many jobs the application has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

@@ -17,7 +17,7 @@ from millrace.operators.graphs.reach import smallest_labels
 from millrace.plans import graphs
 from millrace.session import temporary_settings
 from millrace.sizing import EDGES_PER_TASK
-from tests.support import as_dict, frame, in_order, rows_of, spark_work, sql_rows
+from tests.support import as_dict, frame, in_order, jobs_started, rows_of, sql_rows
 
 SEVEN_BRIDGES = ["AB", "AB", "AC", "AC", "AD", "BD", "CD"]
 
@@ -150,7 +150,7 @@ def test_components(spark):
 
 @pytest.mark.usefixtures("any_map_size")
 def test_hops(spark, monkeypatch):
-    monkeypatch.setattr(distances, "SHALLOW_ROUNDS", 3)
+    monkeypatch.setattr(distances, "SHALLOW_SWEEPS", 3)
     # No node of a closed ladder has under three neighbours, so it is deep but can't be shortened.
     ladder = ring("a", 20) + ring("b", 20) + [(f"a{n}", f"b{n}") for n in range(20)]
     detour = list(pairwise(["a1", "p", "q", "r", "b9", "tail1", "tail2"]))
@@ -167,10 +167,11 @@ def test_hops(spark, monkeypatch):
 
 def test_a_deep_map_in_many_blocks_takes_few_jobs(spark):
     ladder = ring("a", 60) + ring("b", 60) + [(f"a{n}", f"b{n}") for n in range(60)]
-    with temporary_settings(spark, {EDGES_PER_TASK.setting: 12}), spark_work(spark) as work:
+    jobs_before = jobs_started(spark)
+    with temporary_settings(spark, {EDGES_PER_TASK.setting: 12}):
         found = distances.hop_distances(frame(spark, "bridges", bridge_rows([ladder])))
         assert as_dict(found, "landmass", "hops") == hops_from("a0", ladder)
-    assert work.jobs < 100
+    assert jobs_started(spark) - jobs_before < 100
 
 
 def test_the_spanning_forest_has_the_smallest_links(spark):

@@ -11,21 +11,13 @@ from millrace.jobs.vault import Vault, open_report
 from millrace.plans import streams, streams_sql
 from millrace.session import temporary_settings
 from millrace.sizing import SMALL_TABLE_BYTES
-from millrace.sources.stored_table import FOLD_AT, ChangeId
+from millrace.sources.stored_table import FOLD_AT, ChangeId, StoredTable
 from millrace.sources.tables import stream_table
 from millrace.streaming.graphs import euler_verdicts
 from millrace.streaming.vault import add_submissions
 from millrace.streaming.words import word_counts
 from tests import awkward
-from tests.support import (
-    add_rows,
-    as_dict,
-    assert_matches_sql,
-    frame,
-    rows_of,
-    spark_work,
-    stopping_at,
-)
+from tests.support import add_rows, as_dict, assert_matches_sql, frame, rows_of, stopping_at
 
 
 def run_with_a_stop(spark, tmp_path, query, source: str, last_table: str):
@@ -113,15 +105,22 @@ def test_submissions_go_by_id_whatever_the_times_of_their_files(spark, tmp_path)
         job.catch_up()
 
 
-def test_a_batch_costs_what_it_holds_however_long_the_history(spark, tmp_path):
+def test_a_batch_costs_what_it_holds_however_long_the_history(spark, tmp_path, monkeypatch):
+    read_for = StoredTable.read_for
+
+    def read_one_row(table, wanted):
+        rows = read_for(table, wanted)
+        assert rows.count() == 1
+        return rows
+
     chain = frame(spark, "bridges", [(n, 1, f"n{n}", f"n{n + 1}") for n in range(30_000)])
     job = euler_verdicts(chain, str(tmp_path))
     settings = {SMALL_TABLE_BYTES.setting: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1}
     with temporary_settings(spark, settings):
         job.store(chain, ChangeId("stream", 0))
+        monkeypatch.setattr(StoredTable, "read_for", read_one_row)
         for number in range(1, 31):
-            with spark_work(spark) as work:
-                loop = frame(spark, "bridges", [(-number, 1, "n7", "n7")])
-                job.store(loop, ChangeId("stream", number))
-            assert work.shuffled < 100 and len(job.table.folders_in_use()) <= FOLD_AT + 1
+            loop = frame(spark, "bridges", [(-number, 1, "n7", "n7")])
+            job.store(loop, ChangeId("stream", number))
+            assert len(job.table.folders_in_use()) <= FOLD_AT + 1
     assert rows_of(job.table.read()) == [(1, 30_030, 2, 62, "path")]
