@@ -93,7 +93,7 @@ NOTICES = {
 
 # Sentences that use the same words but name none of these families.
 LOOKALIKES = (
-    "The driver was released after showing a valid license",
+    "The motorist was released after showing a valid license",
     "The premises are licensed under the local liquor act",
     "Licensed under the terms of a separate agreement",
     "Released under the Example License, Version 1.0",
