@@ -20,21 +20,34 @@ from millrace.sizing import spread
 from millrace.sources.folders import TemporaryFolder
 from millrace.sources.tables import write_and_read
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send text to Python 2 MB at a time from now on, unless the session has chosen a size.
+
+    Several copies of a batch lie outside an executor's heap, and Spark's own size is 64 MB.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "2m"))
+
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or mostly boilerplate."""
+    use_small_batches(spark)
     model = line_quality.train_line_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return line_quality.with_line_quality(_wrapped(docs), model).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language can't be told with confidence."""
+    use_small_batches(spark)
     model = language.train_language_model(docs.where(~is_held_out()))
     return language.with_language(_wrapped(docs), model).where("accepted").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    use_small_batches(spark)
     return text_duplicates.drop_near_duplicates(docs)
 
 
@@ -45,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of 1,024-token sequences, with their ids and checksum."""
+    use_small_batches(spark)
     return packing.pack_documents(docs, Encoder(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 

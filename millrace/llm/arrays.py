@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 2048
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -35,7 +35,7 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any so named, as computed from the ``text``.
 
-    ``compute`` gets a few megabytes of whole texts at a time, or one longer text, and returns an
+    ``compute`` gets about a megabyte of whole texts at a time, or one longer text, and returns an
     array per column. A null text arrives as an empty one, and broken UTF-8 as U+FFFD.
     """
     struct = StructType.fromDDL(schema)
@@ -47,6 +47,8 @@ def with_text_columns(
 
     def from_text(texts: pa.Array) -> pa.Array:
         parts = [as_struct(compute(part)) for part in slices(texts)]
+        # A worker outlives its task, and Arrow would keep what the slices have freed.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     computed = F.arrow_udf(from_text, struct)(F.make_valid_utf8(F.coalesce("text", F.lit(""))))

@@ -8,6 +8,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -16,8 +17,9 @@ from millrace.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 32
+# A worker remembers a word and its ids in two cells, which makes 48 MiB for all slots.
+_MEMORY_SLOTS = 1 << 20
+_CELL_BYTES = 24
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES | 0x20, list(b"abcdefghijklmnopqrstuvwxyz"))
 _ENDS_WORD = np.isin(_BYTES, list(b"\n.,;:!?#$%&*"))
@@ -46,7 +48,7 @@ class Encoder:
         self._token_bytes = np.zeros(self.vocabulary_size, np.uint16)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         # A worker keeps a broadcast value from task to task, and with it the words that it has met.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their offsets per text."""
@@ -63,19 +65,19 @@ class Encoder:
         return ids, offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        _, remembered = self._shared.value
-        encoded = pa.array(list(map(remembered.get, _as_bytes(words))), pa.large_binary())
+        _, memories = self._shared.value
+        if not memories:
+            memories.append(_WordMemory())
+        encoded = memories[0].recall(words)
         unknown = words.filter(encoded.is_null())
         if not len(unknown):
             return encoded
-        texts = map(bytes.decode, _as_bytes(unknown))
+        texts = map(bytes.decode, unknown.to_numpy(zero_copy_only=False))
         ids = np.concatenate([self._ids(some) for some in batched(texts, 128)])
         token_offsets = arrays.offsets_of(self._token_bytes[ids])
         _, word_offsets = arrays.flat_bytes(unknown)
         fresh = arrays.as_binaries(ids, np.searchsorted(token_offsets, word_offsets))
-        if len(remembered) < _REMEMBERED_WORDS:
-            is_short = np.diff(word_offsets) <= _REMEMBERED_WORD_BYTES
-            remembered.update(zip(_as_bytes(unknown)[is_short], _as_bytes(fresh)[is_short]))
+        memories[0].remember(unknown, fresh)
         return pc.replace_with_mask(encoded, encoded.is_null(), fresh)
 
     def _ids(self, pieces: Sequence[str]) -> np.ndarray:
@@ -90,8 +92,43 @@ class Encoder:
         return np.array(encoding.ids, self.id_type)
 
 
-def _as_bytes(binaries: pa.Array) -> np.ndarray:
-    return binaries.to_numpy(zero_copy_only=False)
+class _WordMemory:
+    """A hash table of fixed size from short words to their ids; a new word takes over its slot."""
+
+    def __init__(self):
+        self._entries = np.zeros((_MEMORY_SLOTS, 2, _CELL_BYTES), np.uint8)
+
+    def recall(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes, or null if it isn't remembered."""
+        cells, fits = _cells(words)
+        entries = self._entries.take(self._slots(cells), axis=0)
+        is_known = fits & (entries[:, 0].view(np.uint64) == cells.view(np.uint64)).all(axis=1)
+        lengths, content = entries[:, 1, 0], entries[:, 1, 1:]
+        ids = content[np.arange(_CELL_BYTES - 1, dtype=np.uint8) < lengths[:, None]]
+        return pc.if_else(is_known, arrays.as_binaries(ids, arrays.offsets_of(lengths)), None)
+
+    def remember(self, words: pa.Array, ids: pa.Array) -> None:
+        (word_cells, word_fits), (id_cells, ids_fit) = _cells(words), _cells(ids)
+        entries = np.stack([word_cells, id_cells], axis=1)[word_fits & ids_fit]
+        slots, first = np.unique(self._slots(entries[:, 0]), return_index=True)
+        self._entries[slots] = entries[first]
+
+    @staticmethod
+    def _slots(cells: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(cells), np.uint64)
+        for lane in cells.view(np.uint64).T:
+            hashes = arrays.scramble(hashes ^ lane)
+        return (hashes % _MEMORY_SLOTS).astype(np.intp)
+
+
+def _cells(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each value as its length and its bytes, padded with zeros, and whether it fitted."""
+    data, offsets = arrays.flat_bytes(binaries)
+    lengths = np.minimum(np.diff(offsets), _CELL_BYTES).astype(np.uint8)
+    cells = sliding_window_view(np.pad(data, (1, _CELL_BYTES)), _CELL_BYTES)[offsets[:-1]]
+    cells *= np.arange(_CELL_BYTES, dtype=np.uint8) <= lengths[:, None]
+    cells[:, 0] = lengths
+    return cells, lengths < _CELL_BYTES
 
 
 def _keeps_words_apart(definition: dict) -> bool:
