@@ -30,9 +30,9 @@ def smallest_reachable(links: DataFrame, within: Sequence[str] = ()) -> DataFram
     """
     keys = [*within, "node"]
     proper = links.where(F.col("u") != F.col("v"))
-    pointers = _contract(proper.select(*within, "u", "v").toDF(*keys, "parent"))
+    pointers = contract(proper.select(*within, "u", "v").toDF(*keys, "parent"))
     while True:
-        pointers = materialize(_contract(pointers.repartition(*keys).sortWithinPartitions(*keys)))
+        pointers = materialize(contract(pointers.repartition(*keys)))
         nodes = materialize(_smallest_parents(pointers, within))
         roots = nodes.select(*keys, "root")
         if nodes.where("unsettled").isEmpty():
@@ -66,8 +66,13 @@ def number_ends(links: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     return ends.take(first), order[: len(links)], order[len(links) :]
 
 
-def _contract(pointers: DataFrame) -> DataFrame:
-    """Point every node to the smallest node that it reaches within its run of links."""
+def contract(pointers: DataFrame) -> DataFrame:
+    """Point each node of ``(*within, node, parent)`` to the smallest that it reaches in its run.
+
+    Runs are cut from sorted rows. A task that is run again after its executor was lost may get its
+    rows in another order, and the next stage can read parts of both attempts. Were their runs to
+    differ, such a mixture could lack links.
+    """
     run_length = EDGES_PER_TASK.of(pointers.sparkSession)
 
     def contract_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +83,8 @@ def _contract(pointers: DataFrame) -> DataFrame:
             columns = [*nodes.take(moved).columns, nodes["node"].take(labels[moved])]
             yield from pa.table(columns, schema=run.schema).to_batches()
 
-    return pointers.mapInArrow(contract_runs, pointers.schema)
+    ordered = pointers.sortWithinPartitions(*pointers.columns)
+    return ordered.mapInArrow(contract_runs, pointers.schema)
 
 
 def _overlapping_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
