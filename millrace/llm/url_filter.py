@@ -7,13 +7,15 @@ No Python runs in tasks.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import lookup_join
 from millrace.scratch import materialize
 from millrace.sizing import broadcast_if_small, shuffle_partitions
 
@@ -77,16 +79,20 @@ def mine_rules(
     ``min_confidence``. ``key`` is its rarest token.
 
     FP-growth lists every subset of a frequent URL, so it gets the ``tokens_per_url`` most telling
-    tokens of each. Support and confidence of what it finds are then counted on all tokens.
+    tokens of each, and the combinations in longer URLs are grown a token at a time. That number
+    only divides the work: the rules are the same for any, and are counted on all tokens.
     """
     examples = labelled.where(F.isnotnull("verdict")).select(url_tokens().alias("has"), "verdict")
     examples = materialize(examples.groupBy("has", "verdict").agg(F.count("*").alias("urls")))
     total = examples.agg(F.sum("urls")).first()[0] or 1
     least = max(min_urls, min_support * total)
     frequent = materialize(_frequent_tokens(examples, least))
-    baskets = materialize(_baskets(examples, frequent, tokens_per_url))
+    ranked = materialize(_ranked_tokens(examples, frequent))
+    baskets = materialize(_baskets(ranked, tokens_per_url))
     growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total)).fit(baskets)
-    candidates = materialize(_file_under_rarest(growth.freqItemsets, frequent))
+    grown = _beyond_baskets(ranked, tokens_per_url, least)
+    itemsets = reduce(DataFrame.union, grown, growth.freqItemsets.select("items"))
+    candidates = materialize(_file_under_rarest(itemsets, frequent))
 
     agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("urls")))
     rules = materialize(
@@ -139,28 +145,78 @@ def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """One basket of ``items`` per labelled URL: its most telling tokens and its verdict."""
+def _ranked_tokens(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each example's frequent tokens, the most ``telling`` first."""
     telling = F.sort_array(F.collect_list(F.struct("share", "frequency", "token")), asc=False)
-    verdict = F.concat(F.lit(_VERDICT_ITEM), "verdict")
-    items = F.array_append(F.slice("telling.token", 1, size), verdict)
-    # FP-growth takes no weights, so baskets are repeated. Lots spread a common one over tasks.
-    lot = 10_000
-    repeats = F.array_repeat(F.lit(0), F.least(F.lit(lot), F.expr("urls - done")).cast("int"))
     return (
         examples.select(F.xxhash64("has").alias("example"), "verdict", "urls", "has")
         .withColumn("token", F.explode("has"))
         .join(broadcast_if_small(frequent), "token")
         .groupBy("example", "verdict", "urls")
         .agg(telling.alias("telling"))
-        .select(items.alias("items"), "urls")
+    )
+
+
+def _items(tokens: Column) -> Column:
+    return F.array_append(tokens, F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items")
+
+
+def _baskets(ranked: DataFrame, size: int) -> DataFrame:
+    """One basket of ``items`` per labelled URL: its most telling tokens and its verdict."""
+    # FP-growth takes no weights, so baskets are repeated. Lots spread a common one over tasks.
+    lot = 10_000
+    repeats = F.array_repeat(F.lit(0), F.least(F.lit(lot), F.expr("urls - done")).cast("int"))
+    return (
+        ranked.select(_items(F.slice("telling.token", 1, size)), "urls")
         .withColumn("done", F.explode(F.sequence(F.lit(0), F.col("urls") - 1, F.lit(lot))))
-        .repartition(shuffle_partitions(examples.sparkSession), "items", "done")
+        .repartition(shuffle_partitions(ranked.sparkSession), "items", "done")
         .select("items", F.explode(repeats))
         .select("items")
     )
 
 
+def _beyond_baskets(ranked: DataFrame, size: int, least: float) -> Iterator[DataFrame]:
+    """The frequent ``items`` of URLs that are too long for a basket, one length after another.
+
+    A combination grows from its rarest token, until more tokens could only make redundant rules:
+    when all of its URLs agree, or its last token has excluded none of them.
+    """
+    is_long = F.size("telling") > size
+    if ranked.where(is_long).isEmpty():
+        return
+    by_rarity = F.sort_array(F.transform("telling", lambda token: token.dropFields("share")))
+    paths = ranked.select(
+        "verdict",
+        "urls",
+        is_long.alias("is_long"),
+        F.array().cast("array<string>").alias("tokens"),
+        by_rarity["token"].alias("rest"),
+        F.lit(None).cast("long").alias("urls_before"),
+    )
+    step = {
+        "tokens": F.array_append("tokens", F.col("token")),
+        "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
+    }
+    totals = F.sum("urls").alias("urls"), F.bool_or("is_long").alias("is_long")
+    supported = F.collect_list(F.when(F.col("urls") >= least, F.col("verdict"))).alias("supported")
+    while True:
+        extended = paths.select("*", F.posexplode("rest").alias("at", "token"))
+        extended = extended.withColumns(step).drop("at", "token")
+        counted = materialize(
+            extended.groupBy("tokens", "urls_before", "verdict")
+            .agg(*totals)
+            .groupBy("tokens", "urls_before")
+            .agg(supported, F.count("*").alias("verdicts"), *totals)
+            .where(F.col("is_long") & (F.size("supported") > 0))
+            .where(~F.col("urls").eqNullSafe(F.col("urls_before")))
+        )
+        yield counted.withColumn("verdict", F.explode("supported")).select(_items(F.col("tokens")))
+        divided = counted.where("verdicts > 1").select("tokens", F.col("urls").alias("urls_before"))
+        if divided.isEmpty():
+            return
+        paths = materialize(lookup_join(extended.drop("urls_before"), divided, ["tokens"]))
+
+
 def _file_under_rarest(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
     """The itemsets that hold a verdict, as its ``tokens``, the ``verdict`` and their ``key``."""
     verdicts = F.filter("items", lambda item: item.startswith(_VERDICT_ITEM))

@@ -35,7 +35,8 @@ def test_the_longest_site_rule_decides(spark):
 
 
 @pytest.mark.usefixtures("any_scale")
-def test_mined_rules_are_those_that_counting_finds(spark):
+@pytest.mark.parametrize("basket", [1, 10])
+def test_mined_rules_are_those_that_counting_finds(spark, basket):
     chance = random.Random(0)
     labelled, seen, agreeing = [], Counter(), Counter()
     for _ in range(600):
@@ -56,7 +57,7 @@ def test_mined_rules_are_those_that_counting_finds(spark):
             for (fewer, same), own in sure.items()
         )
     ]
-    rules = mine_rules(frame(spark, LABELLED, labelled), min_support=0.05)
+    rules = mine_rules(frame(spark, LABELLED, labelled), min_support=0.05, tokens_per_url=basket)
     assert rows_of(rules, "tokens", "verdict", "support", "confidence") == in_order(expected)
 
     unseen = [("https://BETS.free.example/", "block"), ("https://free.example/bets", "allow")]
@@ -71,7 +72,17 @@ def test_a_common_url_with_many_tokens_is_mined_without_listing_all_their_subset
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     labelled = [(f"http://bad/{path}", "block")] * 25_000 + [("http://good/", "allow")] * 500
     rules = mine_rules(frame(spark, LABELLED, [*labelled, (None, "block"), ("http://bad/", None)]))
-    assert rows_of(rules, "verdict", "support") == [("allow", 500)] + [("block", 25_000)] * 10
+    assert rows_of(rules, "verdict", "support") == [("allow", 500)] + [("block", 25_000)] * 65
+
+
+def test_a_rule_among_the_least_telling_tokens_of_a_long_url_is_found(spark):
+    site = "http://" + ".".join(a + b for a in "abcdef" for b in "abcde")
+    labelled = [(f"{site}/free/bets", "block")] * 40 + [(f"{site}/", "allow")] * 4
+    labelled += [(f"{site}/{word}", "allow") for word in ("free", "bets")] * 4
+    labelled += [(f"http://news/{word}", "allow") for word in ("free", "bets")] * 30
+    rules = mine_rules(frame(spark, LABELLED, labelled))
+    expected = [(["host:news"], "allow", 60), (["path:bets", "path:free"], "block", 40)]
+    assert rows_of(rules, "tokens", "verdict", "support") == expected
 
 
 def test_without_labels_everything_is_allowed(spark):
