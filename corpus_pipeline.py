@@ -16,6 +16,7 @@ from millrace.llm import language, line_quality, mixing, packing, text_duplicate
 from millrace.llm.queries import cyclic_mix, is_held_out, read_corpus_table
 from millrace.llm.tokens import Encoder
 from millrace.scratch import shared_root, short_lived_results
+from millrace.session import temporary_settings
 from millrace.sizing import spread
 from millrace.sources.folders import TemporaryFolder
 from millrace.sources.tables import write_and_read
@@ -28,7 +29,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
     Several copies of a batch lie outside an executor's heap, and Spark's own size is 64 MB.
     """
-    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "2m"))
+    spark.conf.set(_ARROW_BATCH_BYTES, _batch_bytes(spark))
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,12 +76,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table.
 
     Each stage's result is written to the shared folder and read back. Its intermediate tables, and
-    the result of the stage before it, are removed as soon as it is written.
+    the result of the stage before it, are removed as soon as it is written. The session's settings
+    are left as they were.
     """
     docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    small_batches = {_ARROW_BATCH_BYTES: _batch_bytes(spark)}
     for name, stage in STAGES:
         folder = TemporaryFolder(spark, shared_root(spark))
-        with short_lived_results():
+        with short_lived_results(), temporary_settings(spark, small_batches):
             docs = write_and_read(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
         if earlier is not None:
             earlier.remove()
@@ -88,6 +91,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _batch_bytes(spark: SparkSession) -> str:
+    return spark.conf.get(_ARROW_BATCH_BYTES, "2m")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, whose columns a filter's own then can't replace."""
     return spread(docs).select("text", F.struct("*").alias("row"))
