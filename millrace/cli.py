@@ -254,8 +254,13 @@ COMMANDS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one of ``COMMANDS``, and show the first rows of any DataFrame that it returns."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one of ``COMMANDS``."""
+    run_command(command_parser("millrace", __doc__, COMMANDS), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the command that is named, and show the first rows of any DataFrame that it returns."""
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     result = options.pop("command")(build_session(), **options)
@@ -263,11 +268,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def command_parser(
+    program: str, description: str, commands: Sequence[Callable]
+) -> argparse.ArgumentParser:
     """A subcommand for each command, with an option for each of its keyword-only arguments."""
-    parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         name, summary = command.__name__.replace("_", "-"), _summary(command)
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
         subcommand.set_defaults(command=command)
