@@ -3,7 +3,8 @@
 Each pass is a small-star and a large-star step (Kiveris et al., 2014), so even a long chain takes
 only logarithmically many. The small-star step is a combiner: it contracts all that is connected
 within a bounded run of links. A hub leaves such a run with one link, and as a parent it is only
-ever aggregated or looked up, so no task receives all of its links.
+ever aggregated or looked up, so no task receives all of its links. The passes end when nothing
+moves, or with a contraction in which all remaining links fit one run.
 """
 
 import sys
@@ -16,8 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize
-from millrace.sizing import EDGES_PER_TASK
+from millrace.operators.skew import lookup_join
+from millrace.scratch import measured, measured_with
+from millrace.sizing import EDGES_PER_TASK, known_sizes, row_count
 
 # The combiner travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,17 +32,23 @@ def smallest_reachable(links: DataFrame, within: Sequence[str] = ()) -> DataFram
     """
     keys = [*within, "node"]
     proper = links.where(F.col("u") != F.col("v"))
-    pointers = contract(proper.select(*within, "u", "v").toDF(*keys, "parent"))
-    while True:
-        pointers = materialize(contract(pointers.repartition(*keys)))
-        nodes = materialize(_smallest_parents(pointers, within))
-        roots = nodes.select(*keys, "root")
-        if nodes.where("unsettled").isEmpty():
-            return roots
-        above = roots.withColumnRenamed("node", "parent")
-        pointers = pointers.join(above, [*within, "parent"], "left").select(
+    pointers = proper.select(*within, "u", "v").toDF(*keys, "parent")
+    if links not in known_sizes:
+        pointers = links = measured(contract(pointers))
+    remaining = row_count(links)
+    while remaining > EDGES_PER_TASK.of(links.sparkSession):
+        pointers = measured(contract(contract(pointers).repartition(*keys)))
+        nodes, found = measured_with(
+            _smallest_parents(pointers, within), unsettled=F.count_if("unsettled")
+        )
+        if not found["unsettled"]:
+            return nodes.select(*keys, "root")
+        remaining = row_count(pointers)
+        above = nodes.select(*within, F.col("node").alias("parent"), "root")
+        pointers = lookup_join(pointers, above, [*within, "parent"], "left").select(
             *keys, F.coalesce("root", "parent").alias("parent")
         )
+    return measured(contract(pointers.coalesce(1)).toDF(*keys, "root"))
 
 
 def smallest_labels(u: np.ndarray, v: np.ndarray, count: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from millrace.sizing import (
     broadcast_if_small,
     fits_broadcast,
     is_small,
+    known_sizes,
     shuffle_partitions,
 )
 
@@ -74,9 +75,19 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join can't be {how!r}.")
-    if not is_small(rows) and fits_broadcast(lookup):
+    if (lookup in known_sizes or not is_small(rows)) and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(rows, keys)
+    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup``, with the rows of their ``hot_keys`` dealt to several tasks."""
     if hot is None:
         return rows.join(lookup, list(keys), how)
     # A retried task gives each row the same salt again. Its partition spreads identical rows.

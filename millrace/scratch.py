@@ -2,14 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.session import is_local, temporary_settings
-from millrace.sizing import is_small
+from millrace.sizing import TableSize, is_small, known_sizes, row_width
 from millrace.sources.folders import TemporaryFolder
 from millrace.sources.tables import write_and_read
 
@@ -49,14 +50,34 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
         return write_and_read(rows, f"{folder.path}/rows", compression)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Materialize rows and note their size, so that no job is needed to count or broadcast them."""
+    return measured_with(rows)[0]
+
+
+def measured_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """A ``measured`` table, and aggregates of its rows that were taken while it was written."""
+    size = {"_rows": F.count("*"), "_bytes": F.zeroifnull(F.sum(row_width(rows)))}
+    wanted = [aggregate.alias(name) for name, aggregate in (size | aggregates).items()]
+    observation = Observation()
+    table = materialize(rows.observe(observation, *wanted))
+    found = observation.get
+    known_sizes[table] = TableSize(*map(found.pop, size))
+    return table, found
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Materialize rows that are read several times, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
 
 
 @contextmanager
-def short_lived_results() -> Iterator[None]:
-    """Let whatever is materialized inside a ``with`` block last only until the block ends."""
+def short_lived_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Let whatever is materialized inside a ``with`` block last only until the block ends.
+
+    The block gets a function that makes a ``measured`` table which outlasts it.
+    """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield lambda rows: outside.run(measured, rows)

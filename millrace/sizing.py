@@ -4,8 +4,9 @@ The limits are session settings. They change how a result is computed, never the
 """
 
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -33,6 +34,17 @@ ROWS_PER_TASK = Limit("spark.millrace.rowsPerTask", 500_000)
 EDGES_PER_TASK = Limit("spark.millrace.edgesPerTask", 300_000)
 
 
+class TableSize(NamedTuple):
+    """A table's number of rows, and their bytes once uncompressed."""
+
+    rows: int
+    row_bytes: int
+
+
+# The tables that were measured while they were written.
+known_sizes: WeakKeyDictionary[DataFrame, TableSize] = WeakKeyDictionary()
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """Total size of the tables that ``rows`` reads; a table of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -44,17 +56,28 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= SMALL_TABLE_BYTES.of(rows.sparkSession)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's rows, once uncompressed, measure little enough to be broadcast."""
-    if not is_small(table):
-        return False
+def row_width(table: DataFrame) -> Column:
+    """About the bytes that a row of the table takes in memory."""
     lengths = [
         F.zeroifnull(F.octet_length(table[field.name].cast("string")))
         for field in table.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    width = sum(lengths, F.lit(8 + 8 * len(table.columns)).cast("long"))
-    return (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+    return sum(lengths, F.lit(8 + 8 * len(table.columns)).cast("long"))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's rows, once uncompressed, measure little enough to be broadcast."""
+    if not is_small(table):
+        return False
+    known = known_sizes.get(table)
+    size = known.row_bytes if known else table.agg(F.sum(row_width(table))).first()[0] or 0
+    return size <= BROADCAST_BYTES.of(table.sparkSession)
+
+
+def row_count(table: DataFrame) -> int:
+    """A table's number of rows, which takes no job if it was measured as it was written."""
+    return known_sizes[table].rows if table in known_sizes else table.count()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -62,6 +85,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that is hashed: whole if it ``fits_broadcast``, else by partition.
+
+    The other side is then never sorted, and never broadcast on a wrong estimate of its size. The
+    table must have few rows per key.
+    """
+    return table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
 
