@@ -5,11 +5,13 @@ A ragged array is held as its values and its ``offsets``: segment ``i`` is
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,14 +31,21 @@ class Words(NamedTuple):
     vocabulary: pa.Array
     offsets: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, the same in any batch."""
+        spelled = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        return hashed[self.codes]
+
 
 def with_text_columns(
-    rows: DataFrame, compute: Callable[[pa.Array], dict], schema: str
+    rows: DataFrame, compute: Callable[..., dict], schema: str, *also_given: str
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any so named, as computed from the ``text``.
 
-    ``compute`` gets about a megabyte of whole texts at a time, or one longer text, and returns an
-    array per column. A null text arrives as an empty one, and broken UTF-8 as U+FFFD.
+    ``compute`` gets about a megabyte of whole texts at a time, or one longer text, and the same
+    rows of the columns ``also_given``. It returns an array per column. A null text arrives as an
+    empty one, and broken UTF-8 as U+FFFD.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
@@ -45,13 +54,15 @@ def with_text_columns(
         arrays = [pa.array(columns[field.name]).cast(field.type) for field in fields]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
-    def from_text(texts: pa.Array) -> pa.Array:
-        parts = [as_struct(compute(part)) for part in slices(texts)]
+    def from_text(*given: pa.Array) -> pa.Array:
+        cuts = slice_bounds(given[0])
+        parts = [as_struct(compute(*(column[a:b] for column in given))) for a, b in cuts]
         # A worker outlives its task, and Arrow would keep what the slices have freed.
         pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
-    computed = F.arrow_udf(from_text, struct)(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    computed = F.arrow_udf(from_text, struct)(text, *also_given)
     return rows.withColumns({name: computed[name] for name in struct.names})
 
 
@@ -86,6 +97,34 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def flat_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of some lists, a null list being empty, and their offsets."""
+    lengths = pc.fill_null(pc.list_value_length(lists), 0)
+    return pc.list_flatten(lists).to_numpy(), offsets_of(lengths.to_numpy())
+
+
+def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each segment as a list."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def tables_by_key(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """The rows of each whole-number key, from batches that are sorted by it."""
+    held, held_key = [], None
+    for batch in filter(len, batches):
+        values = np.column_stack([batch[name].to_numpy() for name in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes, len(batch)]):
+            key = values[start].tolist()
+            if held and key != held_key:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch[start:stop])
+            held_key = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the space and the characters from tab to carriage return."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (
+    hard_negatives,
     language,
     licences,
     line_quality,
     mixing,
     packing,
     quality_network,
+    repeated_passages,
+    spelling,
     text_duplicates,
     url_filter,
     vector_duplicates,
@@ -131,3 +134,28 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(best["family"], F.lit(licences.UNKNOWN)).alias("family"),
         *(best[name].alias(name) for name in ("probability", "similarity", "confirmed")),
     )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word's more usual spelling one edit away, and the root of those spellings."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents"))
+    return spelling.spelling_variants(spelling.letter_runs(documents))
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    documents = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return removal_digests(repeated_passages.with_repeats_removed(documents))
+
+
+def removal_digests(cut: DataFrame) -> DataFrame:
+    """Documents without their repeats, with a SHA-256 of the kept words in place of the text."""
+    spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}+|[\x09-\x0D]", " ")
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Three hard negatives for each of an anchor's five positives, searched among all vectors."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)

@@ -75,7 +75,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def corpus_sql_rows(sql: str, data_dir: Path) -> list[tuple]:
-    """The result of DuckDB SQL over the sample's pages, as sorted tuples."""
+    """The result of DuckDB SQL over the sample's corpus tables, as sorted tuples."""
     with duckdb.connect() as database:
-        database.read_parquet(str(data_dir / "pages.parquet")).create_view("pages")
+        for name in ("documents", "embeddings", "pages"):
+            database.read_parquet(str(data_dir / f"{name}.parquet")).create_view(name)
         return in_order(database.sql(sql).fetchall())
