@@ -8,16 +8,17 @@ depend on it.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize
+from millrace.scratch import materialize, measured
 from millrace.sizing import (
     ROWS_PER_TASK,
     broadcast_if_small,
     fits_broadcast,
     is_small,
     known_sizes,
+    row_count,
     shuffle_partitions,
 )
 
@@ -25,6 +26,8 @@ from millrace.sizing import (
 MAX_HOT_KEYS = 10_000
 # Sampled rows that stand for one task's worth of a key.
 _SAMPLED_PER_TASK = 200
+# A key is common if a sample of this share of the rows has it twice.
+_COMMON_SAMPLE = 1 / 256
 
 PARTS = "_parts"
 
@@ -98,6 +101,24 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
+    """Give each row of a stored table some numeric aggregates of all rows with its non-null key.
+
+    Where most keys are rare, this shuffles half as much as joining an aggregate back. Rare keys
+    take a window. The commonest ones, found by a sample, are aggregated and broadcast instead, so
+    their rows stay where they are.
+    """
+    sampled = rows.select(keys).sample(_COMMON_SAMPLE, seed=0).groupBy(keys).count()
+    common = sampled.where("count > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    of_common = measured(rows.join(F.broadcast(common), keys, "left_semi").groupBy(keys).agg(*named))
+    of_rare = {name: value.over(Window.partitionBy(keys)) for name, value in aggregates.items()}
+    if not row_count(of_common):
+        return rows.withColumns(of_rare)
+    rare = rows.join(F.broadcast(of_common), keys, "left_anti").withColumns(of_rare)
+    return rare.unionByName(rows.join(F.broadcast(of_common), keys))
+
+
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
