@@ -62,6 +62,19 @@ def parse(text: str | None) -> Tokens | None:
     return tokens if wanted == "comma" and not closers else None
 
 
+def is_valid(data: bytes) -> bool:
+    """Whether bytes are exactly one JSON value in UTF-8. This is much faster than ``parse``."""
+    try:
+        text = data.decode()
+        # Numbers aren't converted, so that none is too long, and ``int`` refuses NaN and Infinity.
+        json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).decode(text)
+    except RecursionError:
+        return parse(text) is not None
+    except ValueError:
+        return False
+    return True
+
+
 def type_of(value: Tokens) -> str:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
     return TYPE_MARKS.get(value[0][0], "number")
@@ -72,6 +85,13 @@ def string_of(value: Tokens) -> str | None:
     return json.loads(value[0]).encode(errors="replace").decode() if value[0][0] == '"' else None
 
 
+def string_or_integer(value: Tokens) -> str | None:
+    """A string unescaped, or an integer's digits; ``None`` for other types."""
+    if value[0].lstrip("-").isdigit():
+        return "0" if value[0] == "-0" else value[0]
+    return string_of(value)
+
+
 def elements(container: Tokens) -> Iterator[Tokens]:
     """What lies between the top-level commas of an array or object."""
     depth, start = 0, 1

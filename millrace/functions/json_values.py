@@ -13,9 +13,19 @@ _FRACTION_OR_LONG_NUMBER = r"(?:\A|[\[:,])\s*+-?(?:\d++[.eE]|\d{19})"
 _SURROGATE = r"\\u[dD][89a-fA-F]"
 
 
-def may_change_as_variant(text: Column | str) -> Column:
-    """Whether JSON text may hold a number or an escape that a variant doesn't keep as it is."""
-    return F.rlike(text, F.lit(f"{_FRACTION_OR_LONG_NUMBER}|{_SURROGATE}"))
+def may_hold_surrogate(text: Column | str) -> Column:
+    """Whether JSON text may hold an escaped surrogate, which a variant loses if it stands alone."""
+    return F.rlike(text, F.lit(_SURROGATE))
+
+
+def may_hold_inexact_number(text: Column | str) -> Column:
+    """Whether JSON text may hold a number that a variant doesn't keep as it is written."""
+    return F.rlike(text, F.lit(_FRACTION_OR_LONG_NUMBER))
+
+
+def is_plain(value: Column) -> Column:
+    """Whether a variant is a string, a 64-bit integer, a boolean or a JSON null."""
+    return F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
 
 
 def member(value: Column | str, name: str) -> Column:

@@ -21,7 +21,9 @@ from millrace.operators.ordering import latest_rows
 from millrace.operators.profiling import content_digest
 from millrace.operators.skew import lookup_join
 from millrace.scratch import materialize
+from millrace.sizing import row_count
 from millrace.sources.folders import Folder
+from millrace.sources.json_arrays import DamagedArrayError, split_arrays
 from millrace.sources.stored_table import StoredTable
 from millrace.sources.tables import write_and_read
 from millrace.sources.text_files import read_json_arrays, write_json_arrays, write_sql_script
@@ -76,6 +78,17 @@ def load_keyword_table(files: DataFrame, output: str) -> DataFrame:
     return write_and_read(_clean_exports(files, output), f"{output}/keywords")
 
 
+def load_single_export(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load one JSON array file of any size into a table with a row per citation keyword.
+
+    A file that isn't one complete array is refused before anything is written.
+    """
+    split = split_arrays(spark, path)
+    if row_count(split.files) != 1:
+        raise DamagedArrayError(f"{path} is not one file that holds a JSON array.")
+    return write_and_read(exports.keyword_rows(split.complete_elements()), f"{output}/keywords")
+
+
 def export_keyword_sql(files: DataFrame, output: str) -> DataFrame:
     """Turn JSON keyword exports into a SQL script, and return its statements."""
     literals = exports.with_row_literals(_clean_exports(files, output), ["file_id", "record_no"])

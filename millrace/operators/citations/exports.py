@@ -1,6 +1,7 @@
 """Cleaning loosely typed JSON keyword exports, and turning keyword rows into SQL.
 
-``files`` has one export per row: a sortable ``file_id`` and its whole ``content``.
+``files`` has one export per row: a sortable ``file_id`` and its whole ``content``. A large export
+may come as several arrays, each with the number of ``records_before`` it, or be ``refused`` unread.
 """
 
 import sys
@@ -23,6 +24,7 @@ TARGET_TABLE = "pubmed_raw"
 TARGET_COLUMNS = ("PMID", "OT")
 
 _EXACT_FILE = "entries array<struct<pmid: string, keywords_json: string, keyword_count: bigint>>"
+_EXACT_RECORD = "pmid string, keywords array<string>"
 
 # The exact reader travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,27 +35,32 @@ def normalize_keywords(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The id is a string or integer, stripped. A lone keyword becomes a list of one, and an absent
     list is empty. Keywords keep their order, repeats, JSON types and digits. A file that Spark's
-    parser refuses, or might alter, is read in Python instead.
+    parser refuses, or whose ids or keywords it might alter, is read in Python instead.
     """
-    plain = F.when(~json_values.may_change_as_variant("content"), F.col("content"))
-    unparsed = F.when(F.isnull("parsed"), F.col("content"))
-    parsed = with_variant(spread(files), "parsed", plain)
-    parsed = compute_once(parsed, "exact", in_python(_read_exactly, unparsed, _EXACT_FILE))
+    defaults = {"records_before": F.lit(0), "refused": F.lit(False)}
+    files = files.withColumns({name: defaults[name] for name in defaults.keys() - files.columns})
     elements = json_values.elements(F.col("parsed"))
-    entries = F.coalesce(F.transform(elements, _entry), "exact.entries")
+    is_altered = json_values.may_hold_surrogate("content") | (
+        json_values.may_hold_inexact_number("content") & F.exists(elements, _may_be_rounded)
+    )
+    unparsed = F.when(F.isnull("parsed") | is_altered, F.col("content"))
+    parsed = with_variant(spread(files), "parsed", "content")
+    parsed = compute_once(parsed, "exact", in_python(_read_exactly, unparsed, _EXACT_FILE))
+    entries = F.coalesce("exact.entries", F.transform(elements, _entry))
     reason = (
-        F.when(F.isnull("content"), "no_content")
+        F.when(F.col("refused"), "not_an_array")
+        .when(F.isnull("content"), "no_content")
         .when(F.isnull("parsed") & F.isnull("exact"), "not_json")
         .otherwise("not_an_array")
     )
     rejection = F.when(F.isnull("entries"), F.struct(reason.alias("reason"), "content"))
     stored = materialize(
         parsed.withColumn("entries", entries)
-        .select("file_id", rejection.alias("rejection"), "entries")
-        .select("file_id", "rejection", F.posexplode_outer("entries").alias("index", "entry"))
+        .select("file_id", "records_before", rejection.alias("rejection"), "entries")
+        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
         .select(
             "file_id",
-            (F.col("index").cast("long") + 1).alias("record_no"),
+            (F.col("records_before") + F.col("index").cast("long") + 1).alias("record_no"),
             strip("entry.pmid").alias("pmid"),
             "entry.keywords_json",
             "entry.keyword_count",
@@ -66,6 +73,32 @@ def normalize_keywords(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def keyword_rows(elements: DataFrame) -> DataFrame:
+    """From an export's valid JSON ``(record_no, element)`` to one row per citation keyword.
+
+    Ids and lists are taken as in ``normalize_keywords``. ``keyword_no`` counts from 1, and a
+    ``keyword`` that is neither a string nor an integer is null. An empty list gives one row with
+    the number 0. Only an element that Spark's parser refuses, or might round, is read in Python.
+    """
+    parsed = compute_once(spread(elements), "parsed", F.try_parse_json("element"))
+    pmid, keywords = _id_and_keywords(F.col("parsed"))
+    unparsed = F.when(F.isnull("parsed") | _may_be_rounded(F.col("parsed")), F.col("element"))
+    plain = F.struct(
+        json_values.string_or_integer(pmid).alias("pmid"),
+        F.transform(keywords, json_values.string_or_integer).alias("keywords"),
+    )
+    record = F.coalesce(in_python(_read_record_exactly, unparsed, _EXACT_RECORD), plain)
+    listed = F.posexplode_outer("record.keywords").alias("index", "keyword")
+    keyword_no = F.zeroifnull(F.col("index").cast("long") + 1).alias("keyword_no")
+    return (
+        compute_once(parsed, "record", record)
+        .withColumn("pmid", strip("record.pmid"))
+        .where(F.col("pmid") != "")
+        .select("record_no", "pmid", listed)
+        .select("record_no", keyword_no, "pmid", "keyword")
+    )
+
+
 def keyword_list_columns(keywords: Column | str) -> list[Column]:
     """An array column as compact ``keywords_json``, and its ``keyword_count``."""
     return [
@@ -92,10 +125,19 @@ def insert_statements(literals: DataFrame, table: str = TARGET_TABLE) -> DataFra
     )
 
 
+def _id_and_keywords(value: Column) -> tuple[Column, Column]:
+    return json_values.member(value, "PMID"), json_values.as_list(json_values.member(value, "OT"))
+
+
+def _may_be_rounded(value: Column) -> Column:
+    pmid, keywords = _id_and_keywords(value)
+    return F.exists(F.array_append(keywords, pmid), lambda part: ~json_values.is_plain(part))
+
+
 def _entry(value: Column) -> Column:
-    pmid = json_values.string_or_integer(json_values.member(value, "PMID"))
-    keywords = json_values.as_list(json_values.member(value, "OT"))
-    return F.struct(pmid.alias("pmid"), *keyword_list_columns(keywords))
+    pmid, keywords = _id_and_keywords(value)
+    as_text = json_values.string_or_integer(pmid).alias("pmid")
+    return F.struct(as_text, *keyword_list_columns(keywords))
 
 
 def _read_exactly(content: str) -> dict | None:
@@ -104,12 +146,21 @@ def _read_exactly(content: str) -> dict | None:
         return None
     if exact_json.type_of(value) != "array":
         return {"entries": None}
-    entries = []
-    for found in map(exact_json.members, exact_json.elements(value)):
-        pmid, keywords = found.get("PMID", ["null"]), found.get("OT", ["[", "]"])
-        if exact_json.type_of(keywords) != "array":
-            keywords = ["[", *keywords, "]"]
-        text = pmid[0] if pmid[0].lstrip("-").isdigit() else exact_json.string_of(pmid)
-        count = sum(1 for _ in exact_json.elements(keywords))
-        entries.append((text, exact_json.compact(keywords), count))
+    entries = [
+        (pmid, exact_json.compact(keywords), sum(1 for _ in exact_json.elements(keywords)))
+        for pmid, keywords in map(_exact_id_and_keywords, exact_json.elements(value))
+    ]
     return {"entries": entries}
+
+
+def _read_record_exactly(element: str) -> dict:
+    pmid, keywords = _exact_id_and_keywords(exact_json.parse(element))
+    as_text = map(exact_json.string_or_integer, exact_json.elements(keywords))
+    return {"pmid": pmid, "keywords": list(as_text)}
+
+
+def _exact_id_and_keywords(value: exact_json.Tokens) -> tuple[str | None, exact_json.Tokens]:
+    found = exact_json.members(value)
+    pmid, keywords = found.get("PMID", ["null"]), found.get("OT", ["[", "]"])
+    is_list = exact_json.type_of(keywords) == "array"
+    return exact_json.string_or_integer(pmid), keywords if is_list else ["[", *keywords, "]"]

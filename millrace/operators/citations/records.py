@@ -115,7 +115,10 @@ def id_batches(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 
 def audit_fetches(fetches: DataFrame) -> DataFrame:
-    """Per response: its records, those that lack a part, and its stray lines. Nothing is joined."""
+    """Per response: its records, those that lack a part, and its stray lines.
+
+    Nothing is shuffled, unless responses may come in several rows with ``records_before``.
+    """
     text = F.coalesce("medline", F.lit(""))
     facts = F.transform(
         medline.records(text),
@@ -138,8 +141,15 @@ def audit_fetches(fetches: DataFrame) -> DataFrame:
         "distinct_ids": F.size(F.array_distinct(present("id"))),
         "stray_lines": medline.stray_line_count(text),
     }
+    columns = [count.cast("long").alias(name) for name, count in counts.items()]
+    parsed = spread(fetches).withColumn("facts", facts)
+    if "records_before" not in fetches.columns:
+        return parsed.select("fetch_id", *columns)
+    ids = parsed.select("fetch_id", F.explode(present("id"))).distinct()
     return (
-        spread(fetches)
-        .withColumn("facts", facts)
-        .select("fetch_id", *[count.cast("long").alias(name) for name, count in counts.items()])
+        parsed.select("fetch_id", *columns)
+        .drop("distinct_ids")
+        .unionByName(ids.selectExpr("fetch_id", "1L AS distinct_ids"), allowMissingColumns=True)
+        .groupBy("fetch_id")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts])
     )

@@ -20,6 +20,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -33,11 +36,6 @@ class Folder:
         with closing(self._files.open(self._child(name))) as stream:
             return json.loads(stream.readAllBytes())
 
-    def read_start(self, name: str, count: int) -> bytes:
-        """Up to ``count`` bytes from the start of a file."""
-        with closing(self._files.open(self._child(name))) as stream:
-            return bytes(stream.readNBytes(count))
-
     def publish_json(self, name: str, content: dict) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if it is there."""
         draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)

@@ -4,27 +4,34 @@ One JSON array or SQL statement can't be written by several tasks, so output is
 of bounded size, each valid alone. Writers refuse a folder that exists.
 """
 
-from collections import defaultdict
+import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions import medline
 from millrace.scratch import materialize
-from millrace.sizing import broadcast_if_small
-from millrace.sources.folders import Folder
+from millrace.sources import chunks
+from millrace.sources.json_arrays import split_arrays
+
+# A file up to this size is read by one task, and a larger one by several.
+WHOLE_FILE_BYTES = 16 << 20
 
-_FIRST_TAG = "PMID-"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_EMPTY_LINE = re.compile(rb"\n\r?(?=\n|\Z)")
+
+# The search for empty lines travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_medline_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = 16 << 20
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """A folder with one response per file, in the shape of the ``citation_fetches`` table.
 
@@ -32,35 +39,41 @@ def read_medline_files(
     file beyond ``whole_file_bytes`` is read by several tasks, and comes in several rows that each
     know their ``records_before``.
     """
-    origin = [
-        F.xxhash64("_metadata.file_path").alias("fetch_id"),
+    fetches = _small_files(spark, folder, whole_file_bytes).select(
+        chunks.file_number().alias("fetch_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-    ]
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(folder, wholetext=True).where(~is_large)
-    text = F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("medline")
-    fetches = small.select(*origin, text, F.lit(0).cast("long").alias("records_before"))
-
-    large = spark.read.format("binaryFile").load(folder).where(is_large)
-    by_line_end = defaultdict(list)
-    for path, uri in large.select("path", "_metadata.file_path").collect():
-        parent, _, name = path.rpartition("/")
-        is_crlf = b"\r\n" in Folder(spark, parent).read_start(name, 1 << 16)
-        by_line_end["\r\n" if is_crlf else "\n"].append(uri)
-    for line_end, uris in by_line_end.items():
-        # An empty line alone could overlap itself, and two tasks then disagree on where it lies.
-        pieces = spark.read.text(folder, lineSep=2 * line_end + _FIRST_TAG)
-        pieces = pieces.where(F.col("_metadata.file_path").isin(uris))
-        split = F.col("_metadata.file_block_start").alias("split")
-        fetches = fetches.union(_numbered(pieces.select(*origin, split, "value")))
-    return fetches
-
-
-def read_keyword_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of JSON exports in the shape of the ``keyword_files`` table, the path as its id."""
-    return spark.read.text(folder, wholetext=True).select(
+        _text().alias("medline"),
+        F.lit(0).cast("long").alias("records_before"),
+    )
+    large = chunks.list_files(spark, folder, whole_file_bytes)
+    if large.isEmpty():
+        return fetches
+    pieces = _runs_of_blocks(spark, folder, whole_file_bytes).join(large, "file")
+    fetched_at = F.col("modified").cast("timestamp_ntz")
+    return fetches.union(pieces.select("file", fetched_at, "medline", "records_before"))
+
+
+def read_keyword_files(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A folder of JSON exports in the shape of the ``keyword_files`` table, the path as its id.
+
+    A file beyond ``whole_file_bytes`` is read by several tasks. It comes as one array per element,
+    which knows its ``records_before``, or it is ``refused`` if it isn't one complete array.
+    """
+    exports = _small_files(spark, folder, whole_file_bytes).select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("content"),
+        _text().alias("content"),
+        F.lit(0).cast("long").alias("records_before"),
+        F.lit(False).alias("refused"),
+    )
+    if chunks.list_files(spark, folder, whole_file_bytes).isEmpty():
+        return exports
+    split = split_arrays(spark, folder, whole_file_bytes)
+    alone = F.concat(F.lit("["), "element", F.lit("]"))
+    elements = split.elements.join(split.files.where("is_array"), "file")
+    return exports.union(elements.select("path", alone, F.expr("record_no - 1"), F.lit(False))).union(
+        split.files.where("NOT is_array").select("path", F.lit(None), F.lit(0), F.lit(True))
     )
 
 
@@ -85,9 +98,19 @@ def write_json_arrays(rows: DataFrame, folder: str) -> None:
     arrays.write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def read_json_arrays(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_json_arrays(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """One row per element of the JSON array files in a folder; a damaged file is an error."""
-    return spark.read.schema(schema).json(folder, multiLine=True, mode="FAILFAST")
+    rows = spark.read.schema(schema).json(folder, multiLine=True, mode="FAILFAST")
+    if chunks.list_files(spark, folder, whole_file_bytes).isEmpty():
+        return rows
+    parsed = F.from_json("element", rows.schema, {"mode": "FAILFAST"}).alias("row")
+    large = split_arrays(spark, folder, whole_file_bytes).complete_elements().select(parsed)
+    return rows.where(F.col("_metadata.file_size") <= whole_file_bytes).union(large.select("row.*"))
 
 
 def write_sql_script(statements: DataFrame, folder: str) -> None:
@@ -97,23 +120,43 @@ def write_sql_script(statements: DataFrame, folder: str) -> None:
     statements.orderBy("batch_no").select(text).write.text(folder)
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Give the pieces of large files back their first tag, and count the records before each."""
-    split = ["fetch_id", "split"]
-    in_split = Window.partitionBy(*split).orderBy("place")
-    is_first = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    start = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
-    text = F.when(is_first, start).otherwise(F.concat(F.lit(_FIRST_TAG), "value"))
+def _small_files(spark: SparkSession, folder: str, most_bytes: int) -> DataFrame:
+    return spark.read.text(folder, wholetext=True).where(F.col("_metadata.file_size") <= most_bytes)
+
+
+def _text() -> Column:
+    return F.regexp_replace("value", _BYTE_ORDER_MARK, "")
+
+
+def _runs_of_blocks(spark: SparkSession, folder: str, beyond_bytes: int) -> DataFrame:
+    """Cut each chunk at its first and last empty line, and count the records before each piece."""
+    cut = chunks.read_chunks(spark, folder, "\n", _outer_gaps, "gaps array<int>", beyond_bytes)
+    numbers = chunks.total_before(cut.drop("data"), F.size("gaps"), "first_piece")
+    edges = F.concat(F.array(F.lit(0)), "gaps", F.array(F.octet_length("data")))
+    start, stop = edges[F.col("part")], edges[F.col("part") + 1]
+    parts = (
+        chunks.with_states(cut, numbers, "first_piece")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.size("gaps"))))
+        .select(
+            *chunks.CHUNK,
+            F.expr("first_piece + part").alias("piece_no"),
+            F.substring("data", start + 1, stop - start).alias("data"),
+            (F.col("part") == 1).alias("is_whole"),
+        )
+    )
+    stitched = chunks.stitch(parts.where("NOT is_whole"))
+    too_long = F.raise_error("A block of tagged text is too long to be a record.")
+    text = F.concat(F.coalesce(F.col("data").cast("string"), too_long), F.lit("\n"))
     counted = materialize(
-        pieces.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("medline", F.concat(text, F.lit("\n")))
+        stitched.union(parts.where("is_whole").select(stitched.columns))
+        .select("file", "piece_no", text.alias("medline"))
         .withColumn("records", F.size(medline.records("medline")))
-        .withColumn("near", F.sum("records").over(in_split) - F.col("records"))
-        .drop("value")
-    )
-    far = F.sum("records").over(Window.partitionBy("fetch_id").orderBy("split")) - F.col("records")
-    totals = counted.groupBy(*split).agg(F.sum("records").alias("records"))
-    earlier_splits = materialize(totals.select(*split, far.alias("far")))
-    return counted.join(broadcast_if_small(earlier_splits), split).select(
-        "fetch_id", "fetched_at", "medline", (F.col("near") + F.col("far")).alias("records_before")
     )
+    piece = ["file", "piece_no"]
+    before = chunks.total_before(counted.drop("medline"), F.col("records"), "records_before", piece)
+    return chunks.with_states(counted, before, "records_before", key=piece)
+
+
+def _outer_gaps(data: bytes) -> dict:
+    gaps = [found.start() for found in _EMPTY_LINE.finditer(data)]
+    return {"gaps": gaps[:1] + gaps[-1:]}

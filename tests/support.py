@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -140,3 +141,11 @@ def _same_value(got, wanted) -> bool:
 def jobs_started(spark: SparkSession) -> int:
     """How many jobs the application has started so far."""
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def only_spark_reads(spark: SparkSession, folder: Path) -> str:
+    """A path to a local folder through a file system that only Hadoop's readers know."""
+    name = f"store{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./files"
+    spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    return f"viewfs://{name}/files"
