@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs import citations as jobs
+from millrace.jobs.citation_index import CitationIndex
 from millrace.operators import words
 from millrace.operators.citations import keywords, records, search
 from millrace.scratch import new_folder
@@ -43,6 +44,14 @@ def citation_search_to_sql(
     return jobs.export_search(_fetches(spark, data_dir), phrase, year, output).rows
 
 
+def citation_index_search(
+    spark: SparkSession, data_dir: str, phrase: str = PHRASE, year: int = YEAR
+) -> DataFrame:
+    """A year's hits for a phrase and for every author keyword, from a newly stored index."""
+    index = CitationIndex.build(_fetches(spark, data_dir), new_folder(spark, "citation-index"))
+    return index.search(index.keywords().union(spark.range(1).select(F.lit(phrase))), year).hits
+
+
 def citation_records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each exported record, as read back from the JSON files."""
     export = jobs.export_json(_fetches(spark, data_dir), new_folder(spark, "citation-json"))

@@ -70,6 +70,16 @@ FROM (SELECT pmid, (row_number() OVER (ORDER BY pmid) - 1) // 100 AS batch_no FR
 GROUP BY batch_no
 """
 
+CITATION_INDEX_SEARCH = f"""{_RECORDS}, phrases(phrase) AS (
+    SELECT keyword FROM mentions UNION SELECT 'graph database'
+), texts AS MATERIALIZED (
+    SELECT pmid, lower(coalesce(title, '')) AS title, lower(coalesce(abstract, '')) AS abstract
+    FROM latest WHERE pub_year = 2025
+)
+SELECT phrase, pmid, contains(title, phrase) AS in_title, contains(abstract, phrase) AS in_abstract
+FROM phrases JOIN texts ON contains(title, phrase) OR contains(abstract, phrase)
+"""
+
 CITATION_SEARCH_COUNTS = f"""{_RECORDS}
 SELECT pub_year, count(*) AS citation_count, count(*) FILTER (in_title OR in_abstract) AS hit_count,
        count(*) FILTER (in_title) AS title_hit_count
