@@ -48,7 +48,7 @@ def verify_tokens(keys: DataFrame, documents: DataFrame) -> DataFrame:
         .when(fernet.is_signed_by(raw_token, F.col("raw_key")), "authentic")
         .otherwise("bad_signature")
     )
-    decoded = _decoded(documents.join(keys, "doc_id", "left"))
+    decoded = _decoded(spread(documents.join(keys, "doc_id", "left")))
     return compute_once(decoded, "outcome", outcome).select(
         "doc_id",
         "outcome",
@@ -80,15 +80,20 @@ def reused_keys(keys: DataFrame) -> DataFrame:
     return lookup_join(present, shared, ["doc_key"]).drop("doc_key")
 
 
-def with_decrypted(paired: DataFrame) -> DataFrame:
-    """Add the ``decrypted`` bytes to rows with a key and a token; null unless it is authentic."""
-    return compute_once(_decoded(paired), "decrypted", _decrypted()).drop("raw_token", "raw_key")
+def with_decrypted(paired: DataFrame, in_place: bool = False) -> DataFrame:
+    """Add the ``decrypted`` bytes to rows with a key and a token; null unless it is authentic.
+
+    A narrow input is first dealt out to more cores, unless it is to be decrypted ``in_place``.
+    """
+    decoded = _decoded(paired if in_place else spread(paired))
+    return compute_once(decoded, "decrypted", _decrypted()).drop("raw_token", "raw_key")
 
 
-def with_opened(paired: DataFrame) -> DataFrame:
+def with_opened(paired: DataFrame, in_place: bool = False) -> DataFrame:
     """Add each document's ``text`` and its outline; null unless it decrypts to UTF-8 JSON."""
     text = F.try_validate_utf8(F.col("decrypted").cast("string"))
-    parsed = with_outline(with_decrypted(paired).withColumn("text", text).drop("decrypted"), "text")
+    decrypted = with_decrypted(paired, in_place).withColumn("text", text).drop("decrypted")
+    parsed = with_outline(decrypted, "text")
     return parsed.withColumn("text", F.when(F.isnotnull("json_type"), F.col("text")))
 
 
@@ -252,7 +257,7 @@ def _decrypted() -> Column:
 
 
 def _decoded(paired: DataFrame) -> DataFrame:
-    return spread(paired).withColumns(
+    return paired.withColumns(
         {
             "raw_key": fernet.decode_key(F.col("doc_key")),
             "raw_token": fernet.decode_token(F.col("content")),

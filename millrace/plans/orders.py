@@ -1,26 +1,33 @@
 """Queries on orders. Those that change a table do so on a working copy in the shared folder."""
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs import order_changes, order_loads
+from millrace.jobs.clustered_orders import ClusteredOrders
 from millrace.operators import constraints, profiling
 from millrace.operators.constraints import Rules
 from millrace.operators.orders import feed, ledger
 from millrace.operators.orders.rules import ORDER_RULES
 from millrace.scratch import materialize, new_folder
+from millrace.sources import statistics
 from millrace.sources.catalog import Database
 from millrace.sources.jdbc import Connection, database_or_embedded
 from millrace.sources.stored_table import StoredTable
-from millrace.sources.tables import read_table, table_path
+from millrace.sources.tables import ORDER_SCHEMA, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 FIRST_DAY = date(2024, 3, 1)
 LAST_DAY = date(2024, 6, 30)
 ORDERS_VIEW = "ledger_orders"
+ANALYZED_TABLE = "orders_analyzed"
 
 
 def orders_point_lookup(spark: SparkSession, data_dir: str, order_id: int = 12345) -> DataFrame:
@@ -206,6 +213,39 @@ def orders_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.union(kept.withColumn("origin", F.lit("kept")))
 
 
+def orders_indexed_reads(
+    spark: SparkSession,
+    data_dir: str,
+    order_id: int = 12345,
+    customer_id: int = 42,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    status: str = "new",
+) -> DataFrame:
+    """The answers to three kinds of request, from orders that are stored for selective reading."""
+    stored = ClusteredOrders.store(_ledger(spark, data_dir), new_folder(spark, "clustered-orders"))
+    answers = {
+        "by_order": stored.by_order(order_id),
+        "by_customer_dates": stored.by_customer_dates(customer_id, first_day, last_day),
+        "by_status": stored.by_status(status),
+    }
+    for request, answer in answers.items():
+        log.info("Request %s: %s.", request, statistics.scan_report(answer))
+    labelled = (rows.select(F.lit(name).alias("request"), "*") for name, rows in answers.items())
+    return reduce(DataFrame.union, labelled)
+
+
+def orders_stored_histograms(
+    spark: SparkSession, data_dir: str, bins: int = statistics.DEFAULT_BINS
+) -> DataFrame:
+    """The histograms that analyzing a stored copy of the orders leaves in the catalog."""
+    database = _database(spark)
+    database.recreate(ANALYZED_TABLE, ORDER_SCHEMA)
+    database.insert(ANALYZED_TABLE, _ledger(spark, data_dir))
+    statistics.analyze_columns(spark, database.qualified(ANALYZED_TABLE), bins)
+    return statistics.stored_histograms(spark, database.qualified(ANALYZED_TABLE))
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_ledger")
 

@@ -160,3 +160,11 @@ SELECT changed_at::DATE AS change_date, status, count(*) AS message_count,
        sum(amount_cents)::BIGINT AS sum_amount
 FROM messages WHERE changed_at IS NOT NULL AND status IS NOT NULL GROUP BY 1, 2
 """
+
+ORDERS_INDEXED_READS = f"""
+SELECT 'by_order' AS request, {_COLUMNS} FROM order_ledger WHERE order_id = 12345
+UNION ALL
+SELECT 'by_customer_dates', {_COLUMNS} FROM order_ledger WHERE customer_id = 42 AND {_IN_RANGE}
+UNION ALL
+SELECT 'by_status', {_COLUMNS} FROM order_ledger WHERE lower(status) = 'new'
+"""

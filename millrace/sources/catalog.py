@@ -29,7 +29,7 @@ class Database:
     def __init__(self, spark: SparkSession, name: str | None = None, location: str | None = None):
         self.spark = spark
         self.name = plain_name(name or spark.catalog.currentDatabase())
-        where = f"LOCATION {_quoted(Folder(spark, location).path)}" if location else ""
+        where = f"LOCATION {quoted(Folder(spark, location).path)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} {where}")
         self.location = unquote(spark.catalog.getDatabase(self.name).locationUri)
 
@@ -85,7 +85,7 @@ class Database:
         name = self.qualified(table)
         self._require_external(name)
         folder = self._next_folder(table, self._details(name)["Provider"])
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(folder)}")
         self.spark.catalog.refreshTable(name)
 
     def insert(self, table: str, rows: DataFrame) -> None:
@@ -142,7 +142,7 @@ class Database:
     def _create(self, table: str, shape: str, file_format: str, folder: str) -> None:
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} {shape} "
-            f"USING {plain_name(file_format)} LOCATION {_quoted(folder)}"
+            f"USING {plain_name(file_format)} LOCATION {quoted(folder)}"
         )
 
     def _last_generation(self, table: str) -> str | None:
@@ -155,6 +155,7 @@ class Database:
         return folder.path
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """Text as a literal of Spark's SQL."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
