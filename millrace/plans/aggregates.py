@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import totals, words
+from millrace.operators.word_usage import word_usage
 from millrace.sizing import spread
 from millrace.sources.tables import read_table
 
@@ -30,6 +31,11 @@ def approx_frequent_words(
     return words.frequent_words(_documents(spark, data_dir), "text", min_share)
 
 
+def map_reduce_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's count and the three documents that use it most, by plain Python functions."""
+    return word_usage(_documents(spark, data_dir))
+
+
 def number_count_and_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and sum of all order amounts, of their doubles and of the even ones."""
     return totals.count_and_sums(read_table(spark, data_dir, "order_ledger"), "amount_cents")

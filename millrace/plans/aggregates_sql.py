@@ -20,6 +20,12 @@ SELECT row_number() OVER (ORDER BY occurrences DESC, word) AS place, word, occur
 FROM ({WORD_AND_LINE_COUNTS}) QUALIFY place <= 100
 """
 
+MAP_REDUCE_CUSTOM = f"""
+SELECT word, sum(n)::BIGINT AS occurrences, sum(n) / count(*) AS mean_per_document,
+       array_to_string(list(doc_id ORDER BY n DESC, doc_id)[:3], ',') AS top_documents
+FROM (SELECT word, doc_id, count(*) AS n FROM ({WORD_TOKENS}) GROUP BY word, doc_id) GROUP BY word
+"""
+
 NUMBER_COUNT_AND_SUMS = """
 SELECT count(*) AS number_count, sum(n)::BIGINT AS total, sum(2 * n)::BIGINT AS doubled_total,
        count(*) FILTER (n % 2 = 0) AS even_count, (sum(n) FILTER (n % 2 = 0))::BIGINT AS even_total
