@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.jobs import (
     citations,
@@ -17,16 +18,22 @@ from millrace.jobs import (
     vault,
     vault_database,
 )
+from millrace.jobs.citation_index import CitationIndex
+from millrace.jobs.clustered_orders import ClusteredOrders
+from millrace.jobs.vault_shards import DEFAULT_SHARDS, ShardedVault
 from millrace.operators.citations import records
 from millrace.operators.measurements.series import weight_rows
 from millrace.plans import all_queries
 from millrace.session import build_session
+from millrace.sources import statistics
 from millrace.sources.catalog import Database
 from millrace.sources.jdbc import Connection
 from millrace.sources.stored_table import StoredTable
-from millrace.sources.tables import read_table, read_tables, table_path
+from millrace.sources.tables import read_table, read_tables, table_path, write_and_read
 from millrace.sources.text_files import read_keyword_files, read_medline_files
 
+_OPTION_TYPES = {int: int, int | None: int, date: date.fromisoformat}
+
 
 def list_queries(spark: SparkSession) -> None:
     """List the ready-made queries."""
@@ -82,6 +89,42 @@ def database_footprint(spark: SparkSession, *, tables: str | None = None) -> Dat
     return Database(spark).footprint(None if tables is None else tables.split(","))
 
 
+def analyze_table(
+    spark: SparkSession, *, table: str, bins: int = statistics.DEFAULT_BINS
+) -> DataFrame:
+    """Store histograms of a catalog table's number and date columns, for planning later queries."""
+    statistics.analyze_columns(spark, table, bins)
+    return statistics.stored_histograms(spark, table)
+
+
+def cluster_orders(spark: SparkSession, *, data: str, location: str) -> None:
+    """Store the orders for reading by id, by customer and dates, and by status."""
+    ClusteredOrders.store(read_table(spark, data, "order_ledger"), location)
+
+
+def find_orders(
+    spark: SparkSession,
+    *,
+    location: str,
+    order_id: int | None = None,
+    customer_id: int | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    status: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Answer one request from clustered orders, and say how many rows it examined."""
+    if [order_id, customer_id, status].count(None) != 2:
+        raise SystemExit("Give one of --order-id, --customer-id and --status.")
+    stored = ClusteredOrders(spark, location)
+    if customer_id is not None:
+        answer = stored.by_customer_dates(customer_id, first_day, last_day)
+    else:
+        answer = stored.by_order(order_id) if status is None else stored.by_status(status)
+    print(statistics.scan_report(answer))
+    return answer if output is None else write_and_read(answer, output)
+
+
 def insert_orders(
     spark: SparkSession, *, data: str, orders: str, refusals: str, strict: bool = False
 ) -> DataFrame:
@@ -131,6 +174,27 @@ def search_citations(
     citations.export_search(_fetches(spark, data, files), phrase, year, output)
 
 
+def index_citations(
+    spark: SparkSession, *, index: str, data: str | None = None, files: str | None = None
+) -> None:
+    """Build a search index of the titles and abstracts of all publications."""
+    CitationIndex.build(_fetches(spark, data, files), index)
+
+
+def search_index(
+    spark: SparkSession, *, index: str, phrases: str, year: int, output: str
+) -> DataFrame:
+    """Search an index for the phrases of a text file, one per line, and write hits and counts."""
+    found = CitationIndex(spark, index).search(spark.read.text(phrases).toDF("phrase"), year)
+    found.hits.write.parquet(f"{output}/hits")
+    return write_and_read(found.counts, f"{output}/counts")
+
+
+def load_keyword_export(spark: SparkSession, *, file: str, output: str) -> None:
+    """Load one JSON array file of any size into a table with a row per citation keyword."""
+    citations.load_single_export(spark, file, output)
+
+
 def merge_citations(
     spark: SparkSession, *, location: str, data: str | None = None, files: str | None = None
 ) -> None:
@@ -202,6 +266,48 @@ def purge_documents(
     return stored.groupBy("outcome", "key_survives").count()
 
 
+def shard_vault(
+    spark: SparkSession,
+    *,
+    keys: str,
+    documents: str,
+    new_keys: str,
+    new_documents: str,
+    shards: int = DEFAULT_SHARDS,
+) -> None:
+    """Copy the vault into matching shards, each of which can be decrypted by itself."""
+    tables = vault.Vault.at(spark, keys, documents).read()
+    ShardedVault.store(*tables, new_keys, new_documents, shards)
+
+
+def verify_shards(
+    spark: SparkSession, *, keys: str, documents: str, shard: int | None = None
+) -> DataFrame:
+    """Decrypt one shard or all in memory, and count their ids and the documents that open."""
+    opened = ShardedVault(spark, keys, documents).decrypt(shard)
+    counts = F.count("*").alias("ids"), F.count("text").alias("opened")
+    return opened.groupBy("shard_no").agg(*counts).orderBy("shard_no")
+
+
+def add_to_database(
+    spark: SparkSession, *, data: str, url: str, user: str, password_file: str, report: str
+) -> DataFrame:
+    """Encrypt the inbox's new documents into the store in a relational database."""
+    connection = Connection.with_password_file(url, user, password_file)
+    outcomes = vault_database.add_documents(read_table(spark, data, "doc_inbox"), connection)
+    vault.open_report(spark, report).append_missing(outcomes)
+    return outcomes.groupBy("outcome").count()
+
+
+def get_from_database(
+    spark: SparkSession, *, ids: str, url: str, user: str, password_file: str, output: str
+) -> None:
+    """Decrypt the database's documents named in a text file, one id per line, into JSON Lines."""
+    connection = Connection.with_password_file(url, user, password_file)
+    wanted = spark.read.text(ids).toDF("doc_id")
+    vault_database.get_documents(spark, connection, wanted).write.json(output)
+
+
 def export_vault(
     spark: SparkSession, *, keys: str, documents: str, url: str, user: str, password_file: str
 ) -> None:
@@ -233,12 +339,18 @@ COMMANDS = (
     train_forecast,
     load_orders,
     database_footprint,
+    analyze_table,
+    cluster_orders,
+    find_orders,
     insert_orders,
     merge_orders,
     export_orders,
     parse_citations,
     export_citations,
     search_citations,
+    index_citations,
+    search_index,
+    load_keyword_export,
     merge_citations,
     keywords_to_sql,
     import_vault,
@@ -247,6 +359,10 @@ COMMANDS = (
     decrypt_documents,
     rotate_keys,
     purge_documents,
+    shard_vault,
+    verify_shards,
+    add_to_database,
+    get_from_database,
     export_vault,
     decrypt_database,
     classify_maps,
@@ -289,7 +405,7 @@ def command_parser(
             else:
                 subcommand.add_argument(
                     flag,
-                    type=int if argument.annotation is int else str,
+                    type=_OPTION_TYPES.get(argument.annotation, str),
                     required=argument.default is argument.empty,
                     default=argument.default,
                 )
