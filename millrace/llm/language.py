@@ -83,7 +83,7 @@ def with_language(
     ``accepted``; columns of these names are replaced. A text that is null or has no letter is
     ``und`` with score 0, and rejected. Repeated rows get the same result each, and a tie goes to
     the language that sorts first. A model that has learnt no language says ``und`` throughout,
-    and has no ground to reject a text with letters.
+    and has no ground to reject a text with letters. An empty table gives an empty one.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
     table, output = model.embeddings, model.output

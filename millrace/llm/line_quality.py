@@ -88,7 +88,7 @@ def with_line_quality(
     * ``kept``: not that, and enough content.
 
     A null or empty text has counts and a share of 0, and fails. Repeated rows get the same result
-    each. Where two labellings of the lines tie, content wins.
+    each. Where two labellings of the lines tie, content wins. An empty table gives an empty one.
     """
     measured = arrays.with_text_columns(documents, lambda texts: _measure(texts, model), _SCHEMA)
     words = F.col("n_words")

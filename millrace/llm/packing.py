@@ -45,7 +45,8 @@ def pack_documents(
     A null or empty text is just ``end_id``, and a long one runs over many sequences. Every row is
     packed, also with a null id. Rows that share an id are told apart by ``copy``, from 0; each copy
     goes on a further lap of the curve, to keep a document from following itself. Equal keys are
-    ordered by id, so the result doesn't depend on partitioning. Other columns are ignored.
+    ordered by id, so the result doesn't depend on partitioning. An empty table gives no pieces.
+    Other columns are ignored.
     """
     if length < 1:
         raise ValueError("A sequence holds at least one token.")

@@ -62,7 +62,7 @@ def with_quality_score(documents: DataFrame, network: QualityNetwork) -> DataFra
     """Add, or replace, the ``score`` of every row's whole ``text``, without a shuffle.
 
     The score is the probability of quality 1. A null or empty text is scored as one chunk of
-    padding, and repeated rows get the same score each.
+    padding, and repeated rows get the same score each. An empty table gives an empty one.
     """
     return arrays.with_text_columns(
         documents, lambda texts: {"score": score_texts(network, texts)}, "score double"

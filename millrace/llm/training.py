@@ -1,16 +1,20 @@
 """What the small models share: a bounded sample to learn from, and an optimiser."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from millrace.functions.values import hashed_fraction
-from millrace.scratch import materialize
-from millrace.sizing import broadcast_if_small
+from millrace.functions.values import constant, hashed_fraction
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize, measured, short_lived_results
+
+# A text beyond this share of the byte budget is taken only after the shorter ones.
+_LONG_SHARE = 1 / 64
 
 
 class SampleBound(NamedTuple):
@@ -25,40 +29,57 @@ def labelled_sample(
 ) -> pa.Table:
     """Whole texts of ``documents`` with their ``label`` from ``labels (doc_id, label)``.
 
-    Rows are drawn by a hash of their id until the bound is reached, so reruns agree. Copies count
-    once, and rows without an id, a text or a label are passed over. A ``balanced`` sample draws
-    about equally many rows of each label, or all of a rare one.
+    Rows are drawn by a hash of their id, so reruns agree. Copies count once, and rows without an
+    id, a text or a label are passed over. A ``balanced`` sample draws about equally many rows of
+    each label, or all of a rare one.
+
+    The labels then fill the byte budget side by side, each in proportion to its rows. A text that
+    doesn't fit is left out and the next is tried. Very long texts come last, so that they can't
+    crowd out the others. An empty table gives an empty sample.
     """
     labels = labels.select("doc_id", "label").dropna()
-    strata = ["label"] if balanced else []
-    sizes = materialize(labels.groupBy(*strata).count())
-    if balanced:
-        sized = labels.join(broadcast_if_small(sizes), strata)
-    else:
-        sized = labels.withColumn("count", F.lit(sizes.first()[0]))
-    # A row's draw is its expected rank in its stratum, so few rows even enter the sort.
-    draw = hashed_fraction("doc_id") * F.col("count")
-    drawn = (
-        sized.select("doc_id", "label", draw.alias("draw"))
-        .where(F.col("draw") <= 2 * bound.rows)
-        .orderBy("draw", "doc_id", "label")
-        .limit(bound.rows)
-    )
-    order = ["draw", "label", "text"]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .where(F.octet_length("text").between(1, bound.text_bytes))
-        .groupBy(F.make_valid_utf8("text").alias("text"), "label")
-        .agg(F.min("draw").alias("draw"))
-        .orderBy(*order)
-        .limit(bound.rows)
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes_so_far") <= bound.text_bytes)
-        .select("text", "label")
-        .toArrow()
-    )
+    with short_lived_results():
+        if balanced:
+            sized = lookup_join(labels, measured(labels.groupBy("label").count()), ["label"])
+        else:
+            sized = labels.withColumn("count", F.lit(labels.count()))
+        # A row's draw is its expected rank in its stratum, so few rows even enter the sort.
+        draw = hashed_fraction("doc_id") * F.col("count")
+        drawn = (
+            sized.select("doc_id", "label", draw.alias("draw"))
+            .where(F.col("draw") <= 2 * bound.rows)
+            .orderBy("draw", "doc_id", "label")
+            .limit(bound.rows)
+        )
+        texts = materialize(
+            documents.select("doc_id", "text")
+            .join(F.broadcast(drawn), "doc_id")
+            .where(F.octet_length("text").between(1, bound.text_bytes))
+            .groupBy(F.make_valid_utf8("text").alias("text"), "label")
+            .agg(F.min("draw").alias("draw"))
+            .withColumns({"size": F.octet_length("text"), "key": F.xxhash64("text", "label")})
+        )
+        listed = texts.drop("text").orderBy("draw", "key").limit(bound.rows).collect()
+        chosen = constant(_within_budget(listed, bound.text_bytes), "array<bigint>")
+        sample = texts.where(F.array_contains(chosen, F.col("key"))).toArrow()
+    return sample.sort_by([("draw", "ascending"), ("key", "ascending")]).select(["text", "label"])
+
+
+def _within_budget(drawn: Sequence[Row], budget: int) -> list[int]:
+    """The ``key`` of each row to take, from rows with a ``label`` and ``size`` in drawn order."""
+    by_label, queue, chosen = defaultdict(list), [], []
+    for row in sorted(drawn, key=lambda row: row.size > budget * _LONG_SHARE):
+        by_label[row.label].append(row)
+    for rows in by_label.values():
+        for place, row in enumerate(rows):
+            # A label that has only long texts still gets one, if that leaves room for the others.
+            share = _LONG_SHARE if place else max(_LONG_SHARE, 0.5 / len(by_label))
+            queue.append((row.size > budget * share, place / len(rows), row.key, row.size))
+    for _, _, key, size in sorted(queue):
+        if size <= budget:
+            chosen.append(key)
+            budget -= size
+    return chosen
 
 
 class Adam:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.functions.values import hashed_fraction
 from millrace.llm import language, quality_network, queries
 from millrace.llm.language import train_language_model, with_language
 from millrace.llm.quality_network import train_quality_network, with_quality_score
@@ -51,6 +52,53 @@ def test_a_sample_keeps_its_bounds_and_can_be_balanced(spark):
     assert dealt_anew == labelled_sample(documents, labels, short)
 
 
+def test_very_long_texts_that_are_drawn_first_crowd_out_no_others(spark):
+    rows = spoken(90)
+    drawn = frame(spark, DOCUMENTS, rows).orderBy(hashed_fraction("doc_id")).limit(2)
+    for (n,) in rows_of(drawn, "doc_id"):
+        rows[n] = (n, f"{rows[n][1]} " * (2_200_000 // len(rows[n][1].encode())), *rows[n][2:])
+    documents = frame(spark, DOCUMENTS, [*rows, (90, "ελληνικά " * 20_000, "long only", None)])
+    labels = documents.selectExpr("doc_id", "lang AS label")
+    assert len(labelled_sample(documents, labels, SampleBound(text_bytes=4 << 20), True)) == 90
+    unseen = documents_of(spark, [prose(1000 + n, 40, LANGUAGES[n % 3]) for n in range(30)])
+    predicted = as_dict(with_language(unseen, train_language_model(documents)), "doc_id", "lang_pred")
+    assert list(predicted.values()) == LANGUAGES * 10
+
+
+def test_language_scores_equal_a_plain_average_and_softmax(spark, model):
+    texts = [prose(5, 3, "east"), "Sk ca\tКО", "ca ca ca og", *ODD_TEXTS[5:7]]
+    found = rows_of(with_language(documents_of(spark, texts), model), "doc_id", "lang_pred", "score")
+    for text, (_, name, score) in zip(texts, found, strict=True):
+        lowered = text.replace("İ", "i").lower().encode()
+        words = [b" " + word + b" " for word in lowered.split()]
+        grams = [w[at : at + n] for w in words for n in (2, 3, 4) for at in range(len(w) - n + 1)]
+        buckets = [int.from_bytes(gram) * 2654435761 % 2**32 >> 14 for gram in grams]
+        logits = model.embeddings[buckets].astype(float).mean(axis=0) @ model.output
+        assert name == model.languages[logits.argmax()]
+        assert score == pytest.approx(1 / np.exp(logits - logits.max()).sum(), rel=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    blank = model._replace(embeddings=np.zeros_like(model.embeddings))
+    tied = with_language(documents_of(spark, ["ca mi"]), blank).first()
+    assert (tied.lang_pred, tied.score, tied.accepted) == ("east", pytest.approx(1 / 3), False)
+
+
+def test_quality_scores_equal_a_plain_forward_pass(network):
+    width = network.filters.shape[1] // network.embeddings.shape[1]
+    size, stride = quality_network.CHUNK_BYTES, quality_network.CHUNK_STRIDE
+    texts = ["", "é", prose(7, 20), prose(8, 60) + junk(9, 30), junk(10, 50)]
+    for text, score in zip(texts, quality_network.score_texts(network, pa.array(texts))):
+        data = [*text.encode()] + [len(network.embeddings) - 1] * (size - len(text.encode()))
+        evidence = []
+        for start in [*range(0, len(data) - size, stride), len(data) - size]:
+            windows = (data[at : at + width] for at in range(start, start + size - width + 1))
+            pooled = np.max([network.filters @ network.embeddings[w].ravel() for w in windows], 0)
+            evidence.append(np.tanh(pooled @ network.hidden + network.hidden_bias) @ network.output)
+        logit = np.mean(evidence) + network.output_bias[0]
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-3)
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(size=(20_000, 3))
