@@ -33,32 +33,57 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop the documents that are too short, too repetitive or mostly boilerplate.
+
+    Null and empty texts go, and a long one is judged whole. A line that ties counts as content.
+    Repeated rows stay or go together. Other columns pass unchanged, whatever their names or nulls.
+    An empty table stays empty.
+    """
     use_small_batches(spark)
     model = line_quality.train_line_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return line_quality.with_line_quality(_wrapped(docs), model).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language can't be told with confidence."""
+    """Drop the documents whose language can't be told with confidence.
+
+    Texts that are null, empty or without letters go, and so do those in which two languages tie. A
+    long text is judged whole. Rows with a null id or ``lang`` are judged but not learnt from.
+    Repeated rows stay or go together. Other columns pass unchanged. An empty table stays empty.
+    """
     use_small_batches(spark)
     model = language.train_language_model(docs.where(~is_held_out()))
     return language.with_language(_wrapped(docs), model).where("accepted").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the smallest id, null last.
+
+    Of rows that tie in their id, the least text stays, so a repeated row stays once. Null and empty
+    texts are copies of no other document, and long ones are compared whole. Other columns pass
+    unchanged. An empty table stays empty.
+    """
     use_small_batches(spark)
     return text_duplicates.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share of the words."""
+    """Repeat or leave out documents until every source has its share of the words.
+
+    Null and empty texts have no words and go, and a long one counts whole. Null is an id or a
+    source like any other. Repeated rows get equally many copies, and a last half copy is rounded
+    up. Other columns pass unchanged. An empty table stays empty.
+    """
     return mixing.apply_mix(docs, cyclic_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 1,024-token sequences, with their ids and checksum."""
+    """Cut the documents into the pieces of 1,024-token sequences, with their ids and checksum.
+
+    A null or empty text is one end token, and a long one spans sequences. Every row is packed, also
+    a repeated one or one with a null id. Ties on the curve go by id. Other columns are ignored. An
+    empty table gives no pieces.
+    """
     use_small_batches(spark)
     return packing.pack_documents(docs, Encoder(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
