@@ -7,7 +7,8 @@ may be null or repeat.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.scratch import materialize
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize, measured
 from millrace.sizing import broadcast_if_small
 
 
@@ -30,14 +31,11 @@ def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def name_components(contents: DataFrame, roots: DataFrame) -> DataFrame:
     """The contents that have a copy or a link, with their ``root`` and ``component_id``."""
-    linked = contents.join(broadcast_if_small(roots), "node")
-    names = materialize(
-        linked.groupBy(F.col("root").alias("node"))
-        .agg(F.min("id").alias("smallest"))
-        .join(contents, "node")
-        .select(F.col("node").alias("root"), F.least("smallest", "id").alias("component_id"))
-        .withColumn("is_linked", F.lit(True))
+    rooted = with_root(contents, roots)
+    names = measured(
+        rooted.groupBy("root")
+        .agg(F.min("id").alias("component_id"), F.sum("copies").alias("rows"))
+        .where("rows > 1")
+        .drop("rows")
     )
-    named = with_root(contents, roots).join(broadcast_if_small(names), "root", "left")
-    grouped = named.where(F.isnotnull("is_linked") | (F.col("copies") > 1))
-    return grouped.withColumn("component_id", F.coalesce("component_id", "id"))
+    return lookup_join(rooted, names, ["root"])

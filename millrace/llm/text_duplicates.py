@@ -4,20 +4,24 @@ A document's sketch is the k smallest values of one hash function over its word
 meet in the inverted lists of those values. The sketch of their union estimates their Jaccard
 similarity, and a pair that could reach the threshold is verified on the full sets.
 
-No list is expanded into all of its pairs:
+The result is components, so only the links that join two classes are sought, and no table of
+candidate pairs is ever made:
 
 1. Equal sets are one node.
 2. A document is listed only under its rarest values, as many as it takes to meet every partner. So
    a line that half the corpus shares lists only the documents that hold little else.
-3. Each document is first compared with the most typical member of its lists. That links a large
-   group of near copies with linear work.
-4. Only lists that still hold several classes need more. Their members are paired across classes,
-   and only where their full sets leave room for enough overlap.
+3. The lists whose values have the same first holder form a group, as those of near copies do. A
+   group is dealt into blocks of bounded size, and a task links each block (``likeness``).
+4. Whoever is then outside the largest class of a group visits its other blocks, nearest first, and
+   stops as soon as it has joined. So a large group takes about linear work if it hangs together.
+5. Where that is most of a large group, its members are first listed again by their full sets, which
+   rules out those that merely share a template.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
-from itertools import accumulate
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,28 +33,21 @@ from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.classes import distinct_contents, name_components, with_root
+from millrace.llm.likeness import Block, Likeness, spanning_links
 from millrace.operators.graphs.reach import smallest_reachable
-from millrace.operators.skew import pair_join
-from millrace.scratch import materialize
-from millrace.sizing import broadcast_if_small
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize, measured, measured_with, short_lived_results
+from millrace.sizing import ROWS_PER_TASK, as_lookup, row_count, shuffle_partitions
 
+# A block receives about so many times its own weight in visitors at once.
+_VISITOR_LOAD = 2
 
-class Likeness(NamedTuple):
-    """When two texts count as near duplicates, and how they are sketched.
 
-    ``miss_chance`` bounds the chance that the sketches hide a pair that is just at the threshold.
-    """
-
-    threshold: Fraction = Fraction(3, 4)
-    shingle_words: int = 5
-    sketch_size: int = 64
-    miss_chance: float = 1e-6
+class _Visits(NamedTuple):
+    """The next visits in the unsettled ``groups``, and whether no more can be needed."""
 
-    def least_matches(self) -> int:
-        """The values of a full union sketch that a similar pair all but surely has in both."""
-        size, share = self.sketch_size, self.threshold
-        chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size))
-        return max(1, sum(total <= self.miss_chance for total in accumulate(chances)))
+    groups: DataFrame
+    are_last: bool
 
 
 def near_duplicate_texts(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -61,8 +58,8 @@ def near_duplicate_texts(documents: DataFrame, likeness: Likeness = Likeness())
     by its smallest id, and that document is kept.
 
     A text that is null or has no words is linked with nothing. Repeated rows get the same result
-    each. A null id names no component, and is kept only if its component has no other. Further
-    columns are ignored.
+    each, and a long text is read whole. A null id names no component, and is kept only if its
+    component has no other. An empty table gives no rows. Further columns are ignored.
     """
     return _classify(documents, likeness).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -72,19 +69,20 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     verdicts = materialize(_classify(documents, likeness))
     # A struct lets a null id be joined like any other.
     name = F.struct("doc_id").alias("name")
-    affected = materialize(
+    affected, found = measured_with(
         verdicts.groupBy(name)
         .agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
-        .where(~F.col("kept") | (F.col("rows") > 1))
+        .where(~F.col("kept") | (F.col("rows") > 1)),
+        ambiguous=F.count_if("kept"),
     )
     rows = documents.select(name, "text", F.struct("*").alias("row"))
-    plain = rows.join(broadcast_if_small(affected.select("name")), "name", "left_anti")
-    ambiguous = affected.where("kept").select("name")
-    if ambiguous.isEmpty():
+    plain = rows.join(as_lookup(affected), "name", "left_anti")
+    if not found["ambiguous"]:
         return plain.select("row.*")
+    ambiguous = as_lookup(affected).where("kept").select("name")
     winners = verdicts.where("kept").groupBy(name, "group").agg(F.min("digest").alias("digest"))
     chosen = (
-        _with_shingles(rows.join(broadcast_if_small(ambiguous), "name"), likeness, keep=0)
+        _with_shingles(rows.join(ambiguous, "name"), likeness, keep=0)
         .groupBy("name", "digest")
         .agg(F.min_by("row", F.coalesce("text", F.lit(""))).alias("row"))
         .join(winners, ["name", "digest"])
@@ -95,11 +93,12 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 def _classify(documents: DataFrame, likeness: Likeness) -> DataFrame:
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     sketched = materialize(_with_shingles(texts, likeness, likeness.sketch_size).drop("text"))
-    contents = distinct_contents(sketched.where(F.col("size") > 0))
-    components = name_components(contents.drop("values"), _connect(contents, texts, likeness))
-    grouped = materialize(components.select("digest", "root", "component_id"))
+    with short_lived_results() as keep:
+        contents = distinct_contents(sketched.where(F.col("size") > 0))
+        components = name_components(contents.drop("values"), _connect(contents, texts, likeness))
+        grouped = keep(components.select("digest", "root", "component_id"))
     component = F.coalesce("component_id", "id")
-    return sketched.join(broadcast_if_small(grouped), "digest", "left").select(
+    return lookup_join(sketched.drop("values"), grouped, ["digest"], "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -115,18 +114,30 @@ def _connect(contents: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     # So small a set lies whole in the union sketch, together with any partner.
     is_short = F.col("size") <= math.floor(likeness.threshold * likeness.sketch_size)
     matches = F.when(is_short, overlap).otherwise(F.least(overlap, F.lit(likeness.least_matches())))
-    lists = _inverted_lists(contents, matches)
-    sets = _full_sets(contents.join(lists, "node", "left_semi"), texts, likeness)
-
-    links = materialize(_confirm(_pairs_with_leaders(lists), sets, likeness))
-    roots = smallest_reachable(links)
-    unsettled = materialize(_in_mixed_lists(with_root(lists, roots)))
-    if unsettled.isEmpty():
+    homes, has_several_blocks = _deal_into_blocks(_groups(contents, matches))
+    sets = _full_sets(contents.join(homes, "node", "left_semi"), texts, likeness)
+    at_home = {"root": F.col("node"), "tile": F.col("home")}
+    at_home |= dict.fromkeys(["seeks", "hosts"], F.lit(True))
+    seated = sets.join(as_lookup(homes).drop("size"), "node").withColumns(at_home)
+    roots = smallest_reachable(measured(_link_tiles(seated, likeness)))
+    if not has_several_blocks:
         return roots
-    full_lists = _inverted_lists(sets.join(broadcast_if_small(unsettled), "node"), overlap)
-    pairs = _pairs_across_classes(with_root(full_lists, roots), likeness.threshold)
-    further = materialize(_confirm(pairs, sets, likeness))
-    return roots if further.isEmpty() else smallest_reachable(further.union(roots))
+
+    visits = _plan_visits(homes.withColumn("reach", F.lit(0)), roots)
+    if not visits.are_last:
+        unsettled = lookup_join(homes, visits.groups, ["group"], "left_semi")
+        listed = _groups(sets.join(unsettled, "node", "left_semi"), overlap)
+        homes, _ = _deal_into_blocks(_with_room(materialize(listed), likeness))
+        visits = _plan_visits(homes.withColumn("reach", F.lit(-1)), roots)
+    while row_count(visits.groups):
+        planned = lookup_join(homes, visits.groups, ["group"])
+        seats = measured(_seats(with_root(planned, roots)))
+        seated = sets.join(as_lookup(seats), "node").select("*", F.inline("seats"))
+        roots = smallest_reachable(measured(_link_tiles(seated, likeness).union(roots)))
+        if visits.are_last:
+            break
+        visits = _plan_visits(planned, roots)
+    return roots
 
 
 def _with_shingles(rows: DataFrame, likeness: Likeness, keep: int | None) -> DataFrame:
@@ -147,13 +158,11 @@ def _with_shingles(rows: DataFrame, likeness: Likeness, keep: int | None) -> Dat
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, in ascending order."""
     words = arrays.split_words(pc.ascii_lower(texts))
-    spelled = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
     # Blanks after each text fill up the one window of a text that is shorter than a shingle.
     n_words = np.diff(words.offsets)
     starts = arrays.offsets_of(n_words + width)
     padded = np.zeros(starts[-1], np.uint64)
-    padded[arrays.ranges(starts[:-1], n_words)] = word_hashes[words.codes]
+    padded[arrays.ranges(starts[:-1], n_words)] = words.hashes()
     hashes = arrays.window_hashes(padded, width).view(np.int64)
     counts = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
     ordered = (np.sort(hashes[start : start + count]) for start, count in zip(starts, counts))
@@ -165,113 +174,137 @@ def _least_overlap(share: Fraction) -> Column:
     return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
 
 
-def _inverted_lists(sets: DataFrame, needed: Column) -> DataFrame:
-    """List each node under the ``value``s where it can first meet a partner.
+def _groups(sets: DataFrame, needed: Column) -> DataFrame:
+    """Put each ``node`` into the ``group`` of every list in which it can first meet a partner.
 
     All nodes go through their values from the rarest to the commonest. Two that have ``needed``
     values in common still have that many ``remaining`` at the first of them (Xiao et al., 2008).
-    ``typical`` is the share of a node's values that some other node has too.
     """
-    entries = sets.select("node", F.explode("values").alias("value"))
-    shared = materialize(entries.groupBy("value").count().where(F.col("count") > 1))
-    sizes = sets.select("node", "size", F.size("values").alias("held"))
-    return materialize(
-        entries.join(shared, "value")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
-        .join(sizes, "node")
-        .withColumn("n_shared", F.size("shared"))
-        .select("*", F.posexplode("shared.value").alias("rank", "value"))
-        .withColumns({"remaining": F.expr("n_shared - rank"), "typical": F.expr("n_shared / held")})
-        .where(F.col("remaining") >= needed)
-        .select("value", "node", "size", "remaining", "typical")
+    entries = sets.select("node", "size", F.explode("values").alias("value"))
+    lists = entries.groupBy("value").agg(F.count("*").alias("count"), F.min("node").alias("group"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "value", "group")))["group"]
+    n_shared = F.size("groups")
+    listed_under = F.slice("groups", 1, n_shared - needed + 1)
+    return (
+        lookup_join(entries, measured(lists.where("count > 1")), ["value"])
+        .groupBy("node", "size")
+        .agg(by_rarity.alias("groups"))
+        .where(n_shared >= needed)
+        .withColumn("group", F.explode(F.array_distinct(listed_under)))
+        .withColumn("remaining", n_shared - F.array_position("groups", F.col("group")) + 1)
+        .drop("groups")
     )
 
 
-def _full_sets(listed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``sketch`` and all ``values`` of the listed nodes, whose texts are shingled again."""
-    wanted = materialize(
-        listed.select("node", F.col("id").alias("wanted_id"), F.col("digest").alias("wanted"))
+def _with_room(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members with enough values left for the smallest partner that their group could hold.
+
+    The smaller set of a similar pair shares at least 2t / (1 + t) of its values.
+    """
+    share = 2 * likeness.threshold / (1 + likeness.threshold)
+    smaller = members.where(F.col("remaining") >= _least_overlap(share))
+    least = measured(smaller.groupBy("group").agg(F.min("size").alias("least_size")))
+    has_room = likeness.is_reached(F.col("remaining"), F.col("size") + F.col("least_size"))
+    return lookup_join(members, least, ["group"]).where(has_room)
+
+
+def _deal_into_blocks(members: DataFrame) -> tuple[DataFrame, bool]:
+    """Each member's ``home`` among its group's ``blocks``, and whether any group has several."""
+    capacity = ROWS_PER_TASK.of(members.sparkSession)
+    # A least weight bounds the pairs of a block as well as its values.
+    weight = F.greatest("size", F.lit(math.isqrt(capacity))).alias("weight")
+    weighed = materialize(members.select("group", "node", "size", weight))
+    blocks = F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).alias("blocks")
+    groups, found = measured_with(
+        weighed.groupBy("group").agg(blocks, F.count("*").alias("n")).where("n > 1").drop("n"),
+        several=F.count_if(F.col("blocks") > 1),
     )
-    ids = wanted.select("wanted_id")
-    is_wanted = F.col("id").eqNullSafe(F.col("wanted_id"))
-    found = texts.join(broadcast_if_small(ids), is_wanted, "left_semi")
+    home = F.pmod(F.xxhash64("group", "node"), F.col("blocks"))
+    homes = measured(lookup_join(weighed, groups, ["group"]).withColumn("home", home))
+    return homes, found["several"] > 0
+
+
+def _full_sets(listed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """All ``values`` of the listed nodes, whose texts are shingled again."""
+    name = F.struct("id").alias("name")
+    wanted = as_lookup(measured(listed.select("node", "digest", name)))
+    found = texts.select(name, "text").join(wanted.select("name"), "name", "left_semi")
     sets = _with_shingles(found, likeness, keep=None).select("digest", "size", "values")
-    sketch = F.slice("values", 1, likeness.sketch_size).alias("sketch")
+    nodes = wanted.selectExpr("node", "digest AS wanted")
     return materialize(
         sets.dropDuplicates(["digest"])
-        .join(wanted, F.col("digest").eqNullSafe(F.col("wanted")))
-        .select("node", "size", sketch, "values")
+        .join(nodes, F.col("digest").eqNullSafe(F.col("wanted")))
+        .select("node", "size", "values")
     )
 
 
-def _pairs_with_leaders(lists: DataFrame) -> DataFrame:
-    leader = F.max_by("node", F.struct("typical", -F.col("size"), "node")).alias("leader")
-    leaders = materialize(lists.groupBy("value").agg(leader))
-    led = lists.join(broadcast_if_small(leaders), "value").where(F.col("node") != F.col("leader"))
-    return led.select(F.col("node").alias("u"), F.col("leader").alias("v"))
-
+def _plan_visits(homes: DataFrame, roots: DataFrame) -> _Visits:
+    """How far the visitors of each group go, after all blocks within its ``reach`` have met.
 
-def _in_mixed_lists(lists: DataFrame) -> DataFrame:
-    """The nodes that share a list with another class, and weren't just compared with its leader."""
-    mixed = materialize(
-        lists.groupBy("value")
-        .agg(((F.min("root") != F.max("root")) & (F.count("*") > 2)).alias("is_mixed"))
-        .where("is_mixed")
-        .select("value")
-    )
-    return lists.join(broadcast_if_small(mixed), "value").select("node").distinct()
-
-
-def _pairs_across_classes(lists: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs from different classes that have enough values left where they meet.
-
-    A list's largest class meets only the others, never itself. The smaller set of a similar pair
-    shares at least 2t / (1 + t) of its values, so only such entries look for partners.
+    The fewer they are the further they go, and each time at least four times as far as before.
     """
-    class_sizes = lists.groupBy("value", "root").count()
-    largest = materialize(
-        class_sizes.groupBy("value")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
-    is_major = F.col("root") == F.col("largest")
-    entry = F.struct("node", "root", "size", "remaining")
-    entries = lists.join(broadcast_if_small(largest), "value")
-    seekers = entries.where(F.col("remaining") >= _least_overlap(2 * threshold / (1 + threshold)))
-    sought_by = F.explode(F.when(is_major, F.lit([False])).otherwise(F.lit([False, True])))
-    met = pair_join(
-        seekers.select("value", is_major.alias("by_major"), entry.alias("a")),
-        entries.select("value", sought_by.alias("by_major"), entry.alias("b")),
-        ["value", "by_major"],
+    share, done, furthest = F.col("share"), F.col("reach"), F.expr("blocks div 2")
+    reach = F.least(furthest, done + F.greatest(3 * done, F.ceil(_VISITOR_LOAD / share)))
+    shifts = F.ceil(F.least(2 * (reach - done), "blocks") * share / _VISITOR_LOAD)
+    groups, found = measured_with(
+        with_root(homes, roots)
+        .groupBy("group", "blocks", "reach", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("group", "blocks", "reach")
+        .agg(
+            F.max_by("root", "weight").alias("largest"),
+            (1 - F.max("weight") / F.sum("weight")).alias("share"),
+        )
+        .where((share > 0) & (done < furthest))
+        .select(
+            "group",
+            "largest",
+            done.alias("done"),
+            reach.alias("reach"),
+            shifts.alias("shifts"),
+            (reach < furthest).alias("goes_on"),
+        ),
+        going_on=F.count_if("goes_on"),
     )
-    a, b = F.col("a"), F.col("b")
-    in_order = F.struct(a["size"], a["node"]) < F.struct(b["size"], b["node"])
-    most_overlap = F.least(a["remaining"], b["remaining"])
-    has_room = _is_similar(most_overlap, a["size"] + b["size"], threshold)
-    return met.where((a["root"] != b["root"]) & in_order & has_room).select(
-        a["node"].alias("u"), b["node"].alias("v")
+    return _Visits(groups, not found["going_on"])
+
+
+def _seats(planned: DataFrame) -> DataFrame:
+    """Everyone hosts each shift of visitors at home; those outside the largest class also visit."""
+
+    def seat(distance: Column, shift: Column, seeks: bool) -> Column:
+        tile = F.pmod(F.col("home") + distance, F.col("blocks")) * F.col("shifts") + shift
+        roles = F.lit(seeks).alias("seeks"), F.lit(not seeks).alias("hosts")
+        return F.struct(tile.alias("tile"), *roles)
+
+    own_shift = F.pmod(F.xxhash64("node"), F.col("shifts"))
+    distances = F.expr("concat(sequence(-reach, -done - 1), sequence(done + 1, reach))")
+    visiting = F.array_distinct(F.transform(distances, lambda far: seat(far, own_shift, True)))
+    shifts = F.expr("sequence(0, shifts - 1)")
+    hosting = F.transform(shifts, lambda shift: seat(F.lit(0), shift, False))
+    seats = F.when(F.expr("root = largest"), hosting).otherwise(F.concat(hosting, visiting))
+    return planned.select("group", "node", "root", seats.alias("seats"))
+
+
+def _link_tiles(seated: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links ``(u, v)`` that join the classes within each ``tile`` of each ``group``."""
+    least_matches, key = likeness.least_matches(), ["group", "tile"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs() -> Iterator[tuple[int, int]]:
+            for tile in arrays.tables_by_key(batches, *key):
+                nodes = tile["node"].to_numpy()
+                roles = (tile[name].to_numpy() for name in ("root", "seeks", "hosts"))
+                block = Block(*arrays.flat_values(tile["values"]), *roles)
+                for one, other in spanning_links(block, likeness, least_matches):
+                    yield nodes[one], nodes[other]
+
+        for some in batched(pairs(), 4096):
+            yield pa.record_batch(list(np.array(some).T), ["u", "v"])
+
+    return (
+        seated.select(*key, "node", "root", "seeks", "hosts", "values")
+        .repartition(shuffle_partitions(seated.sparkSession), *key)
+        .sortWithinPartitions(*key, "node", "seeks")
+        .mapInArrow(link, "u long, v long")
     )
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs ``(u, v)`` that pass the union-sketch estimate, and then the exact test."""
-
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        for end in "uv":
-            rows = rows.join(sets.select("node", column).toDF(end, f"of_{end}"), end)
-        return rows
-
-    common = F.array_intersect("of_u", "of_v")
-    union_sketch = F.slice(F.sort_array(F.array_union("of_u", "of_v")), 1, likeness.sketch_size)
-    estimate = F.size(F.array_intersect(union_sketch, common)) / F.size(union_sketch)
-    is_likely = estimate >= likeness.least_matches() / likeness.sketch_size
-    likely = with_both(pairs.distinct(), "sketch").where(is_likely).select("u", "v")
-    is_similar = _is_similar(F.size(common), F.size("of_u") + F.size("of_v"), likeness.threshold)
-    return with_both(likely, "values").where(is_similar).select("u", "v")
-
-
-def _is_similar(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    """Whether overlap / (both sizes - overlap) reaches the threshold, in whole numbers."""
-    above, below = threshold.as_integer_ratio()
-    return overlap.cast("long") * (above + below) >= both_sizes.cast("long") * above

@@ -3,13 +3,17 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import queries, text_duplicates
+from millrace.llm import likeness, queries, text_duplicates
+from millrace.llm.arrays import offsets_of
 from millrace.llm.text_duplicates import Likeness, drop_near_duplicates, near_duplicate_texts
+from millrace.session import temporary_settings
+from millrace.sizing import ROWS_PER_TASK
 from tests.llm.corpus import ODD_TEXTS, components_of, documents_of, prose
-from tests.support import frame, rows_of
+from tests.support import frame, large_scale_settings, rows_of
 
 
 def all_pairs_result(texts: dict) -> list[tuple]:
@@ -72,20 +76,70 @@ def test_a_pair_that_only_shares_lists_with_other_leaders_is_found(spark):
     assert assert_equals_all_pairs(spark, texts)[-1][2:] == (4, False)
 
 
-def test_a_large_group_takes_linear_work(spark, monkeypatch):
-    compared, confirm = [], text_duplicates._confirm
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """The number of sets in every tile that is linked."""
+    sizes, link = [], text_duplicates._link_tiles
 
-    def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
-        return confirm(pairs, *others)
+    def counting(seated, likeness):
+        sizes.extend(row["count"] for row in seated.groupBy("group", "tile").count().collect())
+        return link(seated, likeness)
 
-    monkeypatch.setattr(text_duplicates, "_confirm", counting)
+    monkeypatch.setattr(text_duplicates, "_link_tiles", counting)
+    return sizes
+
+
+def test_doubling_a_family_of_edited_copies_about_doubles_the_work(spark, tiles):
+    chance, base, seated = random.Random(0), numbered("w", 0, 150), []
+    texts = [edited(base, 3, chance) for _ in range(1600)]
+    with temporary_settings(spark, {ROWS_PER_TASK.setting: 40_000}):
+        assert_equals_all_pairs(spark, texts[:800])
+        seated.append(sum(tiles))
+        near_duplicate_texts(documents_of(spark, texts))
+    assert sum(tiles) - seated[0] < 2.5 * seated[0] and max(tiles) < 1000
+
+
+def test_a_crowd_that_only_shares_a_template_pays_no_visits(spark, tiles):
+    texts = [f"{prose(0, 100)} {numbered(f'own{n}-', 0, 22)}" for n in range(600)]
+    texts += [f"{text} more" for text in texts[:20]]
+    with temporary_settings(spark, large_scale_settings(rows_per_task=3000, edges_per_task=1000)):
+        assert sum(row[3] for row in assert_equals_all_pairs(spark, texts)) == 600
+    assert sum(tiles) < 3 * len(texts) and max(tiles) < 60
+
+
+def test_a_block_of_close_copies_is_linked_by_one_pass_over_it(monkeypatch):
+    compared, estimate = [], likeness._Sketches.estimates
+
+    def counting(sketches, one, others):
+        compared.append(len(others))
+        return estimate(sketches, one, others)
+
+    monkeypatch.setattr(likeness._Sketches, "estimates", counting)
+    values = np.column_stack([np.tile(np.arange(99), (500, 1)), 100 + np.arange(500)]).ravel()
+    everyone = np.ones(500, bool)
+    block = likeness.Block(values, np.arange(501) * 100, np.arange(500), everyone, everyone)
+    assert len(list(likeness.spanning_links(block, Likeness(), 30))) == 499 == sum(compared)
+
+
+def test_estimates_and_overlaps_equal_those_of_plain_sets():
+    chance = random.Random(2)
+    sets = [sorted(chance.sample(range(-20, 20), chance.randint(1, 39))) for _ in range(30)]
+    block = likeness.Block(np.concatenate(sets), offsets_of([*map(len, sets)]), *[np.ones(30)] * 3)
+    sketches, differences = likeness._Sketches(block, 8), likeness._Differences(block)
+    for one, other in combinations(range(30), 2):
+        a, b = set(sets[one]), set(sets[other])
+        union = sorted(a | b)[:8]
+        assert sketches.estimates(one, np.array([other]))[0] == len(a & b & set(union)) / len(union)
+        assert differences.overlaps(one)[other] == len(a & b)
+
+
+def test_a_large_group_takes_linear_work(spark, tiles):
     base = prose(0, 200)
     texts = [f"{base} own{n}" for n in range(1000)] + [base] * 500
     texts += [f"{prose(1, 12)} {prose(n, 60)}" for n in range(2, 502)]
     result = near_duplicate_texts(documents_of(spark, texts))
     assert rows_of(result.where("kept"), "doc_id") == [(n,) for n in [0, *range(1500, 2000)]]
-    assert sum(compared) < 2000
+    assert sum(tiles) < 3000
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
