@@ -6,7 +6,8 @@ reduced vocabulary, and the words that meet are verified on their own letters.
 
 A reduced word travels as a ``code``: the number whose digits are its symbols. An edit changes that
 number in constant time, so even a very long word takes linear work. Codes that wrap around can only
-add candidates.
+add candidates. Most codes belong to no word, and a bitmap of bounded size drops those before the
+join. Each pair is joined and verified from one of its ends only.
 
 A reduced word that stands for a crowd of words meets only those that don't. The crowds are searched
 among themselves with twice as many symbols, and so on, so two large groups are never paired.
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.llm import arrays
 from millrace.operators.skew import hot_keys, lookup_join, salted_join
@@ -29,6 +31,8 @@ from millrace.sizing import as_lookup, fits_broadcast, row_count, shuffle_partit
 _LETTER = r"[A-Za-zÀ-ÿ]"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CODES_AT_ONCE = 1 << 19
+_BITMAP_BITS_PER_WORD = 16
+_MAX_BITMAP_BITS = 1 << 26
 
 
 class Alphabet(NamedTuple):
@@ -37,7 +41,7 @@ class Alphabet(NamedTuple):
     Both change the work, never the result.
     """
 
-    symbols: int = 6
+    symbols: int = 8
     crowd: int = 256
 
 
@@ -84,7 +88,8 @@ def spelling_variants(
         .where(F.when(F.col("n") >= min_count, F.length("word")) >= max(min_length, 1))
     )
     best = F.min(F.struct((-F.col("near_n")).alias("rarity"), "near")).alias("best")
-    nearest = near_words(vocabulary, alphabet).groupBy("word").agg(F.count("*").alias("count"), best)
+    near = near_words(vocabulary, alphabet)
+    nearest = near.groupBy("word").agg(F.count("*").alias("count"), best)
     form_n = -F.col("best.rarity")
     has_form = form_n >= dominance * F.col("n")
     words = materialize(
@@ -107,6 +112,7 @@ def near_words(vocabulary: DataFrame, alphabet: Alphabet = Alphabet()) -> DataFr
         raise ValueError("An alphabet has at least two symbols, and a crowd at least two words.")
     words = measured(_with_codes(vocabulary, alphabet.symbols))
     strategy = "broadcast" if fits_broadcast(words) else "shuffle_hash"
+    bitmap = _code_bitmap(words)
     crowds = measured(words.groupBy("code").count().where(F.col("count") >= alphabet.crowd))
     has_crowds = row_count(crowds) > 0
     if has_crowds:
@@ -121,10 +127,15 @@ def near_words(vocabulary: DataFrame, alphabet: Alphabet = Alphabet()) -> DataFr
 
     reduced = words.groupBy("digest", "code", "crowded").agg(F.min("word").alias("word"))
     partners = words.selectExpr("code", "word AS near", "n AS near_n", "crowded AS near_crowded")
-    met = with_words(_neighbourhoods(reduced, alphabet.symbols), partners, "code")
-    met = met.where("NOT (crowded AND near_crowded)").select("digest", "near", "near_n")
-    candidates = with_words(met, words.select("digest", "word"), "digest")
-    pairs = candidates.where(F.levenshtein("word", "near", 1) == 1).drop("digest")
+    neighbours = _neighbourhoods(reduced, alphabet.symbols, bitmap)
+    met = with_words(neighbours, partners, "code").where("NOT (crowded AND near_crowded)")
+    met = met.select("digest", "is_own", "near", "near_n")
+    ends = "struct(word, near, near_n)", "struct(near AS word, word AS near, n AS near_n)"
+    pairs = (
+        with_words(met, words.select("digest", "word", "n"), "digest")
+        .where(F.expr("NOT is_own OR word < near") & (F.levenshtein("word", "near", 1) == 1))
+        .select(F.inline(F.array(*map(F.expr, ends))))
+    )
     if not has_crowds:
         return pairs
     finer = alphabet._replace(symbols=2 * alphabet.symbols)
@@ -167,23 +178,39 @@ def _with_codes(vocabulary: DataFrame, symbols: int) -> DataFrame:
     return described.withColumnRenamed("text", "word")
 
 
-def _neighbourhoods(reduced: DataFrame, symbols: int) -> DataFrame:
-    """The ``code`` of everything within one edit of each reduced ``word``, once each."""
+def _code_bitmap(words: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for the low digits of every code: 8 MB at most, however many words."""
+    bits = min(_BITMAP_BITS_PER_WORD << max(row_count(words), 3).bit_length(), _MAX_BITMAP_BITS)
+    cells = words.groupBy(F.expr(f"(code & {bits - 1}) div 64").alias("cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(code & 63))) AS bits")).toArrow()
+    bitmap = np.zeros(bits // 64, "<i8")
+    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap.view(np.uint8)
+
+
+def _neighbourhoods(reduced: DataFrame, symbols: int, bitmap: np.ndarray) -> DataFrame:
+    """Each ``code`` within one edit of a reduced ``word`` that may exist, from its own upwards."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digits, offsets = _reduce(batch["word"], symbols)
-            lengths, origins = np.diff(offsets), batch.select(["digest", "crowded"])
+            lengths, own = np.diff(offsets), batch["code"].to_numpy()
             for length in np.unique(lengths):
                 alike = np.flatnonzero(lengths == length)
                 step = max(1, _CODES_AT_ONCE // (2 * length * symbols))
                 for rows in np.split(alike, range(step, len(alike), step)):
                     spelled = digits[offsets[rows, None] + np.arange(length)]
                     codes, counts = _edited_codes(spelled, symbols)
-                    yield origins.take(np.repeat(rows, counts)).append_column("code", pa.array(codes))
-
+                    origins = np.repeat(rows, counts)
+                    may_exist = bitmap[(codes >> 3) & (len(bitmap) - 1)] >> (codes & 7) & 1
+                    kept = np.flatnonzero(may_exist & (codes >= own[origins]))
+                    codes, origins = codes[kept], origins[kept]
+                    given = batch.select(["digest", "crowded"]).take(origins).columns
+                    yield pa.record_batch([*given, codes, codes == own[origins]], schema.names)
+
+    schema = StructType.fromDDL("digest long, crowded boolean, code long, is_own boolean")
     dealt = reduced.repartition(shuffle_partitions(reduced.sparkSession), "digest")
-    return dealt.mapInArrow(generate, "digest long, crowded boolean, code long")
+    return dealt.mapInArrow(generate, schema)
 
 
 def _reduce(words: pa.Array, symbols: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +230,7 @@ def _powers(symbols: int, count: int) -> np.ndarray:
 
 
 def _edited_codes(digits: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of equally many digits: the distinct codes within one edit, and how many each has."""
+    """For rows of equally many digits: the distinct codes within one edit, and their counts."""
     count, length = digits.shape
     base, powers = _base(symbols), _powers(symbols, length + 1)
     before = np.zeros((count, length + 1), np.uint64)

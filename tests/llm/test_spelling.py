@@ -67,8 +67,8 @@ def test_ties_chains_and_very_long_words(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowd_under_one_reduced_word_is_not_expanded_into_its_pairs(spark, monkeypatch):
-    letters = [chr(point) for point in range(0x4E00, 0x4E40)]
-    symbols, _ = spelling._reduce(pa.array(letters), 6)
+    letters = [chr(point) for point in range(0x4E00, 0x4F00)]
+    symbols, _ = spelling._reduce(pa.array(letters), Alphabet().symbols)
     alike = [letter for letter, symbol in zip(letters, symbols) if symbol == symbols[0]][:5]
     words = ["".join(word) for word in product(alike, repeat=4)] + ["a" + alike[0] * 3]
     occurrences, alphabet = occurrences_of(spark, words), Alphabet(crowd=100)
