@@ -77,7 +77,7 @@ def _name_runs(symbols: _Symbols) -> tuple[_Symbols, np.ndarray]:
 
 
 def _name_pairs(symbols: _Symbols, step: int) -> tuple[_Symbols, np.ndarray]:
-    """The fate of a left symbol is known from the next one, and of a right one from the previous."""
+    """A left symbol's fate is known from the next one, and a right symbol's from the previous."""
     is_left = scramble(symbols.name + np.uint64(step)).view(np.int64) < 0
     is_pair = np.append(is_left[:-1] & ~is_left[1:], False)
     is_kept = np.append(is_left[0], ~is_pair[:-1])

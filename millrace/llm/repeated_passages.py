@@ -12,16 +12,18 @@ Copies are never paired: each is only held against the smallest id of its kind,
 aggregate. Word sequences count as equal if their anchors and their 64-bit fingerprints are.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.recompression import window_anchors
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import with_aggregates
 from millrace.scratch import materialize, measured, short_lived_results
 from millrace.sizing import as_lookup
 
@@ -67,15 +69,24 @@ def with_repeats_removed(documents: DataFrame, window: int = WINDOW_WORDS) -> Da
     for name, value in added.items():
         row = row.withField(name, value)
     cut = arrays.with_text_columns(marked, _cut, schema, "start", "stop")
-    return cut.select(row.withField("text", F.col("text")).alias("row")).select("row.*")
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Ranges of words, which may overlap, that together cover all repeated windows."""
-    stretches = materialize(_ranges_of(texts, lambda batch: _stretches(batch, window)))
-    varies = (F.min("fingerprint") != F.max("fingerprint")).alias("varies")
-    anchors = measured(_in_several_documents(stretches, ["anchor"], varies).drop("earliest"))
-    shared = materialize(_with_is_repeat(materialize(lookup_join(stretches, anchors, ["anchor"]))))
+    with short_lived_results() as keep:
+        stretches = with_aggregates(
+            materialize(_ranges_of(texts, lambda batch: _stretches(batch, window))),
+            ["anchor"],
+            earliest=F.min("place"),
+            latest=F.max("place"),
+            least=F.min("fingerprint"),
+            greatest=F.max("fingerprint"),
+        )
+        revealed = stretches.where("earliest < latest").selectExpr(
+            *_DOCUMENT, *_CONTENT, "start", "stop", "least < greatest AS varies"
+        )
+        shared = keep(_with_is_repeat(materialize(revealed)))
 
     undecided = shared.where(F.col("varies") & ~F.col("is_repeat"))
     wanted = measured(_per_document(undecided, "anchor", "start", "stop"))
@@ -95,16 +106,10 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     return shared.where("is_repeat").select(span).union(repeated.select(span))
 
 
-def _in_several_documents(ranges: DataFrame, key: list[str], *others: Column) -> DataFrame:
-    ends = F.min("place").alias("earliest"), F.max("place").alias("latest")
-    return ranges.groupBy(key).agg(*ends, *others).where("earliest < latest").drop("latest")
-
-
 def _with_is_repeat(ranges: DataFrame) -> DataFrame:
-    earliest = measured(_in_several_documents(ranges, _CONTENT))
-    is_repeat = F.isnotnull("earliest") & (F.col("earliest") < F.col("place"))
-    judged = lookup_join(ranges, earliest, _CONTENT, "left").withColumn("is_repeat", is_repeat)
-    return judged.drop("earliest", "fingerprint")
+    judged = with_aggregates(ranges, _CONTENT, earliest=F.min("place"))
+    is_repeat = F.col("earliest") < F.col("place")
+    return judged.withColumn("is_repeat", is_repeat).drop("earliest", "fingerprint")
 
 
 def _per_document(ranges: DataFrame, *columns: str) -> DataFrame:
@@ -113,7 +118,7 @@ def _per_document(ranges: DataFrame, *columns: str) -> DataFrame:
     return gathered.select(*_DOCUMENT, *(f"ranges.{name}" for name in columns))
 
 
-def _ranges_of(texts: DataFrame, find, *also_given: str) -> DataFrame:
+def _ranges_of(texts: DataFrame, find: Callable[..., dict], *also_given: str) -> DataFrame:
     found = arrays.with_text_columns(texts, find, _RANGES, *also_given)
     return found.select(*_DOCUMENT, F.inline(F.arrays_zip(*_CONTENT, "start", "stop")))
 
@@ -191,7 +196,8 @@ def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> dict:
     cut_to = np.minimum(np.append(word_starts, len(data))[stop], byte_offsets[owner + 1])
     lengths = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
-    kept_texts = arrays.as_binaries(kept, byte_offsets - arrays.offsets_of(cut_to - cut_from)[offsets])
+    cut_before = arrays.offsets_of(cut_to - cut_from)[offsets]
+    kept_texts = arrays.as_binaries(kept, byte_offsets - cut_before)
     return {
         "n_words": np.diff(word_offsets),
         "n_removed": arrays.segment_sums(stop - first, offsets),

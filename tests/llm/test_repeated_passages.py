@@ -40,7 +40,7 @@ def all_windows_result(rows: list[tuple], width: int) -> list[tuple]:
 def assert_equals_all_windows(spark, rows: list[tuple], width: int = 50) -> None:
     cut = with_repeats_removed(frame(spark, "doc_id long, text string", rows), width).collect()
     found = [
-        (row.doc_id, row.n_words, row.n_removed, [*map(tuple, row.removed)], words_of(row.kept_text))
+        (row.doc_id, *row[2:4], [*map(tuple, row.removed)], words_of(row.kept_text))
         for row in cut
     ]
     assert in_order(found) == all_windows_result(rows, width)
