@@ -95,6 +95,31 @@ def contract(pointers: DataFrame) -> DataFrame:
     return ordered.mapInArrow(contract_runs, pointers.schema)
 
 
+def forests_of_runs(links: DataFrame) -> DataFrame:
+    """Of ``(u, v, link_id)``, drop each link that smaller ones in its run make needless."""
+    run_length = EDGES_PER_TASK.of(links.sparkSession)
+
+    def thin_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _overlapping_runs(batches, run_length):
+            run = run.sort_by("link_id")
+            nodes, u, v = number_ends(run.select(["u", "v"]))
+            yield from run.filter(_in_smallest_forest(u, v, len(nodes))).to_batches()
+
+    return links.mapInArrow(thin_runs, links.schema)
+
+
+def _in_smallest_forest(u: np.ndarray, v: np.ndarray, count: int) -> np.ndarray:
+    is_chosen, places = np.zeros(len(u), bool), np.flatnonzero(u != v)
+    u, v = u[places], v[places]
+    while len(places):
+        firsts = np.unique(np.column_stack([u, v]), return_index=True)[1] // 2
+        is_chosen[places[firsts]] = True
+        labels = smallest_labels(u[firsts], v[firsts], count)
+        apart = labels[u] != labels[v]
+        u, v, places = labels[u[apart]], labels[v[apart]], places[apart]
+    return is_chosen
+
+
 def _overlapping_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
     """Runs that share one row with the next, which joins the parents of a node that is cut."""
     held = None

@@ -80,6 +80,14 @@ def row_count(table: DataFrame) -> int:
     return known_sizes[table].rows if table in known_sizes else table.count()
 
 
+def renamed(table: DataFrame, **new_names: str) -> DataFrame:
+    """Rename some columns, all at once, without forgetting a size that is known."""
+    result = table.toDF(*(new_names.get(name, name) for name in table.columns))
+    if table in known_sizes:
+        known_sizes[result] = known_sizes[table]
+    return result
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcasting if it ``fits_broadcast``; any other is joined by a shuffle."""
     return F.broadcast(table) if fits_broadcast(table) else table

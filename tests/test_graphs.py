@@ -174,6 +174,28 @@ def test_a_deep_map_in_many_blocks_takes_few_jobs(spark):
     assert jobs_started(spark) - jobs_before < 100
 
 
+def test_a_sweep_over_a_deep_grid_reads_only_the_blocks_on_its_frontier(spark, monkeypatch):
+    names = [f"n{n}" for n in random.Random(0).sample(range(8 * 400), 8 * 400)]
+    grid = [(names[n], names[n + 8]) for n in range(len(names) - 8)]
+    grid += [(name, names[n // 8 * 8 + (n + 1) % 8]) for n, name in enumerate(names)]
+    relaxed_links, relaxed = [], distances._relaxed
+
+    def counting(blocks, known=None):
+        relaxed_links.append(len(blocks.select("block").toArrow()))
+        return relaxed(blocks, known)
+
+    monkeypatch.setattr(distances, "_relaxed", counting)
+    links = [(0, *sorted(ends), 1) for ends in grid] + [(0, names[0], names[0], 0)]
+    with temporary_settings(spark, {EDGES_PER_TASK.setting: 640}):
+        found = distances.distances_along_chains(
+            frame(spark, "map_id long, u string, v string, length long", links)
+        )
+        assert as_dict(found, "node", "distance") == hops_from(names[0], grid)
+    sweeps = relaxed_links[2:-1]
+    assert len(sweeps) < 400 / 8 and sum(sweeps) / len(sweeps) < len(links) / 2
+
+
+@pytest.mark.usefixtures("any_map_size")
 def test_the_spanning_forest_has_the_smallest_links(spark):
     chance = random.Random(0)
     links = [(chance.randrange(60), chance.randrange(60)) for _ in range(90)]
