@@ -7,11 +7,14 @@ the product of one vector's first and another's second is an unbiased estimate o
 an error that the factors bound. Only pairs whose upper confidence bound reaches the threshold are
 recomputed exactly, and the vectors of all other rows are never shuffled into a comparison.
 
-Codes meet where they agree in a band of bits. Bands widen with the number of vectors, and there are
-as many as keep the chance of a miss fixed. A crowded bucket is cut into tiles, none of which is
-skipped. Tiles return counts and a spanning forest, never pairs. Vectors within half the link angle
-of a crowded bucket's leader are all linked with each other, so such a clique is counted without
-comparing its members, and a huge group of close copies takes linear work.
+Codes meet where they agree in a band of sign bits. Bands widen with the number of vectors, and
+there are as many as keep the chance of a miss fixed. The two codes keep their length, and only they
+travel with a band. A crowded bucket is cut into tiles, which return counts and a spanning forest.
+
+The vectors near a crowded bucket's leader form a ball around their centroid, in rings by their
+angle to it. Two whose angles add up to no more than the link angle are surely linked. Such pairs
+are counted from the sizes of the rings and never meet, so a huge group of close copies takes linear
+work, and of a looser group only the outer rings are compared.
 """
 
 import math
@@ -27,13 +30,16 @@ from pyspark.sql import functions as F
 from millrace.llm import arrays
 from millrace.llm.classes import distinct_contents, name_components
 from millrace.operators.graphs.reach import smallest_labels, smallest_reachable
-from millrace.scratch import materialize
-from millrace.sizing import broadcast_if_small, shuffle_partitions
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize, measured
+from millrace.sizing import as_lookup, row_count, shuffle_partitions
 
 _BUCKET = ["dimensions", "band", "bucket"]
 _TILE = [*_BUCKET, "low", "high"]
 _TILE_SCHEMA = "dimensions int, band int, bucket long, low long, high long"
 _MIN_CODE_BITS = 128
+# The rings of a ball that span the link angle.
+_RINGS = 128
 
 
 class Codebook:
@@ -43,22 +49,31 @@ class Codebook:
         self.band_bits, self.bands, self._seed = band_bits, bands, seed
         self._rotations: dict[int, np.ndarray] = {}
 
+    @staticmethod
+    def code_bytes(dimensions: int) -> int:
+        """The length of a vector's two codes together."""
+        return 16 * math.ceil(max(_MIN_CODE_BITS, dimensions) / 64)
+
     def rotations(self, dimensions: int) -> np.ndarray:
-        """Two independent ``[code bit, dimension]`` matrices with orthonormal columns."""
+        """Independent ``[bit, dimension]`` matrices with orthonormal columns.
+
+        The first two give the codes, and there are more if the bands need more bits than those
+        have.
+        """
         if dimensions not in self._rotations:
-            least = max(_MIN_CODE_BITS, dimensions, self.bands * self.band_bits / 2)
-            shape = (2, 64 * math.ceil(least / 64), dimensions)
+            bits = 4 * self.code_bytes(dimensions)
+            shape = (max(2, math.ceil(self.bands * self.band_bits / bits)), bits, dimensions)
             basis, triangle = np.linalg.qr(np.random.default_rng(self._seed).normal(size=shape))
             uniform = basis * np.sign(np.diagonal(triangle, axis1=1, axis2=2))[:, None]
             self._rotations[dimensions] = uniform.astype(np.float32)
         return self._rotations[dimensions]
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's two codes as one row of bytes, and its two correction factors."""
+        """Each vector's signs, as bytes that start with its codes, and its correction factors."""
         scaled = _rescaled(vectors)
         units = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
         rotated = np.tensordot(units, self.rotations(vectors.shape[1]), axes=(1, 2))
-        factors = np.abs(rotated).sum(axis=2) / math.sqrt(rotated.shape[2])
+        factors = np.abs(rotated[:, :2]).sum(axis=2) / math.sqrt(rotated.shape[2])
         return np.packbits((rotated > 0).reshape(len(units), -1), axis=1), factors
 
     def decode(
@@ -66,7 +81,8 @@ class Codebook:
     ) -> np.ndarray:
         """The unbiased estimates of the unit vectors from their first or second code."""
         rotation = self.rotations(dimensions)[which]
-        bits = np.unpackbits(np.hsplit(codes, 2)[which], axis=1).astype(np.float32)
+        code = np.hsplit(codes[:, : self.code_bytes(dimensions)], 2)[which]
+        bits = np.unpackbits(code, axis=1).astype(np.float32)
         return (2 * bits - 1) @ rotation / (math.sqrt(len(rotation)) * factors[:, [which]])
 
     def standard_error(
@@ -78,9 +94,10 @@ class Codebook:
         return np.sqrt((1 - cosine**2) * (noise_a + noise_b) + dimensions * noise_a * noise_b)
 
     def buckets(self, codes: np.ndarray) -> np.ndarray:
-        """The value of every band of each row of codes."""
-        bits = np.unpackbits(codes, axis=1, count=self.bands * self.band_bits)
-        return bits.reshape(len(codes), self.bands, -1) @ (1 << np.arange(self.band_bits))
+        """The value of every band that lies within the given rows of signs."""
+        bands = min(self.bands, 8 * codes.shape[1] // self.band_bits)
+        bits = np.unpackbits(codes, axis=1, count=bands * self.band_bits)
+        return bits.reshape(len(codes), bands, -1) @ (1 << np.arange(self.band_bits))
 
 
 class Search(NamedTuple):
@@ -112,7 +129,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing; so are two vectors of different lengths. Repeated rows are linked with each other. A
     null id names no component, and is kept only if its component has no other. Further columns are
-    ignored. Vectors that all point much the same way crowd the buckets; centre those first.
+    ignored, and an empty table gives no rows. Vectors that all point much the same way crowd the
+    buckets; centre those first.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -124,21 +142,22 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     contents = distinct_contents(rows.where(F.col("digest").isNotNull()))
     codebook = search.codebook(contents.count())
     codes = _codes(contents, codebook)
-    cliques = _cliques(codes, contents, search)
-    screened = _screen(_tiles(codes, cliques, search.tile_rows), codebook, search)
-    recomputed = _recompute(screened, contents, search.threshold)
-    linked = materialize(recomputed.union(_links_within(cliques)))
+    balls = _balls(codes, contents, search)
+    screened = _screen(_tiles(codes, balls, search.tile_rows), codebook, search)
+    signed = contents.join(codes.select("node", "signs"), "node")
+    recomputed = _recompute(screened, signed, codebook, search.threshold)
+    linked = materialize(recomputed if balls is None else recomputed.union(_links_within(balls)))
 
     roots = smallest_reachable(linked.select(F.col("node").alias("u"), F.col("parent").alias("v")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
-    classes = materialize(
+    classes = measured(
         name_components(contents.drop("embedding"), roots)
         .join(counts, "node", "left")
         .select("digest", n_links.alias("n_links"), "component_id")
     )
     component = F.coalesce("component_id", "id")
-    return rows.join(broadcast_if_small(classes), "digest", "left").select(
+    return lookup_join(rows.drop("embedding"), classes, ["digest"], "left").select(
         F.col("id").alias("vec_id"),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -147,97 +166,150 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
 
 def _codes(contents: DataFrame, codebook: Codebook) -> DataFrame:
-    """The stored index: every node's ``code``, ``factors`` and ``buckets``."""
+    """The stored index: every node's ``signs``, ``code``, ``factors`` and ``buckets``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dimensions in pc.unique(batch["dimensions"]):
                 alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                codes, factors = codebook.encode(_matrix(alike["embedding"]))
-                buckets = codebook.buckets(codes)
-                columns = [_byte_rows(codes), _list_rows(factors), _list_rows(buckets)]
-                names = ["node", "dimensions", "code", "factors", "buckets"]
+                signs, factors = codebook.encode(_matrix(alike["embedding"]))
+                code = signs[:, : codebook.code_bytes(dimensions.as_py())]
+                buckets = codebook.buckets(signs)
+                columns = [*map(_byte_rows, (signs, code)), *map(_list_rows, (factors, buckets))]
+                names = ["node", "dimensions", "signs", "code", "factors", "buckets"]
                 yield pa.record_batch([alike["node"], alike["dimensions"], *columns], names)
 
     vectors = contents.select("node", F.size("embedding").alias("dimensions"), "embedding")
-    schema = "node long, dimensions int, code binary, factors array<float>, buckets array<long>"
+    schema = (
+        "node long, dimensions int, signs binary, code binary, factors array<float>, "
+        "buckets array<long>"
+    )
     return materialize(vectors.mapInArrow(encode, schema))
 
 
 def _entries(codes: DataFrame) -> DataFrame:
-    return codes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+    entries = codes.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    return entries.drop("buckets", "signs")
 
 
-def _cliques(codes: DataFrame, contents: DataFrame, search: Search) -> DataFrame:
-    """The nodes within half the link angle of a crowded bucket's leader, their ``clique``."""
-    leaders = materialize(
+def _balls(codes: DataFrame, contents: DataFrame, search: Search) -> DataFrame | None:
+    """The ``ball`` and ``ring`` of the nodes near a leader; ``None`` if no bucket is crowded."""
+    leaders = measured(
         _entries(codes)
         .groupBy(_BUCKET)
-        .agg(F.min("node").alias("clique"), F.count("*").alias("rows"))
+        .agg(F.min("node").alias("ball"), F.count("*").alias("rows"))
         .where(F.col("rows") > search.tile_rows)
     )
+    if not row_count(leaders):
+        return None
 
     def product(a: str, b: str) -> Column:
         terms = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    # A vector whose square would overflow or vanish joins no clique, and is compared in tiles.
-    squares = [product(name, name) for name in ("embedding", "centre")]
-    is_moderate = squares[0].between(1e-100, 1e100) & squares[1].between(1e-100, 1e100)
-    least_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-9
-    is_close = product("embedding", "centre") >= least_cosine * F.sqrt(squares[0] * squares[1])
-    return materialize(
-        _entries(codes)
-        .join(broadcast_if_small(leaders), _BUCKET)
-        .select("node", "clique")
-        .distinct()
-        .join(contents.select("node", "embedding").toDF("clique", "centre"), "clique")
-        .join(contents, "node")
-        .where(is_moderate & is_close)
-        .groupBy("node", "copies")
-        .agg(F.min("clique").alias("clique"))
+    def norm(name: str) -> Column:
+        return F.sqrt(product(name, name)).alias(f"{name}_norm")
+
+    # A vector whose square would overflow or vanish joins no ball, and is compared in tiles.
+    vectors = contents.select("node", "copies", "embedding", norm("embedding"))
+    vectors = vectors.where(F.col("embedding_norm").between(1e-50, 1e50))
+    cosine = F.try_divide(product("embedding", "centre"), F.expr("embedding_norm * centre_norm"))
+    first_centres = vectors.drop("copies").toDF("ball", "centre", "centre_norm")
+    first_centres = measured(first_centres.join(leaders, "ball", "left_semi"))
+    led = lookup_join(_entries(codes), leaders, _BUCKET).select("node", "ball").distinct()
+    members = materialize(
+        lookup_join(led.join(vectors, "node"), first_centres, ["ball"])
+        .where(cosine >= search.threshold)
+        .groupBy(vectors.columns)
+        .agg(F.min("ball").alias("ball"))
     )
+    centroids = measured(
+        members.select("ball", "embedding_norm", F.posexplode("embedding").alias("axis", "x"))
+        .groupBy("ball", "axis")
+        .agg(F.sum(F.expr("x / embedding_norm")).alias("x"))
+        .groupBy("ball")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
+        .select("*", norm("centre"))
+    )
+    # The margin covers any rounding of an angle.
+    angle = F.acos(F.least(F.coalesce(cosine, F.lit(0.0)), F.lit(1.0))) + 1e-6
+    ring = F.ceil(F.try_divide(angle * _RINGS, F.lit(math.acos(search.threshold)))).alias("ring")
+    ringed = lookup_join(members, centroids, ["ball"]).select("node", "copies", "ball", ring)
+    return measured(ringed.where(F.col("ring") < _RINGS))
+
+
+def _up_to_each_ring(amount: str) -> Column:
+    """Aggregate one row per ring into the running totals of an amount, indexed by ring."""
+    rings = F.collect_list(F.struct("ring", amount))
 
+    def total(last: Column) -> Column:
+        within = F.filter(rings, lambda one: one["ring"] <= last)[amount]
+        return F.aggregate(within, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
 
-def _links_within(cliques: DataFrame) -> DataFrame:
-    sizes = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("rows")))
-    sized = cliques.join(broadcast_if_small(sizes), "clique")
-    return sized.select("node", F.col("rows") - F.col("copies"), "clique")
+    return F.transform(F.sequence(F.lit(0), F.lit(_RINGS)), total).alias("up_to")
 
 
-def _tiles(codes: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+def _links_within(balls: DataFrame) -> DataFrame:
+    """Each node's sure links. If it has any, one of them is to its ball's innermost node."""
+    totals = measured(
+        balls.groupBy("ball", "ring")
+        .agg(F.sum("copies").alias("rows"), F.min("node").alias("node"))
+        .groupBy("ball")
+        .agg(_up_to_each_ring("rows"), F.min_by("node", "ring").alias("innermost"))
+    )
+    links = F.expr(f"up_to[{_RINGS} - ring] - if(2 * ring <= {_RINGS}, copies, 0)").alias("links")
+    counted = lookup_join(balls, totals, ["ball"]).select("node", links, "innermost")
+    return counted.where("links > 0")
+
+
+def _tiles(codes: DataFrame, balls: DataFrame | None, tile_rows: int) -> DataFrame:
     """Deal a bucket's codes into parts, and each code to the tiles of its part with other parts.
 
-    The bucket's largest clique fills the last parts, which needn't meet each other.
+    The bucket's largest ball fills the last parts, ring by ring. Its members skip the parts that
+    hold only sure links of theirs.
     """
-    entries = _entries(codes.join(broadcast_if_small(cliques), "node", "left"))
-    of_clique = F.when(F.isnotnull("clique"), F.col("count"))
-    major_rows = F.zeroifnull(F.max(of_clique))
-    crowded = materialize(
-        entries.groupBy(*_BUCKET, "clique")
+    columns = [*_TILE, "part", "node", "ball", "ring", "code", "factors"]
+    alone = {"ball": -1, "ring": _RINGS}
+    if balls is None:
+        single = alone | dict.fromkeys(["low", "high", "part"], 0)
+        constants = {name: F.lit(value).cast("long") for name, value in single.items()}
+        return _entries(codes).withColumns(constants).select(columns)
+
+    entries = _entries(codes.join(as_lookup(balls), "node", "left"))
+    of_ball, running = F.when(F.isnotnull("ball"), F.col("rows")), _up_to_each_ring("count")
+    crowded = measured(
+        entries.groupBy(*_BUCKET, "ball", "ring")
         .count()
+        .groupBy(*_BUCKET, "ball")
+        .agg(F.sum("count").alias("rows"), F.when(F.isnotnull("ball"), running).alias("up_to"))
         .groupBy(_BUCKET)
         .agg(
-            F.sum("count").alias("rows"),
-            F.max_by("clique", of_clique).alias("major"),
-            F.ceil(major_rows / tile_rows).alias("major_parts"),
-            F.ceil((F.sum("count") - major_rows) / tile_rows).alias("parts"),
+            F.sum("rows").alias("rows"),
+            F.zeroifnull(F.max(of_ball)).alias("major_rows"),
+            F.max_by(F.struct("ball", "up_to"), of_ball).alias("major"),
         )
         .where(F.col("rows") > tile_rows)
     )
-    is_major, draw = F.col("clique") == F.col("major"), F.xxhash64("node")
-    parts, major_parts = F.col("parts"), F.col("major_parts")
-    part = F.when(is_major, parts + F.pmod(draw, major_parts)).otherwise(F.pmod(draw, parts))
-    met_parts = F.when(is_major, parts).otherwise(parts + major_parts)
+
+    def parts_from(start: Column, stop: Column) -> Column:
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+    is_major, draw = F.col("ball") == F.col("major.ball"), F.xxhash64("node")
+    ring, up_to, major_rows = F.col("ring"), F.col("major.up_to"), F.col("major_rows")
+    minor_parts = F.ceil((F.col("rows") - major_rows) / tile_rows)
+    all_parts = minor_parts + F.ceil(major_rows / tile_rows)
+    place = up_to[ring - 1] + F.pmod(draw, up_to[ring] - up_to[ring - 1])
+    sure = up_to[_RINGS - ring]
+    first_unsure = F.when(sure < major_rows, minor_parts + F.floor(sure / tile_rows))
+    major_part = F.when(is_major, minor_parts + F.floor(place / tile_rows))
+    further = parts_from(F.when(is_major, first_unsure).otherwise(minor_parts), all_parts)
     return (
-        entries.join(broadcast_if_small(crowded), _BUCKET, "left")
-        .fillna({"parts": 1, "major_parts": 0})
-        .where(parts > 0)
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), met_parts - 1)))
+        lookup_join(entries, crowded, _BUCKET, "left")
+        .fillna(alone | {"rows": 1, "major_rows": 0})
+        .withColumn("part", major_part.otherwise(F.pmod(draw, minor_parts)))
+        .withColumn("other", F.explode(F.concat(parts_from(F.lit(0), minor_parts), further)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .withColumn("clique", F.coalesce("clique", -1 - F.col("node")))
-        .select(*_TILE, "part", "node", "clique", "code", "factors")
+        .select(columns)
     )
 
 
@@ -261,7 +333,7 @@ def _screen(tiles: DataFrame, codebook: Codebook, search: Search) -> DataFrame:
 def _likely_pairs(
     tile: pa.Table, codebook: Codebook, search: Search
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs whose upper bound reaches the threshold, unless a clique or earlier band has them."""
+    """Pairs whose upper bound reaches the threshold, unless a ball or an earlier band has them."""
     dimensions, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
     codes, factors = _byte_matrix(tile["code"]), _matrix(tile["factors"])
     part = tile["part"].to_numpy()
@@ -278,20 +350,32 @@ def _likely_pairs(
     down, across = np.nonzero(estimates >= least_estimate(*factors.min(axis=0)))
     first, second = left[down], right[across]
     is_likely = estimates[down, across] >= least_estimate(factors[first, 0], factors[second, 1])
-    is_open = is_likely & ((first < second) | (low != high))
-    for earlier in [tile["clique"].to_numpy(), *codebook.buckets(codes).T[:band]]:
-        first, second = first[is_open], second[is_open]
-        is_open = earlier[first] != earlier[second]
-    return first[is_open], second[is_open]
+    ball, ring = tile["ball"].to_numpy(), tile["ring"].to_numpy()
+    is_sure = (ball[first] == ball[second]) & (ring[first] + ring[second] <= _RINGS)
+    is_open = is_likely & ~is_sure & ((first < second) | (low != high))
+    return _first_met_here(first[is_open], second[is_open], codebook.buckets(codes)[:, :band])
+
+
+def _first_met_here(
+    first: np.ndarray, second: np.ndarray, earlier_buckets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    for buckets in earlier_buckets.T:
+        differ = buckets[first] != buckets[second]
+        first, second = first[differ], second[differ]
+    return first, second
 
 
-def _recompute(screened: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+def _recompute(
+    screened: DataFrame, contents: DataFrame, codebook: Codebook, threshold: float
+) -> DataFrame:
     """Per tile and ``node``, its exact ``links`` there and the smallest node that they reach."""
 
     def recompute_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         partners = np.unpackbits(_byte_matrix(tile["partners"]), axis=1, count=len(tile))
-        first, second = np.nonzero(partners)
+        # The screening knew only the bands that lie within the codes.
+        earlier = codebook.buckets(_byte_matrix(tile["signs"]))[:, : tile["band"][0].as_py()]
+        first, second = _first_met_here(*np.nonzero(partners), earlier)
         vectors, copies = _rescaled(_matrix(tile["embedding"])), tile["copies"].to_numpy()
         products = vectors @ vectors.T
         norms = np.sqrt(products.diagonal())
@@ -303,7 +387,7 @@ def _recompute(screened: DataFrame, contents: DataFrame, threshold: float) -> Da
         parents = tile["node"].take(smallest_labels(first, second, len(tile)))
         return pa.table({"node": tile["node"], "links": links, "parent": parents}).filter(links > 0)
 
-    with_vectors = screened.join(contents.select("node", "copies", "embedding"), "node")
+    with_vectors = screened.join(contents.select("node", "copies", "embedding", "signs"), "node")
     schema = "node long, links long, parent long"
     return _per_tile(with_vectors).applyInArrow(recompute_tile, schema)
 

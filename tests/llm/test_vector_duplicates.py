@@ -59,7 +59,9 @@ def test_every_link_is_found_and_counted_once(spark):
     assert rows_of(near_duplicate_vectors(rows, Search(tile_rows=100))) == all_pairs_result(vectors)
 
 
-def test_a_large_group_of_close_copies_takes_linear_work(spark, monkeypatch):
+@pytest.fixture
+def recomputed(monkeypatch) -> list[int]:
+    """The number of pairs that are passed on to be recomputed."""
     recomputed, recompute = [], vector_duplicates._recompute
 
     def counting(screened, *others):
@@ -68,6 +70,31 @@ def test_a_large_group_of_close_copies_takes_linear_work(spark, monkeypatch):
         return recompute(screened, *others)
 
     monkeypatch.setattr(vector_duplicates, "_recompute", counting)
+    return recomputed
+
+
+def test_a_looser_group_compares_only_its_outer_rings(spark, recomputed):
+    random = np.random.default_rng(4)
+    lone = unit(random.normal(size=(300, 64)))
+    even = at_cosine(np.tile(lone[0], (1500, 1)), 0.99, random)
+    noisy = lone[1] + random.normal(0, math.sqrt(0.02 / 64), (1500, 64))
+    vectors = random.permutation(np.vstack([lone, even, noisy]))
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert rows_of(near_duplicate_vectors(rows, Search(tile_rows=300))) == all_pairs_result(vectors)
+    assert sum(recomputed) < 0.05 * math.comb(1500, 2)
+
+
+def test_bands_beyond_the_codes_count_no_link_twice(spark):
+    random, search = np.random.default_rng(5), Search(miss_chance=1e-30, tile_rows=16)
+    lone = unit(random.normal(size=(100, 16)))
+    vectors = np.vstack([lone, at_cosine(lone, 0.951, random)])
+    codebook = search.codebook(len(vectors))
+    assert codebook.bands * codebook.band_bits > 8 * codebook.code_bytes(16) == 256
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert rows_of(near_duplicate_vectors(rows, search)) == all_pairs_result(vectors)
+
+
+def test_a_large_group_of_close_copies_takes_linear_work(spark, recomputed):
     random = np.random.default_rng(3)
     lone = unit(random.normal(size=(500, 64)))
     close = at_cosine(np.tile(lone[0], (1500, 1)), 0.999, random)
