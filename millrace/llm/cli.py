@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.cli import command_parser, run_command
-from millrace.llm import mixing, packing, queries, text_duplicates, token_counts
+from millrace.llm import (
+    licences,
+    mixing,
+    packing,
+    queries,
+    repeated_passages,
+    text_duplicates,
+    token_counts,
+)
 from millrace.llm.tokens import Encoder
 from millrace.sizing import spread
 from millrace.sources.tables import write_and_read
@@ -21,6 +29,9 @@ REPORTS = {
     "licences": queries.document_licences,
     "text-duplicates": queries.text_duplicate_groups,
     "vector-duplicates": queries.vector_duplicate_groups,
+    "spelling-variants": queries.spelling_groups,
+    "repeated-passages": queries.passage_removals,
+    "hard-negatives": queries.hard_negative_triplets,
 }
 
 
@@ -47,6 +58,33 @@ def deduplicate(
     return write_and_read(kept, output).agg(F.count("*").alias("documents"))
 
 
+def cut_repeats(
+    spark: SparkSession,
+    *,
+    documents: str,
+    output: str,
+    window_words: int = repeated_passages.WINDOW_WORDS,
+) -> DataFrame:
+    """Write the documents without the passages that an earlier one has too."""
+    rows = spread(spark.read.parquet(documents))
+    cut = repeated_passages.with_repeats_removed(rows, window_words)
+    written = write_and_read(cut.withColumn("text", F.col("kept_text")).drop("kept_text"), output)
+    return written.agg(F.sum("n_words").alias("words"), F.sum("n_removed").alias("removed"))
+
+
+def train_licences(spark: SparkSession, *, documents: str, model: str) -> None:
+    """Fit the licence classifier against a corpus, and save it in a folder."""
+    licences.train_licence_model(spark.read.parquet(documents)).save(spark, model)
+
+
+def scan_licences(spark: SparkSession, *, documents: str, model: str, output: str) -> DataFrame:
+    """Write each document's licence families and findings, as a saved classifier sees them."""
+    rows = spread(spark.read.parquet(documents))
+    scanned = licences.with_licences(rows, licences.LicenceModel.load(spark, model))
+    written = write_and_read(scanned.select("doc_id", "families", "findings"), output)
+    return written.groupBy("families").agg(F.count("*").alias("documents"))
+
+
 def mix(
     spark: SparkSession,
     *,
@@ -87,13 +125,21 @@ def count_tokens(
     spark: SparkSession, *, files: str, output: str, separator_id: int, id_bytes: int = 2
 ) -> DataFrame:
     """Write where each document of flat little-endian token files starts, and its length."""
-    listed = token_counts.list_token_files(spark, files)
-    counts = token_counts.count_document_tokens(listed, separator_id, f"<u{id_bytes}")
+    counts = token_counts.count_document_tokens(spark, files, separator_id, f"<u{id_bytes}")
     index = write_and_read(counts, output)
     return index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
 
 
-COMMANDS = (report, deduplicate, mix, pack, count_tokens)
+COMMANDS = (
+    report,
+    deduplicate,
+    cut_repeats,
+    train_licences,
+    scan_licences,
+    mix,
+    pack,
+    count_tokens,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

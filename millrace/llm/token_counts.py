@@ -1,100 +1,144 @@
 """Counting the tokens of each document in flat token files that have no index.
 
-Such a file is nothing but ids of one width, with a separator id after each document. The files are
-cut into blocks that tasks search independently. A prefix scan over one summary per block then
-numbers the documents and finds where those began that reach into a block from earlier ones.
+Such a file is nothing but ids of one width, with a separator id after each document. Spark's own
+reader cuts the files into blocks, so they may lie in any store that it reaches. It cuts at a byte
+that the separator lacks, which can be in the middle of another id, so a task searches its blocks at
+every alignment. A prefix scan over one summary per block then tells which alignment is the true
+one, numbers the documents, and finds where those began that reach into a block from earlier ones.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from millrace.llm import arrays
+from millrace.llm.tokens import Encoder
+from millrace.scratch import materialize, measured
+from millrace.sizing import as_lookup
+from millrace.sources import chunks
+
+_BLOCK_BYTES = 8 << 20
+# The reader drops these bytes from the start of a file, taking them for a byte order mark.
+_DROPPED_START = b"\xef\xbb\xbf"
+_SEARCHED = (
+    "file long, split long, chunk_no long, bytes long, "
+    "counts array<int>, lasts array<int>, matches array<array<int>>"
+)
+
+
+def write_token_files(
+    documents: DataFrame, encoder: Encoder, folder: str, separator_id: int
+) -> None:
+    """Write each partition's texts, in their order, as one flat file of ids in a new folder.
+
+    A null or empty text is an empty document. No text may encode to the separator.
+    """
+    separator = np.array(separator_id, encoder.id_type).tobytes()
 
-from millrace.scratch import materialize
-from millrace.sizing import shuffle_partitions
-
+    def tokenize(texts: pa.Array) -> dict:
+        return {"ids": arrays.as_binaries(*encoder.encode(texts, separator_id))}
 
-def list_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The URI, as ``path``, and the ``length`` in bytes of each file in a folder or pattern."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("_metadata.file_path").alias("path"), "length")
+    tokenized = arrays.with_text_columns(documents.select("text"), tokenize, "ids binary")
+    # The text writer copies bytes as they are, and ends each row with the given ones.
+    row = F.substring("ids", 1, F.octet_length("ids") - len(separator)).cast("string")
+    writer = tokenized.select(row).write.option("encoding", "ISO-8859-1")
+    writer.text(folder, lineSep=separator.decode("ISO-8859-1"))
 
 
 def count_document_tokens(
-    files: DataFrame, separator_id: int, id_type: str = "<u2", block_tokens: int = 1 << 22
+    spark: SparkSession, path: str, separator_id: int, id_type: str = "<u2"
 ) -> DataFrame:
-    """One row per document in ``files (path, length)``, which PyArrow must be able to open.
+    """One row per document of the uncompressed files in a folder or pattern.
 
-    ``document_no`` counts from 0 in each file. The document's ``n_tokens`` ids, not counting its
-    separator, lie from token ``start`` on. Adjacent separators enclose an empty document. Ids after
-    a file's last separator are a document that isn't ``terminated``.
+    ``document_no`` counts from 0 in each file ``path``. The document's ``n_tokens`` ids, not
+    counting its separator, lie from token ``start`` on. Adjacent separators enclose an empty
+    document, a long one spans blocks, and equal ones count each. Ids after a file's last separator
+    are a document that isn't ``terminated``.
 
-    A file that is listed twice is read once. Empty files, and rows with a null path or length, hold
-    no documents. Other columns are ignored. A file that ends within an id is an error.
+    Empty files and folders hold no documents. A file that ends within an id is an error.
     """
     width = np.dtype(id_type).itemsize
-    length = F.when(F.col("length") % width == 0, F.expr(f"length div {width}")).otherwise(
-        F.raise_error(F.concat("path", F.lit(" ends in the middle of a token id.")))
-    )
-    block_starts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
-    blocks = (
-        files.where(F.col("path").isNotNull() & (F.col("length") > 0))
-        .select("path", length.alias("file_tokens"))
-        .distinct()
-        .withColumn("block", F.explode(block_starts))
-        .repartition(shuffle_partitions(files.sparkSession), "path", "block")
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, row in enumerate(batch.to_pylist()):
-                count = min(block_tokens, row["file_tokens"] - row["block"])
-                ids = _read_ids(row["path"], row["block"], count, np.dtype(id_type))
-                ends = np.flatnonzero(ids == separator_id) + row["block"]
-                if row["block"] + count == row["file_tokens"] and ids[-1] != separator_id:
-                    ends = np.append(ends, row["file_tokens"])
-                found = pa.array([ends], pa.list_(pa.int64()))
-                yield batch.slice(place, 1).append_column("ends", found)
-
-    schema = "path string, file_tokens long, block long, ends array<long>"
-    searched = materialize(
-        blocks.mapInArrow(search, schema).withColumns(
-            {"n_ends": F.size("ends"), "last_end": F.try_element_at("ends", F.lit(-1))}
-        )
-    )
-    start = F.coalesce(F.col("previous_end"), F.col("end_before"), F.lit(-1)) + 1
-    previous_ends = F.slice(F.array_prepend("ends", F.lit(None).cast("long")), 1, F.col("n_ends"))
-    bounds = F.arrays_zip(previous_ends.alias("previous_end"), F.col("ends").alias("end"))
-    return (
-        searched.join(_prefix_scan(searched), ["path", "block"])
-        .select("*", F.posexplode(bounds).alias("place", "bounds"))
-        .select("*", "bounds.*")
+    searched = materialize(_search_blocks(spark, path, np.array(separator_id, id_type)))
+    files = chunks.list_files(spark, path)
+    states = measured(_prefix_scan(searched.drop("matches").join(files, "file"), width))
+
+    ends = F.expr(f"transform(matches[alignment], at -> (offset + at) div {width})")
+    start = F.coalesce(F.get("ends", F.col("place") - 1), "end_before") + 1
+    terminated = (
+        searched.join(as_lookup(states), list(chunks.CHUNK))
+        .withColumn("ends", ends)
+        .select("*", F.posexplode("ends").alias("place", "end"))
         .select(
             "path",
-            (F.col("documents_before") + F.col("place")).alias("document_no"),
+            F.expr("documents_before + place").alias("document_no"),
             start.alias("start"),
             (F.col("end") - start).alias("n_tokens"),
-            (F.col("end") < F.col("file_tokens")).alias("terminated"),
+            F.lit(True).alias("terminated"),
         )
     )
+    left_over = states.where("is_last AND tail_start < file_tokens").selectExpr(
+        "path", "documents_so_far", "tail_start", "file_tokens - tail_start", "false"
+    )
+    return terminated.union(left_over)
+
+
+def _search_blocks(spark: SparkSession, path: str, separator: np.ndarray) -> DataFrame:
+    """Per block and alignment: the byte places of the ``matches``, their count and the last one."""
+    width, schema = separator.itemsize, StructType.fromDDL(_SEARCHED)
+    arrow_schema = to_arrow_schema(schema)
+    cut = next(chr(byte) for byte in range(ord("\n"), 128) if byte not in separator.tobytes())
+
+    def summarize(data: bytes, lead: bytes) -> dict:
+        padded, matches = lead + data, []
+        for alignment in range(width):
+            skipped = min((alignment + len(lead)) % width, len(padded))
+            ids = np.frombuffer(padded, separator.dtype, (len(padded) - skipped) // width, skipped)
+            places = np.flatnonzero(ids == separator) * width + skipped - len(lead)
+            matches.append(places.tolist())
+        lasts = [found[-1] if found else None for found in matches]
+        counts = list(map(len, matches))
+        return {"bytes": len(data), "counts": counts, "lasts": lasts, "matches": matches}
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, split), parts in chunks.ranges_of(batches, cut):
+            for number, data in enumerate(chunks.gathered(parts, _BLOCK_BYTES)):
+                found = summarize(data, _DROPPED_START if split == number == 0 else b"")
+                row = dict(zip(chunks.CHUNK, (file, split, number)), **found)
+                yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
-def _read_ids(path: str, first: int, count: int, id_type: np.dtype) -> np.ndarray:
-    system, name = FileSystem.from_uri(path)
-    with system.open_input_file(name) as file:
-        content = file.read_at(count * id_type.itemsize, first * id_type.itemsize)
-    return np.frombuffer(content, id_type, count)
+    return chunks.between_separators(spark, path, cut).mapInArrow(search, schema)
 
 
-def _prefix_scan(searched: DataFrame) -> DataFrame:
+def _prefix_scan(summaries: DataFrame, width: int) -> DataFrame:
     """What precedes each block in its file. Even a terabyte file has only 120,000 summaries."""
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return searched.select(
-        "path",
-        "block",
-        F.zeroifnull(F.sum("n_ends").over(earlier)).alias("documents_before"),
-        F.max("last_end").over(earlier).alias("end_before"),
+    in_order = Window.partitionBy("file").orderBy(*chunks.CHUNK[1:])
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Besides a dropped start, only a cutting byte at the very end of a file goes unread.
+    unread = F.col("size") - F.sum("bytes").over(Window.partitionBy("file"))
+    dropped = F.when(unread > 1, len(_DROPPED_START)).otherwise(0)
+    file_tokens = F.when(F.col("size") % width == 0, F.expr(f"size div {width}")).otherwise(
+        F.raise_error(F.concat("path", F.lit(" ends in the middle of a token id.")))
+    )
+    count = F.expr("counts[alignment]")
+    last_end = F.expr(f"(offset + lasts[alignment]) div {width}")
+    return (
+        summaries.withColumn("offset", dropped + F.zeroifnull(F.sum("bytes").over(earlier)))
+        .withColumn("alignment", F.pmod(-F.col("offset"), F.lit(width)))
+        .select(
+            *chunks.CHUNK,
+            "path",
+            "offset",
+            "alignment",
+            file_tokens.alias("file_tokens"),
+            F.zeroifnull(F.sum(count).over(earlier)).alias("documents_before"),
+            F.coalesce(F.max(last_end).over(earlier), F.lit(-1)).alias("end_before"),
+            F.sum(count).over(in_order).alias("documents_so_far"),
+            F.zeroifnull(F.max(last_end).over(in_order) + 1).alias("tail_start"),
+            F.lead("file").over(in_order).isNull().alias("is_last"),
+        )
     )

@@ -40,6 +40,12 @@ def test_near_copies_are_dropped(run, documents):
     assert sorted(row["doc_id"] for row in kept) == [0, 1, 2, 3, 4]
 
 
+def test_repeated_passages_are_cut(run, documents):
+    cut = run("cut-repeats", documents=documents, window_words=30)
+    texts = {row["doc_id"]: row["text"] for row in cut}
+    assert (texts[0], texts[5]) == (prose(0, 40), prose(0, 40).split()[-1] + "!")
+
+
 def test_the_named_sources_share_the_mix(run, documents):
     mixed = run("mix", "--weight=a=1", "--weight=b=2", documents=documents)
     assert Counter(row["source"] for row in mixed) == {"a": 2, "b": 4}

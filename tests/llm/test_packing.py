@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import queries
+from millrace.llm.arrays import scramble
 from millrace.llm.packing import assemble_sequences, hilbert_keys, pack_documents
-from millrace.llm.token_counts import count_document_tokens, list_token_files
+from millrace.llm.token_counts import count_document_tokens, write_token_files
 from millrace.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from millrace.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents_of, prose
-from tests.support import frame, in_order, large_scale_settings, rows_of
+from tests.support import frame, in_order, large_scale_settings, only_spark_reads, rows_of
 
 PIECES = [*"ab Z1 .,!'\n\r\té漢😀\u00a0\u2003\u3000\x85\x1c", "  ", "'s"]
 
@@ -123,9 +124,22 @@ def test_the_checksums_of_the_sample(spark, data_root):
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
 
 
+def test_documents_follow_a_plain_sort_of_their_curve_keys(spark):
+    texts = [prose(n, 5 + n, list(SYLLABLES)[n % 3]) for n in range(60)] + [prose(0, 5)]
+    projection, points = np.random.default_rng(0).normal(size=(1024, 4)), []
+    for ids in plain_ids(texts):
+        counts = np.bincount((scramble(np.array(ids)) % 1024).astype(int), minlength=1024)
+        points.append(np.sqrt(counts / len(ids)) @ projection)
+    keys = hilbert_keys(32767 / (1 + np.exp(-np.array(points))), 15)
+    starts = pack_documents(documents_of(spark, texts), Encoder(spark), 64).where("start = 0")
+    order = [row[2] for row in rows_of(starts, "sequence_id", "offset", "doc_id")]
+    assert order == sorted(range(len(texts)), key=keys.__getitem__)
+
+
 @pytest.mark.parametrize(("id_type", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 1000)])
 def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_tokens):
     # The bytes of two neighbouring ids 256 and 1 spell the separator 257, but not on a boundary.
+    # The other two ids hold the byte at which blocks are cut, first or last.
     lengths = {"a b": [0, 3, 0, 0, 40, 6, 1], "cut": [5, 20], "one": [30], "empty": []}
     expected = []
     for name, own in lengths.items():
@@ -133,18 +147,34 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_to
         for number, length in enumerate(own):
             terminated = name == "a b" or number < len(own) - 1
             expected.append((name.replace(" ", "%20"), number, len(ids), length, terminated))
-            ids += ([256, 1] * length)[:length] + [257] * terminated
+            ids += ([256, 1, 0x0A00, 0x0A] * length)[:length] + [257] * terminated
         np.array(ids, id_type).tofile(tmp_path / name)
-    files = list_token_files(spark, str(tmp_path))
-    odd = frame(spark, "path string, length long", [(None, 4), ("nowhere", None)])
-    listed = files.union(files).union(odd).withColumn("block", F.lit("clash"))
-    counts = count_document_tokens(listed, 257, id_type, block_tokens)
+    blocks = {"spark.sql.files.maxPartitionBytes": 2 * block_tokens + 1}
+    with temporary_settings(spark, blocks | {"spark.sql.files.maxPartitionNum": 8}):
+        counts = count_document_tokens(spark, str(tmp_path), 257, id_type)
     named = counts.withColumn("path", F.substring_index("path", "/", -1))
     assert rows_of(named) == sorted(expected)
 
 
 def test_no_files_hold_no_documents_and_a_cut_id_is_an_error(spark, tmp_path):
-    assert count_document_tokens(list_token_files(spark, str(tmp_path)), 0).collect() == []
+    assert count_document_tokens(spark, str(tmp_path), 0).collect() == []
     (tmp_path / "cut").write_bytes(b"abc")
     with pytest.raises(SparkRuntimeException, match="middle of a token"):
-        count_document_tokens(list_token_files(spark, str(tmp_path)), 0)
+        count_document_tokens(spark, str(tmp_path), 0)
+
+
+def test_a_file_may_start_like_a_byte_order_mark(spark, tmp_path):
+    np.array([0xBBEF, 0xBF, 7, 0xBF, 0x0A00], "<u2").tofile(tmp_path / "ids")
+    counts = count_document_tokens(spark, str(tmp_path), 0xBF).drop("path")
+    assert rows_of(counts) == [(0, 0, 1, True), (1, 2, 1, True), (2, 4, 1, False)]
+
+
+def test_texts_are_written_and_counted_in_a_store_that_only_spark_reads(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(0, 5000), prose(0, 5000)]
+    folder = f"{only_spark_reads(spark, tmp_path)}/tokens"
+    write_token_files(documents_of(spark, texts), Encoder(spark), folder, 50256)
+    expected = [own[:-1] for own in plain_ids(texts)]
+    [file] = (tmp_path / "tokens").glob("part-*")
+    assert np.fromfile(file, "<u2").tolist() == [n for own in expected for n in (*own, 50256)]
+    counts = rows_of(count_document_tokens(spark, folder, 50256), "document_no", "n_tokens")
+    assert counts == list(enumerate(map(len, expected)))
