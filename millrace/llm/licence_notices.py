@@ -1,11 +1,97 @@
 """The wording that the licence classifier learns from and checks its predictions against."""
 
-# Customary notices, and opening sentences of the public licence texts, by licence family.
+# What the licences of each family are called.
+NAMES = {
+    "apache": ("Apache License, Version 2.0", "Apache-2.0"),
+    "mit": ("MIT License", "MIT", "Expat License"),
+    "bsd": ("BSD License", "BSD-3-Clause", "2-Clause BSD License", "New BSD License"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL-2.0-only", "GPLv2", "GPLv3"),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "LGPL-3.0-only",
+        "LGPLv3",
+    ),
+    "agpl": ("GNU Affero General Public License", "AGPL-3.0-only", "AGPLv3"),
+    "mpl": ("Mozilla Public License", "MPL-1.1"),
+    "cc-by": ("CC BY 2.0", "Creative Commons Attribution License"),
+    "cc-by-sa": (
+        "CC BY-SA 2.0",
+        "Creative Commons Attribution-ShareAlike License",
+        "Creative Commons Attribution-Share Alike License",
+    ),
+    "cc-by-nc": (
+        "CC BY-NC 2.0",
+        "Creative Commons Attribution-NonCommercial License",
+        "Creative Commons Attribution Non-Commercial License",
+    ),
+    "cc-by-nd": (
+        "CC BY-ND 2.0",
+        "Creative Commons Attribution-NoDerivatives License",
+        "Creative Commons Attribution-NoDerivs License",
+    ),
+    "public-domain": ("public domain", "CC0", "Unlicense"),
+}
+
+# Licences that belong to none of these families.
+UNLISTED_NAMES = (
+    "Artistic License 2.0",
+    "Boost Software License, Version 1.0",
+    "Common Development and Distribution License",
+    "Eclipse Public License, Version 2.0",
+    "European Union Public Licence",
+    "GNU Free Documentation License",
+    "ISC",
+    "SIL Open Font License",
+    "zlib License",
+)
+
+# Customary ways to put a work under any named licence.
+GRANTS = (
+    "Licensed under the {}",
+    "Released under the {}",
+    "Distributed under the {}",
+    "Published under the {}",
+    "Available under the {}",
+    "Provided under the {}",
+    "Under the terms of the {}",
+    "Is covered by the {}",
+    "Is governed by the {}",
+    "Is subject to the {}",
+    "SPDX-License-Identifier: {}",
+    "Subject to the terms of the {}",
+)
+
+# Ways to name a licence without granting it.
+MENTIONS = (
+    "This file is not licensed under the {}",
+    "It is no longer available under the {}",
+    "The licence is compatible with the {}",
+    "We read an essay about the {}",
+)
+
+# Words after which the next few only deny a licence, or speak of some other work's.
+DISCLAIMERS = (
+    "(?:not|never|no longer|isn t|aren t)(?: been| be| yet)? (?:all rights|available|covered"
+    "|dedicated|distributed|in|licensed|placed|provided|published|released|subject|under)",
+    "(?:in)?compatible with",
+    "instead of",
+    "with a work",
+)
+
+# Notices that also stand in the texts of other licences, and so give way to one nearby.
+WEAK_NOTICES = (
+    "All rights reserved",
+    "You may not use this file except in compliance with the License",
+)
+
+# Customary notices, titles and opening sentences of the public licence texts, by licence family.
 NOTICES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0",
         "Released under the Apache 2.0 license",
         "SPDX-License-Identifier: Apache-2.0",
+        "Apache License, Version 2.0, January 2004",
         "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
         "agreements",
         "You may not use this file except in compliance with the License",
@@ -32,6 +118,7 @@ NOTICES = {
         "Released under the GNU General Public License, version 2",
         "Distributed under the GNU GPL",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GNU General Public License, Version 3, 29 June 2007",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License",
     ),
@@ -39,6 +126,7 @@ NOTICES = {
         "Licensed under the GNU Lesser General Public License, version 3",
         "Distributed under the GNU LGPL",
         "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "GNU Lesser General Public License, Version 3, 29 June 2007",
         "This library is free software; you can redistribute it and/or modify it under the terms "
         "of the GNU Lesser General Public License",
     ),
@@ -80,6 +168,10 @@ NOTICES = {
     "public-domain": (
         "Dedicated to the public domain under CC0 1.0 Universal",
         "This work is in the public domain",
+        "It is in the public domain",
+        "Placed in the public domain",
+        "Released into the public domain",
+        "CC0 1.0 Universal",
         "SPDX-License-Identifier: CC0-1.0",
         "This is free and unencumbered software released into the public domain",
     ),

@@ -1,81 +1,101 @@
 """Finding licence notices with a paragraph classifier.
 
 A sparse multinomial logistic regression over words and word pairs names a paragraph's licence
-family, or calls it unknown. It learns from the notices, worn and set amid corpus text, against
-paragraphs of the corpus itself. Examples that it hasn't seen calibrate its probabilities and the
-weight of the unknown class. A prediction is confirmed if the paragraph holds most of some notice
-of that family. Spark ML fits the model, and column expressions apply it without a shuffle.
+family, or calls it unknown. It learns from notices, worn and set amid corpus text, against unlisted
+licences, mere mentions and paragraphs of the corpus itself. Wordings that it has never seen
+calibrate its probabilities and the weight of the unknown class.
+
+A prediction is confirmed if the paragraph holds most of some template of that family. Versions and
+small words are ignored there, and every name of the family is read as one mark. If a template has
+that mark, the words around it decide: shared boilerplate confirms nothing without them.
+
+Spark ML fits the model, and column expressions apply it without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import chain, product
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain, pairwise, product
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.values import constant, hashed_fraction
-from millrace.llm.licence_notices import LOOKALIKES, NOTICES
+from millrace.llm import licence_notices as wording
 from millrace.operators.columns import compute_once
 from millrace.scratch import materialize
+from millrace.sources.folders import Folder
 
 UNKNOWN = "unknown"
 # A paragraph ends at an empty line, or with a line that ends a sentence. Wrapped lines stay joined.
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 
-_VARIANTS = 24
+_NAME_MARK = "§"
+_FILLERS = r"\b(?:a|an|the|of|gnu|license|version|v|v?\d+)\b "
+_DISCLAIMED = rf"\b(?:{'|'.join(wording.DISCLAIMERS)})\b(?: \S+){{0,10}}"
+_MODEL_FILE = "licence-model.json"
+_NOTICE_VARIANTS = 12
+_GRANT_VARIANTS = 2
+_CONTEXTS = 192
 _DROPPED_WORDS = 0.08
-_CONTEXT_CHARS = 200
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
+_UNKNOWN_SHIFTS = (-4.0, -3.0, -2.0, -1.0, 0.0, 1.0, 2.0)
+_SEED = "struct<label: int, notice: string, variants: int, aside: boolean>"
+_TEMPLATE = "struct<pairs: array<string>, deciding: array<string>, is_weak: boolean>"
 
 
 class LicenceModel(NamedTuple):
     """Calibrated ``intercepts`` and n-gram ``weights`` per class; the first class is unknown.
 
-    ``templates`` holds the word pairs of each family's notices.
+    ``templates`` holds the word pairs of each family's notices. Its two patterns in ``names`` fit
+    the longer names of other families that contain one of its own, and then its own.
     """
 
     classes: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, list[dict]]
+    names: dict[str, list[str]]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Folder(spark, folder).publish_json(_MODEL_FILE, self._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LicenceModel":
+        return cls(**Folder(spark, folder).read_json(_MODEL_FILE))
 
 
 def train_licence_model(
     documents: DataFrame,
-    notices: Mapping[str, Sequence[str]] = NOTICES,
-    lookalikes: Sequence[str] = LOOKALIKES,
+    notices: Mapping[str, Sequence[str]] = wording.NOTICES,
+    names: Mapping[str, Sequence[str]] = wording.NAMES,
+    lookalikes: Sequence[str] = wording.LOOKALIKES,
     corpus_paragraphs: int = 2000,
+    context_chars: int = 200,
 ) -> LicenceModel:
-    """Fit the classifier, with at most ``corpus_paragraphs`` as examples of the unknown class."""
-    classes = [UNKNOWN, *notices]
-    wording = [
-        {"label": label, "notice": notice}
-        for label, texts in enumerate([lookalikes, *notices.values()])
-        for notice in texts
-    ]
-    seeds = documents.sparkSession.range(1, numPartitions=1).select(
-        F.inline(constant(wording, "array<struct<label: int, notice: string>>"))
-    )
-    templates, vocabulary = {name: [] for name in classes}, set()
-    worded = seeds.withColumn("words", _words(F.col("notice")))
-    for label, words, pairs in worded.select("label", "words", _pairs(F.col("words"))).collect():
-        templates[classes[label]].append(pairs)
-        vocabulary.update(words, pairs)
-    del templates[UNKNOWN]
-
-    examples = materialize(_examples(seeds, _ordinary(documents, templates, corpus_paragraphs)))
-    grams = sorted(vocabulary)
+    """Fit the classifier, with at most ``corpus_paragraphs`` as examples of the unknown class.
+
+    Half of the notices are followed by ``context_chars`` characters of one such paragraph.
+    """
+    spark, classes = documents.sparkSession, [UNKNOWN, *notices]
+    patterns = {family: _name_patterns(family, names) for family in notices}
+    templates = _templates(spark, notices, patterns)
+    seeds = _as_rows(spark, list(_seeds(notices, names, lookalikes)), _SEED)
+    worded = seeds.select(_let(_words(F.col("notice")), _grams))
+    grams = sorted({gram for (own,) in worded.collect() for gram in own})
+
+    ordinary = _ordinary(documents, notices, corpus_paragraphs)
+    examples = materialize(_examples(seeds, ordinary, context_chars))
     vectors = CountVectorizerModel.from_vocabulary(grams, "grams", "features", binary=True)
     fitted = LogisticRegression(
         family="multinomial", regParam=2e-4, elasticNetParam=0.8, standardization=False, maxIter=50
     ).fit(vectors.transform(examples.where(~F.col("aside")).coalesce(1)))
     columns = fitted.coefficientMatrix.toArray().T.tolist()
     weights = {gram: column for gram, column in zip(grams, columns) if any(column)}
-    model = LicenceModel(classes, fitted.interceptVector.toArray().tolist(), weights, templates)
+    intercepts = fitted.interceptVector.toArray().tolist()
+    model = LicenceModel(classes, intercepts, weights, templates, patterns)
     return _calibrate(model, examples.where("aside"))
 
 
@@ -84,48 +104,69 @@ def with_licences(
     model: LicenceModel,
     min_probability: float = 0.5,
     min_similarity: float = 0.6,
+    nearby_paragraphs: int = 8,
 ) -> DataFrame:
     """Classify every paragraph of each row's whole ``text``.
 
-    Adds two columns, replacing any so named. ``findings`` lists the paragraphs that aren't unknown:
-    their ``paragraph_no`` from 0, ``family`` and its ``probability``, the greatest share of one of
-    the family's notices that they hold as ``similarity``, and whether that has ``confirmed`` it.
-    ``families`` are the different confirmed families, sorted.
+    Adds two columns, replacing any so named. ``findings`` has, for each paragraph that isn't
+    unknown, its likeliest ``family`` and any other that beats unknown and is ``confirmed``. With it
+    come the ``paragraph_no`` from 0, the ``probability`` against unknown, and as ``similarity`` the
+    greatest share of one of the family's templates that the paragraph holds.
+
+    ``families`` are the different confirmed families, sorted. A notice that ``is_weak``, such as
+    "All rights reserved", is left out if a proper one lies within ``nearby_paragraphs``.
 
-    Both are empty for a null or empty text. Repeated rows get the same result each. A paragraph
-    has one family: a tie goes to unknown, and else to the family that is listed first.
+    Both are empty for a null or empty text, and repeated rows get the same result each. A tie goes
+    to unknown, and else to the family that is listed first. An empty table gives an empty one.
     """
     families = constant(model.classes, "array<string>")
-    templates = constant(model.templates, "map<string, array<array<string>>>")
+    templates = constant(model.templates, f"map<string, array<{_TEMPLATE}>>")
 
     def classified(paragraph: Column, number: Column) -> Column:
         def from_words(words: Column) -> Column:
-            return _let(_logits(model, words), lambda logits: finding(logits, words, number))
+            return _let(_logits(model, words), lambda logits: findings_of(logits, words, number))
 
         return _let(_words(paragraph), from_words)
 
-    def finding(logits: Column, words: Column, number: Column) -> Column:
-        top = F.array_max(logits)
-        family = families[F.array_position(logits, top) - 1]
-        probability = 1 / _sum_of_exponentials(logits, top)
-        similarity = _greatest_share(templates[family], words)
-        found = F.struct(
-            (similarity >= min_similarity).alias("confirmed"),
-            probability.alias("probability"),
-            similarity.alias("similarity"),
-            family.alias("family"),
-            number.alias("paragraph_no"),
-        )
-        return F.when((top > logits[0]) & (probability >= min_probability), found)
-
-    findings = F.array_compact(F.transform(_paragraphs(), classified))
-    confirmed = F.filter("findings", lambda found: found["confirmed"])["family"]
-    return compute_once(documents, "findings", findings).withColumn(
-        "families", F.sort_array(F.array_distinct(confirmed))
-    )
-
-
-def _let(value: Column, use) -> Column:
+    def findings_of(logits: Column, words: Column, number: Column) -> Column:
+        def finding(logit: Column, place: Column) -> Column:
+            family, probability = families[place], 1 / (1 + F.exp(logits[0] - logit))
+            is_likeliest = place == F.array_position(logits, F.array_max(logits)) - 1
+
+            def judged(matches: Column) -> Column:
+                close = F.filter(matches, lambda match: match["share"] >= min_similarity)
+                found = F.struct(
+                    (F.size(close) > 0).alias("confirmed"),
+                    probability.alias("probability"),
+                    F.array_max(matches["share"]).alias("similarity"),
+                    family.alias("family"),
+                    number.alias("paragraph_no"),
+                    F.coalesce(F.array_min(close["is_weak"]), F.lit(False)).alias("is_weak"),
+                )
+                return F.when(is_likeliest | (F.size(close) > 0), found)
+
+            matches = _matches(templates[family], _marked_pairs(words, family, model.names))
+            is_predicted = (logit > logits[0]) & (probability >= min_probability)
+            return F.when(is_predicted, _let(matches, judged))
+
+        is_known = F.array_max(logits) > logits[0]
+        return F.when(is_known, F.array_compact(F.transform(logits, finding)))
+
+    def standing(proper: Column) -> Column:
+        def stands(found: Column) -> Column:
+            at = found["paragraph_no"]
+            nearby = F.sequence(at - nearby_paragraphs, at + nearby_paragraphs)
+            return found["confirmed"] & ~(found["is_weak"] & F.arrays_overlap(nearby, proper))
+
+        return F.sort_array(F.array_distinct(F.filter("findings", stands)["family"]))
+
+    findings = F.flatten(F.array_compact(F.transform(_paragraphs(), classified)))
+    proper = F.filter("findings", lambda found: found["confirmed"] & ~found["is_weak"])
+    scanned = compute_once(documents, "findings", findings)
+    return scanned.withColumn("families", _let(proper["paragraph_no"], standing))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
@@ -146,15 +187,66 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.array_compact(_let(words, adjacent)))
 
 
-def _greatest_share(templates: Column, words: Column) -> Column:
-    """The greatest share of one template's word pairs that occur among the words."""
+def _grams(words: Column) -> Column:
+    return F.concat(words, _pairs(words))
+
+
+def _as_rows(spark: SparkSession, rows: list[dict], struct: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<{struct}>")))
+
+
+def _name_patterns(family: str, names: Mapping[str, Sequence[str]]) -> list[str]:
+    def reduced(name: str) -> str:
+        return re.sub(_FILLERS, "", " ".join(re.findall(r"[^\W_]+", name.lower())) + " ").strip()
 
-    def shares(pairs: Column) -> Column:
-        return F.transform(
-            templates, lambda own: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(own))
-        )
+    own = set(map(reduced, names.get(family, ())))
+    others = set(map(reduced, chain(*names.values()))) - own
+    longer = {other for other in others if any(f" {name} " in f" {other} " for name in own)}
+    by_length = (sorted(some, key=lambda name: (-len(name), name)) for some in (longer, own))
+    return [rf"\b(?:{'|'.join(some) or '(?!)'})\b" for some in by_length]
 
-    return F.zeroifnull(F.array_max(_let(_pairs(words), shares)))
+
+def _marked_pairs(words: Column, family: Column, names: Mapping[str, list[str]]) -> Column:
+    """The word pairs by which a text is compared with a family's templates."""
+    patterns = constant(names, "map<string, array<string>>")[family]
+    text = F.concat(F.array_join(words, " "), F.lit(" "))
+    marks = (_DISCLAIMED, "-"), (_FILLERS, ""), (patterns[0], "-"), (patterns[1], _NAME_MARK)
+    for pattern, mark in marks:
+        text = F.regexp_replace(text, pattern, mark)
+    return _pairs(F.split(F.trim(text), " "))
+
+
+def _templates(
+    spark: SparkSession, notices: Mapping[str, Sequence[str]], names: Mapping[str, list[str]]
+) -> dict[str, list[dict]]:
+    """Each family's own notices, and every customary grant of its name."""
+    grants = [grant.format(_NAME_MARK) for grant in wording.GRANTS]
+    texts = [{"family": of, "text": text} for of in notices for text in (*notices[of], *grants)]
+    words = _words(F.col("text"))
+    is_grant = F.col("text").endswith(_NAME_MARK)
+    words = F.when(is_grant, F.array_append(words, _NAME_MARK)).otherwise(words)
+    rows = _as_rows(spark, texts, "struct<family: string, text: string>")
+    templates = {family: [] for family in notices}
+    marked = rows.select("*", _marked_pairs(words, F.col("family"), names))
+    for family, text, pairs in marked.collect():
+        deciding = [pair for pair in pairs if _NAME_MARK in pair] or pairs
+        is_weak = text in wording.WEAK_NOTICES
+        templates[family].append({"pairs": pairs, "deciding": deciding, "is_weak": is_weak})
+    return templates
+
+
+def _matches(templates: Column, pairs: Column) -> Column:
+    """Per template, the ``share`` of its word pairs that occur; 0 if no deciding one does."""
+
+    def with_pairs(held: Column) -> Column:
+        def match(template: Column) -> Column:
+            share = F.size(F.array_intersect(template["pairs"], held)) / F.size(template["pairs"])
+            share = F.when(F.arrays_overlap(template["deciding"], held), share).otherwise(0.0)
+            return F.struct(share.alias("share"), template["is_weak"].alias("is_weak"))
+
+        return F.transform(templates, match)
+
+    return _let(pairs, with_pairs)
 
 
 def _logits(model: LicenceModel, words: Column) -> Column:
@@ -179,32 +271,60 @@ def _sum_of_exponentials(logits: Column, base: Column) -> Column:
     return F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - base))
 
 
-def _ordinary(documents: DataFrame, templates: Mapping[str, list], count: int) -> DataFrame:
+def _seeds(
+    notices: Mapping[str, Sequence[str]],
+    names: Mapping[str, Sequence[str]],
+    lookalikes: Sequence[str],
+) -> Iterator[dict]:
+    """Labelled wordings. Every fourth grant and mention is set aside, with all of its names."""
+
+    def seed(label: int, text: str, variants: int, aside: bool = False) -> dict:
+        return {"label": label, "notice": text, "variants": variants, "aside": aside}
+
+    unknown = lookalikes, wording.UNLISTED_NAMES
+    families = ((texts, names.get(family, ())) for family, texts in notices.items())
+    for label, (texts, own_names) in enumerate([unknown, *families]):
+        yield from (seed(label, text, _NOTICE_VARIANTS) for text in texts)
+        for frames, meaning in ((wording.GRANTS, label), (wording.MENTIONS, 0)):
+            for (number, frame), name in product(enumerate(frames), own_names):
+                yield seed(meaning, frame.format(name), _GRANT_VARIANTS, number % 4 == 3)
+
+
+def _ordinary(documents: DataFrame, notices: Mapping[str, Sequence[str]], count: int) -> DataFrame:
     """A paragraph each of ``count`` documents drawn by hash, less those that resemble a notice."""
+
+    def resembles(held: Column) -> Column:
+        def is_half_held(own: Column) -> Column:
+            return 2 * F.size(F.array_intersect(own, held)) >= F.size(own)
+
+        return F.exists(every_notice, is_half_held)
+
+    split = (re.findall(r"[^\W_]+", text.lower()) for text in chain(*notices.values()))
+    paired = [[*map(" ".join, pairwise(own))] for own in split]
+    every_notice = constant(paired, "array<array<string>>")
     draw = F.xxhash64("text")
     texts = documents.select("text").where(F.col("text").isNotNull())
     share = min(1.0, 2 * count / max(documents.count(), 1))
     paragraph = _let(_paragraphs(), lambda own: own[F.pmod(draw, F.size(own))])
-    every_template = constant(list(chain(*templates.values())), "array<array<string>>")
     return (
         texts.where(hashed_fraction("text") <= share)
         .select(paragraph.alias("paragraph"))
         .distinct()
         .orderBy(F.xxhash64("paragraph"))
         .limit(count)
-        .where(_greatest_share(every_template, _words(F.col("paragraph"))) < 0.5)
+        .where(~_let(_pairs(_words(F.col("paragraph"))), resembles))
     )
 
 
-def _examples(seeds: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Labelled ``words`` and ``grams``, a quarter of which are set ``aside`` for calibration.
+def _examples(seeds: DataFrame, ordinary: DataFrame, context_chars: int) -> DataFrame:
+    """Labelled ``words`` and ``grams``, some of which are set ``aside`` for calibration.
 
     A notice appears as it is, with words missing, and followed by ordinary text.
     """
     ordinary = materialize(ordinary)
-    slots = F.lit(8 * _VARIANTS)
+    slots = F.lit(_CONTEXTS)
     contexts = ordinary.groupBy(F.pmod(F.xxhash64("paragraph"), slots).alias("slot")).agg(
-        F.left(F.min_by("paragraph", F.hash("paragraph")), F.lit(_CONTEXT_CHARS)).alias("context")
+        F.left(F.min_by("paragraph", F.hash("paragraph")), F.lit(context_chars)).alias("context")
     )
     variant = F.col("variant")
 
@@ -213,10 +333,10 @@ def _examples(seeds: DataFrame, ordinary: DataFrame) -> DataFrame:
 
     worn = F.concat_ws(" ", F.filter(_words(F.col("notice")), survives), "context")
     notices = (
-        seeds.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
+        seeds.withColumn("variant", F.explode(F.sequence(F.lit(0), F.col("variants") - 1)))
         .withColumn("slot", F.when(variant % 2 == 1, F.pmod(F.xxhash64("notice", variant), slots)))
-        .join(contexts, "slot", "left")
-        .select("label", worn.alias("paragraph"), (variant >= 0.75 * _VARIANTS).alias("aside"))
+        .join(F.broadcast(contexts), "slot", "left")
+        .select("label", worn.alias("paragraph"), "aside")
     )
     unknown = ordinary.select(F.lit(0), "paragraph", F.pmod(F.hash("paragraph"), F.lit(4)) == 0)
     return (
@@ -224,7 +344,7 @@ def _examples(seeds: DataFrame, ordinary: DataFrame) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions("label", "paragraph", "aside")
         .select("label", "aside", _words(F.col("paragraph")).alias("words"))
-        .withColumn("grams", F.concat("words", _pairs(F.col("words"))))
+        .withColumn("grams", _grams(F.col("words")))
     )
 
 

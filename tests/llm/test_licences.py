@@ -1,11 +1,17 @@
 """Licence notices in wordings that the classifier hasn't seen. Authors and texts are made up."""
 
+import math
+import re
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries
 from millrace.llm.licence_notices import NOTICES
-from millrace.llm.licences import train_licence_model, with_licences
+from millrace.llm.licences import LicenceModel, train_licence_model, with_licences
 from tests.llm.corpus import ODD_TEXTS, documents_of, physical_plan, prose
 from tests.support import rows_of
 
@@ -27,6 +33,43 @@ NOT_NOTICES = [
     "The general public has all the rights that the law gives.",
     "Apache helicopters were released from the base.",
 ]
+CONFUSABLE = {
+    "SPDX-License-Identifier: ISC": [],
+    "SPDX-License-Identifier: OSL-3.0": [],
+    "Licensed under the Eclipse Public License, Version 2.0": [],
+    "Licensed under the Microsoft Public License.": [],
+    "You can redistribute it and/or modify it under the terms of the LaTeX Project License.": [],
+    "This work is not in the public domain.": [],
+    "The firmware was never released under the GNU GPL.": [],
+    "Our terms are incompatible with code released under the MIT License.": [],
+    "She trained under MIT professors.": [],
+    "SPDX-License-Identifier: GPL-2.0-only": ["gpl"],
+    "// SPDX-License-Identifier: LGPL-2.1-only": ["lgpl"],
+    "# SPDX-License-Identifier: CC-BY-ND-4.0": ["cc-by-nd"],
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-3.0-or-later": ["gpl", "mit"],
+    "Code is released under the MIT licence, and pictures are available under CC BY-SA 4.0.": [
+        "cc-by-sa",
+        "mit",
+    ],
+    "This dataset is published under a Creative Commons Attribution 3.0 licence.": ["cc-by"],
+    "The plugin is made available under the terms of the GPLv3.": ["gpl"],
+    "These files are provided under the 3-Clause BSD License.": ["bsd"],
+    "The engine is covered by the Mozilla Public License 1.1.": ["mpl"],
+    "The author has placed this code, which is in the public domain, online.": ["public-domain"],
+    "Copyright A. Nobody.\nAll rights reserved.\n\nReleased under the BSD license.": ["bsd"],
+}
+# Public licence texts that many systems ship, and their families.
+PUBLIC_TEXTS = Path("/usr/share/common-licenses")
+FAMILY_OF_TEXT = {
+    "Apache-2.0": ["apache"],
+    "Artistic": [],
+    "BSD": ["bsd"],
+    "CC0-1.0": ["public-domain"],
+    "GPL-3": ["gpl"],
+    "LGPL-3": ["lgpl"],
+    "MPL-1.1": ["mpl"],
+    "MPL-2.0": ["mpl"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +89,38 @@ def test_known_and_unseen_wordings_get_their_family(spark, model):
     assert dict(zip(expected, found)) == {text: [family] for text, family in expected.items()}
 
 
+def test_only_a_granted_name_confirms_its_family(spark, model):
+    assert dict(zip(CONFUSABLE, families_of(spark, model, list(CONFUSABLE)))) == CONFUSABLE
+
+
+@pytest.mark.skipif(not PUBLIC_TEXTS.is_dir(), reason="This system ships no licence texts.")
+def test_full_licence_texts_have_only_their_own_family(spark, model):
+    texts = [(PUBLIC_TEXTS / name).read_text() for name in FAMILY_OF_TEXT]
+    assert dict(zip(FAMILY_OF_TEXT, families_of(spark, model, texts))) == FAMILY_OF_TEXT
+
+
+def test_a_saved_model_predicts_as_a_plain_sum_of_its_weights(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = [text for text in [*UNSEEN, *CONFUSABLE, *NOT_NOTICES] if ".\n" not in text]
+    scanned = with_licences(documents_of(spark, texts), LicenceModel.load(spark, str(tmp_path)))
+    for text, (_, findings) in zip(texts, rows_of(scanned, "doc_id", "findings")):
+        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        known = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+        logits = np.sum([model.intercepts, *(model.weights[gram] for gram in known)], axis=0)
+        found = {finding.family: finding.probability for finding in findings}
+        assert model.classes[logits.argmax()] in (found or ["unknown"])
+        for family, probability in found.items():
+            margin = logits[model.classes.index(family)] - logits[0]
+            assert margin > 0 and probability == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_a_tie_goes_to_unknown_and_then_to_the_first_family(spark, model):
+    for of_unknown, expected in ((0.0, []), (-1.0, [model.classes[1]])):
+        intercepts = [of_unknown] + [0.0] * (len(model.classes) - 1)
+        scanned = with_licences(documents_of(spark, ["xyz"]), model._replace(intercepts=intercepts))
+        assert [found.family for found in scanned.first().findings] == expected
+
+
 def test_other_texts_have_no_family(spark, model):
     texts = [*NOT_NOTICES, *ODD_TEXTS, prose(1000)]
     assert families_of(spark, model, texts) == [[]] * len(texts)
