@@ -19,10 +19,13 @@ from millrace.llm import (
 )
 from millrace.llm.tokens import Encoder
 from millrace.llm.url_filter import ALLOW, BLOCK, SiteRule
+from millrace.scratch import materialize
 from millrace.sizing import spread
 from millrace.sources.tables import table_path
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+# Unwanted sites are a small part of a crawl, so a rule needs only this share of the pages.
+URL_RULE_SUPPORT = 0.004
 SITE_RULES = (
     SiteRule("net", "/", BLOCK),
     SiteRule("example.net", "/en/", ALLOW),
@@ -35,14 +38,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read one of the tables below, with whatever other columns it has.
 
     ``documents (doc_id, text, lang, source)``, ``labels (doc_id, quality)``,
-    ``pages (page_id, url)`` and ``embeddings (vec_id, embedding)``.
+    ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding, label)``.
     """
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def is_held_out() -> Column:
-    """Whether a document is in the fifth that no classifier learns from; a null id is."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+def is_held_out(key: str = "doc_id") -> Column:
+    """Whether a row is in the fifth that no classifier learns from; a null id is."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 5 == 0, F.lit(True))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,19 +118,29 @@ def vector_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the site rules, else by rules mined from what they decide."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    listed = url_filter.with_site_rule(pages, SITE_RULES)
-    judged = url_filter.with_mined_verdict(listed, url_filter.mine_rules(listed))
+    """Allow or block every page's URL: by the site rules, else by rules that are mined.
+
+    They are mined from the ``label`` that the content of each page gives, unless it is held out.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    held_out, label = is_held_out("page_id").alias("held_out"), url_filter.content_verdict()
+    pages = materialize(pages.select("page_id", "url", held_out, label.alias("label")))
+    taught = pages.where("NOT held_out").withColumnRenamed("label", "verdict")
+    # Allowing is the default, and its many rules would only outrank the few that block.
+    rules = url_filter.mine_rules(taught, URL_RULE_SUPPORT).where(F.col("verdict") == BLOCK)
+    judged = url_filter.with_mined_verdict(url_filter.with_site_rule(pages, SITE_RULES), rules)
     verdict = F.coalesce("verdict", "mined_verdict").alias("verdict")
-    return judged.select("page_id", "host", "path", "rule", verdict, "mined_rule")
+    mined = "mined_rule", "mined_verdict", "held_out", "label"
+    return judged.select("page_id", "host", "path", "rule", verdict, *mined)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's confirmed licence families, and its best finding; else it is unknown."""
     documents = read_corpus_table(spark, data_dir, "documents")
     scanned = licences.with_licences(spread(documents), licences.train_licence_model(documents))
-    best = F.array_max("findings")
+    standing = F.filter("findings", lambda found: F.array_contains("families", found["family"]))
+    scanned = scanned.withColumn("best", F.coalesce(F.array_max(standing), F.array_max("findings")))
+    best = F.col("best")
     return scanned.select(
         "doc_id",
         F.array_join("families", ",").alias("families"),

@@ -16,11 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import lookup_join
-from millrace.scratch import materialize
+from millrace.scratch import materialize, measured
 from millrace.sizing import broadcast_if_small, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words by which gambling, pornographic, pill-selling and pirating sites name themselves.
+UNWANTED_WORDS = (
+    *("bets", "betting", "casino", "jackpot", "poker"),
+    *("adult", "escorts", "porn", "xxx"),
+    *("cialis", "pills", "viagra"),
+    *("keygen", "warez"),
+)
+
+_SELF_DESCRIPTION = r"(?i)<(?:title|h1|footer)\b[^<>]*+>((?:[^<]++|<(?!/?(?:title|h1|footer)\b))*+)"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _VERDICT_ITEM = "verdict:"
 
@@ -54,6 +63,19 @@ def with_site_rule(pages: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
     return located.withColumns({"rule": longest[0], "verdict": longest[1]})
 
 
+def content_verdict(unwanted: Sequence[str] = UNWANTED_WORDS) -> Column:
+    """A label for a fetched page, from how its ``html`` describes it, and not from its URL.
+
+    A page is blocked if its title, main headings or footer hold an unwanted word. One without
+    ``html`` has no label. Single labels may be wrong, since only a confident rule is kept.
+    """
+    described = F.array_join(F.regexp_extract_all("html", F.lit(_SELF_DESCRIPTION), 1), " ")
+    visible = F.lower(F.regexp_replace(described, "<[^<>]*+>", " "))
+    words = F.regexp_extract_all(visible, F.lit(r"\p{L}+"), 0)
+    is_unwanted = F.arrays_overlap(words, F.lit(list(unwanted)))
+    return F.when(F.col("html") != "", F.when(is_unwanted, BLOCK).otherwise(ALLOW))
+
+
 def url_tokens() -> Column:
     """The distinct words of the ``url``'s host, path and query, each marked with its part."""
 
@@ -86,22 +108,22 @@ def mine_rules(
     examples = materialize(examples.groupBy("has", "verdict").agg(F.count("*").alias("urls")))
     total = examples.agg(F.sum("urls")).first()[0] or 1
     least = max(min_urls, min_support * total)
-    frequent = materialize(_frequent_tokens(examples, least))
+    frequent = measured(_frequent_tokens(examples, least))
     ranked = materialize(_ranked_tokens(examples, frequent))
     baskets = materialize(_baskets(ranked, tokens_per_url))
     growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / total)).fit(baskets)
     grown = _beyond_baskets(ranked, tokens_per_url, least)
     itemsets = reduce(DataFrame.union, grown, growth.freqItemsets.select("items"))
-    candidates = materialize(_file_under_rarest(itemsets, frequent))
+    candidates = measured(_file_under_rarest(itemsets, frequent))
 
     agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("urls")))
-    rules = materialize(
+    rules = measured(
         _matches(examples.withColumnRenamed("verdict", "label"), candidates)
         .groupBy("key", "tokens", "verdict")
         .agg(agreeing.alias("support"), (agreeing / F.sum("urls")).alias("confidence"))
         .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
     )
-    return materialize(_without_redundant(rules))
+    return measured(_without_redundant(rules))
 
 
 def with_mined_verdict(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -109,10 +131,11 @@ def with_mined_verdict(pages: DataFrame, rules: DataFrame, default: str = ALLOW)
 
     The most confident rule is best; ties go to more support, fewer tokens and then sort order. A
     URL that no rule fits, as a null one, gets the ``default``. Every row is returned once, repeated
-    rows too. URLs with the same tokens are matched only once.
+    rows too. A long URL is matched on all of its tokens, and URLs with the same tokens only once.
+    An empty table gives an empty one.
     """
     rank = F.struct(-F.col("confidence"), -F.col("support"), F.size("tokens"), "tokens", "verdict")
-    best = materialize(
+    best = measured(
         _matches(pages.select(url_tokens().alias("has")).distinct(), rules)
         .groupBy("has")
         .agg(F.min(rank).alias("best"))
@@ -123,7 +146,7 @@ def with_mined_verdict(pages: DataFrame, rules: DataFrame, default: str = ALLOW)
         "mined_verdict": F.coalesce("best.verdict", F.lit(default)),
     }
     others = {name: F.col("row")[name] for name in pages.columns if name.lower() not in added}
-    return rows.join(broadcast_if_small(best), "has", "left").select(
+    return lookup_join(rows, best, ["has"], "left").select(
         *(value.alias(name) for name, value in (others | added).items())
     )
 

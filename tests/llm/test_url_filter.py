@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries, queries_sql
-from millrace.llm.url_filter import mine_rules, with_mined_verdict, with_site_rule
+from millrace.llm.url_filter import content_verdict, mine_rules, with_mined_verdict, with_site_rule
 from tests.llm.corpus import corpus_sql_rows, physical_plan
 from tests.support import frame, in_order, rows_of
 
@@ -93,10 +93,46 @@ def test_without_labels_everything_is_allowed(spark):
     assert with_mined_verdict(with_site_rule(nothing, []), rules).collect() == []
 
 
+def test_the_best_rule_is_the_first_in_a_plain_sort_of_all_that_fit(spark):
+    chance, words = random.Random(1), ["a", "b", "c", "d", "e"]
+    subsets = [some for n in (1, 2, 3) for some in combinations(words, n)]
+    rules = [
+        (f"host:{some[-1]}", [f"host:{word}" for word in some], chance.choice(["allow", "block"]))
+        + (chance.choice([5, 6]), chance.choice([0.96, 1.0]))
+        for some in subsets
+    ]
+    expected = []
+    for some in [*subsets, words]:
+        fitting = [rule for rule in rules if set(rule[1]) <= {f"host:{word}" for word in some}]
+        best = min(fitting, key=lambda rule: (-rule[4], -rule[3], len(rule[1]), rule[1]))
+        expected.append((f"http://{'.'.join(some)}/", " ".join(best[1]), best[2]))
+    schema = "key string, tokens array<string>, verdict string, support long, confidence double"
+    pages = frame(spark, "url string", [row[:1] for row in expected])
+    assert rows_of(with_mined_verdict(pages, frame(spark, schema, rules))) == in_order(expected)
+
+
+def test_a_page_is_labelled_by_how_it_describes_itself(spark):
+    expected = [
+        (None, None),
+        ("", None),
+        ("<TITLE>Best Casino</TITLE>", "block"),
+        ('<footer class="x"><b>Cheap</b> pills', "block"),
+        ('<title>Alphabets</title><p>A casino.</p><h1><a href="/poker">News</a></h1>', "allow"),
+        ("<title>" + "<i>long " * 50_000, "allow"),
+    ]
+    pages = frame(spark, "html string", [row[:1] for row in expected])
+    assert rows_of(pages.withColumn("label", content_verdict())) == in_order(expected)
+
+
 def test_the_sample_pages(spark, data_root):
-    result = queries.url_verdicts(spark, str(data_root / "sf0.01"))
+    result = queries.url_verdicts(spark, str(data_root / "sf0.1"))
     by_site = result.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict")))
-    expected = corpus_sql_rows(queries_sql.SITE_RULE_VERDICTS, data_root / "sf0.01")
-    assert rows_of(by_site.drop("mined_rule")) == expected
+    expected = corpus_sql_rows(queries_sql.SITE_RULE_VERDICTS, data_root / "sf0.1")
+    assert rows_of(by_site, *result.columns[:5]) == expected
     assert set(rows_of(result.where("rule IS NULL"), "verdict")) == {("allow",), ("block",)}
     assert "Python" not in physical_plan(result)
+
+    held_out = result.where("held_out")
+    outcomes = Counter(rows_of(held_out, "label", "mined_verdict"))
+    errors = outcomes["allow", "block"] + outcomes["block", "allow"]
+    assert outcomes["block", "block"] > max(10, 9 * errors)
