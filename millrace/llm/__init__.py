@@ -1,8 +1,8 @@
 """Preparing a text corpus for training a language model.
 
 * Filters: ``line_quality``, ``quality_network``, ``language``, ``url_filter`` and ``licences``.
-* Near duplicates: ``text_duplicates`` and ``vector_duplicates``.
-* The training mix: ``mixing``, ``packing`` and ``token_counts``.
+* Duplicates: ``text_duplicates``, ``vector_duplicates``, ``repeated_passages`` and ``spelling``.
+* The training mix: ``mixing``, ``packing``, ``token_counts`` and ``hard_negatives``.
 * ``queries`` applies them to a folder of Parquet tables.
 
 Nothing else in the library depends on this subpackage.

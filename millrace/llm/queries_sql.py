@@ -18,8 +18,8 @@ FROM parts LEFT JOIN rules
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
-# The words of a table ``occurrences(word)``, grouped as ``spelling_variants`` groups them. Two words
-# are near if dropping a letter from one gives the other, or dropping the same place makes them equal.
+# The words of a table ``occurrences(word)``, grouped as by ``spelling_variants``. Two words are
+# near if dropping a letter from one gives the other, or dropping the same place makes them equal.
 VARIANTS_OF_OCCURRENCES = """
 WITH RECURSIVE words AS (
     SELECT word, count(*) AS n FROM occurrences
@@ -28,11 +28,13 @@ WITH RECURSIVE words AS (
     SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
     FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)
 ), pairs(word, near) AS (
-    SELECT a.word, b.word FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word <> b.word
+    SELECT a.word, b.word FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word <> b.word
     UNION SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)
     UNION SELECT rest, word FROM shortened WHERE rest IN (SELECT word FROM words)
 ), nearest AS (
-    SELECT pairs.word, count(*) AS n_near, first(near ORDER BY n DESC, near) AS best, max(n) AS best_n
+    SELECT pairs.word, count(*) AS n_near, first(near ORDER BY n DESC, near) AS best,
+           max(n) AS best_n
     FROM pairs JOIN words ON words.word = near GROUP BY pairs.word
 ), forms AS (
     SELECT word, n, coalesce(n_near, 0) AS n_near,
@@ -48,31 +50,36 @@ SELECT word, form, root, n, n_near, form_n FROM forms JOIN paths USING (word) WH
 
 LETTER_RUNS = r"""
 SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
-FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents)
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run
+      FROM documents)
 """
 
 SPELLING_GROUPS = f"WITH occurrences AS ({LETTER_RUNS}) SELECT * FROM ({VARIANTS_OF_OCCURRENCES})"
 
 PASSAGE_REMOVALS = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM split
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS content
     FROM placed
 ), judged AS (
-    SELECT *, place + 49 <= n_words AND min(doc_id) OVER (PARTITION BY content) < doc_id AS is_repeat
+    SELECT *, place + 49 <= n_words AND min(doc_id) OVER (PARTITION BY content) < doc_id
+              AS is_repeat
     FROM windows
 ), covered AS (
     SELECT doc_id, place, word,
-           bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed
+           bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+             AS is_removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+         AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
@@ -98,4 +105,4 @@ WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
 QUALIFY rank <= 3
 """
 
-HARD_NEGATIVE_TRIPLETS = f"WITH labelled AS (FROM embeddings) SELECT * FROM ({TRIPLETS_OF_LABELLED})"
+HARD_NEGATIVE_TRIPLETS = f"WITH labelled AS (FROM embeddings) FROM ({TRIPLETS_OF_LABELLED})"

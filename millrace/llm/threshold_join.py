@@ -60,7 +60,8 @@ def best_in_windows(
         windows = measured(
             sought.where("threshold > low")
             .join(reached, _WINDOW, "left")
-            .withColumns({"filled": F.coalesce("reached", "filled"), "high": F.expr("threshold - 1")})
+            .withColumn("filled", F.coalesce("reached", "filled"))
+            .withColumn("high", F.col("threshold") - 1)
             .where(F.col("filled") < count)
             .select(windows.columns)
         )
@@ -143,7 +144,8 @@ def _join_in_tiles(
         hits = _search_tile(sought, offered, count, same_label) if sought and offered else []
         return pa.table(list(np.vstack([np.zeros((0, len(_HIT)), np.int64), *hits]).T), _HIT)
 
-    sought = tiled(windows, "anchor_id", "down", "across", "window_no", "filled", "threshold", "high")
+    wishes = "window_no", "filled", "threshold", "high"
+    sought = tiled(windows, "anchor_id", "down", "across", *wishes)
     both = sought.cogroup(tiled(rows, "id", "across", "down"))
     return both.applyInArrow(search, ", ".join(f"{name} long" for name in _HIT))
 

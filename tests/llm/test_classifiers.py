@@ -61,13 +61,15 @@ def test_very_long_texts_that_are_drawn_first_crowd_out_no_others(spark):
     labels = documents.selectExpr("doc_id", "lang AS label")
     assert len(labelled_sample(documents, labels, SampleBound(text_bytes=4 << 20), True)) == 90
     unseen = documents_of(spark, [prose(1000 + n, 40, LANGUAGES[n % 3]) for n in range(30)])
-    predicted = as_dict(with_language(unseen, train_language_model(documents)), "doc_id", "lang_pred")
+    learnt = train_language_model(documents)
+    predicted = as_dict(with_language(unseen, learnt), "doc_id", "lang_pred")
     assert list(predicted.values()) == LANGUAGES * 10
 
 
 def test_language_scores_equal_a_plain_average_and_softmax(spark, model):
     texts = [prose(5, 3, "east"), "Sk ca\tКО", "ca ca ca og", *ODD_TEXTS[5:7]]
-    found = rows_of(with_language(documents_of(spark, texts), model), "doc_id", "lang_pred", "score")
+    predicted = with_language(documents_of(spark, texts), model)
+    found = rows_of(predicted, "doc_id", "lang_pred", "score")
     for text, (_, name, score) in zip(texts, found, strict=True):
         lowered = text.replace("İ", "i").lower().encode()
         words = [b" " + word + b" " for word in lowered.split()]

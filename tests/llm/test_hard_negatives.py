@@ -31,7 +31,8 @@ def all_pairs_result(rows: list[tuple], every: int, mining: Mining) -> list[tupl
         positives = [(vec_id, -score) for score, vec_id, is_alike in ranked if is_alike]
         others = [(vec_id, -score) for score, vec_id, is_alike in ranked if not is_alike]
         for positive_id, top in positives[: mining.positives]:
-            hard = [n for n in others if mining.least_share * top <= n[1] <= mining.most_share * top]
+            low, high = mining.least_share * top, mining.most_share * top
+            hard = [(vec_id, score) for vec_id, score in others if low <= score <= high]
             for rank, (negative_id, score) in enumerate(hard[: mining.negatives], start=1):
                 result.append((anchor_id, positive_id, rank, negative_id, top, score))
     return sorted(result)
@@ -44,7 +45,7 @@ def mined(spark, rows: list[tuple], every: int, mining: Mining = Mining()) -> li
 
 
 def labelled(vectors: np.ndarray, labels) -> list[tuple]:
-    return [(n, vector.tolist(), str(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    return list(zip(range(len(vectors)), vectors.tolist(), map(str, labels)))
 
 
 @pytest.mark.usefixtures("as_if_large")
