@@ -53,7 +53,8 @@ class CitationIndex:
         spark, schemas = fetches.sparkSession, {}
 
         def store(name: str, rows: DataFrame) -> DataFrame:
-            writer = rows.write.partitionBy("pub_year").option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer = rows.write.partitionBy("pub_year")
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES)
             writer.option("parquet.page.row.count.limit", _PAGE_ROWS[name])
             writer.parquet(f"{location}/{name}")
             schemas[name] = rows.schema.toDDL()

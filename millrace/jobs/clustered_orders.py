@@ -64,7 +64,8 @@ class ClusteredOrders:
             "parquet.bloom.filter.expected.ndv#order_id": min(count, rows_per_group),
             "parquet.bloom.filter.fpp#order_id": "0.0001",
         }
-        keyed = orders.to(StructType.fromDDL(ORDER_SCHEMA)).withColumn("status_key", F.lower("status"))
+        typed = orders.to(StructType.fromDDL(ORDER_SCHEMA))
+        keyed = typed.withColumn("status_key", F.lower("status"))
         clustered = keyed.withColumns(grid).repartitionByRange(*order).sortWithinPartitions(*order)
         clustered.write.options(**options).partitionBy(*grid).parquet(f"{location}/orders")
         Folder(orders.sparkSession, location).publish_json(_MANIFEST, parts)

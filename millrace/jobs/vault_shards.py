@@ -68,7 +68,7 @@ class ShardedVault:
         return cls(spark, keys_path, documents_path)
 
     def read(self, shard_no: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The keys and the documents, each with the ``shard_no`` of its file; of one shard, or all."""
+        """The keys and documents of one shard or all, each with the ``shard_no`` of its file."""
         if shard_no is not None and not 0 <= shard_no < self.shards:
             raise ValueError(f"The shards are numbered from 0 to {self.shards - 1}.")
         found_in = F.regexp_extract("_metadata.file_name", _BUCKET_IN_NAME, 1).cast("int")

@@ -1,8 +1,9 @@
 """Finding substrings through an inverted index of trigrams.
 
 Every place in a text starts one gram: three characters, or fewer at the text's end. A posting is a
-bitmap of the records, within a ``segment`` of 64, that have a gram. So even a gram that every record
-has is spread over many small rows, and lists are intersected or united by bitwise aggregates.
+bitmap of the records, within a ``segment`` of 64, that have a gram. So even a gram that every
+record has is spread over many small rows, and lists are intersected or united by bitwise
+aggregates.
 """
 
 from pyspark.sql import Column, DataFrame, Window

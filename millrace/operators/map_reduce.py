@@ -94,7 +94,8 @@ def map_reduce(
 
     def merge_and_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = _merged(batches, combine)
-        return _batches((key + _as_tuple(finish(value), width) for key, value in merged), final_schema)
+        finished = (key + _as_tuple(finish(value), width) for key, value in merged)
+        return _batches(finished, final_schema)
 
     return _gathered(partials.drop("branch"), key_names).mapInArrow(merge_and_finish, final)
 
@@ -134,7 +135,7 @@ def _map_and_combine(
     return rows.mapInArrow(map_all, schema)
 
 
-def _combined(mapped: Iterable[Iterable[tuple]], combine: Combine, held_keys: int) -> Iterator[tuple]:
+def _combined(mapped: Iterable[Iterable], combine: Combine, held_keys: int) -> Iterator[tuple]:
     """Combine by key in two generations. Only a key that a whole generation lacks is let go."""
     recent, older = {}, {}
     for pairs in mapped:

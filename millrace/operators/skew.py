@@ -111,7 +111,8 @@ def with_aggregates(rows: DataFrame, keys: list[str], **aggregates: Column) -> D
     sampled = rows.select(keys).sample(_COMMON_SAMPLE, seed=0).groupBy(keys).count()
     common = sampled.where("count > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    of_common = measured(rows.join(F.broadcast(common), keys, "left_semi").groupBy(keys).agg(*named))
+    crowded = rows.join(F.broadcast(common), keys, "left_semi")
+    of_common = measured(crowded.groupBy(keys).agg(*named))
     of_rare = {name: value.over(Window.partitionBy(keys)) for name, value in aggregates.items()}
     if not row_count(of_common):
         return rows.withColumns(of_rare)

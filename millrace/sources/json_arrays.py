@@ -1,9 +1,9 @@
 """Splitting files that each hold one JSON array, of any size, into their elements.
 
-A file is cut into chunks at commas, so it needs no line breaks. A chunk can't tell whether it starts
-inside a string, or how deep. So it is summed up for both cases, and three prefix sums settle the
-matter: of the quotes, then of the brackets outside strings, and then of the commas between elements.
-With that state, every chunk cuts out and numbers its own elements.
+A file is cut into chunks at commas, so it needs no line breaks. A chunk can't tell whether it
+starts inside a string, or how deep. So it is summed up for both cases, and three prefix sums settle
+the matter: of the quotes, then of the brackets outside strings, and then of the commas between
+elements. With that state, every chunk cuts out and numbers its own elements.
 
 A file is accepted only if it is valid JSON from its first byte to its last.
 """

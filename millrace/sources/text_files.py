@@ -72,7 +72,8 @@ def read_keyword_files(
     split = split_arrays(spark, folder, whole_file_bytes)
     alone = F.concat(F.lit("["), "element", F.lit("]"))
     elements = split.elements.join(split.files.where("is_array"), "file")
-    return exports.union(elements.select("path", alone, F.expr("record_no - 1"), F.lit(False))).union(
+    accepted = elements.select("path", alone, F.col("record_no") - 1, F.lit(False))
+    return exports.union(accepted).union(
         split.files.where("NOT is_array").select("path", F.lit(None), F.lit(0), F.lit(True))
     )
 

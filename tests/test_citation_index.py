@@ -32,7 +32,8 @@ def test_phrases_of_any_length_equal_a_plain_search_in_a_later_session(spark, tm
         + tuple(chance.choice([None, text(3), text(30), text(30)]) for _ in range(2))
         for _ in range(400)
     ]
-    phrases = [text(5) for _ in range(150)] + [record[3] for record in records[-40:]] + ["", "zz", "zzz"]
+    phrases = [text(5) for _ in range(150)] + [record[3] for record in records[-40:]]
+    phrases += ["", "zz", "zzz"]
     CitationIndex.build(fetches_of(spark, [*records, (None, 2025, "a", "a")]), str(tmp_path))
     found = CitationIndex(spark, str(tmp_path)).search(phrases, 2025)
 
@@ -51,9 +52,10 @@ def test_phrases_of_any_length_equal_a_plain_search_in_a_later_session(spark, tm
     assert rows_of(later.hits) == [hit for hit in hits if hit[0] == "b"]
 
 
-def test_a_rare_phrase_reads_a_small_share_of_the_postings_and_records(spark, tmp_path, monkeypatch):
+def test_a_rare_phrase_reads_few_of_the_postings_and_records(spark, tmp_path, monkeypatch):
     chance = random.Random(1)
-    records = [(n, 2025, "t", "".join(chance.choices("abcdefghijklmn ", k=600))) for n in range(4000)]
+    letters = "abcdefghijklmn "
+    records = [(n, 2025, "t", "".join(chance.choices(letters, k=600))) for n in range(4000)]
     records[1234] = (1234, 2025, "A Rare Quartz", "abc")
     index = CitationIndex.build(fetches_of(spark, records), str(tmp_path))
     shares, narrowed = [], citation_index._narrowed

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from millrace.cli import main
+from millrace.sources.jdbc import database_or_embedded
 from tests.support import add_rows, rows_of
 
 
@@ -83,3 +84,35 @@ def test_orders_are_loaded_and_merged(run, awkward_dir, tmp_path):
 def test_a_job_writes_where_it_is_told(run, awkward_dir, tmp_path, command, locations, written):
     run(command, data=awkward_dir, **{name: tmp_path / name for name in locations})
     assert (tmp_path / written).exists()
+
+
+def test_clustered_orders_answer_a_request_and_report_what_it_read(run, awkward_dir, tmp_path):
+    run("cluster-orders", data=awkward_dir, location=tmp_path)
+    shown = run("find-orders", location=tmp_path, customer_id=7, last_day="2024-06-30")
+    assert "rows_examined" in shown and "rows_returned=2" in shown
+    with pytest.raises(SystemExit, match="one of"):
+        run("find-orders", location=tmp_path, customer_id=7, status="")
+
+
+def test_an_index_of_citation_files_is_searched(spark, run, tmp_path):
+    (tmp_path / "responses.txt").write_text("PMID- 5\nDP  - 2020\nTI  - A Made-Up Title")
+    (tmp_path / "phrases.txt").write_text("made-up\nabsent\n")
+    run("index-citations", files=tmp_path / "responses.txt", index=tmp_path / "index")
+    paths = {"index": tmp_path / "index", "phrases": tmp_path / "phrases.txt"}
+    run("search-index", year=2020, output=tmp_path / "out", **paths)
+    counts = spark.read.parquet(str(tmp_path / "out" / "counts"))
+    assert rows_of(counts) == [("absent", 0, 0), ("made-up", 1, 1)]
+
+
+def test_documents_are_added_to_a_database_and_fetched_from_it(spark, run, tmp_path):
+    # The user and password are made up for this test.
+    (tmp_path / "password").write_text("not-a-real-secret")
+    (tmp_path / "ids.txt").write_text("a\n")
+    data = add_rows(tmp_path / "input", doc_inbox=[(1, "a", "[1]"), (2, "a", "[2]")])
+    with database_or_embedded(spark, None) as embedded:
+        login = {"url": embedded.url, "user": "loader", "password_file": tmp_path / "password"}
+        shown = run("add-to-database", data=data, report=tmp_path / "report", **login)
+        run("get-from-database", ids=tmp_path / "ids.txt", output=tmp_path / "out", **login)
+    assert "repeated" in shown and "secret" not in shown
+    fetched = "".join(path.read_text() for path in (tmp_path / "out").glob("part-*"))
+    assert json.loads(fetched) == {"doc_id": "a", "outcome": "ok", "content": "[1]"}

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from millrace.operators import ordering, totals, words
 from millrace.operators.citations.keywords import keyword_pairs
 from millrace.operators.profiling import content_digest
-from millrace.operators.skew import hot_keys, lookup_join, pair_join
-from millrace.scratch import materialize
+from millrace.operators.skew import hot_keys, lookup_join, pair_join, with_aggregates
+from millrace.scratch import materialize, measured, measured_with, short_lived_results
 from millrace.session import temporary_settings
-from millrace.sizing import fits_broadcast, spread
+from millrace.sizing import fits_broadcast, row_count, spread
 from millrace.sources.tables import read_table
-from tests.support import frame, large_scale_settings, rows_of
+from tests.support import frame, jobs_started, large_scale_settings, rows_of
 
 ROW_COUNT = 3000
 
@@ -117,3 +117,24 @@ def test_a_highly_compressed_table_is_not_broadcast(spark):
     narrow = spark.range(5000).select(F.lit("x").alias("text"))
     assert fits_broadcast(materialize(narrow))
     assert not fits_broadcast(materialize(narrow.select(F.repeat("text", 10_000).alias("text"))))
+
+
+def test_aggregates_of_common_and_rare_keys_equal_a_window_and_are_balanced(spark):
+    key = "if(id % 2 = 0, -1, id div 7) AS key"
+    rows = materialize(spark.range(0, 30_000, 1, 8).selectExpr(key, "id"))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_aggregates(rows, ["key"], least=F.min("id"))
+        assert largest_task_share(found) < 1 / 3
+    expected = rows.withColumn("least", F.min("id").over(Window.partitionBy("key")))
+    assert content_digest(found) == content_digest(expected)
+
+
+def test_a_table_that_was_measured_as_it_was_written_needs_no_further_job(spark):
+    narrow = spark.range(5000).select("id", F.lit("x").alias("text"))
+    with short_lived_results() as keep:
+        wide = narrow.withColumn("text", F.repeat("text", 10_000))
+        wide, found = measured_with(wide, top=F.max("id"))
+        kept, empty, jobs = keep(narrow), measured(narrow.limit(0)), jobs_started(spark)
+        assert (row_count(wide), found, row_count(empty)) == (5000, {"top": 4999}, 0)
+        assert fits_broadcast(kept) and not fits_broadcast(wide) and jobs_started(spark) == jobs
+    assert kept.count() == 5000

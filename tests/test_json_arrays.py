@@ -21,11 +21,13 @@ RECORDS = [
     {"PMID": f" {n},", "OT": [TRICKY[n % 7], n, None][: n % 4], "more": [[TRICKY[n % 5]], {}]}
     for n in range(60)
 ]
-ARRAYS = [b"[]", b" [\n] ", b"[1]", b'\xef\xbb\xbf[[],{"a":[1,2]}, "]"]\n', b"[1e999,-0," + b"7" * 5000 + b"]"]
+ARRAYS = [b"[]", b" [\n] ", b"[1]", b'\xef\xbb\xbf[[],{"a":[1,2]}, "]"]\n']
+ARRAYS.append(b"[1e999,-0," + b"7" * 5000 + b"]")
 DAMAGED = [
-    *(b"[", b"]", b"[1,2", b'[1,"2]', b"[1,2]]", b"[1,2}", b"[1,2],", b"\xef\xbb\xbf[1],", b" ", b","),
+    *(b"[", b"]", b"[1,2", b'[1,"2]', b"[1,2]]", b"[1,2}", b" ", b","),
+    *(b"[1,2],", b"\xef\xbb\xbf[1],", b"[1,{],2]", b"[01]"),
     *(b"[1,2] 3", b"[1][2]", b"[1],[2]", b"[1,]", b"[,1]", b"[1,,2]", b"[1 2]", b",[1]", b"[,]"),
-    *(b'{"a":[1,2]}', b'"[1,2]"', b"[1,NaN,2]", b'[1,"\xff",2]', b'[1,"\\,",2]', b"[1,{],2]", b"[01]"),
+    *(b'{"a":[1,2]}', b'"[1,2]"', b"[1,NaN,2]", b'[1,"\xff",2]', b'[1,"\\,",2]'),
 ]
 
 
@@ -45,7 +47,8 @@ def test_many_tasks_give_the_rows_and_numbers_of_one(spark, tmp_path):
         assert pieces.select("file", "split").distinct().count() > 500
         split, refused = normalize_keywords(read_keyword_files(spark, str(tmp_path), 100))
     assert len(rows_of(whole)) == 120 and rows_of(split) == rows_of(whole)
-    assert [(row.file_id[-8:], row.reason) for row in refused.collect()] == [("cut.json", "not_an_array")]
+    [rejection] = refused.collect()
+    assert rejection.file_id.endswith("cut.json") and rejection.reason == "not_an_array"
 
 
 @pytest.mark.parametrize("split_bytes", [5, 1 << 20])

@@ -68,7 +68,7 @@ def test_all_values_combine_into_one_result(spark):
             return a * b
 
         merging = Merging(fan_in=3)
-        return reduce_all(numbers, lambda row: [row["id"]], multiply, str, "product string", merging)
+        return reduce_all(numbers, dict.values, multiply, str, "product string", merging)
 
     assert rows_of(product_of(spark.range(1, 101))) == [(str(math.factorial(100)),)]
     assert rows_of(product_of(spark.range(0))) == []
