@@ -20,7 +20,7 @@ from millrace.llm import arrays
 from millrace.llm.tokens import Encoder
 from millrace.scratch import materialize, measured
 from millrace.sizing import as_lookup
-from millrace.sources import chunks
+from millrace.sources.chunks import CHUNK, between_separators, gathered, list_files, ranges_of
 
 _BLOCK_BYTES = 8 << 20
 # The reader drops these bytes from the start of a file, taking them for a byte order mark.
@@ -64,13 +64,13 @@ def count_document_tokens(
     """
     width = np.dtype(id_type).itemsize
     searched = materialize(_search_blocks(spark, path, np.array(separator_id, id_type)))
-    files = chunks.list_files(spark, path)
+    files = list_files(spark, path)
     states = measured(_prefix_scan(searched.drop("matches").join(files, "file"), width))
 
     ends = F.expr(f"transform(matches[alignment], at -> (offset + at) div {width})")
     start = F.coalesce(F.get("ends", F.col("place") - 1), "end_before") + 1
     terminated = (
-        searched.join(as_lookup(states), list(chunks.CHUNK))
+        searched.join(as_lookup(states), list(CHUNK))
         .withColumn("ends", ends)
         .select("*", F.posexplode("ends").alias("place", "end"))
         .select(
@@ -105,18 +105,18 @@ def _search_blocks(spark: SparkSession, path: str, separator: np.ndarray) -> Dat
         return {"bytes": len(data), "counts": counts, "lasts": lasts, "matches": matches}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, split), parts in chunks.ranges_of(batches, cut):
-            for number, data in enumerate(chunks.gathered(parts, _BLOCK_BYTES)):
+        for (file, split), parts in ranges_of(batches, cut):
+            for number, data in enumerate(gathered(parts, _BLOCK_BYTES)):
                 found = summarize(data, _DROPPED_START if split == number == 0 else b"")
-                row = dict(zip(chunks.CHUNK, (file, split, number)), **found)
+                row = dict(zip(CHUNK, (file, split, number)), **found)
                 yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
-    return chunks.between_separators(spark, path, cut).mapInArrow(search, schema)
+    return between_separators(spark, path, cut).mapInArrow(search, schema)
 
 
 def _prefix_scan(summaries: DataFrame, width: int) -> DataFrame:
     """What precedes each block in its file. Even a terabyte file has only 120,000 summaries."""
-    in_order = Window.partitionBy("file").orderBy(*chunks.CHUNK[1:])
+    in_order = Window.partitionBy("file").orderBy(*CHUNK[1:])
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # Besides a dropped start, only a cutting byte at the very end of a file goes unread.
     unread = F.col("size") - F.sum("bytes").over(Window.partitionBy("file"))
@@ -130,7 +130,7 @@ def _prefix_scan(summaries: DataFrame, width: int) -> DataFrame:
         summaries.withColumn("offset", dropped + F.zeroifnull(F.sum("bytes").over(earlier)))
         .withColumn("alignment", F.pmod(-F.col("offset"), F.lit(width)))
         .select(
-            *chunks.CHUNK,
+            *CHUNK,
             "path",
             "offset",
             "alignment",
