@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from millrace.functions import exact_json
 from millrace.scratch import materialize, measured
 from millrace.sizing import spread
-from millrace.sources import chunks
+from millrace.sources.chunks import (
+    CHUNK,
+    list_files,
+    read_chunks,
+    stitch,
+    total_before,
+    with_states,
+)
 
 _WHITE_SPACE = b" \t\r\n"
 _STEPS = np.zeros(256, np.int64)
@@ -63,18 +70,18 @@ class SplitArrays(NamedTuple):
 
 def split_arrays(spark: SparkSession, path: str, beyond_bytes: int = 0) -> SplitArrays:
     """Split the UTF-8 file at a path, or those in a folder that are beyond a size."""
-    cut = chunks.read_chunks(spark, path, ",", _summarize, _SUMMARY, beyond_bytes)
-    states = chunks.total_before(cut.drop("data"), F.col("quotes"), "quotes_before")
+    cut = read_chunks(spark, path, ",", _summarize, _SUMMARY, beyond_bytes)
+    states = total_before(cut.drop("data"), F.col("quotes"), "quotes_before")
     states = states.withColumn("in_string", F.expr("quotes_before % 2"))
     case = F.col("cases")[F.col("in_string")]
-    states = chunks.total_before(states, case["rise"], "depth")
+    states = total_before(states, case["rise"], "depth")
     between_elements = F.when(F.col("depth") + case["lowest"] == 1, case["commas"]).otherwise(0)
-    states = chunks.total_before(states, between_elements, "elements_before")
+    states = total_before(states, between_elements, "elements_before")
 
-    placed = chunks.with_states(spread(cut), states, "in_string", "depth", "elements_before")
+    placed = with_states(spread(cut), states, "in_string", "depth", "elements_before")
     parts = materialize(placed.mapInArrow(_cut_chunks, _PART))
     is_valid = F.arrow_udf(_are_valid, "boolean")("data")
-    stitched = chunks.stitch(parts.where("NOT is_whole")).withColumn("is_valid", is_valid)
+    stitched = stitch(parts.where("NOT is_whole")).withColumn("is_valid", is_valid)
     stitched = materialize(stitched)
     pieces = stitched.union(parts.where("is_whole").select(stitched.columns))
 
@@ -92,7 +99,7 @@ def split_arrays(spark: SparkSession, path: str, beyond_bytes: int = 0) -> Split
         )
     )
     is_array = F.coalesce(ends_well & (F.col("faults") == 0), F.lit(False)).alias("is_array")
-    files = chunks.list_files(spark, path, beyond_bytes).join(findings, "file", "left")
+    files = list_files(spark, path, beyond_bytes).join(findings, "file", "left")
     return SplitArrays(
         measured(files.select("file", "path", is_array)),
         pieces.selectExpr("file", "piece_no + 1 AS record_no", "CAST(data AS string) AS element"),
@@ -140,7 +147,7 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = np.arange(len(parts))
             is_inner = (numbers > 0) & (numbers < len(parts) - 1)
             yield pa.record_batch(
-                {name: np.full(len(parts), chunk[name]) for name in chunks.CHUNK}
+                {name: np.full(len(parts), chunk[name]) for name in CHUNK}
                 | {
                     "piece_no": numbers + chunk["elements_before"],
                     "data": pa.array(parts, pa.binary()),
