@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.values import hashed_fraction
 from millrace.operators.ordering import with_position
-from millrace.scratch import materialize
-from millrace.sizing import broadcast_if_small
+from millrace.scratch import materialize, measured, measured_with
+from millrace.sizing import as_lookup, broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -74,7 +74,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
     at most. The draws are hashes: reruns agree, whatever the partitioning.
 
     A document without words gets no copies. Rows that agree in id, source and size, nulls included,
-    are rounded together as one document and get the same number of copies each.
+    are rounded together as one document and get the same number of copies each. A last fraction
+    of exactly a half is rounded up. An empty table gives an empty plan.
     """
     if fan_in < 2:
         raise ValueError("A meeting takes at least two fractions.")
@@ -108,14 +109,24 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat every row of ``documents``, with all of its columns, as often as the plan says."""
-    changed = plan.where(F.col("copies") != 1)
-    changed = changed.select(F.struct("doc_id", "source", "size").alias("key"), "copies")
-    key = F.struct("doc_id", "source", _size().alias("size"))
+    """Repeat every row of ``documents``, with all of its columns, as often as the plan says.
+
+    Words are counted again only if rows with one id and source differ in their copies.
+    """
+    key = [F.col("doc_id"), F.col("source")]
+    changed, found = measured_with(
+        plan.groupBy(F.struct(*key).alias("key"))
+        .agg(F.min("copies").alias("copies"), (F.min("copies") < F.max("copies")).alias("differ"))
+        .where("copies != 1 OR differ"),
+        ambiguous=F.count_if("differ"),
+    )
+    if found["ambiguous"]:
+        sized = plan.where("copies != 1").select(F.struct(*key, "size").alias("key"), "copies")
+        changed, key = measured(sized.distinct()), [*key, _size().alias("size")]
     copies = F.coalesce("copies", F.lit(1)).cast("int")
     return (
-        documents.select(F.struct("*").alias("row"), key.alias("key"))
-        .join(broadcast_if_small(materialize(changed.distinct())), "key", "left")
+        documents.select(F.struct("*").alias("row"), F.struct(*key).alias("key"))
+        .join(as_lookup(changed), "key", "left")
         .select("row", F.explode(F.array_repeat(F.lit(0), copies)))
         .select("row.*")
     )
