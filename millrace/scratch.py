@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -16,6 +17,7 @@ from millrace.sources.tables import write_and_read
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_REPORT_SECONDS = 30
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -61,7 +63,7 @@ def measured_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dic
     wanted = [aggregate.alias(name) for name, aggregate in (size | aggregates).items()]
     observation = Observation()
     table = materialize(rows.observe(observation, *wanted))
-    found = observation.get
+    found = _reported(observation) or table.agg(*wanted).first().asDict()
     known_sizes[table] = TableSize(*map(found.pop, size))
     return table, found
 
@@ -81,3 +83,13 @@ def short_lived_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield lambda rows: outside.run(measured, rows)
+
+
+def _reported(observation: Observation) -> dict | None:
+    """What was observed. It comes as an event, which a very busy application may drop."""
+    deadline, report = time.monotonic() + _REPORT_SECONDS, observation._jo.future()
+    while not report.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.002)
+    return observation.get

@@ -5,10 +5,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace import scratch
 from millrace.plans import orders, orders_sql
 from millrace.scratch import materialize, shared_root, short_lived_results
 from millrace.session import temporary_settings
+from millrace.sizing import known_sizes
 from millrace.sources.jdbc import database_or_embedded
 from tests.support import assert_matches_sql
 
@@ -32,6 +35,12 @@ def test_only_short_lived_results_end_with_their_block(spark):
     assert [file.exists() for file in files] == [True, False, True]
 
 
+def test_a_table_is_measured_afterwards_if_its_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_reported", lambda observation: None)
+    table, found = scratch.measured_with(spark.range(3), top=F.max("id"))
+    assert (known_sizes[table].rows, found) == (3, {"top": 2})
+
+
 def test_a_cluster_gets_no_local_stand_ins():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(unconfigured_cluster())
