@@ -78,7 +78,9 @@ class ClusteredOrders:
     def by_customer_dates(self, customer_id: int, first_day: date, last_day: date) -> DataFrame:
         """A customer's orders from one day to another, both included."""
         own = self._having("customer_id", F.lit(customer_id).cast("long"))
-        return own.where(F.col("order_date").between(first_day, last_day))
+        # As text, a day of any year reaches Spark unchanged.
+        days = (F.lit(day.isoformat()).cast("date") for day in (first_day, last_day))
+        return own.where(F.col("order_date").between(*days))
 
     def by_status(self, status: str) -> DataFrame:
         """The orders with a status, in any case but untrimmed."""

@@ -94,7 +94,8 @@ def salted_join(
     if hot is None:
         return rows.join(lookup, list(keys), how)
     # A retried task gives each row the same salt again. Its partition spreads identical rows.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(PARTS))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col(PARTS))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
     salted = with_parts(rows, hot, keys).withColumn("_salt", salt).drop(PARTS)
     repeated = with_parts(lookup, hot, keys).withColumn("_salt", every_salt).drop(PARTS)

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -138,6 +139,12 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest last task makes."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
+
+
 def jobs_started(spark: SparkSession) -> int:
     """How many jobs the application has started so far."""
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

@@ -88,7 +88,7 @@ def test_a_job_writes_where_it_is_told(run, awkward_dir, tmp_path, command, loca
 
 def test_clustered_orders_answer_a_request_and_report_what_it_read(run, awkward_dir, tmp_path):
     run("cluster-orders", data=awkward_dir, location=tmp_path)
-    shown = run("find-orders", location=tmp_path, customer_id=7, last_day="2024-06-30")
+    shown = run("find-orders", location=tmp_path, customer_id=7, last_day="2024-02-29")
     assert "rows_examined" in shown and "rows_returned=2" in shown
     with pytest.raises(SystemExit, match="one of"):
         run("find-orders", location=tmp_path, customer_id=7, status="")

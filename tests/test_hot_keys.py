@@ -12,7 +12,7 @@ from millrace.scratch import materialize, measured, measured_with, short_lived_r
 from millrace.session import temporary_settings
 from millrace.sizing import fits_broadcast, row_count, spread
 from millrace.sources.tables import read_table
-from tests.support import frame, jobs_started, large_scale_settings, rows_of
+from tests.support import frame, jobs_started, large_scale_settings, largest_task_share, rows_of
 
 ROW_COUNT = 3000
 
@@ -27,11 +27,6 @@ def skewed(spark):
         yield frame(spark, "key bigint, serial bigint, amount bigint", rows)
 
 
-def largest_task_share(result) -> float:
-    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return tasks.to_pandas().value_counts(normalize=True).max()
-
-
 def test_hot_keys_are_found_even_if_null(skewed):
     found = {key["key"]: parts for key, parts in hot_keys(skewed, ["key"]).collect()}
     assert found == {7: 20, None: 20}
