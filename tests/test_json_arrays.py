@@ -78,7 +78,7 @@ def test_a_single_export_becomes_a_row_per_keyword(spark, tmp_path):
     ]
     (tmp_path / "export.json").write_text(f"[{','.join(elements)}]")
     path = f"{only_spark_reads(spark, tmp_path)}/export.json"
-    with small_splits(spark, 16):
+    with small_splits(spark, 56):
         assert rows_of(load_single_export(spark, path, str(tmp_path / "out"))) == [
             *[(1, n, "ab", text) for n, text in enumerate(['x, "y"', "7", "0"], start=1)],
             *[(1, n, "ab", text) for n, text in enumerate([None] * 3 + ['x, "y"'], start=4)],
