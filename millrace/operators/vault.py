@@ -62,9 +62,7 @@ def retention_outcomes(keys: DataFrame, documents: DataFrame, cutoff: datetime)
 
     Only a signed time counts, and nothing is decrypted. A cutoff without a zone is in UTC.
     """
-    seconds = F.col("sealed_seconds")
-    # A token's time is unsigned, so one that reads as negative lies in the far future.
-    is_due = (seconds >= 0) & (seconds < cutoff.replace(tzinfo=cutoff.tzinfo or UTC).timestamp())
+    is_due = _is_before(F.col("sealed_seconds"), cutoff)
     authentic = verify_tokens(keys, documents).where(F.col("outcome") == "authentic")
     return authentic.select("doc_id", F.when(is_due, "erased").otherwise("kept").alias("outcome"))
 
@@ -162,6 +160,27 @@ def encrypt_documents(plain: DataFrame, keys: DataFrame) -> DataFrame:
     return with_token(keyed, "content", "doc_key").select("doc_id", F.col("token").alias("content"))
 
 
+def resealed(paired: DataFrame, sealed_before: datetime | None = None) -> DataFrame:
+    """For rows of ``pair_up`` with a stored ``new_key``: the ``outcome`` of changing to that key.
+
+    It is ``rotated`` for a document that opens, and then ``doc_key`` and ``content`` are the new
+    key and token. One that wasn't sealed before the given time is ``recent`` instead. All others
+    are ``no_key``, ``no_document`` or ``unreadable``.
+    """
+    fate = F.when(F.isnull("text"), "unreadable")
+    if sealed_before is not None:
+        seconds = fernet.sealed_seconds(fernet.decode_token(F.col("content")))
+        fate = fate.when(~_is_before(seconds, sealed_before), "recent")
+    outcome = F.coalesce(_missing_part(), fate.otherwise("rotated"))
+    is_rotated = F.col("outcome") == "rotated"
+    return with_token(with_opened(paired).withColumn("outcome", outcome), "text", "new_key").select(
+        "doc_id",
+        "outcome",
+        F.when(is_rotated, F.col("new_key")).alias("doc_key"),
+        F.when(is_rotated, F.col("token")).alias("content"),
+    )
+
+
 def screen_submissions(submissions: DataFrame, keys: DataFrame, documents: DataFrame) -> DataFrame:
     """Each submission's ``outcome``: ``invalid``, ``exists``, ``repeated`` or else ``added``."""
     is_valid = F.isnotnull("doc_id") & F.isnotnull("json_type")
@@ -245,6 +264,11 @@ def _has_no_key() -> Column:
     return F.zeroifnull(F.octet_length("doc_key")) == 0
 
 
+def _is_before(seconds: Column, cutoff: datetime) -> Column:
+    # A token's time is unsigned, so one that reads as negative lies in the far future.
+    return (seconds >= 0) & (seconds < cutoff.replace(tzinfo=cutoff.tzinfo or UTC).timestamp())
+
+
 def _missing_part() -> Column:
     return F.when(_has_no_key(), "no_key").when(~F.col("has_document_row"), "no_document")
 

@@ -46,11 +46,11 @@ def decrypt(key: bytes | None, token: bytes | None) -> bytes | None:
     return padded[:-pad] if 1 <= pad <= 16 and padded.endswith(bytes([pad]) * pad) else None
 
 
-def encrypt(key: bytes, plaintext: bytes, padded: bool = False) -> bytes:
+def encrypt(key: bytes, plaintext: bytes, padded: bool = False, seconds: int = 5 * 10**9) -> bytes:
     pad = 0 if padded else 16 - len(plaintext) % 16
     iv = hashlib.sha256(key + plaintext).digest()[:16]
     ciphertext = _aes("ENCRYPT_MODE", key, iv, plaintext + bytes([pad]) * pad)
-    return sign(key, b"\x80" + (5_000_000_000).to_bytes(8) + iv + ciphertext)
+    return sign(key, b"\x80" + seconds.to_bytes(8) + iv + ciphertext)
 
 
 def sign(key: bytes, body: bytes) -> bytes:
