@@ -1,12 +1,16 @@
-"""A stored search index of citations, built once and searched for any phrases.
+"""A stored search index of citations, built once, kept current and searched for any phrases.
 
 Its folder has three Parquet tables, each partitioned by year: the lower-cased ``records`` in order
 of their number, the ``postings`` in order of their gram, and the counts of the ``grams``. A search
 reads the postings of its phrases' rarest grams, and then just the records that have them all.
+
+A refresh adds a batch to each table, and notes in a fourth which records it has ``replaced``. A
+batch counts only once a small file lists it, so a search never meets half of one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -14,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.citations import records, trigrams
-from millrace.scratch import materialize, measured
+from millrace.operators.skew import lookup_join
+from millrace.scratch import materialize, measured, measured_with
 from millrace.sizing import as_lookup, row_count, spread
 from millrace.sources.folders import Folder
 
-_MANIFEST = "index.json"
+_MANIFESTS = "index-*.json"
 # Small pages and row groups, so that a few grams or records can be read without their neighbours.
 _ROW_GROUP_BYTES = 16 << 20
-_PAGE_ROWS = {"records": 128, "postings": 1024, "grams": 20_000}
+_PAGE_ROWS = {"records": 128, "postings": 1024, "grams": 20_000, "replaced": 20_000}
 # So many grams or records are named in the scan, which then skips the pages of all others.
 _MAX_NAMED = 1000
 
@@ -38,47 +43,59 @@ class SearchResult(NamedTuple):
 
 
 class CitationIndex:
-    """The complete index at a location, whichever session built it."""
+    """The index at a location as it is when opened, whichever session built it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
-        if self._folder.last_name(_MANIFEST) is None:
+        if (name := self._folder.last_name(_MANIFESTS)) is None:
             raise FileNotFoundError(f"{location} holds no complete citation index.")
-        self._schemas = self._folder.read_json(_MANIFEST)
+        self._manifest = self._folder.read_json(name)
 
     @classmethod
     def build(cls, fetches: DataFrame, location: str) -> CitationIndex:
         """Index the title and abstract of each publication's latest record in a new folder."""
-        spark, schemas = fetches.sparkSession, {}
-
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            writer = rows.write.partitionBy("pub_year")
-            writer.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.option("parquet.page.row.count.limit", _PAGE_ROWS[name])
-            writer.parquet(f"{location}/{name}")
-            schemas[name] = rows.schema.toDDL()
-            return spark.read.schema(schemas[name]).parquet(f"{location}/{name}")
-
-        latest = records.latest_records(
-            records.split_records(fetches),
-            records.pub_year(),
-            F.lower(records.title()).alias("title"),
-            F.lower(records.abstract()).alias("abstract"),
-            records.keywords(),
-        )
-        numbered = _sorted(latest.drop(*records.RECORD_ORDER), "pmid").withColumn(
-            "record_id", F.monotonically_increasing_id()
+        folder = Folder(fetches.sparkSession, location)
+        if folder.last_name(_MANIFESTS) is not None:
+            raise FileExistsError(f"{location} holds a citation index already.")
+        _publish(folder, 1, _write_batch(folder, _latest(fetches)))
+        return cls(fetches.sparkSession, location)
+
+    def refresh(self, fetches: DataFrame) -> DataFrame:
+        """Index further responses, and return each of their ``pmid`` values with its ``outcome``.
+
+        That is ``added``, ``replaced``, or ``kept`` if the indexed record is no older. So responses
+        may come late or again, and searches find what an index built from all of them would. Only
+        the added and replacing records are written, and no indexed text is read. Of two refreshes
+        at once, the later raises ``FileExistsError``; open the index again and repeat it.
+        """
+        arrived, version = materialize(_latest(fetches)), F.struct(*records.RECORD_ORDER)
+        versions = measured(arrived.select("pmid", version.alias("arrived")))
+        fate = F.when(F.col("arrived") > version, "replaced").otherwise("kept").alias("outcome")
+        met = self._current(self._read("records")).join(as_lookup(versions), "pmid")
+        known = measured(met.select("pmid", "pub_year", "record_id", fate))
+        outcomes, found = measured_with(
+            versions.join(known, "pmid", "left").select("pmid", "outcome").fillna("added"),
+            changes=F.count_if(F.col("outcome") != "kept"),
         )
-        lists = trigrams.postings(spread(store("records", numbered)), "title", "abstract")
-        lists = store("postings", _sorted(lists, "gram", "segment"))
-        store("grams", trigrams.gram_counts(lists))
-        Folder(spark, location).publish_json(_MANIFEST, schemas)
-        return cls(spark, location)
+        if found["changes"]:
+            newer = arrived.join(outcomes.where("outcome != 'kept'"), "pmid", "left_semi")
+            tables = _write_batch(self._folder, newer, self._next_record_id())
+            replaced = known.where("outcome = 'replaced'").select("pub_year", "record_id")
+            tables["replaced"] = _write(self._folder, "replaced", replaced)
+            for name, earlier in self._manifest["tables"].items():
+                tables[name]["batches"] += earlier["batches"]
+            self._advance(tables)
+        return outcomes
+
+    def compact(self) -> None:
+        """Index the current records anew as one batch. The files of earlier batches stay."""
+        current = self._current(self._read("records")).drop("record_id")
+        self._advance(_write_batch(self._folder, current))
 
     def keywords(self) -> DataFrame:
         """Every author keyword of the indexed records, as a ``phrase``."""
-        return self._read("records").select(F.explode("keywords").alias("phrase"))
+        return self._current(self._read("records")).select(F.explode("keywords").alias("phrase"))
 
     def search(self, phrases: Iterable[str] | DataFrame, year: int) -> SearchResult:
         """Find the records of a year whose title or abstract contains a phrase, in any case.
@@ -95,9 +112,11 @@ class CitationIndex:
             self._read(name).where(F.col("pub_year") == year)
             for name in ("grams", "postings", "records")
         )
+        if self._is_refreshed():
+            counts = counts.groupBy("gram").agg(F.sum("records").alias("records"))
         grams = measured(trigrams.telling_grams(wanted, counts))
         found = trigrams.candidates(grams, _narrowed(lists, "gram", grams))
-        candidates = measured(found.select("phrase", "record_id"))
+        candidates = measured(self._current(found.select("phrase", "record_id")))
         matches = [
             F.coalesce(F.contains(text, "phrase"), F.lit(False)).alias(f"in_{text}")
             for text in ("title", "abstract")
@@ -112,7 +131,71 @@ class CitationIndex:
         return SearchResult(verified.where(is_hit), wanted.join(totals, "phrase", "left").fillna(0))
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schemas[name]).parquet(f"{self._folder.path}/{name}")
+        return _read(self.spark, self._folder, name, self._manifest["tables"][name])
+
+    def _is_refreshed(self) -> bool:
+        return "replaced" in self._manifest["tables"]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``record_id`` no refresh has replaced."""
+        if not self._is_refreshed():
+            return rows
+        replaced = self._read("replaced").select("record_id")
+        return lookup_join(rows, replaced, ["record_id"], "left_anti")
+
+    def _next_record_id(self) -> int:
+        """The start of an unused segment, so that no two batches share a posting."""
+        last = self._read("records").agg(F.max("record_id")).first()[0] or 0
+        return (last // trigrams.SEGMENT_RECORDS + 1) * trigrams.SEGMENT_RECORDS
+
+    def _advance(self, tables: dict[str, dict]) -> None:
+        self._manifest = _publish(self._folder, self._manifest["version"] + 1, tables)
+
+
+def _latest(fetches: DataFrame) -> DataFrame:
+    return records.latest_records(
+        records.split_records(fetches),
+        records.pub_year(),
+        F.lower(records.title()).alias("title"),
+        F.lower(records.abstract()).alias("abstract"),
+        records.keywords(),
+    )
+
+
+def _write_batch(folder: Folder, latest: DataFrame, first_id: int = 0) -> dict[str, dict]:
+    """Number and index some records, and return the entries of the tables that hold them."""
+    tables = {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        tables[name] = _write(folder, name, rows)
+        return _read(rows.sparkSession, folder, name, tables[name])
+
+    record_id = F.monotonically_increasing_id() + first_id
+    numbered = store("records", _sorted(latest, "pmid").withColumn("record_id", record_id))
+    lists = trigrams.postings(spread(numbered), "title", "abstract")
+    store("grams", trigrams.gram_counts(store("postings", _sorted(lists, "gram", "segment"))))
+    return tables
+
+
+def _write(folder: Folder, name: str, rows: DataFrame) -> dict:
+    batch = uuid.uuid4().hex
+    writer = rows.write.partitionBy("pub_year")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.option("parquet.page.row.count.limit", _PAGE_ROWS[name])
+    writer.parquet(f"{folder.path}/{name}/batch={batch}")
+    return {"schema": rows.schema.toDDL(), "batches": [batch]}
+
+
+def _read(spark: SparkSession, folder: Folder, name: str, entry: dict) -> DataFrame:
+    table = f"{folder.path}/{name}"
+    reader = spark.read.schema(f"{entry['schema']}, batch string").option("basePath", table)
+    return reader.parquet(*(f"{table}/batch={batch}" for batch in entry["batches"])).drop("batch")
+
+
+def _publish(folder: Folder, version: int, tables: dict[str, dict]) -> dict:
+    manifest = {"version": version, "tables": tables}
+    folder.publish_json(f"index-{version:09}.json", manifest)
+    return manifest
 
 
 def _sorted(rows: DataFrame, *order: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stored search index against a plain search. All citations are made up."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -8,7 +9,7 @@ from millrace.jobs import citation_index
 from millrace.jobs.citation_index import CitationIndex
 from millrace.sources.statistics import scan_report
 from tests.awkward import moment
-from tests.support import frame, rows_of
+from tests.support import Stopped, as_dict, frame, rows_of
 
 
 def fetches_of(spark, records: list[tuple]):
@@ -76,3 +77,51 @@ def test_an_unfinished_index_is_not_searched(spark, tmp_path):
     (tmp_path / "records").mkdir()
     with pytest.raises(FileNotFoundError):
         CitationIndex(spark, str(tmp_path))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_responses_that_come_late_or_again_are_found_as_by_a_plain_search(spark, tmp_path):
+    chance = random.Random(2)
+    records = [
+        (chance.randrange(150), chance.choice([2024, 2025, 2025, None]), title, None)
+        for title in ("".join(chance.choices("abc", k=8)) for _ in range(400))
+    ]
+    phrases = ["a", "bc", "abc", "ccab", "abcab"]
+    latest = {str(pmid): (year, title) for pmid, year, title, _ in records}
+    hits = sorted(
+        (phrase, pmid)
+        for phrase in phrases
+        for pmid, (year, title) in latest.items()
+        if year == 2025 and phrase in title
+    )
+    fetches = fetches_of(spark, records)
+    index = CitationIndex.build(fetches.where("fetch_id % 3 = 0"), str(tmp_path))
+    index.refresh(fetches.where("fetch_id % 3 = 1"))
+    index.refresh(fetches.where("fetch_id % 3 != 1"))
+    later = CitationIndex(spark, str(tmp_path))
+    assert rows_of(later.search(phrases, 2025).hits, "phrase", "pmid") == hits
+
+    index.compact()
+    assert index._read("records").count() == len(latest) < later._read("records").count()
+    assert rows_of(index.search(phrases, 2025).hits, "phrase", "pmid") == hits
+
+
+def test_a_refresh_writes_only_what_is_newer_and_shows_whole_or_not_at_all(spark, tmp_path):
+    titles = [(1, "late"), (1, "first"), (2, "draft"), (2, "final"), (3, "fresh"), (None, "lost")]
+    fetches = fetches_of(spark, [(pmid, 2025, title, None) for pmid, title in titles])
+    index = CitationIndex.build(fetches.where("fetch_id IN (1, 2)"), str(tmp_path))
+    arrived = fetches.where("fetch_id NOT IN (1, 2)")
+
+    def stored_titles() -> list[str]:
+        stored = CitationIndex(spark, str(tmp_path))._read("records")
+        return [title for (title,) in rows_of(stored, "title")]
+
+    with patch.object(citation_index, "_publish", side_effect=Stopped), pytest.raises(Stopped):
+        index.refresh(arrived)
+    assert stored_titles() == ["draft", "first"]
+    outcomes = as_dict(index.refresh(arrived), "pmid", "outcome")
+    assert outcomes == {"1": "kept", "2": "replaced", "3": "added"}
+    assert as_dict(index.refresh(arrived), "pmid", "outcome") == dict.fromkeys(outcomes, "kept")
+    assert stored_titles() == ["draft", "final", "first", "fresh"]
+    with pytest.raises(FileExistsError):
+        CitationIndex.build(fetches, str(tmp_path))
