@@ -181,6 +181,19 @@ def index_citations(
     CitationIndex.build(_fetches(spark, data, files), index)
 
 
+def refresh_index(
+    spark: SparkSession, *, index: str, data: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Add new and revised publications to a search index, without building it again."""
+    outcomes = CitationIndex(spark, index).refresh(_fetches(spark, data, files))
+    return outcomes.groupBy("outcome").count()
+
+
+def compact_index(spark: SparkSession, *, index: str) -> None:
+    """Merge the batches that refreshes have added to a search index."""
+    CitationIndex(spark, index).compact()
+
+
 def search_index(
     spark: SparkSession, *, index: str, phrases: str, year: int, output: str
 ) -> DataFrame:
@@ -316,6 +329,23 @@ def export_vault(
     vault_database.export_to_database(*vault.Vault.at(spark, keys, documents).read(), connection)
 
 
+def rotate_database_keys(
+    spark: SparkSession,
+    *,
+    url: str,
+    user: str,
+    password_file: str,
+    report: str,
+    sealed_before: str | None = None,
+) -> DataFrame:
+    """Give fresh keys to a database's documents, or to those sealed before an ISO time."""
+    connection = Connection.with_password_file(url, user, password_file)
+    cutoff = None if sealed_before is None else datetime.fromisoformat(sealed_before)
+    outcomes = vault_database.rotate_keys(spark, connection, cutoff)
+    stored = StoredTable(spark, report, "doc_id string, outcome string").replace(outcomes)
+    return stored.groupBy("outcome").count()
+
+
 def decrypt_database(
     spark: SparkSession, *, url: str, user: str, password_file: str, report: str
 ) -> DataFrame:
@@ -349,6 +379,8 @@ COMMANDS = (
     export_citations,
     search_citations,
     index_citations,
+    refresh_index,
+    compact_index,
     search_index,
     load_keyword_export,
     merge_citations,
@@ -364,6 +396,7 @@ COMMANDS = (
     add_to_database,
     get_from_database,
     export_vault,
+    rotate_database_keys,
     decrypt_database,
     classify_maps,
 )

@@ -98,6 +98,8 @@ def test_an_index_of_citation_files_is_searched(spark, run, tmp_path):
     (tmp_path / "responses.txt").write_text("PMID- 5\nDP  - 2020\nTI  - A Made-Up Title")
     (tmp_path / "phrases.txt").write_text("made-up\nabsent\n")
     run("index-citations", files=tmp_path / "responses.txt", index=tmp_path / "index")
+    shown = run("refresh-index", files=tmp_path / "responses.txt", index=tmp_path / "index")
+    assert "kept" in shown
     paths = {"index": tmp_path / "index", "phrases": tmp_path / "phrases.txt"}
     run("search-index", year=2020, output=tmp_path / "out", **paths)
     counts = spark.read.parquet(str(tmp_path / "out" / "counts"))
@@ -112,6 +114,7 @@ def test_documents_are_added_to_a_database_and_fetched_from_it(spark, run, tmp_p
     with database_or_embedded(spark, None) as embedded:
         login = {"url": embedded.url, "user": "loader", "password_file": tmp_path / "password"}
         shown = run("add-to-database", data=data, report=tmp_path / "report", **login)
+        assert "rotated" in run("rotate-database-keys", report=tmp_path / "rotation", **login)
         run("get-from-database", ids=tmp_path / "ids.txt", output=tmp_path / "out", **login)
     assert "repeated" in shown and "secret" not in shown
     fetched = "".join(path.read_text() for path in (tmp_path / "out").glob("part-*"))
