@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from millrace.cli import command_parser, run_command
 from millrace.llm import (
+    hard_negatives,
     licences,
     mixing,
     packing,
     queries,
     repeated_passages,
+    spelling,
     text_duplicates,
     token_counts,
 )
@@ -72,6 +74,42 @@ def cut_repeats(
     return written.agg(F.sum("n_words").alias("words"), F.sum("n_removed").alias("removed"))
 
 
+def group_spellings(
+    spark: SparkSession,
+    *,
+    documents: str,
+    output: str,
+    min_length: int = 5,
+    min_count: int = 3,
+    dominance: int = 2,
+) -> DataFrame:
+    """Write every common word with its more usual spelling, and show the largest groups."""
+    runs = spelling.letter_runs(spread(spark.read.parquet(documents)), min_length)
+    words = spelling.spelling_variants(runs, min_length, min_count, dominance)
+    groups = write_and_read(words, output).groupBy("root").agg(F.count("*").alias("spellings"))
+    return groups.orderBy(F.desc("spellings"), "root")
+
+
+def mine_negatives(
+    spark: SparkSession,
+    *,
+    embeddings: str,
+    anchors: str,
+    output: str,
+    positives: int = 5,
+    negatives: int = 3,
+    least_percent: int = 50,
+    most_percent: int = 95,
+) -> DataFrame:
+    """Write training triplets for the anchors, which a SQL condition picks from the embeddings."""
+    shares = Fraction(least_percent, 100), Fraction(most_percent, 100)
+    mining = hard_negatives.Mining(positives, negatives, *shares)
+    rows = spark.read.parquet(embeddings)
+    triplets = hard_negatives.mine_hard_negatives(rows, F.expr(anchors), mining)
+    counts = F.count_distinct("anchor_id").alias("anchors"), F.count("*").alias("triplets")
+    return write_and_read(triplets, output).agg(*counts)
+
+
 def train_licences(spark: SparkSession, *, documents: str, model: str) -> None:
     """Fit the licence classifier against a corpus, and save it in a folder."""
     licences.train_licence_model(spark.read.parquet(documents)).save(spark, model)
@@ -134,6 +172,8 @@ COMMANDS = (
     report,
     deduplicate,
     cut_repeats,
+    group_spellings,
+    mine_negatives,
     train_licences,
     scan_licences,
     mix,

@@ -46,6 +46,24 @@ def test_repeated_passages_are_cut(run, documents):
     assert (texts[0], texts[5]) == (prose(0, 40), prose(0, 40).split()[-1] + "!")
 
 
+def test_short_and_rare_spellings_are_grouped_on_request(run, tmp_path):
+    write_file(tmp_path / "in", "doc_id long, text string", [(1, "Mill mill mil a race")])
+    words = run("group-spellings", documents=tmp_path / "in", min_length=3, min_count=1)
+    roots = {row["word"]: row["root"] for row in words}
+    assert roots == {"mill": "mill", "mil": "mill", "race": "race"}
+
+
+def test_negatives_are_mined_for_the_chosen_anchors_within_the_chosen_shares(run, tmp_path):
+    lengths = [1.0, 1.0, 0.9, 0.4, 0.3, 0.1]
+    rows = [(n, [length], "ab"[n > 1], n == 0) for n, length in enumerate(lengths)]
+    schema = "vec_id long, embedding array<double>, label string, is_query boolean"
+    write_file(tmp_path / "in", schema, rows)
+    shares = {"least_percent": 25, "most_percent": 50}
+    triplets = run("mine-negatives", embeddings=tmp_path / "in", anchors="is_query", **shares)
+    found = sorted((row["anchor_id"], row["rank"], row["negative_id"]) for row in triplets)
+    assert found == [(0, 1, 3), (0, 2, 4)]
+
+
 def test_the_named_sources_share_the_mix(run, documents):
     mixed = run("mix", "--weight=a=1", "--weight=b=2", documents=documents)
     assert Counter(row["source"] for row in mixed) == {"a": 2, "b": 4}
