@@ -115,14 +115,11 @@ class CitationIndex:
         if self._is_refreshed():
             counts = counts.groupBy("gram").agg(F.sum("records").alias("records"))
         grams = measured(trigrams.telling_grams(wanted, counts))
-        found = trigrams.candidates(grams, _narrowed(lists, "gram", grams))
-        candidates = measured(self._current(found.select("phrase", "record_id")))
-        matches = [
-            F.coalesce(F.contains(text, "phrase"), F.lit(False)).alias(f"in_{text}")
-            for text in ("title", "abstract")
-        ]
-        paired = _narrowed(texts, "record_id", candidates).join(as_lookup(candidates), "record_id")
-        verified = paired.select("phrase", "pmid", *matches)
+        used = measured(grams.select("gram").distinct())
+        lists = lookup_join(_narrowed(lists, "gram", used), used, ["gram"], "left_semi")
+        candidates = measured(self._current(trigrams.candidate_records(grams, lists)))
+        texts = _narrowed(texts, "record_id", candidates).join(as_lookup(candidates), "record_id")
+        verified = trigrams.verified(grams, lists, texts, "title", "abstract")
 
         is_hit = F.col("in_title") | F.col("in_abstract")
         totals = verified.groupBy("phrase").agg(

@@ -2,19 +2,33 @@
 
 Every place in a text starts one gram: three characters, or fewer at the text's end. A posting is a
 bitmap of the records, within a ``segment`` of 64, that have a gram. So even a gram that every
-record has is spread over many small rows, and lists are intersected or united by bitwise
-aggregates.
+record has is spread over many small rows.
+
+Most phrases share some gram with most segments, so such pairs are never made into rows. A search
+shuffles postings and texts into blocks of segments, and phrases into batches. Every block meets
+every batch inside a task, which intersects the bitmaps and verifies the candidates on the spot.
 """
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from millrace.operators.skew import lookup_join
+from millrace.sizing import row_count
 
 GRAM_LENGTH = 3
 SEGMENT_RECORDS = 64
 # A phrase's commoner grams would rule out few more candidates, all of which are verified anyway.
 RAREST_GRAMS = 8
+# What a task works on at once: the segments of a block, and about the telling grams of a batch.
+BLOCK_SEGMENTS = 64
+BATCH_GRAMS = 400_000
+_PHRASES_PER_STEP = 256
 
 
 def postings(records: DataFrame, *texts: str) -> DataFrame:
@@ -59,20 +73,116 @@ def telling_grams(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def candidates(grams: DataFrame, lists: DataFrame) -> DataFrame:
-    """The ``segment`` and ``record_id`` of the records that have a phrase's ``telling_grams``."""
-    in_all = F.when(F.count("*") == F.col("needed"), F.bit_and("bits"))
-    bits = F.when(F.isnull("needed"), F.bit_or("bits")).otherwise(in_all)
-    first = F.col("segment") * SEGMENT_RECORDS
-    return (
-        lookup_join(lists, grams, ["gram"])
-        .groupBy("phrase", "needed", "segment")
-        .agg(bits.alias("bits"))
-        .where("bits != 0")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SEGMENT_RECORDS - 1))))
-        .where(F.bit_get("bits", "place") == 1)
-        .select("phrase", "segment", (first + F.col("place")).alias("record_id"))
+def candidate_records(grams: DataFrame, lists: DataFrame) -> DataFrame:
+    """Once each, the ``record_id`` of the records that have some phrase's ``telling_grams``."""
+    candidates = _candidate_finder()
+
+    def find(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (one for some in tiles for one in some.to_struct_array()):
+            found = np.empty(0, np.int64)
+            for _, _, record_ids in candidates(tile):
+                found = np.union1d(found, record_ids)
+            yield pa.record_batch({"record_id": found})
+
+    no_records = lists.sparkSession.range(0).toDF("record_id")
+    return _tiles(grams, lists, no_records).mapInArrow(find, "record_id long").distinct()
+
+
+def verified(grams: DataFrame, lists: DataFrame, records: DataFrame, *texts: str) -> DataFrame:
+    """Each ``phrase`` with the ``pmid`` of the given records that have its ``telling_grams``.
+
+    For each of the texts, ``in_<text>`` says whether it really contains the phrase.
+    """
+    candidates = _candidate_finder()
+
+    def verify(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (one for some in tiles for one in some.to_struct_array()):
+            given = tile["records"].values
+            contents = {text: given.field(text).fill_null("").to_pylist() for text in texts}
+            for phrases, owners, record_ids in candidates(tile):
+                rows = pc.index_in(record_ids, given.field("record_id")).fill_null(-1).to_numpy()
+                owners, rows = owners[rows >= 0], rows[rows >= 0]
+                found = {"phrase": phrases.take(owners), "pmid": given.field("pmid").take(rows)}
+                sought = phrases.to_pylist()
+                for text, values in contents.items():
+                    pairs = zip(owners.tolist(), rows.tolist())
+                    matches = [sought[owner] in values[row] for owner, row in pairs]
+                    found[f"in_{text}"] = pa.array(matches, pa.bool_())
+                yield pa.record_batch(found)
+
+    schema = ", ".join(["phrase string, pmid string", *(f"in_{text} boolean" for text in texts)])
+    tiles = _tiles(grams, lists, records.select("record_id", "pmid", *texts))
+    return tiles.mapInArrow(verify, schema)
+
+
+def _tiles(grams: DataFrame, lists: DataFrame, records: DataFrame) -> DataFrame:
+    """A row per block and batch, with arrays of their ``postings``, ``records`` and ``phrases``."""
+    count = max(1, math.ceil(row_count(grams) / BATCH_GRAMS))
+    batches = (
+        grams.groupBy("phrase", F.isnull("needed").alias("is_short"))
+        .agg(F.collect_list("gram").alias("grams"))
+        .withColumn("batch", F.pmod(F.hash("phrase"), F.lit(count)))
+        .repartitionById(count, "batch")
+        .groupBy("batch")
+        .agg(F.collect_list(F.struct("phrase", "is_short", "grams")).alias("phrases"))
     )
+    # A task holds the one batch of its partition, and the blocks stream past it.
+    return _blocks(lists, records).crossJoin(batches.drop("batch").hint("shuffle_replicate_nl"))
+
+
+def _blocks(lists: DataFrame, records: DataFrame) -> DataFrame:
+    """A row per block. Unlike ``collect_list``, this holds only one of them in memory at a time."""
+    lists = lists.selectExpr("gram", "segment", "bits", f"segment div {BLOCK_SEGMENTS} AS block")
+    records = records.selectExpr("*", f"record_id div {BLOCK_SEGMENTS * SEGMENT_RECORDS} AS block")
+    schema = (
+        StructType()
+        .add("postings", ArrayType(lists.schema.toNullable()))
+        .add("records", ArrayType(records.schema.toNullable()))
+    )
+
+    def as_array(rows: pa.Table) -> pa.ListArray:
+        columns = [column.combine_chunks() for column in rows.columns]
+        values = pa.StructArray.from_arrays(columns, rows.column_names)
+        return pa.ListArray.from_arrays([0, len(rows)], values)
+
+    def pack(left: pa.Table, right: pa.Table) -> pa.Table:
+        return pa.table({"postings": as_array(left), "records": as_array(right)})
+
+    return lists.groupBy("block").cogroup(records.groupBy("block")).applyInArrow(pack, schema)
+
+
+def _candidate_finder() -> Callable[[pa.StructScalar], Iterator[tuple]]:
+    """Task code, nested so that executors need not import this package.
+
+    It goes through a tile in steps. Each gives some phrases and, for every candidate of theirs,
+    the position of its phrase among them and its record id.
+    """
+
+    def candidates(tile: pa.StructScalar) -> Iterator[tuple]:
+        lists, batch = tile["postings"].values, tile["phrases"].values
+        lists = lists.filter(pc.is_in(lists.field("gram"), batch.field("grams").flatten()))
+        if not len(lists):
+            return
+        known = lists.field("gram").dictionary_encode()
+        blocks, places = np.divmod(lists.field("segment").to_numpy(), BLOCK_SEGMENTS)
+        # The last row stays empty, for the grams that no record of the block has.
+        bitmaps = np.zeros((len(known.dictionary) + 1, places.max() + 1), "<i8")
+        bitmaps[known.indices.to_numpy(), places] = lists.field("bits").to_numpy()
+        for is_short, combine in ((True, np.bitwise_or), (False, np.bitwise_and)):
+            alike = batch.filter(pc.equal(batch.field("is_short"), is_short))
+            phrases, grams = alike.field("phrase"), alike.field("grams")
+            rows = pc.index_in(grams.values, known.dictionary).fill_null(-1).to_numpy()
+            offsets = grams.offsets.to_numpy()
+            for start in range(0, len(phrases), _PHRASES_PER_STEP):
+                cuts = offsets[start : start + _PHRASES_PER_STEP + 1]
+                bits = combine.reduceat(bitmaps[rows[cuts[0] : cuts[-1]]], cuts[:-1] - cuts[0])
+                owners, segments = np.nonzero(bits)
+                flags = np.unpackbits(bits[owners, segments].view(np.uint8), bitorder="little")
+                word, bit = np.divmod(np.flatnonzero(flags.view(bool)), SEGMENT_RECORDS)
+                record_ids = (blocks[0] * BLOCK_SEGMENTS + segments[word]) * SEGMENT_RECORDS + bit
+                yield phrases.slice(start, _PHRASES_PER_STEP), owners[word], record_ids
+
+    return candidates
 
 
 def _grams(text: Column, shortest: int) -> Column:

@@ -145,6 +145,24 @@ def largest_task_share(result: DataFrame) -> float:
     return tasks.to_pandas().value_counts(normalize=True).max()
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute a result, and count the rows that all of its shuffles wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    execution = result.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return written(execution.executedPlan())
+
+
 def jobs_started(spark: SparkSession) -> int:
     """How many jobs the application has started so far."""
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

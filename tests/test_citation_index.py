@@ -7,9 +7,10 @@ import pytest
 
 from millrace.jobs import citation_index
 from millrace.jobs.citation_index import CitationIndex
+from millrace.operators.citations import trigrams
 from millrace.sources.statistics import scan_report
 from tests.awkward import moment
-from tests.support import Stopped, as_dict, frame, rows_of
+from tests.support import Stopped, as_dict, frame, rows_of, rows_shuffled
 
 
 def fetches_of(spark, records: list[tuple]):
@@ -73,6 +74,40 @@ def test_a_rare_phrase_reads_few_of_the_postings_and_records(spark, tmp_path, mo
     assert all(tmp_path.name in path or "temporary" in path for path in found.hits.inputFiles())
 
 
+def test_a_search_moves_no_more_rows_than_records_and_phrases_call_for(spark, tmp_path):
+    chance = random.Random(3)
+
+    def texts(count: int, length: int) -> list[str]:
+        return ["".join(chance.choices("abcdef", k=length)) for _ in range(count)]
+
+    def rows_moved(count: int) -> int:
+        records = [(n, 2025, title, None) for n, title in enumerate(texts(count, 150))]
+        index = CitationIndex.build(fetches_of(spark, records), str(tmp_path / str(count)))
+        with patch.object(citation_index, "measured", wraps=citation_index.measured) as storing:
+            hits = index.search(texts(count, 7), 2025).hits
+        stored = [call.args[0] for call in storing.call_args_list]
+        return rows_shuffled(hits) + sum(rows_shuffled(rows) + rows.count() for rows in stored)
+
+    assert rows_moved(2000) < 4.2 * rows_moved(500)
+
+
+def test_every_batch_of_phrases_meets_every_block_of_records_once(spark, tmp_path, monkeypatch):
+    chance = random.Random(4)
+    titles = ["".join(chance.choices("abcé", k=chance.randint(1, 12))) for _ in range(700)]
+    phrases = {"".join(chance.choices("abcé", k=chance.randint(1, 6))) for _ in range(120)}
+    records = [(n, 2025, title, None) for n, title in enumerate(titles)]
+    index = CitationIndex.build(fetches_of(spark, records), str(tmp_path))
+    counts = rows_of(index.search(phrases, 2025).counts)
+
+    monkeypatch.setattr(trigrams, "BLOCK_SEGMENTS", 3)
+    monkeypatch.setattr(trigrams, "BATCH_GRAMS", 100)
+    monkeypatch.setattr(trigrams, "_PHRASES_PER_STEP", 7)
+    found = index.search(phrases, 2025)
+    hits = [(one, str(n)) for one in phrases for n, title in enumerate(titles) if one in title]
+    assert rows_of(found.hits, "phrase", "pmid") == sorted(hits)
+    assert rows_of(found.counts) == counts
+
+
 def test_an_unfinished_index_is_not_searched(spark, tmp_path):
     (tmp_path / "records").mkdir()
     with pytest.raises(FileNotFoundError):
