@@ -1,10 +1,12 @@
 """Profiles of the raw fact table, to be read before any analysis of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.values import days_between, distinct_sketch, finite
 from millrace.operators.measurements.concepts import CONCEPT_ID, with_concept_name
+from millrace.operators.skew import PARTS, hot_keys, with_parts
+from millrace.sizing import is_small, task_count
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile's position is off by at most the number of values divided by this.
@@ -15,22 +17,20 @@ _READING = ("person_id", CONCEPT_ID, "measurement_date", "value_as_number")
 
 def distinct_readings(measurement: DataFrame) -> DataFrame:
     """Each reading once, under its smallest id, with how many entries and rows repeat it."""
-    return (
-        _entries(measurement)
-        .groupBy(*_READING)
-        .agg(
-            F.min("measurement_id").alias("measurement_id"),
-            F.count("*").alias("entry_count"),
-            F.sum("copies").alias("row_count"),
-        )
-        .select("measurement_id", *_READING, "entry_count", "row_count")
-    )
+    counts = {"entry_count": F.lit(1), "row_count": F.col("copies")}
+    totals = [F.min("measurement_id").alias("measurement_id"), *map(_total, counts)]
+    parts = _parts(measurement)
+    rows = _entries(measurement, parts).withColumns(counts)
+    if parts > 1:
+        # Subtotals need no shuffle, and leave even the commonest reading one row per part.
+        rows = rows.groupBy("part", *_READING).agg(*totals).repartition(parts, *_READING)
+    return rows.groupBy(*_READING).agg(*totals).select("measurement_id", *_READING, *counts)
 
 
 def quality_profile(measurement: DataFrame, concept: DataFrame) -> DataFrame:
     """Per concept id: whether it is known, redeliveries, gaps, zeros and the longest delay."""
     profile = (
-        _entries(measurement, "loaded_at")
+        _entries(measurement, _parts(measurement), "loaded_at")
         .groupBy(CONCEPT_ID)
         .agg(
             F.sum("copies").alias("row_count"),
@@ -78,9 +78,29 @@ def approx_quantiles(measurement: DataFrame) -> DataFrame:
     )
 
 
-def _entries(measurement: DataFrame, *extra: str) -> DataFrame:
-    return (
-        measurement.withColumn("value_as_number", finite("value_as_number"))
-        .groupBy("measurement_id", *_READING, *extra)
-        .agg(F.count("*").alias("copies"))
-    )
+def _parts(measurement: DataFrame) -> int:
+    return 1 if is_small(measurement) else task_count(measurement)
+
+
+def _entries(measurement: DataFrame, parts: int, *extra: str) -> DataFrame:
+    """Each entry with its number of ``copies`` and, if there are several parts, its ``part``.
+
+    Nearly every row is an entry of its own, so a task's memory follows its number of rows. They
+    are therefore dealt into even parts, a task each, before they are grouped. Only an entry with
+    more copies than a task should take is combined first.
+    """
+    keys, copies = ["measurement_id", *_READING, *extra], _total("copies")
+    rows = measurement.withColumn("value_as_number", finite("value_as_number"))
+    rows = rows.select(*keys, F.lit(1).alias("copies"))
+    if parts == 1:
+        return rows.groupBy(*keys).agg(copies)
+    if (hot := hot_keys(rows, ["measurement_id"])) is not None:
+        marked, is_hot = with_parts(rows, hot, ["measurement_id"]), F.col(PARTS) > 1
+        combined = marked.where(is_hot).groupBy(*keys).agg(copies)
+        rows = marked.where(~is_hot).drop(PARTS).unionByName(combined)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    return dealt.repartitionById(parts, "part").groupBy("part", *keys).agg(copies)
+
+
+def _total(count: str) -> Column:
+    return F.zeroifnull(F.sum(count)).alias(count)
